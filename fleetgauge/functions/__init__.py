@@ -1 +1,5 @@
-"""Column expressions shared by the operators."""
+"""Expressions shared by the operators.
+
+They take and return Spark SQL text. A wide plan built from text needs a call into the JVM per column
+rather than a dozen per operator, which saves seconds on every query.
+"""

@@ -1,8 +1,6 @@
-"""Small helpers for naming and combining columns."""
+"""Names, literals and conditions in SQL text."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,14 +11,29 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Any text as a SQL string. The dollar sign is escaped so that Spark substitutes no `${variable}`."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """A list of SQL strings, for `IN (...)` or `array(...)`."""
+    return ", ".join(map(literal, texts))
+
+
+def aliased(**expressions: str) -> list[str]:
+    """SQL expressions named by their keywords, for `selectExpr`."""
+    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
+
+
 def named(**expressions: str) -> list[Column]:
-    """One column per keyword, computed by the SQL expression given for it."""
-    return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
+    """Like `aliased`, as columns, for `agg` and `groupBy`."""
+    return [F.expr(expression) for expression in aliased(**expressions)]
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+def all_of(conditions: Iterable[str]) -> str:
+    return f"({' AND '.join(f'({condition})' for condition in conditions) or 'true'})"
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+def any_of(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(conditions) or 'false'})"

@@ -1,8 +1,5 @@
 """What a line of a raw readings file must look like, and its fields."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from fleetgauge.schema import RAW_COLUMNS
 
 # The quantifiers are possessive, which keeps matching linear on very long lines.
@@ -13,15 +10,16 @@ _NUMBER = r"(?: *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+|N
 _RECORD = rf'^{_TEXT},{_TEXT},{_TEXT},{_TEXT},(?:{_NUMBER}|"{_NUMBER}"),{_TEXT}\z'
 
 
-def is_record(line: Column) -> Column:
+def is_record(line: str) -> str:
     """Whether the line has six fields, the fifth empty or a number. Headers fail, wherever they stand.
 
     Spark's DROPMALFORMED judges only the columns that a query reads, so two queries over one file
     can see different rows. This test always judges the whole line.
     """
-    return line.rlike(_RECORD)
+    return f"({line} RLIKE r'{_RECORD}')"
 
 
-def record_fields(line: Column) -> Column:
+def record_fields(line: str) -> str:
     """The six fields as a struct of untrimmed text, with empty fields as null."""
-    return F.from_csv(line, ", ".join(f"{name} string" for name in RAW_COLUMNS), {"escape": '"'})
+    fields = ", ".join(f"{name} string" for name in RAW_COLUMNS)
+    return f"""from_csv({line}, '{fields}', map('escape', '"'))"""

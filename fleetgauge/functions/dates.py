@@ -1,24 +1,24 @@
-"""Days and time slots."""
+"""Days, durations and time slots."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The accepted forms: yyyy-MM-dd, yyyy.MM.dd and yyyy/MM/dd. The calendar has no year 0.
 _DAY_PATTERN = r"^(?!0000)[0-9]{4}([-./])[0-9]{2}\1[0-9]{2}\z"
 
 
-def parse_day(text: Column) -> Column:
+def parse_day(text: str) -> str:
     """The day that the text names, or null if it has another form or no such day exists.
 
-    One match and one cast take a fifth of the time of trying the three formats in turn.
+    One match and one cast take a fraction of the time of trying the three formats in turn.
     """
-    dashed = F.replace(text, F.substring(text, 5, 1), F.lit("-"))
-    return F.when(text.rlike(_DAY_PATTERN), dashed.try_cast("date"))
+    dashed = f"replace({text}, substr({text}, 5, 1), '-')"
+    return f"IF({text} RLIKE r'{_DAY_PATTERN}', try_cast({dashed} AS DATE), NULL)"
+
+
+def interval(duration: timedelta) -> str:
+    return f"INTERVAL '{duration.total_seconds():f}' SECOND"
 
 
-def time_slot(moment: Column, length: timedelta) -> Column:
-    """Number the slot of a zoneless timestamp, counting from 1970 whatever the session's time zone."""
-    elapsed = (moment - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18, 6)")
-    return F.floor(elapsed / int(length.total_seconds())).cast("bigint")
+def time_slot(moment: str, length: timedelta) -> str:
+    """Number the slot of a zoneless timestamp, the same whatever the session's time zone."""
+    return f"({moment} - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV {interval(length)}"

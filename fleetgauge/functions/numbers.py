@@ -1,56 +1,51 @@
 """Range tests, and numbers as a report shows them. As everywhere in Spark, NaN is the greatest number."""
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from fleetgauge.functions.columns import any_of
 from fleetgauge.schema import Limits
 
 # Below this size plain arithmetic rounds as exactly as Spark's much slower decimal rounding.
-_SMALL = 1e5
+_SMALL = "1e5"
 # Half a hundredth plus half a billionth, in hundredths: both rounding steps in one.
-_ROUND_UP = 0.50000005
+_ROUND_UP = "0.50000005D"
 
 
-def is_finite(value: Column) -> Column:
-    return F.abs(value) < math.inf
+def is_finite(value: str) -> str:
+    return f"(abs({value}) < double('Infinity'))"
 
 
-def outside(value: Column, limits: Limits) -> Column:
+def outside(value: str, limits: Limits) -> str:
     """Whether the value breaks its limits. It is never true for null."""
-    below = [] if limits.low is None else [value < limits.low]
-    above = [] if limits.high is None else [value > limits.high]
-    return any_of(below + above)
+    ends = {"<": limits.low, ">": limits.high}
+    return any_of(f"{value} {sign} double('{float(end)}')" for sign, end in ends.items() if end is not None)
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """Pull the value into a range; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def clamp(value: str, low: float, high: float) -> str:
+    """Pull the value into a range, taking null as 0."""
+    return f"least(greatest(coalesce({value}, 0D), {low}D), {high}D)"
 
 
-def without_noise(value: Column) -> Column:
+def without_noise(value: str) -> str:
     """Round to 9 decimals, so that results which differ only by floating-point error compare equal."""
-    return F.when(F.abs(value) < _SMALL, F.rint(value * 1e9) / 1e9 + 0.0).otherwise(F.round(value, 9))
+    return f"IF(abs({value}) < {_SMALL}, rint(({value}) * 1e9) / 1e9 + 0D, round({value}, 9))"
 
 
-def round_for_display(value: Column) -> Column:
+def round_for_display(value: str) -> str:
     """Round to 9 decimals and then to 2, halves away from zero, so that 1.005 gives 1.01."""
-    return F.when(F.abs(value) < _SMALL, _round_small(value)).otherwise(_round_any(value))
+    return f"IF(abs({value}) < {_SMALL}, {_round_small(value)}, {_round_any(value)})"
 
 
-def display_text(value: Column) -> Column:
+def display_text(value: str) -> str:
     """The rounded number as a plain decimal without needless zeros: '60', '-0.5', 'NaN', 'Infinity'."""
-    short = F.rtrim(F.rtrim(_round_small(value).cast("string"), F.lit("0")), F.lit("."))
-    long = F.call_function("format_number", _round_any(value), F.lit("0.##"))
-    return F.when(F.abs(value) < _SMALL, short).when(is_finite(value), long).otherwise(value.cast("string"))
+    short = f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM string({_round_small(value)})))"
+    return f"""CASE WHEN abs({value}) < {_SMALL} THEN {short}
+        WHEN {is_finite(value)} THEN format_number({_round_any(value)}, '0.##')
+        ELSE string({value}) END"""
 
 
-def _round_small(value: Column) -> Column:
+def _round_small(value: str) -> str:
     # Adding zero turns -0.0 into 0.0.
-    return F.signum(value) * F.floor(F.abs(value) * 100 + _ROUND_UP) / 100 + 0.0
+    return f"signum({value}) * floor(abs({value}) * 100 + {_ROUND_UP}) / 100 + 0D"
 
 
-def _round_any(value: Column) -> Column:
-    return F.round(F.round(value, 9), 2)
+def _round_any(value: str) -> str:
+    return f"round(round({value}, 9), 2)"

@@ -1,24 +1,21 @@
 """Standard spellings of the text in a raw reading."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from fleetgauge.functions.columns import literals
 from fleetgauge.schema import PARAMETERS
 
 
-def title_case(text: Column) -> Column:
+def title_case(text: str) -> str:
     """Trim outer spaces and capitalize each word: ' north-EAST é' becomes 'North-east É'."""
     # Spelling out when the result is null lets Catalyst push a later IS NOT NULL down to the scan.
-    return F.when(text.isNotNull(), F.coalesce(F.initcap(F.trim(text)), F.lit("")))
+    return f"IF({text} IS NOT NULL, coalesce(initcap(trim({text})), ''), NULL)"
 
 
-def standard_parameter(parameter: Column) -> Column:
+def standard_parameter(parameter: str) -> str:
     """Title-case a parameter name. Most are already standard and skip the costly case mapping."""
-    return F.when(parameter.isin(*PARAMETERS), parameter).otherwise(F.initcap(F.trim(parameter)))
+    return f"IF({parameter} IN ({literals(PARAMETERS)}), {parameter}, initcap(trim({parameter})))"
 
 
-def standard_status(status: Column) -> Column:
+def standard_status(status: str) -> str:
     """GOOD or BAD, in whatever case or padding; anything else, null included, is UNKNOWN."""
-    spelled = F.upper(F.trim(status))
-    good = (status == "Good") | (spelled == "GOOD")
-    return F.when(good, "GOOD").when(spelled == "BAD", "BAD").otherwise("UNKNOWN")
+    return f"""CASE WHEN {status} = 'Good' OR upper(trim({status})) = 'GOOD' THEN 'GOOD'
+        WHEN upper(trim({status})) = 'BAD' THEN 'BAD' ELSE 'UNKNOWN' END"""

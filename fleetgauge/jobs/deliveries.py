@@ -48,7 +48,7 @@ def publish_passing_deliveries(staged: DataFrame, published: Target, quarantine_
     """
     key = ["delivery_id"]
     verdicts = materialize(check_groups(staged, key, DELIVERY_CHECKS))
-    passing = verdicts.where(all_of(F.col(check.status_column) == "PASS" for check in DELIVERY_CHECKS))
+    passing = verdicts.where(all_of(f"{check.status_column} = 'PASS'" for check in DELIVERY_CHECKS))
     lookup(staged, passing, key, "anti").write.parquet(quarantine_path, mode="overwrite")
     published.write(lookup(staged, passing, key, "semi"))
     counts = published.read(staged.sparkSession).groupBy(key).agg(F.count("*").alias("published_rows"))

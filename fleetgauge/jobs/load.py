@@ -26,13 +26,17 @@ def load_parquet(spark: SparkSession, input_path: str, target: Target, mode: str
 
 
 def load_and_check(
-    spark: SparkSession, input_path: str, target: Target, checks: Sequence[Check] = STANDARD_CHECKS
+    spark: SparkSession,
+    input_path: str,
+    target: Target,
+    mode: str = "overwrite",
+    checks: Sequence[Check] = STANDARD_CHECKS,
 ) -> DataFrame:
-    """Replace the published table, check it as loaded and return the report.
+    """Replace or add to the published table, check it as loaded and return the report.
 
     If a check fails or cannot run, the table stays loaded and a `QualityError` carries the report.
     """
-    load_parquet(spark, input_path, target)
+    load_parquet(spark, input_path, target, mode)
     report = quality_report(target.read(spark), checks)
     require_passed(report)
     return report

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import named
+from fleetgauge.functions.columns import aliased, named
 from fleetgauge.functions.numbers import is_finite
 from fleetgauge.operators.cleaning import breaks_limits
 from fleetgauge.operators.skew import lookup
@@ -19,14 +19,12 @@ def alert_baselines(valid: DataFrame, min_readings: int = 30) -> DataFrame:
 
 def alerts(messages: DataFrame, baselines: DataFrame, deviations: float = 3.0) -> DataFrame:
     """The clean messages that deserve an alert, each with the first reason that applies."""
-    z_score = F.when(is_finite(F.col("value")), F.expr("try_divide(value - mean, std)"))
-    reason = (
-        F.when(breaks_limits(), "out_of_range")
-        .when(F.col("is_bad") == 1, "bad_status")
-        .when(F.abs(z_score) > deviations, "deviation")
-    )
+    z_score = f"IF({is_finite('value')}, try_divide(value - mean, std), NULL)"
+    reason = f"""CASE WHEN {breaks_limits()} THEN 'out_of_range'
+        WHEN is_bad = 1 THEN 'bad_status'
+        WHEN abs({z_score}) > {deviations} THEN 'deviation' END"""
     return (
         lookup(messages, baselines, CHANNEL)
-        .select("message_id", *CHANNEL, "ts_date", "value", reason.alias("reason"), z_score.alias("z_score"))
+        .selectExpr("message_id", *CHANNEL, "ts_date", "value", *aliased(reason=reason, z_score=z_score))
         .where("reason IS NOT NULL")
     )

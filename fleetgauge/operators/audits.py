@@ -21,7 +21,7 @@ def hidden_range_violations(clean: DataFrame) -> DataFrame:
     )
     return (
         clean.where(F.col("value").isNotNull() & F.col("parameter").isin(*LIMITS))
-        .withColumn("violates", breaks_limits())
+        .withColumn("violates", F.expr(breaks_limits()))
         .groupBy(*DAY_KEY, "parameter")
         .agg(*counts)
         .where("violations > 0")

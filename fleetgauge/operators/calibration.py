@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import named
+from fleetgauge.functions.columns import aliased, named
 from fleetgauge.operators.channels import per_parameter
 from fleetgauge.operators.fleet import SITE_DAY, site_peaks
 from fleetgauge.operators.medians import medians_by_rank
@@ -40,7 +40,7 @@ def _with_medians(
     ordinary, oversized = split_off(rows.drop(*columns), oversized_keys)
     group = f"OVER (PARTITION BY {', '.join(key)})"
     median = f"IF(count({template}) {group} >= {min_size}, median({template}) {group}, NULL)"
-    ordinary = ordinary.select("*", *named(**{f"{name}_{m}": median.format(m=m) for m in MEASURES}))
+    ordinary = ordinary.selectExpr("*", *aliased(**{f"{name}_{m}": median.format(m=m) for m in MEASURES}))
     if oversized is None:
         return ordinary
 

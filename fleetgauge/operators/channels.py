@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.functions.columns import named
+from fleetgauge.functions.columns import aliased, named
 from fleetgauge.operators.daily import daily_peaks
 from fleetgauge.schema import CHANNEL, DAY_KEY, MEASURES, PARAMETERS
 
@@ -24,7 +24,7 @@ def per_parameter(wide: DataFrame, keep: Sequence[str], **templates: str) -> Dat
         for parameter in PARAMETERS
     )
     stacked = f"stack({len(PARAMETERS)}, {rows}) AS (parameter, {', '.join(templates)})"
-    return wide.select(*keep, *named(**cells)).selectExpr(*keep, stacked)
+    return wide.selectExpr(*keep, *aliased(**cells)).selectExpr(*keep, stacked)
 
 
 def channel_peaks(valid: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Standardize raw readings, and tell the usable ones from the rest. Nothing here shuffles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import any_of, named
+from fleetgauge.functions.columns import aliased, any_of, literals, quoted
 from fleetgauge.functions.dates import parse_day
 from fleetgauge.functions.numbers import is_finite, outside
 from fleetgauge.functions.text import standard_parameter, standard_status, title_case
@@ -15,24 +15,27 @@ VALID_COLUMNS = ("sensor_id", "ts_date", "ts_month", "location", "parameter", "v
 
 def with_day(raw: DataFrame) -> DataFrame:
     """Add `ts_date`: the day in the `date` text, or null if that is unusable."""
-    return computed_once(raw, "ts_date", parse_day(F.col("date")))
+    return computed_once(raw, "ts_date", parse_day("date"))
 
 
 def standardize(raw: DataFrame) -> DataFrame:
     """Standardize text, date and status, keeping undated rows. Other columns pass through, in front."""
-    status = standard_status(F.col("status"))
-    return with_day(raw).select(
-        *(name for name in raw.columns if name.lower() not in RAW_COLUMNS),
-        F.trim("sensor_id").alias("sensor_id"),
-        title_case(F.col("location")).alias("location"),
-        standard_parameter(F.col("parameter")).alias("parameter"),
-        "value",
-        status.alias("status"),
-        "ts_date",
-        *named(year="year(ts_date)", month="month(ts_date)", day="day(ts_date)"),
-        F.trunc("ts_date", "month").alias("ts_month"),
-        (status == "BAD").cast("int").alias("is_bad"),
+    status = standard_status("status")
+    standard = aliased(
+        sensor_id="trim(sensor_id)",
+        location=title_case("location"),
+        parameter=standard_parameter("parameter"),
+        value="value",
+        status=status,
+        ts_date="ts_date",
+        year="year(ts_date)",
+        month="month(ts_date)",
+        day="day(ts_date)",
+        ts_month="trunc(ts_date, 'month')",
+        is_bad=f"int({status} = 'BAD')",
     )
+    others = [quoted(name) for name in raw.columns if name.lower() not in RAW_COLUMNS]
+    return with_day(raw).selectExpr(*others, *standard)
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def clean_readings(raw: DataFrame) -> DataFrame:
 
 def valid_readings(clean: DataFrame) -> DataFrame:
     """The clean readings fit for analysis: a named sensor, a known parameter and a plausible value."""
-    return _with_flaw(clean).where("flaw IS NULL").select(*VALID_COLUMNS)
+    return _with_flaw(clean).where("flaw IS NULL").selectExpr(*VALID_COLUMNS)
 
 
 def without_invalid_values(clean: DataFrame) -> DataFrame:
@@ -53,22 +56,18 @@ def without_invalid_values(clean: DataFrame) -> DataFrame:
 def invalid_readings(raw: DataFrame) -> DataFrame:
     """The raw rows that never become valid readings, untouched, with the first test each one failed."""
     judged = _with_flaw(standardize(raw.withColumn("original", F.struct("*"))))
-    return judged.where("flaw IS NOT NULL").select("original.*", F.col("flaw").alias("reason"))
+    return judged.where("flaw IS NOT NULL").selectExpr("original.*", "flaw AS reason")
 
 
-def breaks_limits() -> Column:
+def breaks_limits() -> str:
     """Whether a clean reading's value lies outside its parameter's limits."""
-    parameter, value = F.col("parameter"), F.col("value")
-    return any_of((parameter == name) & outside(value, limits) for name, limits in LIMITS.items())
+    return any_of(f"parameter = '{name}' AND {outside('value', limits)}" for name, limits in LIMITS.items())
 
 
 def _with_flaw(readings: DataFrame) -> DataFrame:
-    parameter, value = F.col("parameter"), F.col("value")
-    flaw = (
-        F.when(F.expr("ts_date IS NULL"), "unusable_date")
-        .when(F.expr("sensor_id IS NULL OR sensor_id = ''"), "missing_sensor")
-        .when(parameter.isNull() | ~parameter.isin(*PARAMETERS), "unknown_parameter")
-        .when(value.isNull() | ~is_finite(value), "unusable_value")
-        .when(breaks_limits(), "out_of_range")
-    )
-    return computed_once(readings, "parameter", parameter).withColumn("flaw", flaw)
+    flaw = f"""CASE WHEN ts_date IS NULL THEN 'unusable_date'
+        WHEN sensor_id IS NULL OR sensor_id = '' THEN 'missing_sensor'
+        WHEN parameter IS NULL OR parameter NOT IN ({literals(PARAMETERS)}) THEN 'unknown_parameter'
+        WHEN value IS NULL OR NOT {is_finite("value")} THEN 'unusable_value'
+        WHEN {breaks_limits()} THEN 'out_of_range' END AS flaw"""
+    return computed_once(readings, "parameter", "parameter").selectExpr("*", flaw)

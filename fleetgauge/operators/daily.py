@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import named, quoted
+from fleetgauge.functions.columns import literal, named, quoted
 from fleetgauge.schema import DAY_KEY, MEASURES, PARAMETERS, measure_columns
 
 DAY_TALLY_KEY = (*DAY_KEY, "location", "unusual_parameter")
@@ -18,24 +18,24 @@ DAY_TALLY_SCHEMA = f"""sensor_id string, ts_date date, location string, unusual_
     any_bad int, readings bigint, bad_readings bigint, parameter_bits int"""
 
 
-def peak_of(parameter: str) -> Column:
+def peak_of(parameter: str) -> str:
     """The aggregate for a parameter's greatest value."""
-    return F.max(F.when(F.col("parameter") == parameter, F.col("value")))
+    return f"max(value) FILTER (WHERE parameter = {literal(parameter)})"
 
 
 def peak_columns(parameters: Sequence[str] = PARAMETERS) -> list[Column]:
-    return [peak_of(p).alias(name) for p, name in zip(parameters, measure_columns(parameters), strict=True)]
+    return named(**dict(zip(measure_columns(parameters), map(peak_of, parameters), strict=True)))
 
 
-def parameter_bit() -> Column:
+def parameter_bit() -> str:
     """A bit of its own for each of the usual parameters, and 0 for any other."""
     bits = " ".join(f"WHEN '{name}' THEN {1 << place}" for place, name in enumerate(PARAMETERS))
-    return F.expr(f"CASE parameter {bits} ELSE 0 END")
+    return f"CASE parameter {bits} ELSE 0 END"
 
 
 def daily_peaks(readings: DataFrame, parameters: Sequence[str] = PARAMETERS) -> DataFrame:
     """Each sensor and day with its peaks and `any_bad`. Cheaper than `daily_wide`, as it has no location."""
-    return readings.groupBy(*DAY_KEY).agg(*peak_columns(parameters), F.max("is_bad").alias("any_bad"))
+    return readings.groupBy(*DAY_KEY).agg(*peak_columns(parameters), *named(any_bad="max(is_bad)"))
 
 
 def day_tallies(clean: DataFrame, parameters: Sequence[str] = PARAMETERS) -> DataFrame:
@@ -46,7 +46,7 @@ def day_tallies(clean: DataFrame, parameters: Sequence[str] = PARAMETERS) -> Dat
     instead of sorting the readings.
     """
     return (
-        clean.withColumn("parameter_bit", parameter_bit())
+        clean.withColumn("parameter_bit", F.expr(parameter_bit()))
         .groupBy(*DAY_KEY, "location", *named(unusual_parameter="IF(parameter_bit = 0, parameter, NULL)"))
         .agg(
             *peak_columns(parameters),
@@ -99,7 +99,7 @@ def discovered_wide(clean: DataFrame) -> DataFrame:
         while name.casefold() in taken:
             name += "_"
         taken.add(name.casefold())
-        peaks.append(peak_of(parameter).alias(name, metadata={"parameter": parameter}))
+        peaks.append(F.expr(peak_of(parameter)).alias(name, metadata={"parameter": parameter}))
     return clean.groupBy(*DAY_KEY).agg(*peaks) if peaks else clean.select(*DAY_KEY).distinct()
 
 

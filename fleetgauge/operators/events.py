@@ -7,11 +7,11 @@ busy it is, so the windows that follow stay small.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import named
-from fleetgauge.functions.dates import time_slot
+from fleetgauge.functions.dates import interval, time_slot
 from fleetgauge.operators.reuse import shared
 from fleetgauge.operators.skew import lookup
 from fleetgauge.schema import CHANNEL
@@ -21,17 +21,19 @@ _RECOVERY_SLOT = timedelta(minutes=1)
 
 def with_span_start(spans: DataFrame, key: Sequence[str], gap: timedelta) -> DataFrame:
     """Add `span_start`: where the chain of periods `first_at` to `last_at`, at most `gap` apart, begins."""
-    in_order = Window.partitionBy(*key).orderBy("first_at", "last_at")
-    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(reached.isNull() | (F.col("first_at") > reached + F.lit(gap)), F.col("first_at"))
-    start = F.max("span_start").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return spans.withColumn("span_start", opening).withColumn("span_start", start)
+    in_order = f"PARTITION BY {', '.join(key)} ORDER BY first_at, last_at ROWS"
+    reached = f"max(last_at) OVER ({in_order} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        spans.selectExpr("*", f"IF(first_at <= {reached} + {interval(gap)}, NULL, first_at) AS opening")
+        .selectExpr("*", f"max(opening) OVER ({in_order} UNBOUNDED PRECEDING) AS span_start")
+        .drop("opening")
+    )
 
 
 def alarm_bursts(alarms: DataFrame, gap: timedelta) -> DataFrame:
     """Bundle a location's messages into bursts, in which each is measured at most `gap` after the last."""
     sensors = shared(
-        alarms.groupBy("location", time_slot(F.col("measured_at"), gap).alias("slot"), "sensor_id").agg(
+        alarms.groupBy("location", *named(slot=time_slot("measured_at", gap)), "sensor_id").agg(
             *named(first_at="min(measured_at)", last_at="max(measured_at)", alarms="count(*)")
         )
     )
@@ -47,7 +49,7 @@ def alarm_bursts(alarms: DataFrame, gap: timedelta) -> DataFrame:
 def signs_of_life(messages: DataFrame, gap: timedelta) -> DataFrame:
     """Per named sensor and slot of length `gap`, when it was first and last heard. No silence fits between."""
     named_sensors = messages.withColumn("sensor_id", F.trim("sensor_id")).where("sensor_id != ''")
-    slots = named_sensors.groupBy("sensor_id", time_slot(F.col("received_at"), gap).alias("slot"))
+    slots = named_sensors.groupBy("sensor_id", *named(slot=time_slot("received_at", gap)))
     return slots.agg(*named(first_at="min(received_at)", last_at="max(received_at)")).drop("slot")
 
 
@@ -62,7 +64,7 @@ def silences(spans: DataFrame, gap: timedelta) -> DataFrame:
     heard_again = F.expr("lead(first_at) OVER (PARTITION BY sensor_id ORDER BY first_at)")
     pauses = spans.select("sensor_id", F.col("last_at").alias("last_heard_at"), heard_again.alias("heard_again_at"))
     now = spans.agg(F.max("last_at")).scalar()
-    return pauses.where(F.coalesce("heard_again_at", now) > F.col("last_heard_at") + F.lit(gap))
+    return pauses.where(F.coalesce("heard_again_at", now) > F.expr(f"last_heard_at + {interval(gap)}"))
 
 
 def fault_recoveries(messages: DataFrame, within: timedelta) -> DataFrame:
@@ -76,7 +78,7 @@ def fault_recoveries(messages: DataFrame, within: timedelta) -> DataFrame:
         messages.groupBy(*moment)
         .agg(*named(good_id="min(IF(status = 'GOOD', message_id, NULL))", has_fault="bool_or(status = 'BAD')"))
         .withColumn("good", F.expr("nvl2(good_id, struct(measured_at, good_id), NULL)"))
-        .withColumn("slot", time_slot(F.col("measured_at"), _RECOVERY_SLOT))
+        .withColumn("slot", F.expr(time_slot("measured_at", _RECOVERY_SLOT)))
     )
     later = "DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     in_slot = f"min(good) OVER (PARTITION BY sensor_id, parameter, slot ORDER BY measured_at {later})"
@@ -87,7 +89,7 @@ def fault_recoveries(messages: DataFrame, within: timedelta) -> DataFrame:
         .where("has_fault")
         .join(slots.where("needed"), [*CHANNEL, "slot"])
         .withColumn("next", F.coalesce("in_slot", "after_slot"))
-        .where(F.col("next.measured_at") <= F.col("measured_at") + F.lit(within))
+        .where(f"next.measured_at <= measured_at + {interval(within)}")
         .selectExpr(*moment, "next.good_id AS recovery_id", "next.measured_at AS recovered_at")
     )
     return lookup(messages.where("status = 'BAD'").select("message_id", *moment), recoveries, moment)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from fleetgauge.functions.columns import all_of, named, quoted
+from fleetgauge.functions.columns import aliased, literal, literals, quoted
 from fleetgauge.functions.numbers import display_text, round_for_display
 from fleetgauge.operators.ordering import with_row_number
 from fleetgauge.operators.reuse import computed_once
@@ -21,8 +21,10 @@ _FIELD_BREAK = "X"
 
 def filter_equal(rows: DataFrame, filters: Mapping[str, object]) -> DataFrame:
     """Keep the rows whose columns equal all given values. None or empty text sets no condition; 0 does."""
-    wanted = {name: value for name, value in filters.items() if value is not None and value != ""}
-    return rows.where(all_of(F.col(quoted(name)) == value for name, value in wanted.items()))
+    for name, value in filters.items():
+        if value is not None and value != "":
+            rows = rows.where(F.col(quoted(name)) == value)
+    return rows
 
 
 def facet(rows: DataFrame, column: str) -> DataFrame:
@@ -30,30 +32,31 @@ def facet(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(quoted(column)).dropna().distinct().orderBy(quoted(column))
 
 
-def searchable_text(rows: DataFrame, columns: Sequence[str], with_numbers: bool = True) -> Column:
+def searchable_text(rows: DataFrame, columns: Sequence[str], with_numbers: bool = True) -> str:
     """The columns as the dashboard shows them, lower-cased and joined. Nulls are left out."""
     schema = rows.schema
     numeric = [name for name in columns if isinstance(schema[name].dataType, NumericType)]
-    fields = [F.expr(f"lower(string({quoted(name)}))") for name in columns if name not in numeric]
+    fields = [f"lower(string({quoted(name)}))" for name in columns if name not in numeric]
     if with_numbers and numeric:
-        numbers = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in numeric)})")
-        fields.append(F.transform(numbers, display_text))
-    return F.concat_ws(_FIELD_BREAK, *fields)
+        numbers = ", ".join(f"double({quoted(name)})" for name in numeric)
+        fields.append(f"transform(array({numbers}), number -> lower({display_text('number')}))")
+    return f"concat_ws({', '.join([literal(_FIELD_BREAK), *fields])})"
 
 
 def search(rows: DataFrame, term: str | None, columns: Sequence[str] = SERVED_COLUMNS) -> DataFrame:
     """Keep the rows where some column contains the literal term, in any case. No term keeps all."""
     if not term:
         return rows
-    return rows.where(searchable_text(rows, columns, _may_match_number(term)).contains(F.lower(F.lit(term))))
+    text = searchable_text(rows, columns, _may_match_number(term))
+    return rows.where(f"contains({text}, lower({literal(term)}))")
 
 
 def search_many(rows: DataFrame, terms: Sequence[str], columns: Sequence[str] = SERVED_COLUMNS) -> DataFrame:
     """Search for several terms in one pass: one row per match, with the `term` in front."""
     text = searchable_text(rows, columns, any(map(_may_match_number, terms)))
-    term = F.explode(F.lit(list(dict.fromkeys(terms))).cast("array<string>")).alias("term")
-    matches = computed_once(rows, "row_text", text).select(term, "*").where("contains(row_text, lower(term))")
-    return matches.drop("row_text")
+    each_term = f"explode(array_distinct(array({literals(terms)}))) AS term"
+    candidates = computed_once(rows, "row_text", text).selectExpr(each_term, "*")
+    return candidates.where("contains(row_text, lower(term))").drop("row_text")
 
 
 def sort_order(rows: DataFrame, column: str, descending: bool = False) -> list[Column]:
@@ -109,12 +112,12 @@ def sorted_page(
 
 def report_view(features: DataFrame) -> DataFrame:
     """The dashboard's rows: a status label, the streak and twelve measures rounded to 2 decimals."""
-    return features.select(
+    return features.selectExpr(
         "sensor_id",
         "ts_date",
         "location",
-        *named(status="IF(any_bad = 1, 'Bad', 'Good')", good_streak_days="coalesce(good_streak_days, 0)"),
-        *(round_for_display(F.col(name)).alias(name) for name in REPORT_MEASURES),
+        *aliased(status="IF(any_bad = 1, 'Bad', 'Good')", good_streak_days="coalesce(good_streak_days, 0)"),
+        *aliased(**{name: round_for_display(name) for name in REPORT_MEASURES}),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import named
+from fleetgauge.functions.columns import literals, named
 from fleetgauge.operators.channels import per_parameter
 from fleetgauge.operators.cleaning import without_invalid_values
 from fleetgauge.operators.components import connected_components
@@ -20,10 +20,10 @@ def fault_patterns(valid: DataFrame, min_support: float = 0.01) -> DataFrame:
 
     A day's bad parameters are eight bits, so days shrink to at most 255 counts before any subset is listed.
     """
-    days = valid.where("is_bad = 1").groupBy(*DAY_KEY).agg(F.bit_or(parameter_bit()).alias("bits"))
+    days = valid.where("is_bad = 1").groupBy(*DAY_KEY).agg(*named(bits=f"bit_or({parameter_bit()})"))
     counts = shared(days.groupBy("bits").count())
     subsets = "explode(filter(sequence(1, bits), subset -> subset & bits = subset)) AS subset"
-    names = F.expr(f"filter(array{PARAMETERS}, (name, place) -> getbit(subset, place) = 1)")
+    names = F.expr(f"filter(array({literals(PARAMETERS)}), (name, place) -> getbit(subset, place) = 1)")
     return (
         counts.selectExpr("count", subsets)
         .groupBy("subset")

@@ -19,15 +19,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Keep every line, adding its `outcome` and, where it is well formed, its raw reading."""
-    line = F.col("line_text")
-    outcome = (
-        F.when(F.col("ts_date").isNotNull(), "clean")
-        .when(F.col("well_formed"), "undated")
-        .when(line == ",".join(RAW_HEADER), "header")
-        .when(F.trim(line) != "", "malformed")
-        .otherwise("blank")
-    )
-    return with_day(_with_fields(lines)).withColumn("outcome", outcome).drop("well_formed", "ts_date")
+    outcome = f"""CASE WHEN ts_date IS NOT NULL THEN 'clean'
+        WHEN well_formed THEN 'undated'
+        WHEN line_text = '{",".join(RAW_HEADER)}' THEN 'header'
+        WHEN trim(line_text) != '' THEN 'malformed'
+        ELSE 'blank' END AS outcome"""
+    return with_day(_with_fields(lines)).selectExpr(*lines.columns, *RAW_COLUMNS, outcome)
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -42,9 +39,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    line = F.col("line_text")
     return (
-        computed_once(lines, "record", F.when(is_record(line), record_fields(line)))
-        .select(*lines.columns, F.col("record").isNotNull().alias("well_formed"), "record.*")
-        .withColumn("value", F.col("value").try_cast("double"))
+        computed_once(lines, "record", f"IF({is_record('line_text')}, {record_fields('line_text')}, NULL)")
+        .selectExpr(*lines.columns, "record IS NOT NULL AS well_formed", "record.*")
+        .withColumn("value", F.expr("try_cast(value AS DOUBLE)"))
     )

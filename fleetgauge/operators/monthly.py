@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import named
+from fleetgauge.functions.columns import literal, named
 from fleetgauge.operators.skew import lookup
 from fleetgauge.schema import CHANNEL, PARAMETERS, monthly_columns
 
@@ -34,14 +34,10 @@ def monthly_wide(readings: DataFrame, parameters: Sequence[str] = PARAMETERS) ->
     A sensor reports its parameters together, so aggregating straight into the wide row shrinks the
     shuffle even where an input split covers a single day.
     """
-    statistics = []
-    for parameter in parameters:
-        matches = F.col("parameter") == parameter
-        value, is_bad = F.when(matches, F.col("value")), F.when(matches, F.col("is_bad"))
-        statistics += [F.avg(value), F.stddev_samp(value), F.min(value), F.max(value)]
-        statistics += [F.avg(is_bad), F.sum(F.when(matches, 1))]
-    key = ("sensor_id", "ts_month")
-    return readings.groupBy(*key).agg(*statistics).toDF(*key, *monthly_columns(parameters))
+    statistics = ("avg(value)", "stddev_samp(value)", "min(value)", "max(value)", "avg(is_bad)", "sum(1)")
+    filtered = [f"{s} FILTER (WHERE parameter = {literal(p)})" for p in parameters for s in statistics]
+    columns = dict(zip(monthly_columns(parameters), filtered, strict=True))
+    return readings.groupBy("sensor_id", "ts_month").agg(*named(**columns))
 
 
 def month_tallies(readings: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import named, quoted
+from fleetgauge.functions.columns import all_of, any_of, named, quoted
+from fleetgauge.functions.numbers import outside
 from fleetgauge.schema import DAY_KEY, LIMITS, Limits
 from fleetgauge.sources.scratch import materialize
 
@@ -53,17 +54,16 @@ def _rows_where(condition: str) -> str:
 
 def value_ranges(limits: Mapping[str, Limits] = LIMITS) -> Check:
     """Count values outside their limits, among the rows that have any of the limited parameters."""
-    has_value = " OR ".join(f"{quoted(parameter.lower())} IS NOT NULL" for parameter in limits)
-    invalid = {}
-    for parameter, (low, high) in limits.items():
-        column = quoted(parameter.lower())
-        tests = [f"{column} {sign} double({end})" for sign, end in (("<", low), (">", high)) if end is not None]
-        violations = _rows_where(" OR ".join(tests) or "false")
-        invalid[f"invalid_{parameter.lower()}"] = f"{violations} FILTER (WHERE {has_value})"
+    measures = {parameter.lower(): ends for parameter, ends in limits.items()}
+    has_value = any_of(f"{quoted(name)} IS NOT NULL" for name in measures)
+    invalid = {
+        f"invalid_{name}": f"{_rows_where(outside(quoted(name), ends))} FILTER (WHERE {has_value})"
+        for name, ends in measures.items()
+    }
     return Check(
         "check_value_ranges",
         {"total_rows_with_values": f"count_if({has_value})", **invalid},
-        " AND ".join(f"{count} = 0" for count in invalid.values()),
+        all_of(f"{count} = 0" for count in invalid.values()),
         "range_validation_status",
     )
 

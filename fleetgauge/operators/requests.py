@@ -57,12 +57,12 @@ def dashboard_pages(
     )
     views = lookup(views, demand.select("sensor_id", "lanes"), ["sensor_id"], "inner")
     views = views.withColumn("lane", F.expr("pmod(xxhash64(request_id), lanes)"))
-    row_text = F.when(F.expr("day_no <= days_searched"), searchable_text(features, SERVED_COLUMNS))
+    row_text = f"IF(day_no <= days_searched, {searchable_text(features, SERVED_COLUMNS)}, NULL) AS row_text"
     days = (
         features.join(demand, "sensor_id")
         .selectExpr("*", f"row_number() OVER ({SENSOR_DAYS}) AS day_no")
         .where("day_no <= days_wanted")
-        .select("sensor_id", "lanes", "day_no", *REPORT_COLUMNS, row_text.alias("row_text"))
+        .selectExpr("sensor_id", "lanes", "day_no", *REPORT_COLUMNS, row_text)
         .withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
     )
     matches = views.join(days.hint("merge"), ["sensor_id", "lane"]).where(
@@ -99,7 +99,7 @@ def _requested_order() -> list[Column]:
     """One order for all requests: the keys that a request does not use are null on all its rows."""
     numeric = [name for name in REPORT_COLUMNS if name not in ("ts_date", "location")]
     choices = " ".join(f"WHEN '{name}' THEN {name}" for name in numeric)
-    number = without_noise(F.expr(f"CASE sort_column WHEN 'ts_date' THEN unix_date(ts_date) {choices} END"))
+    number = F.expr(without_noise(f"CASE sort_column WHEN 'ts_date' THEN unix_date(ts_date) {choices} END"))
     text = F.expr("IF(sort_column = 'location', lower(location), NULL)")
     descending = F.col("descending")
     return [

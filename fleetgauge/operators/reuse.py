@@ -4,13 +4,13 @@ Catalyst neither pushes filters into a generator's output nor prunes it. Passing
 one-row generator is therefore a cheap, lazy way to have them computed once, with no cache to manage.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add or replace a costly column, which later filters read instead of repeating its expression."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, F.expr(f"explode(array({expression}))"))
 
 
 def shared(rows: DataFrame) -> DataFrame:
@@ -18,4 +18,4 @@ def shared(rows: DataFrame) -> DataFrame:
 
     Spark reuses a shuffle only between identical subplans, and pruning for each branch makes them differ.
     """
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    return rows.selectExpr("inline(array(struct(*)))")

@@ -1,10 +1,9 @@
 """Checks that users keep in a table of rules."""
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import NumericType, StructType
 
-from fleetgauge.functions.columns import quoted
+from fleetgauge.functions.columns import literal, literals, named, quoted
 from fleetgauge.functions.numbers import outside
 from fleetgauge.operators.quality import FAILED_STATUSES
 from fleetgauge.schema import Limits
@@ -22,30 +21,29 @@ def check_rules(table: DataFrame, rules: DataFrame) -> DataFrame:
     listed = rules.take(MAX_RULES + 1)
     if len(listed) > MAX_RULES:
         raise ValueError(f"At most {MAX_RULES} rules can be checked in one run")
-    results = F.array(*(_result(rule, table.schema) for rule in listed)).cast(f"array<{_RESULT}>")
+    results = f"CAST(array({', '.join(_result(rule, table.schema) for rule in listed)}) AS array<{_RESULT}>)"
+    gate_passed = f"NOT exists(results, rule -> rule.status IN ({literals(FAILED_STATUSES)})) AS gate_passed"
     # The count keeps this an aggregate, with its one row, even if no rule can be evaluated.
-    return table.agg(F.count("*"), results.alias("results")).selectExpr(
-        "inline(results)", f"NOT exists(results, rule -> rule.status IN {FAILED_STATUSES}) AS gate_passed"
-    )
+    return table.agg(*named(rows="count(*)", results=results)).selectExpr("inline(results)", gate_passed)
 
 
-def _result(rule: Row, schema: StructType) -> Column:
+def _result(rule: Row, schema: StructType) -> str:
     violated = _violation(rule, schema)
     if violated is None:
-        violations, status = F.lit(None), F.lit("ERROR")
+        violations, status = "NULL", "'ERROR'"
     else:
-        violations = F.count_if(violated)
-        status = F.when(violations == 0, "PASS").otherwise("FAIL") if rule.asserted else F.lit("INFO")
-    return F.struct(F.lit(rule.rule_id), F.lit(rule.rule_name), violations, status).cast(_RESULT)
+        violations = f"count_if({violated})"
+        status = f"IF({violations} = 0, 'PASS', 'FAIL')" if rule.asserted else "'INFO'"
+    name = "NULL" if rule.rule_name is None else literal(rule.rule_name)
+    return f"CAST(struct({rule.rule_id:d}, {name}, {violations}, {status}) AS {_RESULT})"
 
 
-def _violation(rule: Row, schema: StructType) -> Column | None:
+def _violation(rule: Row, schema: StructType) -> str | None:
     """The condition under which a row breaks the rule, or None if the rule does not fit the table."""
     if rule.column_name not in schema.names:
         return None
-    column = F.col(quoted(rule.column_name))
     if rule.rule_kind == "filled":
-        return column.isNull()
+        return f"{quoted(rule.column_name)} IS NULL"
     if rule.rule_kind == "range" and isinstance(schema[rule.column_name].dataType, NumericType):
-        return outside(column, Limits(rule.low_bound, rule.high_bound))
+        return outside(quoted(rule.column_name), Limits(rule.low_bound, rule.high_bound))
     return None

@@ -40,7 +40,7 @@ def sensor_summary(features: DataFrame, sensor_id: str | None = None) -> DataFra
     wanted = F.col("sensor_id").isNotNull() if sensor_id is None else F.col("sensor_id") == sensor_id
     measures = [parameter.lower() for parameter in SUMMARY_PARAMETERS]
     reported = ", ".join(f"IF(count({name.lower()}) > 0, '{name}', NULL)" for name in SUMMARY_PARAMETERS)
-    means = ", ".join(f"'{measure}', avg({measure})" for measure in measures)
+    means = ", ".join(f"'{measure}', {round_for_display(f'avg({measure})')}" for measure in measures)
     totals = named(
         location="mode(location, true)",
         days_of_data="count(*)",
@@ -48,19 +48,14 @@ def sensor_summary(features: DataFrame, sensor_id: str | None = None) -> DataFra
         last_reading="max(ts_date)",
         total_readings="max(total_readings)",
         total_bad="max(total_bad)",
-        total_pct_bad="max(total_pct_bad) * 100",
+        total_pct_bad=round_for_display("zeroifnull(max(total_pct_bad)) * 100"),
         days_active="max(days_active)",
         bad_days_count="count_if(any_bad = 1)",
-        pct_bad_days="count_if(any_bad = 1) * 100 / count(*)",
+        pct_bad_days=round_for_display("zeroifnull(avg(any_bad)) * 100"),
         parameters=f"array_compact(array({reported}))",
         avg_values=f"map_filter(map({means}), (measure, mean) -> mean IS NOT NULL)",
     )
-    rounded = {
-        "total_pct_bad": round_for_display(F.zeroifnull("total_pct_bad")),
-        "pct_bad_days": round_for_display(F.col("pct_bad_days")),
-        "avg_values": F.transform_values("avg_values", lambda _, mean: round_for_display(mean)),
-    }
-    return features.where(wanted).groupBy("sensor_id").agg(*totals).withColumns(rounded)
+    return features.where(wanted).groupBy("sensor_id").agg(*totals)
 
 
 def location_facets(days: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.columns import all_of
 from fleetgauge.sources.scratch import materialize_counted
 
 # The most rows of one group that a single task is asked to hold or sort.
@@ -19,7 +20,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     by the same key does not. Null-safe keys give each side a shuffle of its own.
     """
     renamed = {name: f"lookup_{name}" for name in key}
-    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    same_key = F.expr(all_of(f"{name} <=> {other}" for name, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.functions.columns import named, quoted
+from fleetgauge.functions.columns import aliased, quoted
 from fleetgauge.schema import TREND_PARAMETERS, measure_columns
 
 SENSOR_DAYS = "PARTITION BY sensor_id ORDER BY ts_date"
@@ -23,7 +23,7 @@ def with_trends(
         trends[f"prev_{name}"] = previous
         trends[f"delta_{name}"] = f"{value} - {previous}"
         trends[f"mean_{mean_rows}r_{name}"] = f"avg({value}) OVER ({SENSOR_DAYS} ROWS {mean_rows - 1} PRECEDING)"
-    return days.select("*", *named(**trends))
+    return days.selectExpr("*", *aliased(**trends))
 
 
 def with_streaks(days: DataFrame) -> DataFrame:
@@ -32,9 +32,9 @@ def with_streaks(days: DataFrame) -> DataFrame:
     Before the first bad day, rows are counted from the sensor's first: flags 0 0 1 0 0 give 0 1 0 1 2.
     """
     so_far = f"OVER ({SENSOR_DAYS} ROWS UNBOUNDED PRECEDING)"
-    streaks = named(
+    streaks = aliased(
         bad_cum=f"sum(coalesce(any_bad, 0)) {so_far}",
         good_streak_days=f"day_no - max(IF(any_bad = 1, day_no, 1)) {so_far}",
     )
     numbered = days.selectExpr("*", f"row_number() OVER ({SENSOR_DAYS}) AS day_no")
-    return numbered.select("*", *streaks).drop("day_no")
+    return numbered.selectExpr("*", *streaks).drop("day_no")

@@ -1 +1,53 @@
-"""Models."""
+"""Learned models. Those that predict are scored on data they did not learn from, next to the true values."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetgauge.models import estimates, normality, regimes, risk, similarity
+from fleetgauge.models.neighbors import nearest_neighbors
+from fleetgauge.operators.daily import daily_peaks
+from fleetgauge.plans import inputs
+
+LEARN_BEFORE = date(2024, 7, 1)
+EVERY_FIFTH_DAY = "day(ts_date) IN (5, 10, 15, 20, 25, 30)"
+
+
+def predict_bad_day(spark: SparkSession, data_dir: str, cutoff: date = LEARN_BEFORE) -> DataFrame:
+    """The risk that a sensor's next reporting day will be bad."""
+    return risk.predict_bad_day(inputs.clean(spark, data_dir), cutoff)
+
+
+def infer_unknown_status(spark: SparkSession, data_dir: str, cutoff: date = LEARN_BEFORE) -> DataFrame:
+    """How likely a reading is to be bad, so that unmarked ones need not count as good."""
+    return risk.infer_unknown_status(inputs.valid(spark, data_dir), cutoff)
+
+
+def forecast_temperature(spark: SparkSession, data_dir: str, cutoff: date = LEARN_BEFORE) -> DataFrame:
+    """Each sensor's next daily peak temperature."""
+    return estimates.forecast_temperature(inputs.valid(spark, data_dir), cutoff)
+
+
+def impute_humidity(spark: SparkSession, data_dir: str, held_out: str = EVERY_FIFTH_DAY) -> DataFrame:
+    """Humidity on the days when a sensor does not report it, and on held-out days to judge the model by."""
+    return estimates.impute_humidity(inputs.valid(spark, data_dir), held_out)
+
+
+def anomalous_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each day's values are together, learned without labels."""
+    return normality.anomalous_days(daily_peaks(inputs.clean(spark, data_dir)))
+
+
+def similar_sensors(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """For each sensor the five whose typical values are nearest, to compare it with."""
+    return nearest_neighbors(similarity.sensor_points(inputs.valid(spark, data_dir)), count)
+
+
+def cluster_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four kinds of sensors, told apart by their typical values."""
+    return similarity.cluster_sensors(similarity.sensor_points(inputs.valid(spark, data_dir)))
+
+
+def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's history as stretches of one hidden state: idle, loaded or worn."""
+    return regimes.operating_regimes(inputs.valid(spark, data_dir))

@@ -155,5 +155,5 @@ class PartitionedTable:
 
 def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not among the others'. Null keys match each other."""
-    keys = others.select(*(F.col(name).alias(f"other_{name}") for name in key))
-    return rows.join(keys, all_of(F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key), "anti")
+    keys = others.selectExpr(*(f"{name} AS other_{name}" for name in key))
+    return rows.join(keys, F.expr(all_of(f"{name} <=> other_{name}" for name in key)), "anti")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import named
+from fleetgauge.functions.dates import interval
 from fleetgauge.operators.alerts import alert_baselines, alerts
 from fleetgauge.operators.cleaning import clean_readings, with_day
 from fleetgauge.operators.events import active_spans, alarm_bursts, fault_recoveries, signs_of_life, silences
@@ -99,7 +100,7 @@ def alarm_bursts_job(feed: DataFrame, path: str, gap: timedelta = timedelta(minu
     bursts = PartitionedTable(spark, f"{path}/bursts", _BURST_SCHEMA, by_hash_of("location"))
 
     def bundle_again(stored: DataFrame, news: DataFrame) -> DataFrame:
-        reopened = lookup(stored, news, key, "inner").where(F.col("last_at") + F.lit(gap) >= F.col("since"))
+        reopened = lookup(stored, news, key, "inner").where(f"last_at + {interval(gap)} >= since")
         since = news.union(reopened.select("location", "first_at")).groupBy(key).agg(*named(since="min(since)"))
         recent = log.read_from(since.selectExpr("date(min(since))").first()[0])
         kept = lookup(stored, since, key).where("since IS NULL OR first_at < since").drop("since")
