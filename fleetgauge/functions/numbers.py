@@ -1,5 +1,7 @@
 """Range tests, and numbers as a report shows them. As everywhere in Spark, NaN is the greatest number."""
 
+from collections.abc import Sequence
+
 from fleetgauge.functions.columns import any_of
 from fleetgauge.schema import Limits
 
@@ -34,12 +36,19 @@ def round_for_display(value: str) -> str:
     return f"IF(abs({value}) < {_SMALL}, {_round_small(value)}, {_round_any(value)})"
 
 
-def display_text(value: str) -> str:
-    """The rounded number as a plain decimal without needless zeros: '60', '-0.5', 'NaN', 'Infinity'."""
-    short = f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM string({_round_small(value)})))"
-    return f"""CASE WHEN abs({value}) < {_SMALL} THEN {short}
-        WHEN {is_finite(value)} THEN format_number({_round_any(value)}, '0.##')
-        ELSE string({value}) END"""
+def display_texts(values: Sequence[str], terminator: str) -> str:
+    """The rounded numbers as plain decimals without needless zeros, such as '60', '-0.5', 'nan' or 'infinity'.
+
+    Each is followed by the terminator, and nulls are left out.
+    """
+    small = f"CAST(array({', '.join(map(_round_small, values))}) AS array<string>)"
+    any_size = f"""transform(array({", ".join(f"double({value})" for value in values)}), number ->
+        CASE WHEN abs(number) < {_SMALL} THEN string({_round_small("number")})
+        WHEN {is_finite("number")} THEN format_number({_round_any("number")}, '0.##')
+        ELSE lower(string(number)) END)"""
+    # Spark compiles the first form but interprets the second, so the usual row takes the first.
+    texts = f"IF(greatest(0D, {', '.join(f'abs({value})' for value in values)}) < {_SMALL}, {small}, {any_size})"
+    return f"replace(concat_ws('{terminator}', {texts}, ''), '.0{terminator}', '{terminator}')"
 
 
 def _round_small(value: str) -> str:

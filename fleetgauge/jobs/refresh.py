@@ -1,14 +1,17 @@
 """Keep the feature table current as new and late messages come in, without reading the history again."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators.cleaning import clean_readings
 from fleetgauge.operators.daily import DAY_TALLY_SCHEMA, day_tallies
 from fleetgauge.operators.features import assemble_features
 from fleetgauge.operators.monthly import MONTH_TALLY_SCHEMA, month_tallies, pooled_monthly_wide
+from fleetgauge.operators.reuse import shared
 from fleetgauge.operators.skew import lookup
 from fleetgauge.schema import FEATURE_SCHEMA
-from fleetgauge.sources.filesystem import require
+from fleetgauge.sources.filesystem import read_text, require, write_text
 from fleetgauge.sources.partitioned import PartitionedTable, by_hash_of
 from fleetgauge.sources.scratch import materialize
 
@@ -26,7 +29,9 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         buckets = by_hash_of("sensor_id")
-        self.features = PartitionedTable(spark, f"{folder}/features", FEATURE_SCHEMA, buckets)
+        self._spark = spark
+        self._note_path = f"{folder}/unfinished_buckets.json"
+        self.features = PartitionedTable(spark, f"{folder}/features", FEATURE_SCHEMA, buckets, gather=False)
         self._days = PartitionedTable(spark, f"{folder}/history_days", DAY_TALLY_SCHEMA, buckets)
         self._months = PartitionedTable(spark, f"{folder}/history_months", MONTH_TALLY_SCHEMA, buckets)
         self._messages = PartitionedTable(spark, f"{folder}/messages", _MESSAGE_SCHEMA, buckets)
@@ -38,20 +43,35 @@ class FeatureStore:
         self._months.replace(month_tallies(clean))
         self._messages.clear()
         self.features.replace(assemble_features(self._days.read(), pooled_monthly_wide(self._months.read())))
+        self._note_unfinished([])
 
     def apply(self, batch: DataFrame) -> None:
         """Merge raw feed messages. A message counts once, however often it or its batch is applied."""
-        require(batch.sparkSession, self.features.path, "Feature table")
+        require(self._spark, self._note_path, "Feature store")
+        if unfinished := json.loads(read_text(self._spark, self._note_path) or "[]"):
+            self._swap(unfinished, self._rebuilt(unfinished))
+
         messages = materialize(clean_readings(batch).select(*self._messages.columns))
         self._messages.append_new(messages, ["message_id"])
+        sensors = messages.select("sensor_id").distinct()
+        if buckets := self.features.partitions_of(messages):
+            untouched = lookup(self.features.read(buckets), sensors, ["sensor_id"], "anti")
+            self._swap(buckets, untouched.union(self._rebuilt(buckets, sensors)))
+
+    def _rebuilt(self, buckets: list[int], sensors: DataFrame | None = None) -> DataFrame:
+        """The feature rows of some sensors in the buckets, or of all."""
+        parts = [table.read(buckets) for table in (self._days, self._months, self._messages)]
+        if sensors is not None:
+            parts = [lookup(rows, sensors, ["sensor_id"], "semi") for rows in parts]
+        days, months, messages = parts
+        tallies = days.unionByName(shared(day_tallies(messages)))
+        return assemble_features(tallies, pooled_monthly_wide(months.unionByName(month_tallies(messages))))
+
+    def _swap(self, buckets: list[int], rows: DataFrame) -> None:
+        """A stop in here can lose stored rows, so the buckets are noted and then rebuilt whole by the next batch."""
+        self._note_unfinished(buckets)
+        self.features.replace_partitions(rows)
+        self._note_unfinished([])
 
-        sensors = materialize(messages.select("sensor_id").distinct())
-        buckets = self.features.partitions_of(sensors)
-        days, months, applied = (
-            lookup(table.read(buckets), sensors, ["sensor_id"], "semi")
-            for table in (self._days, self._months, self._messages)
-        )
-        rebuilt = assemble_features(
-            days.unionByName(day_tallies(applied)), pooled_monthly_wide(months.unionByName(month_tallies(applied)))
-        )
-        self.features.rewrite(buckets, lambda stored: lookup(stored, sensors, ["sensor_id"], "anti").union(rebuilt))
+    def _note_unfinished(self, buckets: list[int]) -> None:
+        write_text(self._spark, self._note_path, json.dumps(buckets))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from fleetgauge.functions.columns import aliased, literal, literals, quoted
-from fleetgauge.functions.numbers import display_text, round_for_display
+from fleetgauge.functions.numbers import display_texts, round_for_display
 from fleetgauge.operators.ordering import with_row_number
-from fleetgauge.operators.reuse import computed_once
 from fleetgauge.schema import REPORT_MEASURES, SERVED_COLUMNS
 
 PAGE_SIZE = 100
@@ -38,8 +37,7 @@ def searchable_text(rows: DataFrame, columns: Sequence[str], with_numbers: bool
     numeric = [name for name in columns if isinstance(schema[name].dataType, NumericType)]
     fields = [f"lower(string({quoted(name)}))" for name in columns if name not in numeric]
     if with_numbers and numeric:
-        numbers = ", ".join(f"double({quoted(name)})" for name in numeric)
-        fields.append(f"transform(array({numbers}), number -> lower({display_text('number')}))")
+        fields.append(display_texts([quoted(name) for name in numeric], _FIELD_BREAK))
     return f"concat_ws({', '.join([literal(_FIELD_BREAK), *fields])})"
 
 
@@ -55,7 +53,7 @@ def search_many(rows: DataFrame, terms: Sequence[str], columns: Sequence[str] =
     """Search for several terms in one pass: one row per match, with the `term` in front."""
     text = searchable_text(rows, columns, any(map(_may_match_number, terms)))
     each_term = f"explode(array_distinct(array({literals(terms)}))) AS term"
-    candidates = computed_once(rows, "row_text", text).selectExpr(each_term, "*")
+    candidates = rows.withColumn("row_text", F.expr(text)).selectExpr(each_term, "*")
     return candidates.where("contains(row_text, lower(term))").drop("row_text")
 
 

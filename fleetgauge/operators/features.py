@@ -9,7 +9,7 @@ from fleetgauge.operators.daily import combine_days, day_tallies
 from fleetgauge.operators.monthly import monthly_wide
 from fleetgauge.operators.reuse import shared
 from fleetgauge.operators.trends import with_streaks, with_trends
-from fleetgauge.schema import DAY_KEY, MONTHLY_METRICS, PARAMETERS, TREND_PARAMETERS, feature_columns
+from fleetgauge.schema import DAY_KEY, MONTHLY_METRICS, PARAMETERS, TREND_PARAMETERS, feature_columns, monthly_columns
 
 
 def sensor_profile(clean: DataFrame) -> DataFrame:
@@ -63,12 +63,18 @@ def assemble_features(
 ) -> DataFrame:
     """`feature_table`, from the rows of `day_tallies` and `monthly_wide`."""
     trend_parameters = [parameter for parameter in trend_parameters if parameter in parameters]
+    # With a sensor's months in one row, both joins find the days already partitioned and sorted by sensor,
+    # so no wide row is ever shuffled.
+    statistics = f"struct({', '.join(map(quoted, monthly_columns(parameters)))})"
+    calendars = months.groupBy("sensor_id").agg(*named(months=f"map_from_entries(collect_list((ts_month, {statistics})))"))
     return (
         combine_days(tallies, parameters)
         .transform(with_streaks)
         .transform(with_trends, trend_parameters)
         .join(profile_from_tallies(tallies), "sensor_id", "left")
-        .join(months, ["sensor_id", "ts_month"], "left")
+        .join(calendars, "sensor_id", "left")
+        .selectExpr("*", "months[ts_month] AS own_month")
+        .selectExpr("*", "own_month.*")
         .selectExpr(*map(quoted, feature_columns(parameters, trend_parameters)))
     )
 

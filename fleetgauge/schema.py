@@ -41,6 +41,20 @@ RAW_HEADER = ("Sensor_ID", "Date", "Location", "Parameter", "Value", "Status")
 RAW_COLUMNS = tuple(name.lower() for name in RAW_HEADER)
 RAW_SCHEMA = "sensor_id string, date string, location string, parameter string, value double, status string"
 FEED_SCHEMA = f"message_id bigint, received_at timestamp_ntz, measured_at timestamp_ntz, {RAW_SCHEMA}"
+# The tables of a data folder.
+TABLE_SCHEMAS = {
+    "readings": RAW_SCHEMA,
+    "reading_lines": "file_name string, line_no bigint, line_text string",
+    "reading_feed": FEED_SCHEMA,
+    "staged_days": """row_id bigint, delivery_id bigint, delivered_at timestamp_ntz, sensor_id string, ts_date date,
+        location string, temperature double, humidity double, pressure double, vibration double, noise double,
+        voltage double, any_bad int""",
+    "view_requests": """request_id bigint, requested_at timestamp_ntz, sensor_id string, row_limit int,
+        location_filter string, status_filter string, search_term string, sort_column string,
+        sort_direction string, page_no int""",
+    "check_rules": """rule_id bigint, rule_name string, column_name string, rule_kind string, low_bound double,
+        high_bound double, asserted boolean""",
+}
 
 TREND_KINDS = ("prev", "delta", "mean_7r")
 MONTHLY_METRICS = ("avg", "std", "min", "max", "pct_bad", "count")

@@ -45,12 +45,16 @@ class PartitionedTable:
     and whoever comes next finishes a swap that was cut short.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partitioning: Partitioning):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, partitioning: Partitioning, gather: bool = True
+    ):
+        """`gather` shuffles rows into files of a sensible size. Rows that arrive grouped can do without."""
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns = self.schema.names
         self.partitioning = partitioning
+        self.gather = gather
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or only those of the given partitions."""
@@ -88,15 +92,11 @@ class PartitionedTable:
             self.replace_partitions(combine(self.read([]), changes))
             return
         with cached(changes):
-            self.rewrite(self.partitions_of(changes), lambda stored: combine(stored, changes))
-
-    def rewrite(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some partitions with `change(their rows)`, which must leave none of them empty."""
+            if touched := self.partitions_of(changes):
+                merged = combine(self.read(touched), changes)
+                self._save(self._laid_out(merged), self._staging_path, "overwrite", "static")
+                write_text(self.spark, self._state_path, _STAGED)
         self._finish_merge()
-        if partitions:
-            self._save(self._laid_out(change(self.read(partitions))), self._staging_path, "overwrite", "static")
-            write_text(self.spark, self._state_path, _STAGED)
-            self._finish_merge()
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows that are unique by `key`, in place of any stored rows with their keys."""
@@ -143,10 +143,9 @@ class PartitionedTable:
         return self.spark.read.schema(self._stored_schema()).parquet(path)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into files of a sensible size; a large partition is split."""
         column = self.partitioning.column
         rows = rows.selectExpr(*self.columns).withColumn(column, F.expr(self.partitioning.expression))
-        return rows.hint("rebalance", column)
+        return rows.hint("rebalance", column) if self.gather else rows
 
     def _save(self, rows: DataFrame, path: str, mode: str, overwrite_mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)

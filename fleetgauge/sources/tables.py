@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.schema import DAY_KEY
+from fleetgauge.schema import TABLE_SCHEMAS
 from fleetgauge.sources.filesystem import require
 
 
@@ -12,7 +12,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet`, a file or a folder of files, from a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -22,8 +22,8 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clustered_by_sensor(days: DataFrame) -> DataFrame:
-    """Order each output file by sensor and day, so that a lookup by sensor skips most row groups."""
-    return days.sortWithinPartitions(*DAY_KEY)
+    """Order each output file by sensor, so that a lookup by sensor skips most row groups."""
+    return days.sortWithinPartitions("sensor_id")
 
 
 def write_features(features: DataFrame, path: str) -> None:

@@ -5,26 +5,9 @@ import io
 import random
 from datetime import datetime, timedelta
 
-from fleetgauge.schema import FEED_SCHEMA, PARAMETERS, RAW_HEADER, RAW_SCHEMA, REPORT_COLUMNS
+from fleetgauge.schema import PARAMETERS, RAW_HEADER, REPORT_COLUMNS
 from tests.support import INF, NAN, day
 
-STAGED_SCHEMA = """row_id bigint, delivery_id bigint, delivered_at timestamp_ntz, sensor_id string, ts_date date,
-    location string, temperature double, humidity double, pressure double, vibration double, noise double,
-    voltage double, any_bad int"""
-REQUEST_SCHEMA = """request_id bigint, requested_at timestamp_ntz, sensor_id string, row_limit int,
-    location_filter string, status_filter string, search_term string, sort_column string, sort_direction string,
-    page_no int"""
-RULE_SCHEMA = """rule_id bigint, rule_name string, column_name string, rule_kind string, low_bound double,
-    high_bound double, asserted boolean"""
-SCHEMAS = {
-    "readings": RAW_SCHEMA,
-    "reading_lines": "file_name string, line_no bigint, line_text string",
-    "reading_feed": FEED_SCHEMA,
-    "staged_days": STAGED_SCHEMA,
-    "view_requests": REQUEST_SCHEMA,
-    "check_rules": RULE_SCHEMA,
-}
-
 SENSORS = ["busy"] * 5 + ["a", " a ", "A", "b\t", "", "  ", None, "é😀", "x" * 50, "x" * 51]
 LOCATIONS = ["Velmora Works"] * 6 + [" ébren-EAST é ", 'hall "b", 50%', "", None, "\tyard", "y" * 100, "y" * 101]
 NAMES = [*PARAMETERS, *PARAMETERS, " noise ", "TEMPERATURE", "", None, "Tem.", "flow rate", "sensor_id", "it's `${x}`"]

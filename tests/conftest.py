@@ -4,8 +4,9 @@ from contextlib import contextmanager
 import pytest
 from pyarrow import parquet
 
+from fleetgauge.schema import TABLE_SCHEMAS
 from fleetgauge.session import build_session
-from tests.awkward import SCHEMAS, awkward_tables
+from tests.awkward import awkward_tables
 from tests.support import arrow_table
 
 
@@ -70,13 +71,13 @@ def awkward_dir(spark, small_dir, tmp_path_factory):
         (folder / f"{name}.parquet").mkdir()
         usual = parquet.read_table(f"{small_dir}/{name}.parquet")
         parquet.write_table(usual, folder / f"{name}.parquet" / "usual.parquet")
-        parquet.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet" / "awkward.parquet")
+        parquet.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), folder / f"{name}.parquet" / "awkward.parquet")
     return str(folder)
 
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name, schema in SCHEMAS.items():
+    for name, schema in TABLE_SCHEMAS.items():
         parquet.write_table(arrow_table([], schema), folder / f"{name}.parquet")
     return str(folder)

@@ -12,9 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetgauge.operators.cleaning import clean_readings, valid_readings
-from fleetgauge.schema import RAW_SCHEMA
+from fleetgauge.schema import RAW_SCHEMA, TABLE_SCHEMAS
 
-TABLES = ("readings", "reading_lines", "reading_feed", "staged_days", "view_requests", "check_rules")
 NAN, INF = math.nan, math.inf
 
 
@@ -63,11 +62,11 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for the SQL over the same tables."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         database.execute(f"CREATE TABLE expected AS {sql}")
-        schema = database.execute("FROM expected LIMIT 0").to_arrow_table().schema
+        schema = database.sql("FROM expected LIMIT 0").to_arrow_table().schema
         rows = database.execute("FROM expected").fetchall()
     fields = from_arrow_schema(schema, prefer_timestamp_ntz=True)
     assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in fields]
