@@ -161,7 +161,8 @@ def _upsert(spark: SparkSession, options: Namespace) -> None:
 
 def _gate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish the deliveries that pass all checks, and hold back the others."""
-    return deliveries.publish_passing_deliveries(read_parquet(spark, options.input), _target(options), options.quarantine)
+    staged = read_parquet(spark, options.input)
+    return deliveries.publish_passing_deliveries(staged, _target(options), options.quarantine)
 
 
 def _conform(spark: SparkSession, options: Namespace) -> None:

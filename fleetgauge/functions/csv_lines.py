@@ -1,7 +1,13 @@
 """What a line of a raw readings file must look like, and its fields."""
 
+from itertools import chain
+
+from fleetgauge.functions.columns import literals
 from fleetgauge.schema import RAW_COLUMNS
 
+# Spark's CSV options for doubled quotes. Without the second, its parser drops NUL characters beside them.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # The quantifiers are possessive, which keeps matching linear on very long lines.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _BARE = r'[^,"]++(?:"[^,"]*+"[^,"]*+)*+'
@@ -22,4 +28,4 @@ def is_record(line: str) -> str:
 def record_fields(line: str) -> str:
     """The six fields as a struct of untrimmed text, with empty fields as null."""
     fields = ", ".join(f"{name} string" for name in RAW_COLUMNS)
-    return f"""from_csv({line}, '{fields}', map('escape', '"'))"""
+    return f"from_csv({line}, '{fields}', map({literals(chain(*QUOTING.items()))}))"

@@ -38,7 +38,7 @@ def process_csv(
     raw = parse_lines(read_lines(spark, input_path).observe(lines, count)).observe(rows, count)
     clean, dated = materialize_counted(clean_readings(raw).drop("status", "year", "month", "day"))
     summary = ProcessSummary(lines.get["count"], rows.get["count"], dated)
-    log.info("Read %d rows from %d lines of %s; %d have a usable date", summary.rows_read, summary.lines, input_path, dated)
+    log.info("Read %d rows from %d lines; %d have a usable date", summary.rows_read, summary.lines, dated)
 
     write_features(feature_table(clean), output_path)
     if database is not None:

@@ -37,11 +37,10 @@ def forecast_temperature(valid: DataFrame, cutoff: date) -> DataFrame:
     )
     # The median of the last two peaks and the weekly mean.
     anchor = "greatest(least(previous, second), least(greatest(previous, second), mean_7)) AS anchor"
-    features = {
-        **{f"pull_of_{name}": clamp(f"{name} - anchor", -8, 8) for name in ("previous", *means)},
-        **{f"season_{wave}": f"{_season(wave, 'ts_date')} - {_season(wave, 'previous_date')}" for wave in ("sin", "cos")},
-        **{f"time_of_year_{wave}": _season(wave, "ts_date") for wave in ("sin", "cos")},
-    }
+    features = {f"pull_of_{name}": clamp(f"{name} - anchor", -8, 8) for name in ("previous", *means)}
+    for wave in ("sin", "cos"):
+        features[f"season_{wave}"] = _season(wave, "ts_date")
+        features[f"season_change_{wave}"] = f"{_season(wave, 'ts_date')} - {_season(wave, 'previous_date')}"
     rows = peaks.selectExpr("*", *past).where("previous IS NOT NULL").selectExpr("*", anchor)
     rows = materialize(rows.selectExpr(*DAY_KEY, "actual", "previous", "anchor", *aliased(**features)))
 
@@ -63,17 +62,10 @@ def impute_humidity(valid: DataFrame, held_out: str = "false") -> DataFrame:
     days = days.withColumns({"actual": F.col("humidity"), "humidity": F.expr(f"IF({held_out}, NULL, humidity)")})
     days = materialize(_with_surroundings(days))
 
-    sites = days.where("location IS NOT NULL").groupBy(*SITE_DAY).agg(
-        *named(
-            site_level="avg(level)",
-            site_warmth="avg(warmth)",
-            site_pressure_rise="avg(pressure_rise)",
-            site_before="avg(before)",
-            site_after="avg(after)",
-        )
-    )
-    hints = ("before", "after", "warmth", "pressure_rise", "warmth_next_door")
-    features = [*hints, *(f"site_{name}" for name in hints[:4])]
+    hints = ("before", "after", "warmth", "warmth_next_door", "pressure_rise")
+    site_means = named(**{f"site_{name}": f"avg({name})" for name in ("level", *hints)})
+    sites = days.where("location IS NOT NULL").groupBy(*SITE_DAY).agg(*site_means)
+    features = [*hints, *(f"site_{name}" for name in hints)]
     fleet_level = days.agg(F.avg("humidity")).scalar()
     rows = (
         lookup(days, sites, SITE_DAY)

@@ -56,7 +56,8 @@ def nearest_neighbors(points: DataFrame, count: int, cell_size: int = CELL_SIZE)
 
     cells = points.withColumn("cell", cell_of("point")).groupBy("cell")
     visits = cells.applyInArrow(plan_visits, "sensor_id string, point array<double>, cell bigint, reach double")
-    pairs = visits.groupBy("cell").cogroup(cells).applyInArrow(visit, "sensor_id string, neighbor_id string, distance double")
+    meetings = visits.groupBy("cell").cogroup(cells)
+    pairs = meetings.applyInArrow(visit, "sensor_id string, neighbor_id string, distance double")
     rank_no = "row_number() OVER (PARTITION BY sensor_id ORDER BY distance, neighbor_id) AS rank_no"
     ranked = pairs.where("sensor_id != neighbor_id").selectExpr("sensor_id", rank_no, "neighbor_id", "distance")
     return ranked.where(F.col("rank_no") <= count)

@@ -51,7 +51,8 @@ def anomalous_days(days: DataFrame) -> DataFrame:
     are each ordinary but do not fit each other. A missing measure counts as normal, and NaN as extreme.
     """
     scored = with_robust_scores(days.where("sensor_id IS NOT NULL"))
-    scored = materialize(scored.selectExpr(*DAY_KEY, "any_bad", *aliased(**{m: clamp(f"z_{m}", -10, 10) for m in MEASURES})))
+    capped = aliased(**{m: clamp(f"z_{m}", -10, 10) for m in MEASURES})
+    scored = materialize(scored.selectExpr(*DAY_KEY, "any_bad", *capped))
 
     ordinary = scored.selectExpr(*aliased(**{m: clamp(m, -3, 3) for m in MEASURES}))
     moments = ordinary.selectExpr(*(f"zeroifnull(avg({a} * {b}))" for a in MEASURES for b in MEASURES)).first()

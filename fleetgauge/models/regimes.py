@@ -74,7 +74,8 @@ def operating_regimes(valid: DataFrame, max_iterations: int = 10, tolerance: flo
 def learn_regimes(scores: DataFrame, max_iterations: int, tolerance: float) -> RegimeModel:
     """Fit the model to rows with one array of scores per measure, until its means move less than `tolerance`."""
     count, first_guess = len(REGIMES), np.array(list(REGIMES.values()))
-    model = RegimeModel(np.ones(count) / count, _rows_to_one(np.eye(count) + 0.05), first_guess, np.ones_like(first_guess))
+    mostly_stay = _rows_to_one(np.eye(count) + 0.05)
+    model = RegimeModel(np.ones(count) / count, mostly_stay, first_guess, np.ones_like(first_guess))
     for _ in range(max_iterations):
         counts = _expected_counts(scores, model)
         if not counts.size:

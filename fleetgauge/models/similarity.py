@@ -22,8 +22,8 @@ def sensor_points(valid: DataFrame) -> DataFrame:
     scales = {m: f"struct(avg({m}) AS mean, IF(min({m}) < max({m}), stddev_samp({m}), NULL) AS std)" for m in MEASURES}
     fleet = sensors.selectExpr(f"struct({', '.join(aliased(**scales))})").scalar()
     coordinates = ", ".join(f"zeroifnull(try_divide({m} - fleet.{m}.mean, fleet.{m}.std))" for m in MEASURES)
-    points = sensors.withColumn("fleet", fleet).selectExpr("sensor_id", "readings_count", f"array({coordinates}) AS point")
-    return materialize(points)
+    point = f"array({coordinates}) AS point"
+    return materialize(sensors.withColumn("fleet", fleet).selectExpr("sensor_id", "readings_count", point))
 
 
 def cluster_sensors(points: DataFrame, kinds: int = 4, attempts: int = 3) -> DataFrame:
@@ -42,5 +42,6 @@ def cluster_sensors(points: DataFrame, kinds: int = 4, attempts: int = 3) -> Dat
     axes = range(len(MEASURES))
     means = members.groupBy("cluster_no").agg(*named(**{f"mean_{axis}": f"avg(point[{axis}])" for axis in axes}))
     distance = f"sqrt({' + '.join(f'pow(point[{axis}] - mean_{axis}, 2)' for axis in axes)}) AS distance"
-    # One row per cluster.
-    return members.join(F.broadcast(means), "cluster_no").selectExpr("sensor_id", "readings_count", "cluster_no", distance)
+    # The means have one row per cluster.
+    members = members.join(F.broadcast(means), "cluster_no")
+    return members.selectExpr("sensor_id", "readings_count", "cluster_no", distance)

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import named
+from fleetgauge.functions.columns import aliased, named
+from fleetgauge.functions.numbers import is_finite
+from fleetgauge.operators.channels import per_parameter
 from fleetgauge.operators.cleaning import breaks_limits
-from fleetgauge.operators.daily import daily_wide
+from fleetgauge.operators.daily import daily_peaks, daily_wide
+from fleetgauge.operators.deliveries import DELIVERED_COLUMNS, latest_deliveries
+from fleetgauge.operators.reuse import shared
 from fleetgauge.operators.skew import lookup
-from fleetgauge.schema import DAY_KEY, LIMITS, MEASURES
+from fleetgauge.schema import CHANNEL, DAY_KEY, LIMITS, MEASURES
 
 
 def hidden_range_violations(clean: DataFrame) -> DataFrame:
@@ -65,3 +69,28 @@ def late_data_changes(history: DataFrame, late: DataFrame) -> DataFrame:
         .select(*DAY_KEY, *changes)
         .where("change_type = 'inserted' OR size(changed_columns) > 0")
     )
+
+
+def sensor_id_variants(clean: DataFrame) -> DataFrame:
+    """Ids that differ from a busier one only in case or white space, and so split a sensor's history."""
+    ids = clean.where("sensor_id IS NOT NULL").groupBy("sensor_id").agg(*named(readings_count="count(*)"))
+    ids = shared(ids.selectExpr("*", r"lower(regexp_replace(sensor_id, r'\s', '')) AS folded")).where("folded != ''")
+    busiest = ids.groupBy("folded").agg(*named(usual_id="min(struct(-readings_count, sensor_id)).sensor_id"))
+    variants = lookup(ids, busiest, ["folded"], "inner").where("sensor_id != usual_id")
+    return variants.select("sensor_id", "usual_id", "readings_count")
+
+
+def logger_agreement(valid: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per channel, how far the site logger's latest finite values lie from the peaks of the same days.
+
+    Medians are taken, so that a logger's error codes do not pass for a calibration fault.
+    """
+    logged = latest_deliveries(staged).select(*DAY_KEY, F.struct(*DELIVERED_COLUMNS).alias("logged"))
+    gaps = {m: f"logged.{m} - {m}" if m in DELIVERED_COLUMNS else "double(NULL)" for m in MEASURES}
+    days = daily_peaks(valid).join(logged, list(DAY_KEY)).selectExpr("sensor_id", *aliased(**gaps))
+    return (
+        per_parameter(days.repartition("sensor_id"), ["sensor_id"], gap="{m}")
+        .where(is_finite("gap"))
+        .groupBy(*CHANNEL)
+        .agg(*named(shared_days="count(*)", median_difference="median(gap)", median_distance="median(abs(gap))"))
+    )

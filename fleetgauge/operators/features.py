@@ -65,8 +65,8 @@ def assemble_features(
     trend_parameters = [parameter for parameter in trend_parameters if parameter in parameters]
     # With a sensor's months in one row, both joins find the days already partitioned and sorted by sensor,
     # so no wide row is ever shuffled.
-    statistics = f"struct({', '.join(map(quoted, monthly_columns(parameters)))})"
-    calendars = months.groupBy("sensor_id").agg(*named(months=f"map_from_entries(collect_list((ts_month, {statistics})))"))
+    entry = f"(ts_month, struct({', '.join(map(quoted, monthly_columns(parameters)))}))"
+    calendars = months.groupBy("sensor_id").agg(*named(months=f"map_from_entries(collect_list({entry}))"))
     return (
         combine_days(tallies, parameters)
         .transform(with_streaks)

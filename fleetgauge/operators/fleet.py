@@ -8,6 +8,7 @@ from fleetgauge.operators.channels import per_parameter
 from fleetgauge.operators.daily import peak_columns
 from fleetgauge.operators.ordering import with_running_totals
 from fleetgauge.operators.reuse import shared
+from fleetgauge.operators.runs import location_stays
 from fleetgauge.operators.skew import MAX_GROUP_ROWS, lookup, oversized_groups, split_off
 from fleetgauge.schema import MEASURES
 from fleetgauge.sources.scratch import materialize
@@ -60,6 +61,30 @@ def worst_sensors(days: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
+def site_outages(days: DataFrame, min_sensors: int = 3, min_silent_share: float = 0.5) -> DataFrame:
+    """The days on which many of a location's sensors were silent at once, which points to the site itself.
+
+    A sensor is expected on every day of a stay. Arrivals and departures are counted per location and
+    summed up along the calendar, so no stay is ever expanded into its days.
+    """
+    placed = shared(days.where("sensor_id IS NOT NULL AND location IS NOT NULL").select(*SITE_DAY, "sensor_id"))
+    moves = location_stays(placed).selectExpr("location", "stack(2, valid_from, 1, last_seen + 1, -1)", "0")
+    changes = (
+        placed.selectExpr(*SITE_DAY, "0 AS arrived", "1 AS reporting")
+        .union(moves)
+        .groupBy(*SITE_DAY)
+        .agg(*named(arrived="sum(arrived)", reporting="sum(reporting)"))
+    )
+    along = "OVER (PARTITION BY location ORDER BY ts_date)"
+    return (
+        changes.selectExpr("*", f"sum(arrived) {along} AS sensors", f"lead(ts_date) {along} - 1 AS until")
+        .where(F.col("sensors") >= min_sensors)
+        .selectExpr("*", "explode(sequence(ts_date, until)) AS day")
+        .selectExpr("location", "day AS ts_date", "sensors", "sensors - IF(day = ts_date, reporting, 0) AS silent")
+        .where(F.expr("silent / sensors") >= min_silent_share)
+    )
+
+
 def peer_deviation(valid: DataFrame) -> DataFrame:
     """Compare each peak with the mean of the other sensors' at the same location on the same day.
 

@@ -19,6 +19,11 @@ def worst_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.worst_sensors(inputs.days(spark, data_dir))
 
 
+def site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which at least half of a location's three or more sensors were silent."""
+    return fleet.site_outages(inputs.days(spark, data_dir))
+
+
 def peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor against the other sensors at the same location on the same day."""
     return fleet.peer_deviation(inputs.valid(spark, data_dir))

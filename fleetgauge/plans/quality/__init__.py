@@ -62,3 +62,13 @@ def late_data_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rows that the feed's new and late readings would add or change."""
     late = clean_readings(read_table(spark, data_dir, "reading_feed"))
     return audits.late_data_changes(inputs.clean(spark, data_dir), late)
+
+
+def sensor_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt sensor ids, each with the usual id that it probably stands for."""
+    return audits.sensor_id_variants(inputs.clean(spark, data_dir))
+
+
+def logger_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the sites' own loggers agree with the sensors' readings, channel by channel."""
+    return audits.logger_agreement(inputs.valid(spark, data_dir), read_table(spark, data_dir, "staged_days"))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetgauge.functions.csv_lines import QUOTING
 from fleetgauge.schema import RAW_COLUMNS, RAW_HEADER
 from fleetgauge.sources.filesystem import require
 
 _DIALECT = {
+    **QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -48,7 +48,8 @@ def test_failing_rules_give_the_whole_report_and_then_exit_code_1(run, small_dir
 
 
 def test_a_load_ends_in_failure_only_if_a_check_does(run, folder, small_dir):
-    outcomes = [run(f"load --table copy --input {path}") for path in (f"{folder}/features", f"{small_dir}/staged_days.parquet")]
+    sound, flawed = f"{folder}/features", f"{small_dir}/staged_days.parquet"
+    outcomes = [run(f"load --table copy --input {path}") for path in (sound, flawed)]
     assert [(code, len(report)) for code, report in outcomes] == [(0, 12), (1, 12)]
 
 

@@ -80,7 +80,9 @@ def test_numbers_are_shown_as_decimal_arithmetic_would(spark):
 
 
 @pytest.mark.parametrize("max_top_rows", [0, 100])
-@pytest.mark.parametrize(("column", "descending", "order"), [("temperature", True, [4, 1]), ("location", False, [0, 1])])
+@pytest.mark.parametrize(
+    ("column", "descending", "order"), [("temperature", True, [4, 1]), ("location", False, [0, 1])]
+)
 def test_shallow_and_deep_pages_agree(features, max_top_rows, column, descending, order):
     rows = features.select("sensor_id", "ts_date", column)
     page = explore.sorted_page(rows, column, descending, page_no=2, page_size=2, max_top_rows=max_top_rows)

@@ -68,7 +68,7 @@ def test_a_database_needs_address_table_and_class():
     assert database_table("jdbc:x", "days", None) is database_table("", "days", "x.Y") is None
 
 
-@pytest.mark.parametrize("target", [CatalogTable("loaded_days"), embedded_table("loaded_days")], ids=["catalog", "jdbc"])
+@pytest.mark.parametrize("target", [CatalogTable("loaded"), embedded_table("loaded")], ids=["catalog", "jdbc"])
 def test_overwrite_then_append(spark, tmp_path, target, caplog):
     rows = [("s", day(number), "Plant") for number in range(20)] + [(None, None, None)]
     table(spark, rows, DAY_COLUMNS).write.parquet(str(tmp_path), mode="overwrite")
@@ -180,12 +180,16 @@ def test_upserts_survive_a_stop_and_an_older_delivery(spark, tmp_path, monkeypat
     assert [deliveries.upsert_deliveries(rows, path) for rows in (newer, older)] == [1, 0]
     assert_rows(
         spark.read.parquet(path).select("sensor_id", "ts_date", "location", "current", "temperature", "row_id"),
-        [("s1", day(1), None, 1.0, 20.0, 1), ("s1", day(2), "Plant", None, None, None), ("s2", day(1), "Yard", None, 30.0, 4)],
+        [
+            ("s1", day(1), None, 1.0, 20.0, 1),
+            ("s1", day(2), "Plant", None, None, None),
+            ("s2", day(1), "Yard", None, 30.0, 4),
+        ],
     )
 
 
 def test_each_row_is_published_or_held_back_once(spark, tmp_path):
-    rows = staged(spark, (1, 1, "s", day(1), "Yard", 1.0), (2, 2, "s", day(1), "Yard", 1.0), (3, 2, "s", day(1), "Mill", 1.0))
+    rows = staged(spark, *((*ids, "s", day(1), "Yard", 1.0) for ids in [(1, 1), (2, 2), (3, 2)]))
     for _ in range(2):
         deliveries.publish_passing_deliveries(rows, CatalogTable("gated"), str(tmp_path))
     assert_rows(spark.table("gated"), rows.where("delivery_id = 1"))

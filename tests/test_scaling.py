@@ -47,7 +47,10 @@ def lopsided(spark):
 
 def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, settings):
     rows = spark.range(30_000, numPartitions=6).selectExpr("IF(id % 10 = 0, id, -1) AS key", "xxhash64(id) AS load")
-    small = {f"spark.sql.adaptive.{name}InBytes": "1k" for name in ("skewJoin.skewedPartitionThreshold", "advisoryPartitionSize")}
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
     with settings(NO_BROADCASTS | small):
         assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
@@ -89,7 +92,7 @@ def test_oversized_groups_give_the_same_result(lopsided, settings, operator, max
 def test_plans_stay_lean(spark, small_dir, settings, name, scans, shuffles, joins):
     with settings(NO_BROADCASTS):
         plan = final_plan(all_plans()[name](spark, small_dir))
-    assert [plan.count(node) for node in ("FileScan", " Exchange ", "Join")] == [scans, shuffles, joins]
+    assert [plan.count(node) for node in ("FileScan", "- Exchange ", "Join")] == [scans, shuffles, joins]
     assert not re.search("SinglePartition|EvalPython|Cartesian|NestedLoop", plan)
 
 

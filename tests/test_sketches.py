@@ -29,7 +29,8 @@ def test_quantiles_of_a_large_group(spark):
 
 def test_few_active_sensors_are_counted_exactly(spark, awkward_dir):
     seen = {}
-    for location, date, sensor in inputs.clean(spark, awkward_dir).select("location", "ts_date", "sensor_id").dropna().collect():
+    readings = inputs.clean(spark, awkward_dir).select("location", "ts_date", "sensor_id").dropna()
+    for location, date, sensor in readings.collect():
         seen.setdefault(location, {}).setdefault(date, []).append(sensor)
     estimates = fleet.approx_active_sensors(spark, awkward_dir).collect()
     assert len(estimates) == sum(map(len, seen.values()))
@@ -41,15 +42,19 @@ def test_few_active_sensors_are_counted_exactly(spark, awkward_dir):
 def test_sketches_combine_for_any_period(spark):
     """Each day has 20,000 sensors, half of which were there the day before."""
     readings = spark.range(100_000).selectExpr(
-        "'Plant' AS location", "DATE '2024-01-01' + int(id % 5) AS ts_date", "string(id DIV 5 + id % 5 * 10000) AS sensor_id"
+        "'Plant' AS location",
+        "DATE '2024-01-01' + int(id % 5) AS ts_date",
+        "string(id DIV 5 + id % 5 * 10000) AS sensor_id",
     )
     period = sketches.active_sensors_between(sketches.activity_sketches(readings), day(2), day(4)).first()
     assert (period.readings_count, period.sensors) == (60_000, pytest.approx(40_000, rel=0.03))
 
 
 def test_heavy_sensors_among_far_more_sensors_than_counters(spark):
-    sensor = "CASE WHEN id % 100 = 0 THEN '' WHEN id % 3 = 1 THEN 'flood' WHEN id % 97 = 5 THEN 'near' ELSE string(id) END"
+    sensor = """CASE WHEN id % 100 = 0 THEN '' WHEN id % 3 = 1 THEN 'flood'
+        WHEN id % 97 = 5 THEN 'not quite' ELSE string(id) END"""
     readings = spark.range(300_000).selectExpr(f"{sensor} AS sensor_id", "DATE '2024-01-01' AS ts_month")
     found = sketches.heavy_sensors(readings).collect()
-    assert {row.sensor_id: row.estimated_readings for row in found} == pytest.approx({"": 3000, "flood": 99_000}, abs=300)
+    estimates = {row.sensor_id: row.estimated_readings for row in found}
+    assert estimates == pytest.approx({"": 3000, "flood": 99_000}, abs=300)
     assert {row.month_readings for row in found} == {300_000}

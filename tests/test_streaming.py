@@ -71,4 +71,5 @@ def test_uploads_are_taken_once_and_rejected_lines_are_kept(spark, tmp_path):
         job.catch_up(str(checkpoint))
     stored = job.catch_up(before_commit(checkpoint, 1))
     assert_rows(tables.ingested_readings(stored).select("sensor_id", "value"), [("s1", 1.0)] * 2)
-    assert_rows(tables.quarantined_lines(stored), [("a.csv", "s1,2024", "malformed"), ("b.csv", "s1,soon,,,,", "undated")])
+    rejected = [("a.csv", "s1,2024", "malformed"), ("b.csv", "s1,soon,,,,", "undated")]
+    assert_rows(tables.quarantined_lines(stored), rejected)

@@ -23,8 +23,8 @@ def test_readings_have_the_promised_shape(spark):
 
 
 def test_a_seed_gives_the_same_rows_however_they_are_partitioned(spark):
-    few, more, other = (synthetic_readings(spark, rows, seed=seed).collect() for rows, seed in [(80, 1), (800, 1), (80, 2)])
-    assert few == more[:80] != other
+    few, more = (synthetic_readings(spark, rows, seed=1).collect() for rows in (80, 800))
+    assert few == more[:80] != synthetic_readings(spark, 80, seed=2).collect()
 
 
 def test_an_empty_period_is_refused(spark):
