@@ -7,12 +7,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs import backfill, deliveries
-from fleetgauge.jobs.end_to_end import STEPS, EndToEndRun, read_status
+from fleetgauge.jobs.end_to_end import STEPS, EndToEndRun, UnfinishedStepError, read_status
 from fleetgauge.jobs.extracts import export_report
-from fleetgauge.jobs.load import load_and_check
+from fleetgauge.jobs.load import check_and_load, load_and_check
 from fleetgauge.jobs.process import process_csv
 from fleetgauge.jobs.refresh import FeatureStore
 from fleetgauge.operators import explore, serving
@@ -57,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _emit(failure.report, options.save)
         log.error("%s", failure)
         return 1
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, UnfinishedStepError, ValueError) as error:
         log.error("%s", error)
         return 1
     if result is not None:
@@ -77,7 +78,8 @@ def _process(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load Parquet files into the published table, and check it."""
-    return load_and_check(spark, options.input, _target(options), options.mode)
+    job = check_and_load if options.check_first else load_and_check
+    return job(spark, options.input, _target(options), options.mode)
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -206,7 +208,9 @@ def _parser() -> ArgumentParser:
     query = (_table_options, _save_option)
     command(_write_raw, "--output", extras=[_readings_options])
     command(_process, "--input", "--output", extras=[_database_options]).add_argument("--table")
-    command(_load, "--input", extras=query).add_argument("--mode", choices=WRITE_MODES, default="overwrite")
+    load = command(_load, "--input", extras=query)
+    load.add_argument("--mode", choices=WRITE_MODES, default="overwrite")
+    load.add_argument("--check-first", action="store_true", help="publish nothing unless the files pass")
     flow = command(_run, "--folder", extras=[_readings_options, _table_options])
     flow.add_argument("--step", choices=STEPS, help="run only this step")
     flow.add_argument("--afresh", action="store_true", help="redo the steps that an earlier run finished")

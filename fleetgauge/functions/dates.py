@@ -1,18 +1,24 @@
 """Days, durations and time slots."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
+from fleetgauge.functions.columns import literal
+
 # The accepted forms: yyyy-MM-dd, yyyy.MM.dd and yyyy/MM/dd. The calendar has no year 0.
 _DAY_PATTERN = r"^(?!0000)[0-9]{4}([-./])[0-9]{2}\1[0-9]{2}\z"
 
 
-def parse_day(text: str) -> str:
+def parse_day(text: str, extra_formats: Sequence[str] = ()) -> str:
     """The day that the text names, or null if it has another form or no such day exists.
 
-    One match and one cast take a fraction of the time of trying the three formats in turn.
+    One match and one cast take a fraction of the time of trying the three formats in turn. Only
+    what they leave is tried against `extra_formats`, such as 'dd.MM.yyyy'.
     """
     dashed = f"replace({text}, substr({text}, 5, 1), '-')"
-    return f"IF({text} RLIKE r'{_DAY_PATTERN}', try_cast({dashed} AS DATE), NULL)"
+    usual = f"IF({text} RLIKE r'{_DAY_PATTERN}', try_cast({dashed} AS DATE), NULL)"
+    others = [f"try_to_date({text}, {literal(pattern)})" for pattern in extra_formats]
+    return f"coalesce({', '.join([usual, *others])})"
 
 
 def interval(duration: timedelta) -> str:

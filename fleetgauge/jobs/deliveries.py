@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import all_of
 from fleetgauge.operators.deliveries import apply_deliveries, conform, latest_deliveries, with_rejection_reason
-from fleetgauge.operators.quality import STANDARD_CHECKS, UNIQUE_KEYS, check_groups
+from fleetgauge.operators.quality import STRICT_CHECKS, check_groups
 from fleetgauge.operators.skew import lookup
 from fleetgauge.schema import DAILY_SCHEMA, DECLARED_SCHEMA
 from fleetgauge.sources.partitioned import PartitionedTable, by_date
@@ -16,7 +16,6 @@ from fleetgauge.sources.targets import Target
 
 log = logging.getLogger(__name__)
 
-DELIVERY_CHECKS = (*STANDARD_CHECKS, UNIQUE_KEYS)
 _HAS_KEY = "sensor_id IS NOT NULL AND ts_date IS NOT NULL"
 
 
@@ -47,8 +46,8 @@ def publish_passing_deliveries(staged: DataFrame, published: Target, quarantine_
     delivery's statuses and the number of its rows now published.
     """
     key = ["delivery_id"]
-    verdicts = materialize(check_groups(staged, key, DELIVERY_CHECKS))
-    passing = verdicts.where(all_of(f"{check.status_column} = 'PASS'" for check in DELIVERY_CHECKS))
+    verdicts = materialize(check_groups(staged, key, STRICT_CHECKS))
+    passing = verdicts.where(all_of(f"{check.status_column} = 'PASS'" for check in STRICT_CHECKS))
     lookup(staged, passing, key, "anti").write.parquet(quarantine_path, mode="overwrite")
     published.write(lookup(staged, passing, key, "semi"))
     counts = published.read(staged.sparkSession).groupBy(key).agg(F.count("*").alias("published_rows"))

@@ -21,6 +21,10 @@ STEPS = ("export", "process", "load")
 Result = TypeVar("Result")
 
 
+class UnfinishedStepError(RuntimeError):
+    """A step was asked for after an earlier one failed or was cut short."""
+
+
 @dataclass(frozen=True)
 class StepStatus:
     """`status` is idle, running, completed or failed. A run that was killed leaves its step running."""
@@ -90,7 +94,7 @@ class EndToEndRun:
         place, recorded = STEPS.index(step), read_status(self.spark, self.folder)
         for earlier in STEPS[:place]:
             if recorded[earlier].status in ("running", "failed"):
-                raise RuntimeError(f"Cannot {step}: the {earlier} step has not finished")
+                raise UnfinishedStepError(f"Cannot {step}: the {earlier} step has not finished")
         for later in STEPS[place + 1 :]:
             self._record(later, StepStatus())
 

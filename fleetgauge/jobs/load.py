@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators.quality import STANDARD_CHECKS, Check, quality_report, require_passed
+from fleetgauge.operators.quality import STANDARD_CHECKS, STRICT_CHECKS, Check, quality_report, require_passed
 from fleetgauge.sources.tables import read_parquet
 from fleetgauge.sources.targets import Target
 
@@ -40,3 +40,17 @@ def load_and_check(
     report = quality_report(target.read(spark), checks)
     require_passed(report)
     return report
+
+
+def check_and_load(
+    spark: SparkSession,
+    input_path: str,
+    target: Target,
+    mode: str = "overwrite",
+    checks: Sequence[Check] = STRICT_CHECKS,
+) -> DataFrame:
+    """Like `load_and_check`, but check the files first, their key too. On failure nothing is published."""
+    report = quality_report(read_parquet(spark, input_path), checks)
+    require_passed(report)
+    load_parquet(spark, input_path, target, mode)
+    return report

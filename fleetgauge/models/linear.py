@@ -9,8 +9,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.sources.scratch import cached
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -29,7 +27,8 @@ def fit_linear(
 ) -> LinearModel:
     """Regress a SQL `label` on finite, non-null feature columns, with a slight ridge penalty.
 
-    Rows without a label are skipped. With nothing to learn from, the model is a constant.
+    Rows without a label are skipped. With nothing to learn from, the model is a constant. The rows are
+    read once per iteration, so they should come from a stored table.
     """
     examples = rows.selectExpr(*features, f"double({label}) AS label", f"double({weight}) AS weight")
     examples = examples.where("label IS NOT NULL")
@@ -44,6 +43,5 @@ def fit_linear(
     family = "binomial" if logistic else "gaussian"
     regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1 / seen.n, tol=1e-3)
     vectors = examples.select(array_to_vector(F.array(*usable)).alias("features"), "label", "weight")
-    with cached(vectors):
-        fitted = regression.fit(vectors)
+    fitted = regression.fit(vectors)
     return LinearModel(dict(zip(usable, fitted.coefficients.tolist(), strict=True)), fitted.intercept, logistic)

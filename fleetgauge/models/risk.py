@@ -74,7 +74,9 @@ def infer_unknown_status(valid: DataFrame, cutoff: date) -> DataFrame:
     }
 
     def described(readings: DataFrame) -> DataFrame:
-        return lookup(readings, context, DAY_KEY, "inner").selectExpr(*readings.columns, "wear", departure)
+        # The context compresses so well that Spark would take it for small enough to broadcast.
+        joined = lookup(readings, context.hint("merge"), DAY_KEY, "inner")
+        return joined.selectExpr(*readings.columns, "wear", departure)
 
     known = f"status != 'UNKNOWN' AND ts_date < DATE '{cutoff}'"
     grid = described(valid.where(known)).groupBy("wear", "departure")

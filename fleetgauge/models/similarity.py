@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.columns import aliased, named
 from fleetgauge.operators.medians import group_medians
 from fleetgauge.schema import CHANNEL, MEASURES, PARAMETERS
-from fleetgauge.sources.scratch import cached, materialize
+from fleetgauge.sources.scratch import materialize
 
 
 def sensor_points(valid: DataFrame) -> DataFrame:
@@ -26,19 +26,14 @@ def sensor_points(valid: DataFrame) -> DataFrame:
     return materialize(sensors.withColumn("fleet", fleet).selectExpr("sensor_id", "readings_count", point))
 
 
-def cluster_sensors(points: DataFrame, kinds: int = 4, attempts: int = 3) -> DataFrame:
-    """Group `sensor_points` by k-means, giving each its `cluster_no` and its distance to the cluster's mean.
-
-    K-means can settle on a poor grouping, so the tightest of several seeded attempts is taken.
-    """
-    vectors = points.withColumn("features", array_to_vector("point"))
+def cluster_sensors(points: DataFrame, kinds: int = 4, seed: int = 0) -> DataFrame:
+    """Group `sensor_points` by k-means, giving each its `cluster_no` and its distance to the cluster's mean."""
     if points.isEmpty():
         members = points.withColumn("cluster_no", F.lit(0))
     else:
-        with cached(vectors):
-            fits = [KMeans(k=kinds, seed=seed, maxIter=40, tol=1e-2).fit(vectors) for seed in range(attempts)]
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        members = best.setPredictionCol("cluster_no").transform(vectors)
+        vectors = points.withColumn("features", array_to_vector("point"))
+        k_means = KMeans(predictionCol="cluster_no", k=kinds, seed=seed, maxIter=40, tol=1e-2)
+        members = k_means.fit(vectors).transform(vectors)
     axes = range(len(MEASURES))
     means = members.groupBy("cluster_no").agg(*named(**{f"mean_{axis}": f"avg(point[{axis}])" for axis in axes}))
     distance = f"sqrt({' + '.join(f'pow(point[{axis}] - mean_{axis}, 2)' for axis in axes)}) AS distance"

@@ -11,8 +11,10 @@ from fleetgauge.operators.skew import MAX_GROUP_ROWS, lookup, oversized_groups,
 from fleetgauge.schema import CHANNEL, MEASURES, PARAMETERS
 from fleetgauge.sources.scratch import materialize
 
+_MAX_WIDE_ROWS = MAX_GROUP_ROWS // len(MEASURES)
 
-def sensor_bias(valid: DataFrame, sweeps: int = 5, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+
+def sensor_bias(valid: DataFrame, sweeps: int = 5, max_group_rows: int = _MAX_WIDE_ROWS) -> DataFrame:
     """Each channel's median distance from the level of its location, on days with two or more sensors there.
 
     Levels and biases are estimated in turn, `sweeps` times. All eight parameters travel in one row.

@@ -1,5 +1,7 @@
 """Standardize raw readings, and tell the usable ones from the rest. Nothing here shuffles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +15,12 @@ from fleetgauge.schema import LIMITS, PARAMETERS, RAW_COLUMNS
 VALID_COLUMNS = ("sensor_id", "ts_date", "ts_month", "location", "parameter", "value", "status", "is_bad")
 
 
-def with_day(raw: DataFrame) -> DataFrame:
+def with_day(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> DataFrame:
     """Add `ts_date`: the day in the `date` text, or null if that is unusable."""
-    return computed_once(raw, "ts_date", parse_day("date"))
+    return computed_once(raw, "ts_date", parse_day("date", extra_date_formats))
 
 
-def standardize(raw: DataFrame) -> DataFrame:
+def standardize(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> DataFrame:
     """Standardize text, date and status, keeping undated rows. Other columns pass through, in front."""
     status = standard_status("status")
     standard = aliased(
@@ -35,12 +37,12 @@ def standardize(raw: DataFrame) -> DataFrame:
         is_bad=f"int({status} = 'BAD')",
     )
     others = [quoted(name) for name in raw.columns if name.lower() not in RAW_COLUMNS]
-    return with_day(raw).selectExpr(*others, *standard)
+    return with_day(raw, extra_date_formats).selectExpr(*others, *standard)
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
+def clean_readings(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> DataFrame:
     """The standardized readings that have a usable date. Repeats and all other nulls stay."""
-    return standardize(raw).where("ts_date IS NOT NULL")
+    return standardize(raw, extra_date_formats).where("ts_date IS NOT NULL")
 
 
 def valid_readings(clean: DataFrame) -> DataFrame:

@@ -47,9 +47,8 @@ def alarm_bursts(alarms: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def signs_of_life(messages: DataFrame, gap: timedelta) -> DataFrame:
-    """Per named sensor and slot of length `gap`, when it was first and last heard. No silence fits between."""
-    named_sensors = messages.withColumn("sensor_id", F.trim("sensor_id")).where("sensor_id != ''")
-    slots = named_sensors.groupBy("sensor_id", *named(slot=time_slot("received_at", gap)))
+    """Per sensor and slot of length `gap`, when it was first and last heard. No silence fits between."""
+    slots = messages.groupBy(*named(sensor_id="trim(sensor_id)", slot=time_slot("received_at", gap)))
     return slots.agg(*named(first_at="min(received_at)", last_at="max(received_at)")).drop("slot")
 
 
@@ -60,9 +59,9 @@ def active_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def silences(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """The pauses after `active_spans`. A sensor's last one counts once the whole feed is `gap` further on."""
-    heard_again = F.expr("lead(first_at) OVER (PARTITION BY sensor_id ORDER BY first_at)")
-    pauses = spans.select("sensor_id", F.col("last_at").alias("last_heard_at"), heard_again.alias("heard_again_at"))
+    """The pauses after a named sensor's `active_spans`. The last counts once the whole feed is `gap` further on."""
+    heard_again = "lead(first_at) OVER (PARTITION BY sensor_id ORDER BY first_at) AS heard_again_at"
+    pauses = spans.where("sensor_id != ''").selectExpr("sensor_id", "last_at AS last_heard_at", heard_again)
     now = spans.agg(F.max("last_at")).scalar()
     return pauses.where(F.coalesce("heard_again_at", now) > F.expr(f"last_heard_at + {interval(gap)}"))
 

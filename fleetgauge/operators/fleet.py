@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.columns import named
 from fleetgauge.operators.channels import per_parameter
 from fleetgauge.operators.daily import peak_columns
-from fleetgauge.operators.ordering import with_running_totals
 from fleetgauge.operators.reuse import shared
 from fleetgauge.operators.runs import location_stays
-from fleetgauge.operators.skew import MAX_GROUP_ROWS, lookup, oversized_groups, split_off
+from fleetgauge.operators.skew import lookup
 from fleetgauge.schema import MEASURES
-from fleetgauge.sources.scratch import materialize
 
 SITE_DAY = ("location", "ts_date")
-_SITE_MONTH = ("location", "parameter", "ts_month")
 
 
 def site_peaks(valid: DataFrame) -> DataFrame:
@@ -27,7 +24,7 @@ def location_month_rollup(valid: DataFrame) -> DataFrame:
 
     Readings are condensed per sensor first, so that only those far fewer rows are repeated for each grain.
     """
-    sensors = valid.groupBy(*_SITE_MONTH, "sensor_id").agg(
+    sensors = valid.groupBy("parameter", "location", "ts_month", "sensor_id").agg(
         *named(n="count(*)", total="sum(value)", low="min(value)", high="max(value)", bad="sum(is_bad)")
     )
     grains = [["parameter", *rest] for rest in (["location", "ts_month"], ["location"], ["ts_month"], [])]
@@ -104,40 +101,3 @@ def peer_deviation(valid: DataFrame) -> DataFrame:
     return compared.where("peak IS NOT NULL").selectExpr(
         *SITE_DAY, "parameter", "sensor_id", "peak", "peers", "peer_mean", "peak - peer_mean AS deviation"
     )
-
-
-def distribution_shift(valid: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance of each location's parameter from the month before.
-
-    Every reading counts twice: as `now` in its own month and as `before` in the next. Comparisons too
-    large for one task have their equal values counted first, and are then summed in ranges of values.
-    """
-    roles = "stack(2, ts_month, 1L, 0L, add_months(ts_month, 1), 0L, 1L) AS (ts_month, now, before)"
-    values = valid.where("location IS NOT NULL").selectExpr("location", "parameter", "value", roles)
-    ordinary, oversized = split_off(values, oversized_groups(values, _SITE_MONTH, max_group_rows))
-
-    up_to = f"PARTITION BY {', '.join(_SITE_MONTH)} ORDER BY value"
-    whole = f"{up_to} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    counts = named(
-        now_so_far=f"sum(now) OVER ({up_to})",
-        before_so_far=f"sum(before) OVER ({up_to})",
-        readings_count=f"sum(now) OVER ({whole})",
-        previous_count=f"sum(before) OVER ({whole})",
-    )
-    distances = _largest_distance(ordinary.select("*", *counts))
-    if oversized is None:
-        return distances
-
-    tallies = oversized.groupBy(*_SITE_MONTH, "value").agg(*named(now="sum(now)", before="sum(before)"))
-    tallies = materialize(tallies)
-    sizes = tallies.groupBy(*_SITE_MONTH).agg(*named(readings_count="sum(now)", previous_count="sum(before)"))
-    summed = with_running_totals(tallies, _SITE_MONTH, "value", {"now_so_far": "now", "before_so_far": "before"})
-    return distances.unionByName(_largest_distance(lookup(summed, sizes, _SITE_MONTH, "inner")))
-
-
-def _largest_distance(summed: DataFrame) -> DataFrame:
-    return (
-        summed.where("readings_count > 0 AND previous_count > 0")
-        .groupBy(*_SITE_MONTH, "readings_count", "previous_count")
-        .agg(*named(ks_distance="max(abs(now_so_far / readings_count - before_so_far / previous_count))"))
-    )

@@ -3,12 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import named
 from fleetgauge.operators.ordering import with_running_totals
-from fleetgauge.operators.skew import MAX_GROUP_ROWS, lookup, oversized_groups, split_off
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.operators.skew import MAX_GROUP_ROWS, oversized_groups, split_off
 
 
 def group_medians(rows: DataFrame, key: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
@@ -25,12 +23,10 @@ def group_medians(rows: DataFrame, key: Sequence[str], max_group_rows: int = MAX
 
 def medians_by_rank(values: DataFrame, key: Sequence[str]) -> DataFrame:
     """`group_medians` for oversized groups: count equal values, rank them in ranges and pick the middle."""
-    tallies = materialize(values.groupBy(*key, "value").count())
-    sizes = tallies.groupBy(*key).agg(F.sum("count").alias("size"))
-    ranked = with_running_totals(tallies, key, "value", {"last_rank": "count"})
+    tallies = values.groupBy(*key, "value").agg(*named(n="count(*)"))
     return (
-        lookup(ranked, sizes, key, "inner")
-        .where("2 * last_rank >= size AND 2 * (last_rank - count) <= size")
-        .groupBy(*key, "size")
-        .agg(F.avg("value").alias("median"))
+        with_running_totals(tallies, key, "value", ["n"])
+        .where("n_total BETWEEN 2 * (n_so_far - n) AND 2 * n_so_far")
+        .groupBy(*key)
+        .agg(*named(size="max(n_total)", median="avg(value)"))
     )

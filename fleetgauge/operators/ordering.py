@@ -1,11 +1,12 @@
 """Row numbers and running totals over more rows than one task can sort."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.columns import named
 from fleetgauge.operators.skew import lookup
 from fleetgauge.sources.scratch import materialize
 
@@ -28,22 +29,18 @@ def with_row_number(rows: DataFrame, order: Sequence[Column], name: str) -> Data
     return stored.select((range_start + F.col("position")).alias(name), "*").drop("range_no", "position")
 
 
-def with_running_totals(
-    rows: DataFrame, key: Sequence[str], order: str, totals: Mapping[str, str]
-) -> DataFrame:
-    """Add running sums, named by `totals`, of its columns within each key, however large its group is.
+def with_running_totals(rows: DataFrame, key: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
+    """Add each amount's running sum `<amount>_so_far` and its `<amount>_total` within a key of any size.
 
     `order` must be unique within a key. A group is cut into ranges of the order; each range is summed on
     its own and starts from the sum of the ranges before it.
     """
     stored = materialize(rows.repartitionByRange(*key, order).withColumn("range_no", F.spark_partition_id()))
-    earlier = Window.partitionBy(*key).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stored.groupBy(*key, "range_no").agg(
-        *(F.zeroifnull(F.sum(F.sum(column)).over(earlier)).alias(name) for name, column in totals.items())
-    )
-    so_far = Window.partitionBy(*key, "range_no").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        lookup(stored, starts, [*key, "range_no"], "inner")
-        .withColumns({name: F.col(name) + F.sum(column).over(so_far) for name, column in totals.items()})
-        .drop("range_no")
-    )
+    group = f"PARTITION BY {', '.join(key)}"
+    outline, running = {}, {}
+    for name in amounts:
+        outline[f"{name}_so_far"] = f"sum(sum({name})) OVER ({group} ORDER BY range_no) - sum({name})"
+        outline[f"{name}_total"] = f"sum(sum({name})) OVER ({group})"
+        running[f"{name}_so_far"] = F.expr(f"{name}_so_far + sum({name}) OVER ({group}, range_no ORDER BY {order})")
+    ranges = stored.groupBy(*key, "range_no").agg(*named(**outline))
+    return lookup(stored, ranges, [*key, "range_no"], "inner").withColumns(running)

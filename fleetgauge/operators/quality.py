@@ -97,6 +97,7 @@ UNIQUE_KEYS = Check(
     "key_status",
 )
 STANDARD_CHECKS = (COMPLETENESS, CRITICAL_NULLS, VALUE_RANGES)
+STRICT_CHECKS = (*STANDARD_CHECKS, UNIQUE_KEYS)
 
 
 def run_check(days: DataFrame, check: Check) -> DataFrame:

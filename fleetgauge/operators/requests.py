@@ -71,7 +71,7 @@ def dashboard_pages(
         AND (status_filter IS NULL OR string(any_bad) = status_filter)
         AND (search_term IS NULL OR contains(row_text, search_term))"""
     )
-    in_order = Window.partitionBy("sensor_id", "lane", "request_id").orderBy(*_requested_order())
+    in_order = Window.partitionBy("request_id", "sensor_id", "lane").orderBy(*_requested_order())
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = matches.withColumns(
         {"row_no": F.row_number().over(in_order).cast("bigint"), "matching_rows": F.count("*").over(whole)}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs.extracts import store_activity_sketches
-from fleetgauge.operators import calibration, faults, fleet, runs, sketches
+from fleetgauge.operators import calibration, distributions, faults, fleet, runs, sketches
 from fleetgauge.plans import inputs
 from fleetgauge.sources.scratch import scratch_folder
 from fleetgauge.sources.tables import read_table
@@ -31,7 +31,7 @@ def peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each parameter's distribution at a location changed since the month before."""
-    return fleet.distribution_shift(inputs.valid(spark, data_dir))
+    return distributions.distribution_shift(inputs.valid(spark, data_dir))
 
 
 def sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied only where neither the cluster nor the caller has chosen a value.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A reading takes about five bytes in Parquet, so even a small file is worth splitting between cores.
@@ -16,7 +15,13 @@ _SQL_DEFAULTS = {
 def build_session(app_name: str = "fleetgauge", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and the resources come from spark-submit or from `settings`."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    apply_defaults(spark, _SQL_DEFAULTS)
     return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set what neither the cluster nor the caller has chosen, and return the names of those settings."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -106,9 +106,12 @@ class PartitionedTable:
         """Add one row for each key that is not stored yet. Nothing is rewritten; safe to repeat."""
         self._finish_merge()
         fresh = rows.dropDuplicates(list(key))
-        if self._has_partitions():
-            fresh = _without(fresh, self.read(self.partitions_of(rows)), key)
-        self._save(self._laid_out(fresh), self.path, "append", "static")
+        if not self._has_partitions():
+            self._save(self._laid_out(fresh), self.path, "append", "static")
+            return
+        with cached(fresh):
+            unseen = _without(fresh, self.read(self.partitions_of(fresh)), key)
+            self._save(self._laid_out(unseen), self.path, "append", "static")
 
     @property
     def _staging_path(self) -> str:

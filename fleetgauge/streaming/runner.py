@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.schema import FEED_SCHEMA
+from fleetgauge.session import apply_defaults
 from fleetgauge.sources.filesystem import require
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _BYTES_PER_BATCH = 16 << 30
 
 
@@ -22,14 +27,14 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     # A file source takes a folder or a glob; a glob for just this name serves for a file as well.
     folder, name = posixpath.split(path.rstrip("/"))
     pattern = name if re.search(r"[*?\[{]", name) else f"{{{name}}}"
-    reader = spark.readStream.schema(FEED_SCHEMA).options(**_batch_size(files_per_batch))
+    reader = spark.readStream.schema(FEED_SCHEMA).options(**_source_options(files_per_batch))
     return reader.parquet(posixpath.join(folder, pattern))
 
 
 def read_uploads(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the `file_name` and `line_text` of the lines of CSV files as they arrive in a folder."""
     require(spark, folder, "Upload folder")
-    lines = spark.readStream.options(**_batch_size(files_per_batch)).text(folder)
+    lines = spark.readStream.options(**_source_options(files_per_batch)).text(folder)
     return lines.selectExpr("_metadata.file_name", "value AS line_text")
 
 
@@ -48,13 +53,12 @@ class StreamJob:
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-        if self.spark.conf.get(_STATE_STORE, None) is not None:
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        applied = apply_defaults(self.spark, _STATE_DEFAULTS)
         try:
             return writer.start()
         finally:
-            self.spark.conf.unset(_STATE_STORE)
+            for key in applied:
+                self.spark.conf.unset(key)
 
     def catch_up(self, checkpoint: str) -> DataFrame:
         """Process all that has arrived, and return the stored table."""
@@ -75,5 +79,7 @@ def appending(rows: DataFrame, path: str, partition_by: str) -> StreamJob:
     return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(path).select(*rows.columns))
 
 
-def _batch_size(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+def _source_options(files_per_batch: int | None) -> dict[str, int | str]:
+    size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    # By default Spark skips a new file that was last modified a week before the latest one.
+    return {**size, "maxFileAge": "36500d"}

@@ -59,6 +59,7 @@ def test_a_load_ends_in_failure_only_if_a_check_does(run, folder, small_dir):
         "process --input {0}/missing --output {0}/out",
         "load --input {0}/features --table demo --jdbc-url jdbc:none",
         "history --table demo --sensor s --limit 0",
+        "sensors --table unknown",
         "write-raw --output {0}/out",
     ],
 )

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from fleetgauge.functions.columns import literal
-from fleetgauge.operators.cleaning import invalid_readings
+from fleetgauge.operators.cleaning import clean_readings, invalid_readings
 from fleetgauge.operators.ingest import audit_files, parse_lines
 from fleetgauge.schema import RAW_SCHEMA
 from fleetgauge.sources.csv_files import read_csv, read_lines, write_raw_csv
@@ -93,6 +93,11 @@ def test_three_date_forms_are_usable(spark):
     assert_rows(cleaned.select("ts_date", "year", "month", "day", "ts_month"), [expected] * 3)
 
 
+def test_further_date_forms_can_be_allowed(spark):
+    cleaned = clean_readings(raw(spark, [reading(on=text) for text in ("29.02.2024", "30.02.2024")]), ["dd.MM.yyyy"])
+    assert_rows(cleaned.select("ts_date"), [(date(2024, 2, 29),)])
+
+
 def test_text_and_status_are_standardized(spark):
     rows = [
         reading(" Ab\t ", location=" north-EAST é", parameter="oil_LEVEL ", status=" bad"),

@@ -7,8 +7,8 @@ from datetime import date, datetime
 import pytest
 
 from fleetgauge.jobs import backfill, deliveries, end_to_end
-from fleetgauge.jobs.end_to_end import EndToEndRun, read_status
-from fleetgauge.jobs.load import load_and_check, load_parquet
+from fleetgauge.jobs.end_to_end import EndToEndRun, UnfinishedStepError, read_status
+from fleetgauge.jobs.load import check_and_load, load_and_check, load_parquet
 from fleetgauge.jobs.process import ProcessSummary, process_csv
 from fleetgauge.jobs.refresh import FeatureStore
 from fleetgauge.operators.daily import daily_wide
@@ -106,6 +106,13 @@ def test_every_check_runs_and_the_table_stays_loaded(spark, tmp_path):
     assert spark.table("checked").count() == 2
 
 
+def test_checking_first_keeps_a_repeated_key_unpublished(spark, tmp_path):
+    table(spark, [("s", day(1), "Plant")] * 2, DAY_COLUMNS).write.parquet(str(tmp_path), mode="overwrite")
+    with pytest.raises(QualityError):
+        check_and_load(spark, str(tmp_path), CatalogTable("unpublished"), checks=[UNIQUE_KEYS])
+    assert not spark.catalog.tableExists("unpublished")
+
+
 def test_a_run_goes_on_from_its_first_unfinished_step(spark, tmp_path, monkeypatch):
     flow = EndToEndRun(spark, str(tmp_path), CatalogTable("whole_flow"))
 
@@ -119,7 +126,7 @@ def test_a_run_goes_on_from_its_first_unfinished_step(spark, tmp_path, monkeypat
         patched.setattr(end_to_end, "process_csv", stop)
         flow.run(raw(spark, [reading("first", parameter="Humidity")]))
     assert statuses() == ["completed", "running", "idle"]
-    with pytest.raises(RuntimeError, match="the process step has not finished"):
+    with pytest.raises(UnfinishedStepError, match="the process step has not finished"):
         flow.load()
 
     flow.run(raw(spark, [reading("not exported again")]))

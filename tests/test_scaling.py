@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.baselines import clipped_baselines
 from fleetgauge.operators.calibration import sensor_bias
-from fleetgauge.operators.fleet import distribution_shift
+from fleetgauge.operators.distributions import distribution_shift
 from fleetgauge.operators.medians import group_medians
 from fleetgauge.operators.ordering import with_row_number
 from fleetgauge.operators.serving import sensor_history

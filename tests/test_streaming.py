@@ -1,5 +1,6 @@
 """Streams fed out of order, in several batches and with restarts, against the SQL over all their input."""
 
+import os
 import shutil
 from datetime import datetime, timedelta
 
@@ -12,6 +13,7 @@ from fleetgauge.streaming import monitoring, tables
 from fleetgauge.streaming.runner import read_feed, read_uploads
 from tests.support import arrow_table, assert_matches_sql, assert_rows, reading
 
+DAY = 24 * 60
 JOBS = {
     "stream_clean_feed": tables.clean_feed_job,
     "stream_daily_wide": tables.daily_wide_job,
@@ -26,6 +28,18 @@ JOBS = {
 }
 
 
+def at(minutes):
+    return datetime(2024, 1, 2) + timedelta(minutes=minutes)
+
+
+def follow(spark, folder, job, readings):
+    """Deliver (minute, reading) pairs as one more batch, each with its minute as its id; return the table."""
+    (folder / "feed").mkdir(exist_ok=True)
+    messages = [(minute, at(minute), at(minute), *row) for minute, row in readings]
+    parquet.write_table(arrow_table(messages, FEED_SCHEMA), folder / "feed" / f"from_{messages[0][0]}.parquet")
+    return job(read_feed(spark, str(folder / "feed")), str(folder / "table")).catch_up(str(folder / "checkpoint"))
+
+
 def before_commit(checkpoint, batch_id):
     """A copy of the checkpoint as a stop would leave it after a batch was stored but before it was committed."""
 
@@ -49,25 +63,36 @@ def test_order_batches_and_replays_do_not_matter(spark, awkward_dir, tmp_path, n
 
 
 def test_a_late_alarm_unites_two_bursts_and_leaves_earlier_ones(spark, tmp_path):
-    def at(minutes):
-        return datetime(2024, 1, 2) + timedelta(minutes=minutes)
-
-    feed = tmp_path / "feed"
-    feed.mkdir()
-    job = monitoring.alarm_bursts_job(read_feed(spark, str(feed)), str(tmp_path / "table"))
-    for batch_id, times in enumerate([[-900, -25, 0, 60], [30]]):
-        messages = [(minutes, at(99), at(minutes), *reading(f"s{batch_id}", status="Bad")) for minutes in times]
-        parquet.write_table(arrow_table(messages, FEED_SCHEMA), feed / f"{batch_id}.parquet")
-        bursts = job.catch_up(str(tmp_path / "checkpoint"))
+    job, bad = monitoring.alarm_bursts_job, reading(status="Bad")
+    assert follow(spark, tmp_path, job, [(minute, bad) for minute in (-900, -25, 0, 60)]).count() == 3
+    bursts = follow(spark, tmp_path, job, [(30, reading("s2", status="Bad"))])
     assert_rows(bursts, [("Plant", at(-900), at(-900), 1, 1), ("Plant", at(-25), at(60), 4, 2)])
 
 
-def test_uploads_are_taken_once_and_rejected_lines_are_kept(spark, tmp_path):
+def test_any_message_moves_time_on_and_a_late_one_ends_a_silence(spark, tmp_path):
+    job = monitoring.silent_sensors_job
+    after_first = follow(spark, tmp_path, job, [(0, reading(" s1 ")), (2 * DAY, reading(None))])
+    assert_rows(after_first, [("s1", at(0), None)])
+    assert_rows(follow(spark, tmp_path, job, [(DAY, reading("s1", on="undated"))]), [])
+
+
+def test_a_fault_is_cleared_by_the_earliest_good_message_within_a_day(spark, tmp_path):
+    def recoveries(*messages):
+        return follow(spark, tmp_path, monitoring.fault_recovery_job, messages).select("message_id", "recovery_id")
+
+    bad = reading(status="Bad")
+    assert_rows(recoveries((-1, bad), (0, bad), (DAY, reading())), [(-1, None), (0, DAY)])
+    assert_rows(recoveries((5, reading(status="?")), (9, reading())), [(-1, 9), (0, 9)])
+
+
+def test_uploads_of_any_age_are_taken_once_and_rejected_lines_are_kept(spark, tmp_path):
     uploads, checkpoint = tmp_path / "uploads", tmp_path / "checkpoint"
     uploads.mkdir()
     job = tables.csv_ingest_job(read_uploads(spark, str(uploads)), str(tmp_path / "table"))
     for name, flawed in {"a.csv": "s1,2024", "b.csv": "s1,soon,,,,"}.items():
         (uploads / name).write_text(f"Sensor_ID,Date,Location,Parameter,Value,Status\n\ns1,2024-01-01,,,1,\n{flawed}")
+        if name == "b.csv":
+            os.utime(uploads / name, (0, 0))
         job.catch_up(str(checkpoint))
     stored = job.catch_up(before_commit(checkpoint, 1))
     assert_rows(tables.ingested_readings(stored).select("sensor_id", "value"), [("s1", 1.0)] * 2)
