@@ -5,18 +5,19 @@ from datetime import timedelta
 
 from fleetgauge.functions.columns import literal
 
-# The accepted forms: yyyy-MM-dd, yyyy.MM.dd and yyyy/MM/dd. The calendar has no year 0.
-_DAY_PATTERN = r"^(?!0000)[0-9]{4}([-./])[0-9]{2}\1[0-9]{2}\z"
-
 
 def parse_day(text: str, extra_formats: Sequence[str] = ()) -> str:
-    """The day that the text names, or null if it has another form or no such day exists.
+    """The day written as yyyy-MM-dd, yyyy.MM.dd or yyyy/MM/dd; null for other text or if there is no such day.
 
-    One match and one cast take a fraction of the time of trying the three formats in turn. Only
-    what they leave is tried against `extra_formats`, such as 'dd.MM.yyyy'.
+    Spark's cast is many times faster than its formats, but it also takes short fields, padding and a time.
+    With the length, both separators and a final digit in place, none of these fits. Only the text that is
+    left is tried against `extra_formats`, such as 'dd.MM.yyyy'.
     """
-    dashed = f"replace({text}, substr({text}, 5, 1), '-')"
-    usual = f"IF({text} RLIKE r'{_DAY_PATTERN}', try_cast({dashed} AS DATE), NULL)"
+    first, second, last = (f"string(substr(binary({text}), {place}, 1))" for place in (5, 8, 10))
+    has_form = f"""octet_length({text}) = 10 AND {first} IN ('-', '.', '/') AND {second} = {first}
+        AND contains('0123456789', {last}) AND NOT startswith({text}, '0000')"""
+    dashed = f"replace(replace({text}, '.', '-'), '/', '-')"
+    usual = f"IF({has_form}, coalesce(try_cast({text} AS DATE), try_cast({dashed} AS DATE)), NULL)"
     others = [f"try_to_date({text}, {literal(pattern)})" for pattern in extra_formats]
     return f"coalesce({', '.join([usual, *others])})"
 

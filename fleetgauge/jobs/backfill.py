@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.cleaning import clean_readings
+from fleetgauge.operators.cleaning import dated_readings
 from fleetgauge.operators.daily import daily_wide
 from fleetgauge.schema import DAILY_SCHEMA, RAW_COLUMNS
 from fleetgauge.sources.partitioned import PartitionedTable, by_date
@@ -20,7 +20,7 @@ def days_by_month(spark: SparkSession, path: str) -> PartitionedTable:
 
 def store_by_month(readings: DataFrame, path: str) -> None:
     """Replace the table with the daily rows of raw readings, in one folder per month."""
-    days_by_month(readings.sparkSession, path).replace(daily_wide(clean_readings(readings)))
+    days_by_month(readings.sparkSession, path).replace(daily_wide(dated_readings(readings)))
 
 
 def backfill_months(readings: DataFrame, late: DataFrame, path: str) -> list[date]:
@@ -30,8 +30,8 @@ def backfill_months(readings: DataFrame, late: DataFrame, path: str) -> list[dat
     repairs whatever a stop left behind.
     """
     table = days_by_month(readings.sparkSession, path)
-    months = sorted(table.partitions_of(clean_readings(late)))
-    both = clean_readings(readings.select(*RAW_COLUMNS).union(late.select(*RAW_COLUMNS)))
+    months = sorted(table.partitions_of(dated_readings(late)))
+    both = dated_readings(readings.select(*RAW_COLUMNS).union(late.select(*RAW_COLUMNS)))
     table.replace_partitions(daily_wide(both.where(F.col("ts_month").isin(months))))
     log.info("Rebuilt %d months of %s", len(months), path)
     return months

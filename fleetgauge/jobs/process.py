@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.cleaning import clean_readings
+from fleetgauge.operators.cleaning import dated_readings
 from fleetgauge.operators.features import feature_table
 from fleetgauge.operators.ingest import parse_lines
 from fleetgauge.sources.csv_files import read_lines
@@ -36,11 +36,11 @@ def process_csv(
     lines, rows = Observation(), Observation()
     count = F.count("*").alias("count")
     raw = parse_lines(read_lines(spark, input_path).observe(lines, count)).observe(rows, count)
-    clean, dated = materialize_counted(clean_readings(raw).drop("status", "year", "month", "day"))
+    readings, dated = materialize_counted(dated_readings(raw).drop("status", "year", "month", "day"))
     summary = ProcessSummary(lines.get["count"], rows.get["count"], dated)
     log.info("Read %d rows from %d lines; %d have a usable date", summary.rows_read, summary.lines, dated)
 
-    write_features(feature_table(clean), output_path)
+    write_features(feature_table(readings), output_path)
     if database is not None:
         database.write(read_parquet(spark, output_path))
         log.info("Replaced database table %s", database.name)

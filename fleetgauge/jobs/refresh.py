@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators.cleaning import clean_readings
+from fleetgauge.operators.cleaning import clean_readings, dated_readings, with_standard_location
 from fleetgauge.operators.daily import DAY_TALLY_SCHEMA, day_tallies
 from fleetgauge.operators.features import assemble_features
 from fleetgauge.operators.monthly import MONTH_TALLY_SCHEMA, month_tallies, pooled_monthly_wide
@@ -38,9 +38,9 @@ class FeatureStore:
 
     def build(self, readings: DataFrame) -> None:
         """Start afresh from raw readings, forgetting the messages applied so far."""
-        clean = clean_readings(readings)
-        self._days.replace(day_tallies(clean))
-        self._months.replace(month_tallies(clean))
+        dated = dated_readings(readings)
+        self._days.replace(with_standard_location(day_tallies(dated)))
+        self._months.replace(month_tallies(dated))
         self._messages.clear()
         self.features.replace(assemble_features(self._days.read(), pooled_monthly_wide(self._months.read())))
         self._note_unfinished([])

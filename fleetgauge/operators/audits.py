@@ -51,7 +51,7 @@ def conflicting_days(clean: DataFrame) -> DataFrame:
 
 
 def late_data_changes(history: DataFrame, late: DataFrame) -> DataFrame:
-    """The daily rows that clean `late` readings would insert or update, and the columns that would change.
+    """The daily rows that `late` readings would insert or update, and the columns that would change.
 
     Only the history of the calendar days that they touch is aggregated.
     """

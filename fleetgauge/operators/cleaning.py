@@ -20,29 +20,26 @@ def with_day(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> DataFram
     return computed_once(raw, "ts_date", parse_day("date", extra_date_formats))
 
 
-def standardize(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> DataFrame:
+def standardize(raw: DataFrame) -> DataFrame:
     """Standardize text, date and status, keeping undated rows. Other columns pass through, in front."""
-    status = standard_status("status")
-    standard = aliased(
-        sensor_id="trim(sensor_id)",
-        location=title_case("location"),
-        parameter=standard_parameter("parameter"),
-        value="value",
-        status=status,
-        ts_date="ts_date",
-        year="year(ts_date)",
-        month="month(ts_date)",
-        day="day(ts_date)",
-        ts_month="trunc(ts_date, 'month')",
-        is_bad=f"int({status} = 'BAD')",
-    )
-    others = [quoted(name) for name in raw.columns if name.lower() not in RAW_COLUMNS]
-    return with_day(raw, extra_date_formats).selectExpr(*others, *standard)
+    return with_standard_location(_standardize_but_location(raw, ()))
 
 
 def clean_readings(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> DataFrame:
     """The standardized readings that have a usable date. Repeats and all other nulls stay."""
-    return standardize(raw, extra_date_formats).where("ts_date IS NOT NULL")
+    return with_standard_location(dated_readings(raw, extra_date_formats))
+
+
+def dated_readings(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> DataFrame:
+    """Clean readings whose location is still as written.
+
+    Its spelling is the costliest part of cleaning, so daily aggregates see to it once per day instead.
+    """
+    return _standardize_but_location(raw, extra_date_formats).where("ts_date IS NOT NULL")
+
+
+def with_standard_location(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("location", F.expr(title_case("location")))
 
 
 def valid_readings(clean: DataFrame) -> DataFrame:
@@ -66,6 +63,25 @@ def breaks_limits() -> str:
     return any_of(f"parameter = '{name}' AND {outside('value', limits)}" for name, limits in LIMITS.items())
 
 
+def _standardize_but_location(raw: DataFrame, extra_date_formats: Sequence[str]) -> DataFrame:
+    status = standard_status("status")
+    standard = aliased(
+        sensor_id="trim(sensor_id)",
+        location="location",
+        parameter=standard_parameter("parameter"),
+        value="value",
+        status=status,
+        ts_date="ts_date",
+        year="year(ts_date)",
+        month="month(ts_date)",
+        day="day(ts_date)",
+        ts_month="trunc(ts_date, 'month')",
+        is_bad=f"int({status} = 'BAD')",
+    )
+    others = [quoted(name) for name in raw.columns if name.lower() not in RAW_COLUMNS]
+    return with_day(raw, extra_date_formats).selectExpr(*others, *standard)
+
+
 def _with_flaw(readings: DataFrame) -> DataFrame:
     flaw = f"""CASE WHEN ts_date IS NULL THEN 'unusable_date'
         WHEN sensor_id IS NULL OR sensor_id = '' THEN 'missing_sensor'

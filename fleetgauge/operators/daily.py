@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import literal, named, quoted
+from fleetgauge.operators.cleaning import with_standard_location
 from fleetgauge.schema import DAY_KEY, MEASURES, PARAMETERS, measure_columns
 
 DAY_TALLY_KEY = (*DAY_KEY, "location", "unusual_parameter")
@@ -70,13 +71,13 @@ def combine_days(days: DataFrame, parameters: Sequence[str] = PARAMETERS) -> Dat
     )
 
 
-def daily_wide(clean: DataFrame, parameters: Sequence[str] = PARAMETERS) -> DataFrame:
-    """One row per sensor and day, with each parameter's peak, a location and whether any reading was bad.
+def daily_wide(readings: DataFrame, parameters: Sequence[str] = PARAMETERS) -> DataFrame:
+    """One row per sensor and day of clean or `dated_readings`: its peaks, a location and whether any was bad.
 
     Of several locations the smallest is taken, so the result does not depend on the order of the rows.
     """
-    by_location = clean.groupBy(*DAY_KEY, "location")
-    return combine_days(by_location.agg(*peak_columns(parameters), *named(any_bad="max(is_bad)")), parameters)
+    by_location = readings.groupBy(*DAY_KEY, "location").agg(*peak_columns(parameters), *named(any_bad="max(is_bad)"))
+    return combine_days(with_standard_location(by_location), parameters)
 
 
 def discover_parameters(clean: DataFrame) -> list[str]:

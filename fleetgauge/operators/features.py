@@ -1,10 +1,14 @@
-"""The lifetime profile, and the feature table that puts everything about a sensor's day in one row."""
+"""The lifetime profile, and the feature table that puts everything about a sensor's day in one row.
+
+Both take clean readings or, a little faster, `dated_readings`.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.functions.columns import named, quoted
+from fleetgauge.functions.columns import aliased, named, quoted
+from fleetgauge.operators.cleaning import with_standard_location
 from fleetgauge.operators.daily import combine_days, day_tallies
 from fleetgauge.operators.monthly import monthly_wide
 from fleetgauge.operators.reuse import shared
@@ -12,9 +16,9 @@ from fleetgauge.operators.trends import with_streaks, with_trends
 from fleetgauge.schema import DAY_KEY, MONTHLY_METRICS, PARAMETERS, TREND_PARAMETERS, feature_columns, monthly_columns
 
 
-def sensor_profile(clean: DataFrame) -> DataFrame:
+def sensor_profile(readings: DataFrame) -> DataFrame:
     """Each sensor's lifetime totals, first and last day, and exact counts of locations and parameters."""
-    return profile_from_tallies(day_tallies(clean, parameters=()))
+    return profile_from_tallies(with_standard_location(day_tallies(readings, parameters=())))
 
 
 def profile_from_tallies(tallies: DataFrame) -> DataFrame:
@@ -41,7 +45,7 @@ def sensor_health(tallies: DataFrame) -> DataFrame:
 
 
 def feature_table(
-    clean: DataFrame,
+    readings: DataFrame,
     parameters: Sequence[str] = PARAMETERS,
     trend_parameters: Sequence[str] = TREND_PARAMETERS,
 ) -> DataFrame:
@@ -51,8 +55,8 @@ def feature_table(
     point-in-time features. They are null where the sensor id is. Catalyst drops either join, with all
     the work behind it, from a query that uses none of its columns.
     """
-    tallies = shared(day_tallies(clean, parameters))
-    return assemble_features(tallies, monthly_wide(clean, parameters), parameters, trend_parameters)
+    tallies = shared(with_standard_location(day_tallies(readings, parameters)))
+    return assemble_features(tallies, monthly_wide(readings, parameters), parameters, trend_parameters)
 
 
 def assemble_features(
@@ -67,13 +71,15 @@ def assemble_features(
     # so no wide row is ever shuffled.
     entry = f"(ts_month, struct({', '.join(map(quoted, monthly_columns(parameters)))}))"
     calendars = months.groupBy("sensor_id").agg(*named(months=f"map_from_entries(collect_list({entry}))"))
+    # A struct that is never null keeps the generated code small enough for the JVM to compile.
+    no_month = f"struct({', '.join(aliased(**dict.fromkeys(monthly_columns(parameters), 'NULL')))})"
     return (
         combine_days(tallies, parameters)
         .transform(with_streaks)
         .transform(with_trends, trend_parameters)
         .join(profile_from_tallies(tallies), "sensor_id", "left")
         .join(calendars, "sensor_id", "left")
-        .selectExpr("*", "months[ts_month] AS own_month")
+        .selectExpr("*", f"coalesce(months[ts_month], {no_month}) AS own_month")
         .selectExpr("*", "own_month.*")
         .selectExpr(*map(quoted, feature_columns(parameters, trend_parameters)))
     )

@@ -1,9 +1,9 @@
 """Answer a whole table of dashboard requests at once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import named
+from fleetgauge.functions.columns import aliased, literals, named
 from fleetgauge.functions.numbers import without_noise
 from fleetgauge.operators.explore import PAGE_SIZE, searchable_text
 from fleetgauge.operators.serving import DEFAULT_ROW_LIMIT, MAX_ROW_LIMIT
@@ -71,14 +71,20 @@ def dashboard_pages(
         AND (status_filter IS NULL OR string(any_bad) = status_filter)
         AND (search_term IS NULL OR contains(row_text, search_term))"""
     )
-    in_order = Window.partitionBy("request_id", "sensor_id", "lane").orderBy(*_requested_order())
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = matches.withColumns(
-        {"row_no": F.row_number().over(in_order).cast("bigint"), "matching_rows": F.count("*").over(whole)}
+    in_order = """PARTITION BY request_id, sensor_id, lane
+        ORDER BY IF(descending, sort_number, NULL) DESC NULLS LAST, IF(descending, sort_text, NULL) DESC NULLS LAST,
+        sort_number NULLS LAST, sort_text NULLS LAST, ts_date"""
+    positions = aliased(
+        row_no=f"bigint(row_number() OVER ({in_order}))",
+        matching_rows=f"count(*) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+    )
+    total_pages = f"ceil(matching_rows / {page_size}) AS total_pages"
+    return (
+        _with_sort_keys(matches)
+        .selectExpr("*", *positions)
+        .where(f"ceil(row_no / {page_size}) = page_no")
+        .selectExpr("request_id", "row_no", "matching_rows", total_pages, *REPORT_COLUMNS)
     )
-    total_pages = F.ceil(F.col("matching_rows") / page_size).alias("total_pages")
-    page = numbered.where(F.ceil(F.col("row_no") / page_size) == F.col("page_no"))
-    return page.select("request_id", "row_no", "matching_rows", total_pages, *REPORT_COLUMNS)
 
 
 def _views(requests: DataFrame) -> DataFrame:
@@ -88,22 +94,20 @@ def _views(requests: DataFrame) -> DataFrame:
         location_filter="nullif(location_filter, '')",
         status_filter="nullif(status_filter, '')",
         search_term="lower(nullif(search_term, ''))",
-        sort_column=f"IF(sort_column IN {REPORT_COLUMNS}, sort_column, 'ts_date')",
+        sort_column=f"IF(sort_column IN ({literals(REPORT_COLUMNS)}), sort_column, 'ts_date')",
         descending="sort_direction <=> 'desc'",
         page_no="coalesce(page_no, 1)",
     )
     return requests.where(_IS_VALID).select("request_id", "sensor_id", *settings).where("page_no >= 1")
 
 
-def _requested_order() -> list[Column]:
-    """One order for all requests: the keys that a request does not use are null on all its rows."""
+def _with_sort_keys(matches: DataFrame) -> DataFrame:
+    """Add the column that each request sorts by, as either `sort_number` or `sort_text`."""
     numeric = [name for name in REPORT_COLUMNS if name not in ("ts_date", "location")]
     choices = " ".join(f"WHEN '{name}' THEN {name}" for name in numeric)
-    number = F.expr(without_noise(f"CASE sort_column WHEN 'ts_date' THEN unix_date(ts_date) {choices} END"))
-    text = F.expr("IF(sort_column = 'location', lower(location), NULL)")
-    descending = F.col("descending")
-    return [
-        *(F.when(~descending, key).asc_nulls_last() for key in (number, text)),
-        *(F.when(descending, key).desc_nulls_last() for key in (number, text)),
-        F.col("ts_date"),
-    ]
+    keys = aliased(
+        chosen=f"CASE sort_column WHEN 'ts_date' THEN unix_date(ts_date) {choices} END",
+        sort_number=without_noise("chosen"),
+        sort_text="IF(sort_column = 'location', lower(location), NULL)",
+    )
+    return matches.selectExpr("*", *keys)

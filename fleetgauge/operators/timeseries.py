@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.columns import named
 from fleetgauge.operators.channels import per_parameter
 from fleetgauge.operators.cleaning import without_invalid_values
-from fleetgauge.operators.daily import daily_peaks
+from fleetgauge.operators.daily import daily_peaks, parameter_bit, peak_of
 from fleetgauge.operators.reuse import shared
 from fleetgauge.operators.trends import SENSOR_DAYS
 from fleetgauge.schema import CHANNEL, DAY_KEY, MEASURES, PARAMETERS
@@ -18,16 +18,22 @@ _CHANNEL_DAYS = "PARTITION BY sensor_id, parameter ORDER BY ts_date"
 
 def latest_values(valid: DataFrame) -> DataFrame:
     """Each channel's latest peak, its age against the fleet's latest day, and its latest GOOD peak."""
+    per_day = {"bad_bits": f"bit_or({parameter_bit()} * is_bad)"}
+    for parameter, m in zip(PARAMETERS, MEASURES, strict=True):
+        per_day[m] = peak_of(parameter)
+        per_day[f"good_{m}"] = f"max(value) FILTER (WHERE parameter = '{parameter}' AND status = 'GOOD')"
+    days = valid.groupBy(*DAY_KEY).agg(*named(**per_day)).repartition("sensor_id")
+    peaks = per_parameter(days, [*DAY_KEY, "bad_bits"], peak="{m}", good_peak="good_{m}").where("peak IS NOT NULL")
     latest = named(
         last_date="max(ts_date)",
-        last_peak="max(struct(ts_date, value)).value",
-        last_is_bad="int(max(ts_date) <=> max(IF(is_bad = 1, ts_date, NULL)))",
-        good="max(IF(status = 'GOOD', struct(ts_date, value), NULL))",
+        last_peak="max_by(peak, ts_date)",
+        last_is_bad=f"int(max_by(bad_bits, ts_date) & {parameter_bit()} != 0)",
+        last_good_date="max(ts_date) FILTER (WHERE good_peak IS NOT NULL)",
+        last_good_peak="max_by(good_peak, ts_date) FILTER (WHERE good_peak IS NOT NULL)",
     )
-    channels = shared(valid.groupBy(*CHANNEL).agg(*latest))
-    age_days = F.datediff(channels.agg(F.max("last_date")).scalar(), "last_date").alias("age_days")
-    last_good = named(last_good_date="good.ts_date", last_good_peak="good.value")
-    return channels.select("*", age_days, *last_good).drop("good")
+    channels = shared(peaks.groupBy(*CHANNEL).agg(*latest))
+    age = F.datediff(channels.agg(F.max("last_date")).scalar(), "last_date").alias("age_days")
+    return channels.select(*CHANNEL, "last_date", "last_peak", "last_is_bad", age, "last_good_date", "last_good_peak")
 
 
 def calendar_fill(peaks: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def monthly_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's lifetime totals, dates and variety."""
-    return features.sensor_profile(inputs.clean(spark, data_dir))
+    return features.sensor_profile(inputs.dated(spark, data_dir))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

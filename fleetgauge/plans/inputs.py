@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators.cleaning import clean_readings, valid_readings
+from fleetgauge.operators.cleaning import clean_readings, dated_readings, valid_readings
 from fleetgauge.operators.daily import daily_wide
 from fleetgauge.operators.features import feature_table
 from fleetgauge.sources.csv_files import write_lines
@@ -15,16 +15,20 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_readings(read_table(spark, data_dir, "readings"))
 
 
+def dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dated_readings(read_table(spark, data_dir, "readings"))
+
+
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(clean(spark, data_dir))
 
 
 def days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_wide(clean(spark, data_dir))
+    return daily_wide(dated(spark, data_dir))
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(clean(spark, data_dir))
+    return feature_table(dated(spark, data_dir))
 
 
 def scratch_table(spark: SparkSession, label: str) -> CatalogTable:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs.extracts import quarantine_invalid
 from fleetgauge.operators import audits, quality
-from fleetgauge.operators.cleaning import clean_readings
+from fleetgauge.operators.cleaning import dated_readings
 from fleetgauge.operators.ingest import audit_files
 from fleetgauge.operators.rules import check_rules
 from fleetgauge.plans import inputs
@@ -60,8 +60,8 @@ def conflicting_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_data_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rows that the feed's new and late readings would add or change."""
-    late = clean_readings(read_table(spark, data_dir, "reading_feed"))
-    return audits.late_data_changes(inputs.clean(spark, data_dir), late)
+    late = dated_readings(read_table(spark, data_dir, "reading_feed"))
+    return audits.late_data_changes(inputs.dated(spark, data_dir), late)
 
 
 def sensor_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:

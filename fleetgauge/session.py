@@ -9,6 +9,8 @@ _SQL_DEFAULTS = {
     # A reading takes about five bytes in Parquet, so even a small file is worth splitting between cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM only interprets a longer method, which is slower than doing without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -83,7 +83,7 @@ def feed_quality_job(feed: DataFrame, path: str) -> StreamJob:
             )
         )
     )
-    table = PartitionedTable(feed.sparkSession, path, counts.schema, by_date("received_date"))
+    table = PartitionedTable(feed.sparkSession, path, counts.schema, by_date("received_date"), gather=False)
     return batchwise(counts, table.replace_partitions, table.read)
 
 

@@ -4,7 +4,7 @@ import statistics
 
 import pytest
 
-from fleetgauge.operators.cleaning import clean_readings
+from fleetgauge.operators.cleaning import clean_readings, dated_readings
 from fleetgauge.operators.daily import daily_peaks, daily_wide, discover_parameters, discovered_wide
 from fleetgauge.operators.features import feature_table
 from fleetgauge.operators.ingest import parse_lines
@@ -13,7 +13,8 @@ from fleetgauge.operators.serving import sensor_list, sensor_summary
 from fleetgauge.operators.trends import with_streaks, with_trends
 from fleetgauge.schema import DECLARED_SCHEMA, FEATURE_SCHEMA, PROFILE_COLUMNS, SERVED_COLUMNS, monthly_columns
 from fleetgauge.sources.scratch import materialize
-from tests.support import NAN, assert_rows, clean, day, reading, table
+from tests.awkward import awkward_readings
+from tests.support import NAN, assert_rows, clean, day, raw, reading, table
 
 UPLOAD = """Sensor_ID,Date,Location,Parameter,Value,Status
 s1,2024-01-29,Hungary,Temperature,10.0,Good
@@ -78,6 +79,11 @@ def test_only_the_range_check_fails(features):
     assert_rows(failed, [("total_rows_with_values", 5), ("invalid_humidity", 1)])
 
 
+def test_order_and_partitioning_change_nothing(spark):
+    rows = awkward_readings(600)
+    assert_rows(feature_table(clean(spark, rows[::-1]).repartition(7)), feature_table(dated_readings(raw(spark, rows))))
+
+
 def test_streaks_count_rows_and_an_opening_run_starts_at_zero(spark):
     flags = [0, 0, 1, 0, 0, 1, 1, 0]
     rows = [reading(on=place**2, status="Bad" if flag else "Good") for place, flag in enumerate(flags)]

@@ -1,11 +1,14 @@
 """CSV lines and files, and the cleaning of what they hold. All corrupted text is made up for the tests."""
 
 import random
+import re
+from contextlib import suppress
 from datetime import date
 
 import pytest
 
 from fleetgauge.functions.columns import literal
+from fleetgauge.functions.dates import parse_day
 from fleetgauge.operators.cleaning import clean_readings, invalid_readings
 from fleetgauge.operators.ingest import audit_files, parse_lines
 from fleetgauge.schema import RAW_SCHEMA
@@ -93,6 +96,22 @@ def test_three_date_forms_are_usable(spark):
     assert_rows(cleaned.select("ts_date", "year", "month", "day", "ts_month"), [expected] * 3)
 
 
+def test_dates_are_judged_as_a_strict_pattern_would(spark):
+    def strictly(text):
+        form = re.fullmatch(r"(\d{4})([-./])(\d\d)\2(\d\d)", text, re.ASCII)
+        with suppress(ValueError):
+            return form and date(*map(int, form.group(1, 3, 4)))
+
+    pick, texts = random.Random(0), set()
+    while len(texts) < 30_000:
+        characters = list(pick.choice(["2024-02-29", "0001.10.31", "9999/12/01"]))
+        for place in pick.sample(range(10), pick.randrange(5)):
+            characters[place] = pick.choice([*"0123-./ \tT+é٣", "", "00"])
+        texts.add("".join(characters))
+    parsed = table(spark, [(text,) for text in texts], "text string").selectExpr("text", parse_day("text"))
+    assert dict(zip(*parsed.toArrow().to_pydict().values(), strict=True)) == {text: strictly(text) for text in texts}
+
+
 def test_further_date_forms_can_be_allowed(spark):
     cleaned = clean_readings(raw(spark, [reading(on=text) for text in ("29.02.2024", "30.02.2024")]), ["dd.MM.yyyy"])
     assert_rows(cleaned.select("ts_date"), [(date(2024, 2, 29),)])
