@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.models.kd_tree import KdTree
 
-CELL_SIZE = 512
+CELL_SIZE = 2048
+_MIN_CELL_SIZE = 64
 # Bounds the sample that is collected to about half a million points, and the tree to under a megabyte.
 _MAX_DEPTH = 15
 _SAMPLE_PER_CELL = 16
@@ -65,6 +66,8 @@ def nearest_neighbors(points: DataFrame, count: int, cell_size: int = CELL_SIZE)
 
 def _grow_tree(points: DataFrame, cell_size: int) -> KdTree:
     total = max(points.count(), 1)
+    # Few points get smaller cells, so that every core has one.
+    cell_size = min(cell_size, max(total // points.sparkSession.sparkContext.defaultParallelism, _MIN_CELL_SIZE))
     depth = min(math.ceil(math.log2(max(total / cell_size, 1))), _MAX_DEPTH)
     wanted = _SAMPLE_PER_CELL << depth
     sample = points.select("point").sample(min(wanted / total, 1.0), seed=0).take(2 * wanted)
@@ -79,10 +82,12 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _nearest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The indexes and distances of each query's nearest targets, a block at a time to bound the memory."""
     count, step = min(count, len(targets)), max(_DISTANCES_PER_BLOCK // len(targets), 1)
-    indexes, distances = [], []
+    # Around the targets' center, a matrix product ranks them without losing precision.
+    center = np.median(targets, axis=0)
+    near, lengths = (center - targets).T, ((targets - center) ** 2).sum(axis=1) / 2
+    indexes, distances = np.empty((len(queries), count), dtype=int), np.empty((len(queries), count))
     for start in range(0, len(queries), step):
-        block = queries[start : start + step]
-        squares = sum((block[:, [axis]] - targets[:, axis]) ** 2 for axis in range(block.shape[1]))
-        indexes.append(np.argpartition(squares, count - 1, axis=1)[:, :count].copy())
-        distances.append(np.sqrt(np.take_along_axis(squares, indexes[-1], axis=1)))
-    return np.concatenate(indexes), np.concatenate(distances)
+        block = slice(start, start + step)
+        indexes[block] = np.argpartition((queries[block] - center) @ near + lengths, count - 1)[:, :count]
+        distances[block] = np.linalg.norm(queries[block, None] - targets[indexes[block]], axis=2)
+    return indexes, distances
