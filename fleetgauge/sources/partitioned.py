@@ -32,6 +32,10 @@ def by_day_of(timestamp: str) -> Partitioning:
     return Partitioning("day", DateType(), f"CAST({timestamp} AS DATE)")
 
 
+def by_month_of(day: str) -> Partitioning:
+    return Partitioning("month", DateType(), f"trunc(CAST({day} AS DATE), 'month')")
+
+
 def by_hash_of(column: str) -> Partitioning:
     """Buckets do not limit parallelism: a large one is written by many tasks, as many files."""
     return Partitioning("bucket", IntegerType(), f"pmod(hash({column}), {_HASH_BUCKETS})")
@@ -57,13 +61,12 @@ class PartitionedTable:
         self.gather = gather
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or only those of the given partitions."""
-        column = F.col(self.partitioning.column)
-        return self._read_where(F.lit(True) if partitions is None else column.isin(list(partitions)))
+        """All rows, or only those of the given partitions, without listing the files of any other."""
+        return self._read_folders("*" if partitions is None else f"{{{','.join(map(str, partitions))}}}")
 
     def read_from(self, first: object) -> DataFrame:
         """The rows of one partition and all later ones."""
-        return self._read_where(F.col(self.partitioning.column) >= F.lit(first))
+        return self._read_folders("*", F.col(self.partitioning.column) >= F.lit(first))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that the rows fall in: at most one per calendar day or bucket."""
@@ -121,8 +124,9 @@ class PartitionedTable:
     def _state_path(self) -> str:
         return f"{self.path}/_merge/state"
 
-    def _read_where(self, wanted: Column) -> DataFrame:
-        rows = self._load(self.path) if self._has_partitions() else self._no_rows()
+    def _read_folders(self, values: str, wanted: Column | str = "true") -> DataFrame:
+        folders = f"{self.path}/{self.partitioning.column}={values}"
+        rows = self._load(self.path, folders) if exists(self.spark, folders) else self._no_rows()
         return rows.where(wanted).selectExpr(*self.columns)
 
     def _finish_merge(self) -> None:
@@ -142,8 +146,8 @@ class PartitionedTable:
         nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._stored_schema()]
         return self.spark.range(0).selectExpr(*nulls)
 
-    def _load(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema()).parquet(path)
+    def _load(self, root: str, folders: str | None = None) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema()).option("basePath", root).parquet(folders or root)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         column = self.partitioning.column

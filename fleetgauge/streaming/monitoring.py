@@ -13,7 +13,7 @@ from fleetgauge.operators.cleaning import clean_readings, with_day
 from fleetgauge.operators.events import active_spans, alarm_bursts, fault_recoveries, signs_of_life, silences
 from fleetgauge.operators.skew import lookup
 from fleetgauge.schema import CHANNEL
-from fleetgauge.sources.partitioned import PartitionedTable, by_date, by_day_of, by_hash_of
+from fleetgauge.sources.partitioned import PartitionedTable, by_day_of, by_hash_of, by_month_of
 from fleetgauge.sources.scratch import cached, materialize
 from fleetgauge.streaming.runner import StreamJob, batchwise
 from fleetgauge.streaming.tables import each_once
@@ -30,7 +30,7 @@ _PAIR_SCHEMA = """message_id bigint, sensor_id string, parameter string, measure
 def alerts_job(feed: DataFrame, history: DataFrame, path: str) -> StreamJob:
     """Append one alert for each message that is implausible, marked bad or far from its valid `history`."""
     baselines = materialize(alert_baselines(history))
-    table = PartitionedTable(feed.sparkSession, path, _ALERT_SCHEMA, by_date("ts_date"))
+    table = PartitionedTable(feed.sparkSession, path, _ALERT_SCHEMA, by_month_of("ts_date"))
 
     def store(batch: DataFrame) -> None:
         table.append_new(alerts(batch, baselines), ["message_id"])
@@ -53,7 +53,7 @@ def bad_rate_job(feed: DataFrame, path: str, length: str = "24 hours", slide: st
             "bad_count / readings_count AS pct_bad",
         )
     )
-    table = PartitionedTable(feed.sparkSession, path, rates.schema, by_day_of("window_start"))
+    table = PartitionedTable(feed.sparkSession, path, rates.schema, by_month_of("window_start"))
     return batchwise(rates, lambda batch: table.upsert(batch, ["location", "window_start"]), table.read)
 
 
@@ -83,8 +83,8 @@ def feed_quality_job(feed: DataFrame, path: str) -> StreamJob:
             )
         )
     )
-    table = PartitionedTable(feed.sparkSession, path, counts.schema, by_date("received_date"), gather=False)
-    return batchwise(counts, table.replace_partitions, table.read)
+    table = PartitionedTable(feed.sparkSession, path, counts.schema, by_month_of("received_date"))
+    return batchwise(counts, lambda batch: table.upsert(batch, ["received_date"]), table.read)
 
 
 def alarm_bursts_job(feed: DataFrame, path: str, gap: timedelta = timedelta(minutes=30)) -> StreamJob:

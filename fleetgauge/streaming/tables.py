@@ -11,7 +11,7 @@ from fleetgauge.operators.ingest import classify_lines
 from fleetgauge.operators.monthly import CHANNEL_MONTH, monthly_stats
 from fleetgauge.operators.skew import lookup
 from fleetgauge.schema import DAILY_SCHEMA, PROFILE_COLUMNS, typed
-from fleetgauge.sources.partitioned import PartitionedTable, by_date, by_hash_of
+from fleetgauge.sources.partitioned import PartitionedTable, by_date, by_hash_of, by_month_of
 from fleetgauge.sources.scratch import cached
 from fleetgauge.streaming.runner import StreamJob, appending, batchwise
 
@@ -74,7 +74,7 @@ def sensor_health_job(feed: DataFrame, path: str) -> StreamJob:
     """
     spark = feed.sparkSession
     tallies = day_tallies(each_once(clean_readings(feed).where("sensor_id IS NOT NULL")), parameters=())
-    days = PartitionedTable(spark, f"{path}/days", tallies.schema, by_date("ts_date"))
+    days = PartitionedTable(spark, f"{path}/days", tallies.schema, by_month_of("ts_date"))
     sensors = PartitionedTable(spark, f"{path}/sensors", _HEALTH_SCHEMA, by_hash_of("sensor_id"))
 
     def store(batch: DataFrame) -> None:
