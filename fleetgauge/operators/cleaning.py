@@ -39,6 +39,7 @@ def dated_readings(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> Da
 
 
 def with_standard_location(rows: DataFrame) -> DataFrame:
+    """Trim and title-case `location`, in readings or in any aggregate of them."""
     return rows.withColumn("location", F.expr(title_case("location")))
 
 

@@ -25,6 +25,7 @@ def peak_of(parameter: str) -> str:
 
 
 def peak_columns(parameters: Sequence[str] = PARAMETERS) -> list[Column]:
+    """Each parameter's peak, named as its measure."""
     return named(**dict(zip(measure_columns(parameters), map(peak_of, parameters), strict=True)))
 
 

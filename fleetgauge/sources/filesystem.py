@@ -16,6 +16,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require(spark: SparkSession, path: str, what: str) -> None:
+    """Raise a `FileNotFoundError` that names `what` is missing, unless the path exists."""
     if not exists(spark, path):
         raise FileNotFoundError(f"{what} not found at {path}")
 
@@ -33,6 +34,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file."""
     filesystem, location = resolve(spark, path)
     stream = filesystem.create(location, True)
     try:

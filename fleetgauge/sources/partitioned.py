@@ -25,14 +25,17 @@ class Partitioning:
 
 
 def by_date(column: str) -> Partitioning:
+    """A folder per value of a date column."""
     return Partitioning(column, DateType(), column)
 
 
 def by_day_of(timestamp: str) -> Partitioning:
+    """A folder per calendar day of a zoneless timestamp."""
     return Partitioning("day", DateType(), f"CAST({timestamp} AS DATE)")
 
 
 def by_month_of(day: str) -> Partitioning:
+    """A folder per month, for tables whose days are too small for files of their own."""
     return Partitioning("month", DateType(), f"trunc(CAST({day} AS DATE), 'month')")
 
 

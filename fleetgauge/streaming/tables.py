@@ -35,10 +35,12 @@ def csv_ingest_job(lines: DataFrame, path: str) -> StreamJob:
 
 
 def ingested_readings(stored: DataFrame) -> DataFrame:
+    """The clean readings that `csv_ingest_job` has stored."""
     return stored.where("outcome = 'clean'").drop("file_name", "line_text", "outcome")
 
 
 def quarantined_lines(stored: DataFrame) -> DataFrame:
+    """The lines that `csv_ingest_job` has rejected, with their file and the reason."""
     return stored.where("outcome != 'clean'").select("file_name", "line_text", *named(reason="outcome"))
 
 

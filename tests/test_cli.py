@@ -67,6 +67,23 @@ def test_wrong_input_gives_exit_code_1(run, folder, line):
     assert run(line.format(folder)) == (1, [])
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "backfill --input {data}/reading_feed.parquet --output {out}",
+        "backfill --input {data}/readings.parquet --late {data}/reading_feed.parquet --output {out}",
+        "upsert --input {data}/staged_days.parquet --output {out}",
+        "gate --input {data}/staged_days.parquet --table passing --quarantine {out}",
+        "conform --input {data}/staged_days.parquet --table fitting --quarantine {out}",
+        "stream daily-wide --input {data}/reading_feed.parquet --output {out} --checkpoint {out}-state",
+    ],
+)
+def test_a_job_writes_its_folder(run, spark, small_dir, tmp_path, line):
+    code, _ = run(line.format(data=small_dir, out=tmp_path / "out"))
+    assert code == 0
+    assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
+
+
 def test_a_plan_can_be_saved(run, spark, small_dir, tmp_path):
     assert run(f"plan check_completeness --data-dir {small_dir} --save {tmp_path}") == (0, [])
     assert spark.read.parquet(str(tmp_path)).first().completeness_status == "PASS"
