@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.skew import lookup
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = materialize(links.distinct())
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        release(earlier)
     return links
 
 

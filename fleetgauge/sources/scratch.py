@@ -4,12 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.sources.filesystem import resolve
 
+# The folder that `materialize` made for each of its tables.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -34,9 +38,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, which cuts their lineage and gives them a true size."""
-    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(f"{folder}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -46,6 +52,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, observation.get["rows"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned, once nothing will read them. Others are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            filesystem, location = resolve(table.sparkSession, folder)
+            filesystem.delete(location, True)
+            filesystem.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read, and leave nothing behind. Lost blocks are computed again."""
