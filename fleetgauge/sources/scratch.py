@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.session import apply_defaults
 from fleetgauge.sources.filesystem import resolve
 
 # The folder that `materialize` made for each of its tables.
@@ -52,6 +53,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, observation.get["rows"]
 
 
+def materialize_lean(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, and have Spark drop the job's shuffle files at once instead of at some later time."""
+    spark = rows.sparkSession
+    changed = apply_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    try:
+        return materialize(rows)
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that `materialize` returned, once nothing will read them. Others are left alone."""
     for table in tables:
