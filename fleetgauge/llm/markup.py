@@ -41,6 +41,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Class names that describe a state or a topic, such as `has-sidebar` or `tag-social`, say nothing of the element.
 _DESCRIPTIVE = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
+_LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -63,11 +64,14 @@ class Page(NamedTuple):
 
 @dataclass(slots=True)
 class _Element:
+    """The tokens from `first` to before `last`, which is its end tag if it `has_end_tag`."""
+
     name: str
     kind: str
     first: int
     in_article: bool
     last: int = 0
+    has_end_tag: bool = False
 
 
 def read_page(source: str) -> Page:
@@ -90,7 +94,7 @@ def read_page(source: str) -> Page:
             visible += tokens[position : element.first]
             if element.name not in INLINE_TAGS:
                 visible.append(Token(tokens[element.first].offset, "br"))
-            position = element.last + (tokens[element.last].tag == element.name)
+            position = element.last + element.has_end_tag
     visible += tokens[position:-1]
 
     shown = sum(token.words for token in visible if not token.in_link)
@@ -131,13 +135,14 @@ def _scan(source: str) -> tuple[list[Token], list[_Element]]:
                 text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
             tokens.append(Token(position, "", text, len(text.split()), depth["a"] > 0))
 
-    def close(name: str | None) -> None:
+    def close(name: str | None, by_end_tag: bool = False) -> None:
         """An end tag also closes what was left open inside its element."""
         while stack:
             element = stack.pop()
             element.last = len(tokens)
             depth[element.name] -= 1
             if element.name == name:
+                element.has_end_tag = by_end_tag
                 return
 
     for match in _MARKUP.finditer(source):
@@ -149,7 +154,7 @@ def _scan(source: str) -> tuple[list[Token], list[_Element]]:
         # Paragraphs, list items and links end where the next one begins.
         sibling = stack and stack[-1].name == name and name in ("a", "dd", "dt", "li", "p", "td", "tr")
         if depth[name] and (match["closing"] or sibling):
-            close(name)
+            close(name, bool(match["closing"]))
         if not (match["closing"] or name in _VOID_TAGS or attributes.endswith((' /', '"/', "'/")) or attributes == "/"):
             in_article = bool(stack) and (stack[-1].in_article or stack[-1].kind in ("article", "main"))
             stack.append(_Element(name, _kind(name, attributes, in_article), len(tokens), in_article))
@@ -164,9 +169,11 @@ def _scan(source: str) -> tuple[list[Token], list[_Element]]:
 
 def _kind(name: str, attributes: str, in_article: bool) -> str:
     """Whether an element declares itself as `furniture`, an `article` or the `main` part; else empty."""
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")) if values else ""
-    hints = set(re.findall("[a-z]+", _DESCRIPTIVE.sub("", labels))) & _FURNITURE_WORDS | {name} & _FURNITURE_TAGS
+    if not attributes and (name in PROSE_TAGS or name in INLINE_TAGS):
+        return ""
+    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    labels = _DESCRIPTIVE.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
+    hints = set(map(str.lower, _LABEL_WORD.findall(labels))) & _FURNITURE_WORDS | {name} & _FURNITURE_TAGS
     # An article's own header holds its headline.
     furniture = hints - {"header"} if in_article else hints
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
