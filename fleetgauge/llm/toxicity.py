@@ -28,7 +28,8 @@ _FEATURE_BITS = 22
 _CHUNK_BYTES = 64 << 10
 _TRAINING_ROWS_PER_TASK = 8000
 # The chi-squared value from which an n-gram is taken to differ between the classes by more than chance.
-_SIGNIFICANT = 10.83
+# It is strict (one in 100,000) because millions of n-grams are tried.
+_SIGNIFICANT = 19.51
 
 
 @dataclass(frozen=True)
