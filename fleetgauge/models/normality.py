@@ -17,12 +17,13 @@ _MAD_TO_STD = 1.4826
 
 
 def typical_days(valid: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Each sensor and day with `any_bad` and a typical value per measure: one of the day's, picked by hash.
+    """Each sensor and day with `any_bad` and a typical value per measure: the median of all its readings.
 
-    The peak would not do for a busy sensor, whose many readings hold a spike on almost every day.
+    The peak would not do for a busy sensor, whose many readings hold a spike on almost every day. The median
+    comes from a summary that merges across tasks, and lies within a thousandth of the readings of the true one.
     """
-    pick = "min_by(value, xxhash64(value, ts_date)) FILTER (WHERE parameter = '{}')"
-    return valid.groupBy(*DAY_KEY).agg(*named(any_bad="max(is_bad)", **{m: pick.format(m.title()) for m in measures}))
+    medians = {m: f"percentile_approx(value, 0.5, 1000) FILTER (WHERE parameter = '{m.title()}')" for m in measures}
+    return valid.groupBy(*DAY_KEY).agg(*named(any_bad="max(is_bad)", **medians))
 
 
 def with_robust_scores(days: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

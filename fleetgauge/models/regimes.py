@@ -4,6 +4,7 @@ Each sensor's days are one row. Tasks compute the expected counts of their own s
 up. See Rabiner, "A Tutorial on Hidden Markov Models" (1989).
 """
 
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from fleetgauge.models.normality import WEAR_MEASURES, typical_days, with_robust
 from fleetgauge.operators.runs import runs_of
 from fleetgauge.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Where learning starts: each regime's vibration, noise and current, in deviations from a sensor's normal.
 REGIMES = {"idle": (-1.0, -1.0, -1.0), "loaded": (0.0, 0.0, 0.5), "worn": (2.0, 2.0, 1.0)}
 _SCORES = [f"z_{measure}" for measure in WEAR_MEASURES]
@@ -34,11 +37,11 @@ class RegimeModel(NamedTuple):
     variance: np.ndarray
 
 
-def operating_regimes(valid: DataFrame, max_iterations: int = 10, tolerance: float = 0.02) -> DataFrame:
+def operating_regimes(valid: DataFrame, max_iterations: int = 30, tolerance: float = 0.02) -> DataFrame:
     """Split each sensor's days into stretches of one regime: idle, loaded or worn.
 
     `confidence` is the mean probability of the regime over the stretch. `bad_days` and the mean values help
-    to read it; the model never sees a status.
+    to read it; the model never sees a status. A stretch without any vibration, noise or current is `unknown`.
     """
     days = with_robust_scores(typical_days(valid, WEAR_MEASURES), WEAR_MEASURES)
     capped = aliased(**{score: f"nvl2({score}, {clamp(score, -4, 4)}, NULL)" for score in _SCORES})
@@ -58,12 +61,13 @@ def operating_regimes(valid: DataFrame, max_iterations: int = 10, tolerance: flo
         .selectExpr("sensor_id", "inline(arrays_zip(days, states))")
         .selectExpr("sensor_id", "days.*", "states.*")
     )
-    summary = {"confidence": "avg(probability)", "bad_days": "sum(any_bad)"}
+    confidence = f"IF(count(coalesce({', '.join(WEAR_MEASURES)})) > 0, avg(probability), NULL)"
+    summary = {"confidence": confidence, "bad_days": "sum(any_bad)"}
     summary |= {f"avg_{measure}": f"avg({measure})" for measure in WEAR_MEASURES}
     return runs_of(decoded, ["sensor_id"], "state", **summary).selectExpr(
         "sensor_id",
         "run_no AS stretch_no",
-        f"array({literals(REGIMES)})[state] AS regime",
+        f"nvl2(confidence, array({literals(REGIMES)})[state], 'unknown') AS regime",
         "start_date",
         "end_date",
         "days_of_data",
@@ -89,6 +93,8 @@ def learn_regimes(scores: DataFrame, max_iterations: int, tolerance: float) -> R
         model = RegimeModel(_rows_to_one(starts.T + 1)[0], _rows_to_one(moves + 1), mean, variance)
         if settled:
             break
+    else:
+        log.warning("The regimes had not settled after %d iterations", max_iterations)
     return model
 
 
