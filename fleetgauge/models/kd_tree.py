@@ -32,7 +32,7 @@ class KdTree:
         return nodes
 
     def cells_within(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell with the indexes of the points that lie nearer to it than their radius."""
+        """Each cell with the indexes of the points that lie nearer to it than their radius, which may shrink."""
         pending = [(1, np.arange(len(points)), np.zeros_like(points))]
         while pending:
             node, indexes, gaps = pending.pop()

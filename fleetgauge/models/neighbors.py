@@ -2,6 +2,7 @@
 
 Space is cut into cells. Within its own cell a point learns how far its neighbors can be at most, and it
 then visits only the other cells within that reach. Each visit yields no more than the neighbors wanted.
+Cells are large, which keeps visits few; the task that holds one cuts it further, into leaves.
 """
 
 import math
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.models.kd_tree import KdTree
 
-CELL_SIZE = 2048
-_MIN_CELL_SIZE = 64
+CELL_SIZE = 65_536
+_LEAF_SIZE = 128
 # Bounds the sample that is collected to about half a million points, and the tree to under a megabyte.
+# Cells that are still too large at this depth are dealt into shards, each of which a visitor then sees.
 _MAX_DEPTH = 15
 _SAMPLE_PER_CELL = 16
 _DISTANCES_PER_BLOCK = 1 << 20
@@ -27,7 +29,7 @@ def nearest_neighbors(points: DataFrame, count: int, cell_size: int = CELL_SIZE)
     The points are read several times, so they should come from a stored table.
     """
     points = points.selectExpr("sensor_id", "array_append(point, double(xxhash64(sensor_id))) AS point")
-    tree = _grow_tree(points, cell_size)
+    tree, shards = _grow_tree(points, cell_size)
 
     @F.arrow_udf("bigint")
     def cell_of(point: pa.Array) -> pa.Array:
@@ -36,8 +38,8 @@ def nearest_neighbors(points: DataFrame, count: int, cell_size: int = CELL_SIZE)
     def plan_visits(residents: pa.Table) -> pa.Table:
         home, coordinates = residents["cell"][0].as_py(), _matrix(residents["point"])[:, :-1]
         # A point is its own nearest, hence one more.
-        _, distances = _nearest(coordinates, coordinates, count + 1)
-        reach = distances.max(axis=1) if len(residents) > count else np.full(len(residents), np.inf)
+        _, distances = _search(residents["point"], residents["point"], count + 1, np.inf)
+        reach = distances[:, -1]
         visits = dict(tree.cells_within(coordinates, reach)) | {home: np.arange(len(residents))}
         visitors = np.concatenate(list(visits.values()))
         cells = np.repeat(list(visits), list(map(len, visits.values())))
@@ -48,30 +50,34 @@ def nearest_neighbors(points: DataFrame, count: int, cell_size: int = CELL_SIZE)
         rows = found = np.zeros(0, dtype=int)
         distances = np.zeros(0)
         if len(residents):
-            here, there = _matrix(visitors["point"])[:, :-1], _matrix(residents["point"])[:, :-1]
-            nearest, distances = _nearest(here, there, count + 1)
-            within = distances <= visitors["reach"].to_numpy()[:, None]
+            reach = visitors["reach"].to_numpy()
+            nearest, distances = _search(visitors["point"], residents["point"], count + 1, reach)
+            within = np.isfinite(distances) & (distances <= reach[:, None])
             rows, found, distances = within.nonzero()[0], nearest[within], distances[within]
         pair = [visitors["sensor_id"].take(rows), residents["sensor_id"].take(found), distances]
         return pa.table(pair, names=["sensor_id", "neighbor_id", "distance"])
 
-    cells = points.withColumn("cell", cell_of("point")).groupBy("cell")
+    shard = F.expr(f"pmod(hash(sensor_id), {shards})")
+    cells = points.withColumns({"cell": cell_of("point"), "shard": shard}).groupBy("cell", "shard")
     visits = cells.applyInArrow(plan_visits, "sensor_id string, point array<double>, cell bigint, reach double")
-    meetings = visits.groupBy("cell").cogroup(cells)
+    visits = visits.withColumn("shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
+    meetings = visits.groupBy("cell", "shard").cogroup(cells)
     pairs = meetings.applyInArrow(visit, "sensor_id string, neighbor_id string, distance double")
     rank_no = "row_number() OVER (PARTITION BY sensor_id ORDER BY distance, neighbor_id) AS rank_no"
     ranked = pairs.where("sensor_id != neighbor_id").selectExpr("sensor_id", rank_no, "neighbor_id", "distance")
     return ranked.where(F.col("rank_no") <= count)
 
 
-def _grow_tree(points: DataFrame, cell_size: int) -> KdTree:
+def _grow_tree(points: DataFrame, cell_size: int) -> tuple[KdTree, int]:
+    """The tree of the cells, and the number of shards that brings a cell down to `cell_size`."""
     total = max(points.count(), 1)
     # Few points get smaller cells, so that every core has one.
-    cell_size = min(cell_size, max(total // points.sparkSession.sparkContext.defaultParallelism, _MIN_CELL_SIZE))
+    cell_size = min(cell_size, max(total // points.sparkSession.sparkContext.defaultParallelism, _LEAF_SIZE))
     depth = min(math.ceil(math.log2(max(total / cell_size, 1))), _MAX_DEPTH)
     wanted = _SAMPLE_PER_CELL << depth
     sample = points.select("point").sample(min(wanted / total, 1.0), seed=0).take(2 * wanted)
-    return KdTree(np.array([row.point for row in sample]), min(depth, max(len(sample), 1).bit_length() - 1))
+    depth = min(depth, max(len(sample), 1).bit_length() - 1)
+    return KdTree(np.array([row.point for row in sample]), depth), math.ceil(total / (cell_size << depth))
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -79,6 +85,32 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def _search(askers: pa.Array, residents: pa.Array, count: int, reach) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes and ascending distances of each asker's nearest residents within reach; infinity where none is.
+
+    An asker's own leaf comes first. Its reach shrinks with every find, and rules out most other leaves.
+    """
+    queries, targets = _matrix(askers), _matrix(residents)
+    tree = KdTree(targets, max(len(targets) // _LEAF_SIZE, 1).bit_length() - 1)
+    home, leaves = tree.cells_of(queries), tree.cells_of(targets)
+    indexes, distances = np.zeros((len(queries), count), dtype=int), np.full((len(queries), count), np.inf)
+    radii = np.full(len(queries), reach)
+
+    def look_into(leaf: int, asking: np.ndarray) -> None:
+        members = np.flatnonzero(leaves == leaf)
+        found, how_far = _nearest(queries[asking, :-1], targets[members, :-1], count)
+        found, how_far = np.hstack([indexes[asking], members[found]]), np.hstack([distances[asking], how_far])
+        best = np.argsort(how_far, axis=1)[:, :count]
+        indexes[asking], distances[asking] = np.take_along_axis(found, best, 1), np.take_along_axis(how_far, best, 1)
+        radii[asking] = np.minimum(radii[asking], distances[asking, -1])
+
+    for leaf in np.unique(home):
+        look_into(leaf, np.flatnonzero(home == leaf))
+    for leaf, asking in tree.cells_within(queries[:, :-1], radii):
+        look_into(leaf, asking[home[asking] != leaf])
+    return indexes, distances
+
+
 def _nearest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The indexes and distances of each query's nearest targets, a block at a time to bound the memory."""
     count, step = min(count, len(targets)), max(_DISTANCES_PER_BLOCK // len(targets), 1)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.models import estimates, normality, regimes, risk
+from fleetgauge.models import estimates, neighbors, normality, regimes, risk
 from fleetgauge.models.neighbors import nearest_neighbors
 from fleetgauge.operators.cleaning import clean_readings, valid_readings
 from fleetgauge.operators.daily import daily_peaks
@@ -133,13 +133,18 @@ def test_similar_sensors_are_the_true_nearest(spark, medium_dir, points):
     assert_true_neighbors(models.similar_sensors(spark, medium_dir), points)
 
 
-@pytest.mark.parametrize(("size", "cell_size"), [(3, 512), (30, 2), (900, 20)])
-def test_neighbors_are_exact_across_cells_and_in_a_clump(spark, size, cell_size):
+@pytest.mark.parametrize(
+    ("size", "cell_size", "max_depth"), [(3, 512, 15), (30, 2, 15), (900, 20, 15), (900, 20, 2), (2400, 2400, 15)]
+)
+def test_neighbors_are_exact_across_cells_shards_leaves_and_in_a_clump(spark, monkeypatch, size, cell_size, max_depth):
+    monkeypatch.setattr(neighbors, "_MAX_DEPTH", max_depth)
     coordinates = np.random.default_rng(0).standard_t(2, (size, 4)).round(1)
     coordinates[::3] = 0
     points = pd.DataFrame(coordinates, index=[f"s{number:03}" for number in range(size)])
     rows = table(spark, zip(points.index, coordinates.tolist(), strict=True), "sensor_id string, point array<double>")
     assert_true_neighbors(nearest_neighbors(rows, 5, cell_size), points)
+    tree, shards = neighbors._grow_tree(rows, cell_size)
+    assert size / 2**tree.depth / shards <= cell_size
 
 
 def test_clusters_are_tight_and_settled(spark, medium_dir, points):
@@ -167,4 +172,10 @@ def test_planted_regimes_are_recovered(spark):
     plot = [(1, "idle", day(0), 20), (2, "loaded", day(20), 25), (3, "worn", day(45), 10), (4, "idle", day(55), 5)]
     found = [(*row[:4], row.days_of_data) for row in stretches if row.sensor_id != "blind"]
     assert_rows(found, [(f"s{size}", *stretch) for size in range(1, 9) for stretch in plot])
-    assert len(stretches) == len(found) + 1
+    assert [(row.regime, row.confidence) for row in stretches if row.sensor_id == "blind"] == [("unknown", None)]
+
+
+def test_a_days_typical_value_follows_the_majority_of_its_readings(spark):
+    values = [5.0] * 21 + [float(spike) for spike in range(100, 120)]
+    rows = [reading(on=number, value=value) for number in range(20) for value in values]
+    assert_rows(normality.typical_days(valid(spark, rows).repartition(4)).select("noise"), [(5.0,)] * 20)
