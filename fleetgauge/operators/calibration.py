@@ -1,5 +1,7 @@
 """Tell a sensor's own bias from the conditions at its location, by Tukey's median polish."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,47 +9,69 @@ from fleetgauge.functions.columns import aliased, named
 from fleetgauge.operators.channels import per_parameter
 from fleetgauge.operators.fleet import SITE_DAY, site_peaks
 from fleetgauge.operators.medians import medians_by_rank
-from fleetgauge.operators.skew import MAX_GROUP_ROWS, lookup, oversized_groups, split_off
-from fleetgauge.schema import CHANNEL, MEASURES, PARAMETERS
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.operators.skew import MAX_GROUP_ROWS, oversized_groups, split_off
+from fleetgauge.schema import CHANNEL, MEASURES
+from fleetgauge.sources.scratch import cached, materialize, release
 
 _MAX_WIDE_ROWS = MAX_GROUP_ROWS // len(MEASURES)
+_SENSOR = ("sensor_id",)
 
 
-def sensor_bias(valid: DataFrame, sweeps: int = 5, max_group_rows: int = _MAX_WIDE_ROWS) -> DataFrame:
+def sensor_bias(
+    valid: DataFrame, sweeps: int = 5, max_group_rows: int = _MAX_WIDE_ROWS, max_broadcast_levels: int = 500_000
+) -> DataFrame:
     """Each channel's median distance from the level of its location, on days with two or more sensors there.
 
-    Levels and biases are estimated in turn, `sweeps` times. All eight parameters travel in one row.
+    Levels and biases are estimated in turn, `sweeps` times, with all eight parameters in one row. The observations
+    stay where they are, partitioned by sensor; a sweep shuffles only their residuals, once, to find the levels.
+    If there are too many levels to broadcast, a second copy lies by location and day, and residuals go both ways.
     """
+    if sweeps < 1:
+        raise ValueError("sweeps must be at least 1")
     rows = materialize(site_peaks(valid))
-    crowded_sites = oversized_groups(rows, SITE_DAY, max_group_rows)
-    busy_sensors = oversized_groups(rows, ["sensor_id"], max_group_rows)
-    rows = rows.withColumns({f"bias_{measure}": F.lit(0.0) for measure in MEASURES})
-    for _ in range(sweeps):
-        rows = _with_medians(rows, SITE_DAY, "level", "{m} - bias_{m}", 2, crowded_sites)
-        rows = _with_medians(rows, ("sensor_id",), "bias", "{m} - level_{m}", 1, busy_sensors)
-    sensors = rows.groupBy("sensor_id").agg(
-        *named(**{f"count_{m}": f"count({m} - level_{m})" for m in MEASURES}),
-        *named(**{f"final_{m}": f"first(bias_{m})" for m in MEASURES}),
-    )
-    channels = per_parameter(sensors, ["sensor_id"], observations="count_{m}", bias="final_{m}")
-    return channels.where("observations > 0").select(*CHANNEL, "observations", "bias")
+    crowded_sites, busy_sensors = (oversized_groups(rows, key, max_group_rows) for key in (SITE_DAY, _SENSOR))
+    few_levels = rows.select(*SITE_DAY).distinct().count() <= max_broadcast_levels
+    by_sensor = rows.repartition(*_SENSOR)
+    with cached(by_sensor), cached(by_sensor if few_levels else rows.repartition(*SITE_DAY)) as meeting_levels:
+        unbiased, levels = by_sensor, None
+        for _ in range(sweeps):
+            earlier, levels = levels, materialize(_medians(unbiased, SITE_DAY, 2, crowded_sites))
+            release(earlier)
+            off_level = _less(meeting_levels, F.broadcast(levels) if few_levels else levels, SITE_DAY)
+            biases = _medians(off_level, _SENSOR, 1, busy_sensors)
+            unbiased = _less(by_sensor, biases, _SENSOR)
+        channels = per_parameter(biases, _SENSOR, observations="size_{m}", bias="median_{m}")
+        result = materialize(channels.where("observations > 0").select(*CHANNEL, "observations", "bias"))
+    release(rows, levels, crowded_sites, busy_sensors)
+    return result
 
 
-def _with_medians(
-    rows: DataFrame, key: tuple[str, ...], name: str, template: str, min_size: int, oversized_keys: DataFrame | None
-) -> DataFrame:
-    """Set `<name>_<measure>` to its group's median of the template, or null under `min_size` values."""
-    columns = [f"{name}_{measure}" for measure in MEASURES]
-    ordinary, oversized = split_off(rows.drop(*columns), oversized_keys)
-    group = f"OVER (PARTITION BY {', '.join(key)})"
-    median = f"IF(count({template}) {group} >= {min_size}, median({template}) {group}, NULL)"
-    ordinary = ordinary.selectExpr("*", *aliased(**{f"{name}_{m}": median.format(m=m) for m in MEASURES}))
-    if oversized is None:
-        return ordinary
+def _less(observations: DataFrame, medians: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What is left of each observation without the median of its group."""
+    residuals = aliased(**{m: f"{m} - median_{m}" for m in MEASURES})
+    return observations.join(medians, list(key)).selectExpr(*SITE_DAY, *_SENSOR, *residuals)
+
 
-    values = per_parameter(oversized, key, value=template).where("value IS NOT NULL")
-    medians = medians_by_rank(values, [*key, "parameter"]).where(F.col("size") >= min_size)
-    medians = medians.groupBy(*key).pivot("parameter", list(PARAMETERS)).max("median").toDF(*key, *columns)
-    # Stored, because the next step reads these rows several times.
-    return materialize(ordinary.unionByName(lookup(oversized, medians, key)))
+def _medians(rows: DataFrame, key: Sequence[str], min_size: int, oversized_keys: DataFrame | None) -> DataFrame:
+    """Per key, each measure's number of values `size_` and their `median_`, which is null under `min_size` values."""
+    ordinary, oversized = split_off(rows, oversized_keys)
+    middle = "IF(size({m}) >= {least}, ({m}[(size({m}) - 1) DIV 2] + {m}[size({m}) DIV 2]) / 2, NULL)"
+    medians = (
+        ordinary.groupBy(*key)
+        .agg(*named(**{m: f"sort_array(collect_list({m}))" for m in MEASURES}))
+        .selectExpr(
+            *key,
+            *aliased(**{f"size_{m}": f"bigint(size({m}))" for m in MEASURES}),
+            *aliased(**{f"median_{m}": middle.format(m=m, least=min_size) for m in MEASURES}),
+        )
+    )
+    if oversized is None:
+        return medians
+    values = per_parameter(oversized, key, value="{m}").where("value IS NOT NULL")
+    ranked = medians_by_rank(values, [*key, "parameter"]).where(F.col("size") >= min_size)
+    spread_out = {
+        f"{kind}_{m}": f"max({kind}) FILTER (WHERE parameter = '{m.title()}')"
+        for kind in ("size", "median")
+        for m in MEASURES
+    }
+    return medians.unionByName(ranked.groupBy(*key).agg(*named(**spread_out)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import all_of
-from fleetgauge.sources.scratch import materialize_counted
+from fleetgauge.sources.scratch import materialize_counted, release
 
 # The most rows of one group that a single task is asked to hold or sort.
 MAX_GROUP_ROWS = 500_000
@@ -28,6 +28,8 @@ def oversized_groups(rows: DataFrame, key: Sequence[str], max_group_rows: int) -
     """The keys that have more rows than one task should take, or None if there are none. Runs a job."""
     sizes = rows.groupBy(*key).count()
     keys, found = materialize_counted(sizes.where(F.col("count") > max_group_rows).drop("count"))
+    if not found:
+        release(keys)
     return keys if found else None
 
 

@@ -64,10 +64,10 @@ def materialize_lean(rows: DataFrame) -> DataFrame:
             spark.conf.unset(key)
 
 
-def release(*tables: DataFrame) -> None:
+def release(*tables: DataFrame | None) -> None:
     """Free the space of tables that `materialize` returned, once nothing will read them. Others are left alone."""
     for table in tables:
-        if folder := _folders.pop(table, None):
+        if table is not None and (folder := _folders.pop(table, None)):
             filesystem, location = resolve(table.sparkSession, folder)
             filesystem.delete(location, True)
             filesystem.cancelDeleteOnExit(location)
