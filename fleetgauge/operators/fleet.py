@@ -9,6 +9,7 @@ from fleetgauge.operators.daily import peak_columns
 from fleetgauge.operators.reuse import shared
 from fleetgauge.operators.runs import location_stays
 from fleetgauge.operators.skew import lookup
+from fleetgauge.operators.trends import SENSOR_DAYS
 from fleetgauge.schema import MEASURES
 
 SITE_DAY = ("location", "ts_date")
@@ -58,14 +59,21 @@ def worst_sensors(days: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-def site_outages(days: DataFrame, min_sensors: int = 3, min_silent_share: float = 0.5) -> DataFrame:
+def site_outages(
+    days: DataFrame, min_sensors: int = 3, min_silent_share: float = 0.5, retired_after: int = 30
+) -> DataFrame:
     """The days on which many of a location's sensors were silent at once, which points to the site itself.
 
-    A sensor is expected on every day of a stay. Arrivals and departures are counted per location and
-    summed up along the calendar, so no stay is ever expanded into its days.
+    A sensor is expected at a location until it names another; a day with a blank location counts for the last
+    one named. After its last day it is expected for `retired_after` more, or until the fleet's last day.
+    Arrivals and departures are summed up along the calendar, so no stay is ever expanded into its days.
     """
-    placed = shared(days.where("sensor_id IS NOT NULL AND location IS NOT NULL").select(*SITE_DAY, "sensor_id"))
-    moves = location_stays(placed).selectExpr("location", "stack(2, valid_from, 1, last_seen + 1, -1)", "0")
+    last_named = f"last(IF(location RLIKE r'\\S', location, NULL), true) OVER ({SENSOR_DAYS}) AS location"
+    located = days.where("sensor_id IS NOT NULL").selectExpr(last_named, "ts_date", "sensor_id")
+    placed = shared(located.where("location IS NOT NULL"))
+    retired = F.least(F.col("last_seen") + retired_after, days.agg(F.max("ts_date")).scalar()) + 1
+    stays = location_stays(placed).withColumn("gone", F.coalesce("valid_to", retired))
+    moves = stays.selectExpr("location", "stack(2, valid_from, 1, gone, -1)", "0")
     changes = (
         placed.selectExpr(*SITE_DAY, "0 AS arrived", "1 AS reporting")
         .union(moves)
@@ -85,18 +93,26 @@ def site_outages(days: DataFrame, min_sensors: int = 3, min_silent_share: float
 def peer_deviation(valid: DataFrame) -> DataFrame:
     """Compare each peak with the mean of the other sensors' at the same location on the same day.
 
-    The peers' mean is the site's total less the sensor's own peak, so sensors are never paired up.
+    The peers' mean is the site's total less the sensor's own peak, so sensors are never paired up. The peak of the
+    greatest magnitude is kept out of that total and added for the others, or it would swallow its peers' digits.
     """
     peaks = shared(site_peaks(valid))
-    sites = peaks.groupBy(*SITE_DAY).agg(
-        *named(**{f"{kind}_{measure}": f"{kind}({measure})" for measure in MEASURES for kind in ("count", "sum")})
-    )
+    extremes = peaks.groupBy(*SITE_DAY).agg(*named(**{f"top_{m}": f"max(abs({m}))" for m in MEASURES}))
+    totals = {
+        "count": "count({m})",
+        "top": "max(abs({m}))",
+        "tops": "sum(IF(abs({m}) = top_{m}, {m}, 0))",
+        "rest": "sum(IF(abs({m}) < top_{m}, {m}, 0))",
+    }
+    sums = named(**{f"{kind}_{m}": total.format(m=m) for m in MEASURES for kind, total in totals.items()})
+    sites = lookup(peaks, extremes, SITE_DAY, "inner").groupBy(*SITE_DAY).agg(*sums)
+    others = "IF(abs({m}) = top_{m}, tops_{m} - {m} + rest_{m}, rest_{m} - {m} + tops_{m})"
     compared = per_parameter(
         lookup(peaks, sites, SITE_DAY, "inner"),
         [*SITE_DAY, "sensor_id"],
         peak="{m}",
         peers="count_{m} - 1",
-        peer_mean="try_divide(sum_{m} - {m}, count_{m} - 1)",
+        peer_mean=f"try_divide({others}, count_{{m}} - 1)",
     )
     return compared.where("peak IS NOT NULL").selectExpr(
         *SITE_DAY, "parameter", "sensor_id", "peak", "peers", "peer_mean", "peak - peer_mean AS deviation"
