@@ -1,41 +1,46 @@
 """Checks that users keep in a table of rules."""
 
+from functools import reduce
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from fleetgauge.functions.columns import literal, literals, named, quoted
+from fleetgauge.functions.columns import quoted
 from fleetgauge.functions.numbers import outside
 from fleetgauge.operators.quality import FAILED_STATUSES
 from fleetgauge.schema import Limits
 
-MAX_RULES = 10_000
-_RESULT = "struct<rule_id: bigint, rule_name: string, violations: bigint, status: string>"
+_RESULT = pa.schema({"rule_id": pa.int64(), "rule_name": pa.string(), "violations": pa.int64(), "status": pa.string()})
 
 
-def check_rules(table: DataFrame, rules: DataFrame) -> DataFrame:
-    """Count each rule's violations in one pass over the table, reading only the columns that rules name.
+def check_rules(table: DataFrame, rules: DataFrame, rules_per_pass: int = 1000) -> DataFrame:
+    """Count the violations of any number of rules, `rules_per_pass` at a time, reading only the columns they name.
 
     A rule that makes no sense is an ERROR and stops no other. One that is not asserted is for INFO.
-    `gate_passed` tells whether all rules came out without FAIL or ERROR.
+    `gate_passed` tells whether all rules came out without FAIL or ERROR. Runs a job for each pass.
     """
-    listed = rules.take(MAX_RULES + 1)
-    if len(listed) > MAX_RULES:
-        raise ValueError(f"At most {MAX_RULES} rules can be checked in one run")
-    results = f"CAST(array({', '.join(_result(rule, table.schema) for rule in listed)}) AS array<{_RESULT}>)"
-    gate_passed = f"NOT exists(results, rule -> rule.status IN ({literals(FAILED_STATUSES)})) AS gate_passed"
-    # The count keeps this an aggregate, with its one row, even if no rule can be evaluated.
-    return table.agg(*named(rows="count(*)", results=results)).selectExpr("inline(results)", gate_passed)
-
-
-def _result(rule: Row, schema: StructType) -> str:
-    violated = _violation(rule, schema)
-    if violated is None:
-        violations, status = "NULL", "'ERROR'"
+    spark, reports, gate_passed = table.sparkSession, [], True
+    for some_rules in batched(rules.toLocalIterator(), rules_per_pass):
+        conditions = [_violation(rule, table.schema) for rule in some_rules]
+        different = list(set(conditions) - {None})
+        counts = table.selectExpr(*(f"count_if({condition})" for condition in different)).first() if different else ()
+        violations = dict(zip(different, counts, strict=True))
+        results = [_result(rule, violations.get(condition)) for rule, condition in zip(some_rules, conditions)]
+        gate_passed &= not any(status in FAILED_STATUSES for *_, status in results)
+        reports.append(spark.createDataFrame(pa.table(list(zip(*results)), schema=_RESULT)))
+    report = reduce(DataFrame.union, reports or [spark.createDataFrame(_RESULT.empty_table())])
+    return report.withColumn("gate_passed", F.lit(gate_passed))
+
+
+def _result(rule: Row, violations: int | None) -> tuple:
+    if violations is None:
+        status = "ERROR"
     else:
-        violations = f"count_if({violated})"
-        status = f"IF({violations} = 0, 'PASS', 'FAIL')" if rule.asserted else "'INFO'"
-    name = "NULL" if rule.rule_name is None else literal(rule.rule_name)
-    return f"CAST(struct({rule.rule_id:d}, {name}, {violations}, {status}) AS {_RESULT})"
+        status = "INFO" if not rule.asserted else "FAIL" if violations else "PASS"
+    return rule.rule_id, rule.rule_name, violations, status
 
 
 def _violation(rule: Row, schema: StructType) -> str | None:
