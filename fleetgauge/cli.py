@@ -6,6 +6,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.jobs import backfill, deliveries
 from fleetgauge.jobs.end_to_end import STEPS, EndToEndRun, UnfinishedStepError, read_status
 from fleetgauge.jobs.extracts import export_report
-from fleetgauge.jobs.load import check_and_load, load_and_check
+from fleetgauge.jobs.load import check_and_load, load_and_check, publish_keyed
 from fleetgauge.jobs.process import process_csv
 from fleetgauge.jobs.refresh import FeatureStore
-from fleetgauge.operators import explore, serving
+from fleetgauge.jobs.uploads import IngestedLines, UploadedFeatures
+from fleetgauge.jobs.versions import VersionedDays
+from fleetgauge.operators import explore, profiling, requests, serving
 from fleetgauge.operators.cleaning import clean_readings, valid_readings
 from fleetgauge.operators.quality import QualityError, quality_report, require_passed
 from fleetgauge.operators.rules import check_rules
 from fleetgauge.plans import all_plans
 from fleetgauge.schema import REPORT_COLUMNS
 from fleetgauge.session import build_session
-from fleetgauge.sources.csv_files import write_raw_csv
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.csv_files import read_lines, write_raw_csv
 from fleetgauge.sources.synthetic import synthetic_readings
 from fleetgauge.sources.tables import read_parquet
 from fleetgauge.sources.targets import WRITE_MODES, CatalogTable, JdbcTable, Target, database_table
@@ -34,6 +36,7 @@ from fleetgauge.streaming.runner import read_feed, read_uploads
 log = logging.getLogger(__name__)
 
 PASSWORD_VARIABLE = "FLEETGAUGE_JDBC_PASSWORD"
+MAX_PRINTED_ROWS = 10_000
 FEED_JOBS = {
     "clean-feed": tables.clean_feed_job,
     "daily-wide": tables.daily_wide_job,
@@ -53,7 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
     try:
-        result = options.command(build_session(), options)
+        if (result := options.command(build_session(), options)) is not None:
+            _emit(result, options.save, MAX_PRINTED_ROWS)
     except QualityError as failure:
         _emit(failure.report, options.save)
         log.error("%s", failure)
@@ -61,8 +65,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (AnalysisException, FileNotFoundError, UnfinishedStepError, ValueError) as error:
         log.error("%s", error)
         return 1
-    if result is not None:
-        _emit(result, options.save)
     return 0
 
 
@@ -73,7 +75,7 @@ def _write_raw(spark: SparkSession, options: Namespace) -> None:
 
 def _process(spark: SparkSession, options: Namespace) -> None:
     """Turn raw CSV files into the feature table: in Parquet, and in a database if one is fully given."""
-    process_csv(spark, options.input, options.output, _database(options))
+    process_csv(spark, options.input, options.output, _database(options), options.discover_parameters)
 
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -82,6 +84,11 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     return job(spark, options.input, _target(options), options.mode)
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Publish a stored feature table under its declared key and text lengths, and hold back what does not fit."""
+    publish_keyed(read_parquet(spark, options.input), _target(options), options.quarantine)
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Export, process, load and check in one folder, going on where an earlier run stopped."""
     flow = EndToEndRun(spark, options.folder, _target(options))
@@ -103,13 +110,18 @@ def _check(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check the published table, by a table of rules or else by the standard checks."""
     table = _target(options).read(spark)
     if options.rules:
-        report, name_column = materialize(check_rules(table, read_parquet(spark, options.rules))), "rule_id"
+        report, name_column = check_rules(table, read_parquet(spark, options.rules)), "rule_id"
     else:
         report, name_column = quality_report(table), "check_name"
     require_passed(report, name_column)
     return report
 
 
+def _profile(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Describe every column of the published table."""
+    return profiling.column_profile(_target(options).read(spark)).orderBy("column_name")
+
+
 def _sensors(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the sensors of the published table."""
     return serving.sensor_list(_target(options).read(spark)).orderBy("list_no")
@@ -125,6 +137,20 @@ def _summary(spark: SparkSession, options: Namespace) -> DataFrame:
     return serving.sensor_summary(_target(options).read(spark), options.sensor)
 
 
+def _facets(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the choices for a filter: the different values of a column, for one sensor or for all."""
+    days = explore.filter_equal(_target(options).read(spark), {"sensor_id": options.sensor})
+    return explore.facet(days, options.column)
+
+
+def _view(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show a sensor as the dashboard does: the filter choices and a labelled, rounded page of its earliest days."""
+    if not options.sensor:
+        raise ValueError("A view needs --sensor")
+    settings = options.location, options.any_bad, options.search, options.sort, options.descending, options.page
+    return requests.dashboard_view(_target(options).read(spark), options.sensor, options.limit, *settings)
+
+
 def _page(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show one page of the filtered, searched and sorted report."""
     days = explore.search(explore.filter_equal(_target(options).read(spark), _filters(options)), options.search)
@@ -138,13 +164,43 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     export_report(features, options.output, _filters(options), options.search, options.sort, options.descending)
 
 
-def _refresh(spark: SparkSession, options: Namespace) -> None:
+def _refresh(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Merge a batch of feed messages into a feature store, first building it anew if readings are given."""
     store = FeatureStore(spark, options.folder)
     if options.readings:
         store.build(read_parquet(spark, options.readings))
     if options.batch:
         store.apply(read_parquet(spark, options.batch))
+    return store.features.read() if options.save else None
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Take faulty files out of the feature table of some uploads, first building it anew if uploads are given."""
+    uploads = UploadedFeatures(spark, options.folder)
+    if options.uploads:
+        uploads.build(read_lines(spark, options.uploads))
+    if options.files:
+        uploads.withdraw(spark.createDataFrame(zip(options.files), "file_name string"))
+    return uploads.features.read() if options.save else None
+
+
+def _replay(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Repair quarantined lines and add them to the clean readings, first ingesting anew if lines are given."""
+    ingested = IngestedLines(spark, options.folder)
+    if options.lines:
+        ingested.build(read_parquet(spark, options.lines))
+    outcomes = ingested.replay()
+    return outcomes if options.save else outcomes.groupBy("repaired").count()
+
+
+def _versions(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Append delivered days as versions, compact old versions away, or read the table as it once stood."""
+    versions = VersionedDays(spark, options.folder)
+    if options.append:
+        versions.append(read_parquet(spark, options.append))
+    if options.compact:
+        versions.compact(options.compact)
+    return versions.as_of(options.as_of) if options.as_of else None
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -172,7 +228,7 @@ def _conform(spark: SparkSession, options: Namespace) -> None:
     deliveries.publish_declared(read_parquet(spark, options.input), _target(options), options.quarantine)
 
 
-def _stream(spark: SparkSession, options: Namespace) -> None:
+def _stream(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Keep a stored table current from a folder of feed messages or of CSV uploads."""
     if options.job == "csv-ingest":
         job = tables.csv_ingest_job(read_uploads(spark, options.input), options.output)
@@ -184,6 +240,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     else:
         raise ValueError("Alerts need --readings to compare messages with")
     job.start(options.checkpoint, options.every).awaitTermination()
+    return job.read() if options.save else None
 
 
 def _plan(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -207,7 +264,10 @@ def _parser() -> ArgumentParser:
 
     query = (_table_options, _save_option)
     command(_write_raw, "--output", extras=[_readings_options])
-    command(_process, "--input", "--output", extras=[_database_options]).add_argument("--table")
+    process = command(_process, "--input", "--output", extras=[_database_options])
+    process.add_argument("--table")
+    process.add_argument("--discover-parameters", action="store_true", help="let the columns follow the data")
+    command(_publish, "--input", "--quarantine", extras=[_table_options])
     load = command(_load, "--input", extras=query)
     load.add_argument("--mode", choices=WRITE_MODES, default="overwrite")
     load.add_argument("--check-first", action="store_true", help="publish nothing unless the files pass")
@@ -216,19 +276,34 @@ def _parser() -> ArgumentParser:
     flow.add_argument("--afresh", action="store_true", help="redo the steps that an earlier run finished")
     command(_status, "--folder")
     command(_check, extras=query).add_argument("--rules", help="a Parquet table of rules")
+    command(_profile, extras=query)
     command(_sensors, extras=query)
     command(_history, "--sensor", extras=query).add_argument("--limit", type=int, default=serving.DEFAULT_ROW_LIMIT)
     command(_summary, extras=query).add_argument("--sensor")
+    facets = command(_facets, extras=query)
+    facets.add_argument("--sensor")
+    facets.add_argument("--column", default="location")
+    view = command(_view, extras=[*query, _view_options])
+    view.add_argument("--limit", type=int, default=serving.DEFAULT_ROW_LIMIT)
+    view.add_argument("--page", type=int, default=1)
     command(_page, extras=[*query, _view_options]).add_argument("--page", type=int, default=1)
     command(_export, "--output", extras=[_table_options, _view_options])
-    refresh = command(_refresh, "--folder")
+    refresh = command(_refresh, "--folder", extras=[_save_option])
     refresh.add_argument("--readings", help="raw readings in Parquet")
     refresh.add_argument("--batch", help="feed messages in Parquet")
+    withdraw = command(_withdraw, "--folder", extras=[_save_option])
+    withdraw.add_argument("--uploads", help="a folder of raw CSV files")
+    withdraw.add_argument("files", nargs="*", help="the names of the files to withdraw")
+    command(_replay, "--folder", extras=[_save_option]).add_argument("--lines", help="uploaded lines in Parquet")
+    versions = command(_versions, "--folder", extras=[_save_option])
+    versions.add_argument("--append", help="staged days in Parquet")
+    versions.add_argument("--compact", type=datetime.fromisoformat, metavar="CUTOFF")
+    versions.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME")
     command(_backfill, "--input", "--output").add_argument("--late", help="late raw readings in Parquet")
     command(_upsert, "--input", "--output")
     command(_gate, "--input", "--quarantine", extras=query)
     command(_conform, "--input", "--quarantine", extras=[_table_options])
-    stream = command(_stream, "--input", "--output", "--checkpoint")
+    stream = command(_stream, "--input", "--output", "--checkpoint", extras=[_save_option])
     stream.add_argument("job", choices=["csv-ingest", "alerts", *FEED_JOBS])
     stream.add_argument("--every", help="such as '1 minute'; without it the job ends once it has caught up")
     stream.add_argument("--readings", help="the history for alerts: raw readings in Parquet")
@@ -247,11 +322,16 @@ def _database_options(parser: ArgumentParser) -> None:
     parser.add_argument("--jdbc-url")
     parser.add_argument("--jdbc-driver", help="its class name, such as org.postgresql.Driver")
     parser.add_argument("--jdbc-user", help=f"the password is read from {PASSWORD_VARIABLE}")
+    parser.add_argument("--jdbc-connections", type=int, default=JdbcTable.connections, help="how many to use at once")
+    parser.add_argument("--jdbc-truncate", action="store_const", const="true", help="keep the table's definition")
+    parser.add_argument("--jdbc-column-types", help="for a new table, such as 'location VARCHAR(200)'")
+    parser.add_argument("--jdbc-keyed", action="store_true", help="declare the key and the text lengths")
 
 
 def _table_options(parser: ArgumentParser) -> None:
     parser.add_argument("--table", required=True, help="in the database if one is given, else in the catalog")
     parser.add_argument("--table-path", help="where a catalog table keeps its files")
+    parser.add_argument("--buckets", type=int, help="of a new catalog table; by default they follow its size")
     _database_options(parser)
 
 
@@ -277,25 +357,34 @@ def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _database(options: Namespace) -> JdbcTable | None:
-    login = {"user": options.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    given = {name: value for name, value in login.items() if value}
-    return database_table(options.jdbc_url, options.table, options.jdbc_driver, given)
+    jdbc_options = {
+        "user": options.jdbc_user,
+        "password": os.environ.get(PASSWORD_VARIABLE),
+        "truncate": options.jdbc_truncate,
+        "createTableColumnTypes": options.jdbc_column_types,
+    }
+    given = {name: value for name, value in jdbc_options.items() if value}
+    settings = {"connections": options.jdbc_connections, "keyed": options.jdbc_keyed}
+    return database_table(options.jdbc_url, options.table, options.jdbc_driver, given, **settings)
 
 
 def _target(options: Namespace) -> Target:
     if bool(options.jdbc_url) != bool(options.jdbc_driver):
         raise ValueError("A database needs both --jdbc-url and --jdbc-driver")
-    return _database(options) or CatalogTable(options.table, options.table_path)
+    return _database(options) or CatalogTable(options.table, options.table_path, options.buckets)
 
 
 def _filters(options: Namespace) -> dict[str, object]:
     return {"sensor_id": options.sensor, "location": options.location, "any_bad": options.any_bad}
 
 
-def _emit(result: DataFrame, path: str | None) -> None:
-    """Write the rows in parallel, or print them as JSON lines, one partition at a time."""
+def _emit(result: DataFrame, path: str | None, max_printed: int | None = None) -> None:
+    """Write the rows in parallel, or print them as JSON lines. Too long a result is refused, not cut short."""
     if path:
         result.write.parquet(path, mode="overwrite")
         return
-    for row in serving.as_json(result).toLocalIterator():
+    rows = serving.as_json(result if max_printed is None else result.limit(max_printed + 1)).collect()
+    if max_printed is not None and len(rows) > max_printed:
+        raise ValueError(f"The result has more than {max_printed} rows; write it with --save")
+    for row in rows:
         print(row.json)

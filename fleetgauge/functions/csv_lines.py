@@ -14,6 +14,16 @@ _BARE = r'[^,"]++(?:"[^,"]*+"[^,"]*+)*+'
 _TEXT = f"(?:{_BARE}|{_QUOTED})?"
 _NUMBER = r"(?: *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+|NaN|-?Inf(?:inity)?)?"
 _RECORD = rf'^{_TEXT},{_TEXT},{_TEXT},{_TEXT},(?:{_NUMBER}|"{_NUMBER}"),{_TEXT}\z'
+_SIX_FIELDS = rf"^{','.join([_TEXT] * 6)}\z"
+
+
+def has_six_fields(line: str) -> str:
+    return f"({line} RLIKE r'{_SIX_FIELDS}')"
+
+
+def is_value(field: str) -> str:
+    """Whether the text of a fifth field is empty or a number."""
+    return f"(coalesce({field}, '') RLIKE r'^{_NUMBER}\\z')"
 
 
 def is_record(line: str) -> str:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.cleaning import dated_readings
-from fleetgauge.operators.daily import daily_wide
+from fleetgauge.operators.daily import combine_days, daily_wide
 from fleetgauge.schema import DAILY_SCHEMA, RAW_COLUMNS
 from fleetgauge.sources.partitioned import PartitionedTable, by_date
+from fleetgauge.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +27,15 @@ def store_by_month(readings: DataFrame, path: str) -> None:
 def backfill_months(readings: DataFrame, late: DataFrame, path: str) -> list[date]:
     """Rebuild the months that `late` readings fall in, and return them. Other months' files stay as they are.
 
-    `readings` must hold all other raw readings. Nothing is taken from the stored months, so running again
-    repairs whatever a stop left behind.
+    `readings` are those that the table was stored from. The days of every late batch are kept in `_late`, so
+    earlier batches need not be given again. Nothing is taken from the stored months, and a repeated day changes
+    no peak, so running again repairs whatever a stop left behind.
     """
-    table = days_by_month(readings.sparkSession, path)
-    months = sorted(table.partitions_of(dated_readings(late)))
-    both = dated_readings(readings.select(*RAW_COLUMNS).union(late.select(*RAW_COLUMNS)))
-    table.replace_partitions(daily_wide(both.where(F.col("ts_month").isin(months))))
+    table, late_days = (days_by_month(readings.sparkSession, folder) for folder in (path, f"{path}/_late"))
+    with cached(daily_wide(dated_readings(late.select(*RAW_COLUMNS)))) as days:
+        months = sorted(table.partitions_of(days))
+        late_days.append_new(days, days.columns)
+    on_time = daily_wide(dated_readings(readings.select(*RAW_COLUMNS)).where(F.col("ts_month").isin(months)))
+    table.replace_partitions(combine_days(on_time.unionByName(late_days.read(months))))
     log.info("Rebuilt %d months of %s", len(months), path)
     return months

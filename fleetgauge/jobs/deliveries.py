@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import all_of
+from fleetgauge.jobs.load import publish_fitting
 from fleetgauge.operators.deliveries import apply_deliveries, conform, latest_deliveries, with_rejection_reason
 from fleetgauge.operators.quality import STRICT_CHECKS, check_groups
 from fleetgauge.operators.skew import lookup
@@ -59,10 +60,4 @@ def publish_declared(staged: DataFrame, published: Target, rejects_path: str) ->
 
     The other rows are written to `rejects_path`, each with its `reason`. Returns their number by reason.
     """
-    judged = materialize(with_rejection_reason(staged))
-    rejected = judged.where("reason IS NOT NULL")
-    rejected.write.parquet(rejects_path, mode="overwrite")
-    published.write(conform(judged.where("reason IS NULL"), DECLARED_SCHEMA))
-    reasons = dict(rejected.groupBy("reason").count().collect())
-    log.info("Rejected rows: %s", reasons or "none")
-    return reasons
+    return publish_fitting(with_rejection_reason(staged), DECLARED_SCHEMA, published, rejects_path)

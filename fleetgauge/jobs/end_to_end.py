@@ -7,10 +7,12 @@ from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from fleetgauge.functions.columns import named
 from fleetgauge.jobs.load import load_and_check
 from fleetgauge.jobs.process import ProcessSummary, process_csv
+from fleetgauge.schema import RAW_COLUMNS
 from fleetgauge.sources.csv_files import write_raw_csv
 from fleetgauge.sources.filesystem import exists, read_text, write_text
 from fleetgauge.sources.targets import Target
@@ -19,6 +21,9 @@ log = logging.getLogger(__name__)
 
 STEPS = ("export", "process", "load")
 Result = TypeVar("Result")
+# Tells sets of readings apart, whatever their order. Spark's hashes skip nulls, so where they are is hashed too.
+_FIELDS = ", ".join(f"{name}, {name} IS NULL" for name in RAW_COLUMNS)
+_IDENTITY = f"concat_ws(' ', count(*), sum(hash({_FIELDS})), bit_xor(xxhash64({_FIELDS})))"
 
 
 class UnfinishedStepError(RuntimeError):
@@ -64,16 +69,23 @@ class EndToEndRun:
     def run(self, readings: DataFrame, resume: bool = True) -> None:
         """Run the steps in order, stopping at one that fails.
 
-        After a stop or a failure it goes on from the first unfinished step, unless `resume` is false.
-        After a finished run it starts afresh.
+        After a stop or a failure it goes on from the first unfinished step, provided that the readings are
+        the same as then. With other readings, after a finished run or if `resume` is false, it starts afresh.
         """
         steps = {"export": lambda: self.export(readings), "process": self.process, "load": self.load}
         first = self._first_unfinished() if resume else STEPS[0]
+        if first != STEPS[0] and not self._has_exported(readings):
+            first = STEPS[0]
         for step in STEPS[STEPS.index(first) :]:
             steps[step]()
 
     def export(self, readings: DataFrame) -> None:
-        self._perform("export", lambda: write_raw_csv(readings, self.raw_path), f"Wrote {self.raw_path}")
+        def write() -> None:
+            seen = Observation()
+            write_raw_csv(readings.observe(seen, *named(identity=_IDENTITY)), self.raw_path)
+            write_text(self.spark, self._identity_path, seen.get["identity"])
+
+        self._perform("export", write, f"Wrote {self.raw_path}")
 
     def process(self) -> ProcessSummary:
         paths = self.raw_path, self.features_path
@@ -83,6 +95,13 @@ class EndToEndRun:
         done = f"Loaded {self.target.name}; all checks passed"
         return self._perform("load", lambda: load_and_check(self.spark, self.features_path, self.target), done)
 
+    @property
+    def _identity_path(self) -> str:
+        return f"{self.folder}/status/exported_readings"
+
+    def _has_exported(self, readings: DataFrame) -> bool:
+        return read_text(self.spark, self._identity_path) == readings.selectExpr(_IDENTITY).first()[0]
+
     def _first_unfinished(self) -> str:
         outputs = {"export": self.raw_path, "process": self.features_path}
         for step, recorded in read_status(self.spark, self.folder).items():

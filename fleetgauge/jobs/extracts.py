@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from fleetgauge.operators.cleaning import clean_readings, invalid_readings, valid_readings
-from fleetgauge.operators.daily import discovered_wide
 from fleetgauge.operators.explore import filter_equal, search, sort_order
 from fleetgauge.operators.sketches import activity_sketches
 from fleetgauge.schema import REPORT_COLUMNS
@@ -35,16 +34,7 @@ def quarantine_invalid(readings: DataFrame, quarantine_path: str) -> DataFrame:
     return valid_readings(clean_readings(readings))
 
 
-def store_discovered_wide(readings: DataFrame, path: str) -> DataFrame:
-    """Store and return a daily table with a column for every parameter in the raw readings."""
-    return _stored(discovered_wide(clean_readings(readings)), path)
-
-
 def store_activity_sketches(readings: DataFrame, path: str) -> DataFrame:
     """Store and return the sketches from which the active sensors of any period can be estimated."""
-    return _stored(activity_sketches(clean_readings(readings)), path)
-
-
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.parquet(path)
+    activity_sketches(clean_readings(readings)).write.parquet(path, mode="overwrite")
+    return readings.sparkSession.read.parquet(path)

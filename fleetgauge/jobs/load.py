@@ -2,12 +2,16 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from fleetgauge.operators.deliveries import conform, with_misfit_reason
 from fleetgauge.operators.quality import STANDARD_CHECKS, STRICT_CHECKS, Check, quality_report, require_passed
+from fleetgauge.sources.scratch import materialize, release
 from fleetgauge.sources.tables import read_parquet
-from fleetgauge.sources.targets import Target
+from fleetgauge.sources.targets import JdbcTable, Target
 
 log = logging.getLogger(__name__)
 
@@ -54,3 +58,24 @@ def check_and_load(
     require_passed(report)
     load_parquet(spark, input_path, target, mode)
     return report
+
+
+def publish_keyed(features: DataFrame, target: Target, rejects_path: str) -> dict[str, int]:
+    """Replace the published table with the feature rows that have their key and fit the declared text lengths.
+
+    The other rows are written to `rejects_path`, each with its `reason`. Returns their number by reason.
+    """
+    return publish_fitting(with_misfit_reason(features), features.schema, target, rejects_path)
+
+
+def publish_fitting(judged: DataFrame, schema: StructType, target: Target, rejects_path: str) -> dict[str, int]:
+    """Publish the rows without a `reason` in the given schema, in a database under their key, and keep the others."""
+    stored = materialize(judged)
+    rejected = stored.where("reason IS NOT NULL")
+    rejected.write.parquet(rejects_path, mode="overwrite")
+    keyed = replace(target, keyed=True) if isinstance(target, JdbcTable) else target
+    keyed.write(conform(stored.where("reason IS NULL"), schema))
+    reasons = dict(rejected.groupBy("reason").count().collect())
+    release(stored)
+    log.info("Rejected rows: %s", reasons or "none")
+    return reasons

@@ -1,17 +1,18 @@
 """The processing job: from raw CSV files to the stored feature table."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.jobs import discovered
 from fleetgauge.operators.cleaning import dated_readings
 from fleetgauge.operators.features import feature_table
 from fleetgauge.operators.ingest import parse_lines
 from fleetgauge.sources.csv_files import read_lines
-from fleetgauge.sources.scratch import materialize_counted
-from fleetgauge.sources.tables import read_parquet, write_features
+from fleetgauge.sources.scratch import materialize_counted, release
+from fleetgauge.sources.tables import write_features
 from fleetgauge.sources.targets import JdbcTable
 
 log = logging.getLogger(__name__)
@@ -27,10 +28,12 @@ class ProcessSummary:
 
 
 def process_csv(
-    spark: SparkSession, input_path: str, output_path: str, database: JdbcTable | None = None
+    spark: SparkSession, input_path: str, output_path: str, database: JdbcTable | None = None, discover: bool = False
 ) -> ProcessSummary:
     """Replace the Parquet folder, and the database table if one is given, with the features of raw CSV files.
 
+    With `discover`, the columns follow the parameters in the data instead of being the usual 92; should they
+    need several groups, the database gets a further table `<name>_<number>` for each.
     The text is parsed once, into a scratch table that the aggregates read column by column.
     """
     lines, rows = Observation(), Observation()
@@ -40,8 +43,13 @@ def process_csv(
     summary = ProcessSummary(lines.get["count"], rows.get["count"], dated)
     log.info("Read %d rows from %d lines; %d have a usable date", summary.rows_read, summary.lines, dated)
 
-    write_features(feature_table(readings), output_path)
+    if discover:
+        discovered.store_features(readings, output_path)
+    else:
+        write_features(feature_table(readings), output_path)
+    release(readings)
     if database is not None:
-        database.write(read_parquet(spark, output_path))
+        for number, group in enumerate(discovered.read_groups(spark, output_path)):
+            replace(database, name=f"{database.name}_{number}" if number else database.name).write(group)
         log.info("Replaced database table %s", database.name)
     return summary

@@ -1,77 +1,72 @@
 """Keep the feature table current as new and late messages come in, without reading the history again."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators.cleaning import clean_readings, dated_readings, with_standard_location
-from fleetgauge.operators.daily import DAY_TALLY_SCHEMA, day_tallies
+from fleetgauge.operators.daily import DAY_TALLY_SCHEMA, day_tallies, pool_day_tallies
 from fleetgauge.operators.features import assemble_features
-from fleetgauge.operators.monthly import MONTH_TALLY_SCHEMA, month_tallies, pooled_monthly_wide
-from fleetgauge.operators.reuse import shared
+from fleetgauge.operators.monthly import (
+    CHANNEL_MONTH,
+    MONTH_TALLY_SCHEMA,
+    month_tallies,
+    pool_month_tallies,
+    pooled_monthly_wide,
+)
 from fleetgauge.operators.skew import lookup
-from fleetgauge.schema import FEATURE_SCHEMA
+from fleetgauge.schema import DAY_KEY, FEATURE_SCHEMA
 from fleetgauge.sources.filesystem import read_text, require, write_text
-from fleetgauge.sources.partitioned import PartitionedTable, by_hash_of
-from fleetgauge.sources.scratch import materialize
-
-_MESSAGE_SCHEMA = """message_id bigint, sensor_id string, ts_date date, ts_month date, location string,
-    parameter string, value double, is_bad int"""
+from fleetgauge.sources.keyed import KeyedTable
 
 
 class FeatureStore:
     """A folder with the feature table in `features`, and what it takes to rebuild any sensor's rows.
 
-    That is the history, condensed to daily and monthly tallies, and each later message exactly once.
-    One late reading changes lifetime columns on all rows of its sensor, so sensors are rebuilt whole.
-    All tables are bucketed by sensor, and a batch reads and writes only its own sensors' buckets.
+    That is all readings so far, condensed to daily and monthly tallies, and the ids of the messages among them.
+    One late reading changes lifetime columns on all rows of its sensor, so a batch writes its own sensors' rows
+    anew, and no others.
+
+    A batch's new messages are first stored under a number. Each table then records that number together with
+    its change, so whoever comes after a stop knows which tables still lack the batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        buckets = by_hash_of("sensor_id")
         self._spark = spark
-        self._note_path = f"{folder}/unfinished_buckets.json"
-        self.features = PartitionedTable(spark, f"{folder}/features", FEATURE_SCHEMA, buckets, gather=False)
-        self._days = PartitionedTable(spark, f"{folder}/history_days", DAY_TALLY_SCHEMA, buckets)
-        self._months = PartitionedTable(spark, f"{folder}/history_months", MONTH_TALLY_SCHEMA, buckets)
-        self._messages = PartitionedTable(spark, f"{folder}/messages", _MESSAGE_SCHEMA, buckets)
+        self._batch_path, self._number_path = f"{folder}/last_batch", f"{folder}/last_batch_number"
+        self.features = KeyedTable(spark, f"{folder}/features", FEATURE_SCHEMA, ["sensor_id"], "sensor_id")
+        self._days = KeyedTable(spark, f"{folder}/day_tallies", DAY_TALLY_SCHEMA, DAY_KEY, "sensor_id")
+        self._months = KeyedTable(spark, f"{folder}/month_tallies", MONTH_TALLY_SCHEMA, CHANNEL_MONTH, "sensor_id")
+        self._ids = KeyedTable(spark, f"{folder}/message_ids", "message_id bigint", ["message_id"], "message_id")
 
     def build(self, readings: DataFrame) -> None:
         """Start afresh from raw readings, forgetting the messages applied so far."""
+        write_text(self._spark, self._number_path, "0")
         dated = dated_readings(readings)
         self._days.replace(with_standard_location(day_tallies(dated)))
         self._months.replace(month_tallies(dated))
-        self._messages.clear()
+        self._ids.clear()
         self.features.replace(assemble_features(self._days.read(), pooled_monthly_wide(self._months.read())))
-        self._note_unfinished([])
 
     def apply(self, batch: DataFrame) -> None:
         """Merge raw feed messages. A message counts once, however often it or its batch is applied."""
-        require(self._spark, self._note_path, "Feature store")
-        if unfinished := json.loads(read_text(self._spark, self._note_path) or "[]"):
-            self._swap(unfinished, self._rebuilt(unfinished))
-
-        messages = materialize(clean_readings(batch).select(*self._messages.columns))
-        self._messages.append_new(messages, ["message_id"])
-        sensors = messages.select("sensor_id").distinct()
-        if buckets := self.features.partitions_of(messages):
-            untouched = lookup(self.features.read(buckets), sensors, ["sensor_id"], "anti")
-            self._swap(buckets, untouched.union(self._rebuilt(buckets, sensors)))
-
-    def _rebuilt(self, buckets: list[int], sensors: DataFrame | None = None) -> DataFrame:
-        """The feature rows of some sensors in the buckets, or of all."""
-        parts = [table.read(buckets) for table in (self._days, self._months, self._messages)]
-        if sensors is not None:
-            parts = [lookup(rows, sensors, ["sensor_id"], "semi") for rows in parts]
-        days, months, messages = parts
-        tallies = days.unionByName(shared(day_tallies(messages)))
-        return assemble_features(tallies, pooled_monthly_wide(months.unionByName(month_tallies(messages))))
-
-    def _swap(self, buckets: list[int], rows: DataFrame) -> None:
-        """A stop in here can lose stored rows, so the buckets are noted and then rebuilt whole by the next batch."""
-        self._note_unfinished(buckets)
-        self.features.replace_partitions(rows)
-        self._note_unfinished([])
+        require(self._spark, self._number_path, "Feature store")
+        self._finish_last_batch()
+        unseen = lookup(clean_readings(batch).dropDuplicates(["message_id"]), self._ids.read(), ["message_id"], "anti")
+        unseen.write.parquet(self._batch_path, mode="overwrite")
+        write_text(self._spark, self._number_path, str(self.features.version + 1))
+        self._finish_last_batch()
 
-    def _note_unfinished(self, buckets: list[int]) -> None:
-        write_text(self._spark, self._note_path, json.dumps(buckets))
+    def _finish_last_batch(self) -> None:
+        number = int(read_text(self._spark, self._number_path) or 0)
+        if number <= self.features.version:
+            return
+        messages = self._spark.read.parquet(self._batch_path)
+        if self._ids.version < number:
+            self._ids.put(messages.select("message_id"), version=number)
+        for table, tally, pool in (
+            (self._days, day_tallies, pool_day_tallies),
+            (self._months, month_tallies, pool_month_tallies),
+        ):
+            if table.version < number:
+                table.put(pool(table.rows_of(messages.select(table.key)).unionByName(tally(messages))), version=number)
+        days, months = (table.rows_of(messages.select("sensor_id")) for table in (self._days, self._months))
+        self.features.put(assemble_features(days, pooled_monthly_wide(months)), version=number)

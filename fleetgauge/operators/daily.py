@@ -4,7 +4,8 @@ These aggregates are what makes a busy sensor harmless. They shrink its readings
 and afterwards it has at most one row per calendar day, so windows by sensor are always small.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,13 @@ def day_tallies(clean: DataFrame, parameters: Sequence[str] = PARAMETERS) -> Dat
     )
 
 
+def pool_day_tallies(tallies: DataFrame) -> DataFrame:
+    """The `day_tallies` of all the readings behind some tallies."""
+    greatest = {name: f"max({quoted(name)})" for name in (*MEASURES, "any_bad")}
+    sums = {name: f"sum({name})" for name in ("readings", "bad_readings")}
+    return tallies.groupBy(*DAY_TALLY_KEY).agg(*named(**greatest, **sums, parameter_bits="bit_or(parameter_bits)"))
+
+
 def combine_days(days: DataFrame, parameters: Sequence[str] = PARAMETERS) -> DataFrame:
     """Combine partial rows of a sensor and day: the greatest peaks and flag, and the smallest location."""
     measures = [*measure_columns(parameters), "any_bad"]
@@ -81,36 +89,14 @@ def daily_wide(readings: DataFrame, parameters: Sequence[str] = PARAMETERS) -> D
     return combine_days(with_standard_location(by_location), parameters)
 
 
-def discover_parameters(clean: DataFrame) -> list[str]:
-    """The non-empty parameter names in the data, sorted. Fails beyond `spark.sql.pivotMaxValues` of them."""
-    most = int(clean.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = clean.select("parameter").where("parameter != ''").distinct().take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"More than {most} different parameters: too many for a column each")
-    return sorted(row.parameter for row in found)
-
+def parameter_groups(clean: DataFrame, group_size: int) -> Iterator[list[str]]:
+    """The non-empty parameter names in the data, sorted, in groups of at most `group_size`; at least one group."""
+    names = clean.select("parameter").where("parameter != ''").distinct().orderBy("parameter")
+    groups = map(list, batched((row.parameter for row in names.toLocalIterator()), group_size))
+    yield next(groups, [])
+    yield from groups
 
-def discovered_wide(clean: DataFrame) -> DataFrame:
-    """Daily peaks with a column for every parameter that occurs, named after it.
 
-    A name that is taken already gets underscores appended. The column's metadata has the exact name.
-    """
-    taken, peaks = set(DAY_KEY), []
-    for parameter in discover_parameters(clean):
-        name = parameter
-        while name.casefold() in taken:
-            name += "_"
-        taken.add(name.casefold())
-        peaks.append(F.expr(peak_of(parameter)).alias(name, metadata={"parameter": parameter}))
-    return clean.groupBy(*DAY_KEY).agg(*peaks) if peaks else clean.select(*DAY_KEY).distinct()
-
-
-def discovered_cells(wide: DataFrame) -> DataFrame:
-    """The non-null cells of a `discovered_wide` table, one per row."""
-    cells = [
-        F.struct(F.lit(field.metadata["parameter"]), F.col(quoted(field.name)).alias("max_value"))
-        for field in wide.schema
-        if "parameter" in field.metadata
-    ]
-    cells = F.array(*cells).cast("array<struct<parameter: string, max_value: double>>")
-    return wide.select(*DAY_KEY, F.inline(cells)).where("max_value IS NOT NULL")
+def discover_parameters(clean: DataFrame) -> list[str]:
+    """All of `parameter_groups` in one list, for data that is known to name few parameters."""
+    return list(chain.from_iterable(parameter_groups(clean, 1000)))

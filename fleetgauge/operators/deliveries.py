@@ -19,11 +19,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*named(**{f.name: f"CAST({values[f.name]} AS {f.dataType.simpleString()})" for f in schema}))
 
 
-def with_rejection_reason(staged: DataFrame) -> DataFrame:
-    """Add why the declared table cannot take a row, or null if it can. Of one key the first fit row stays."""
+def with_misfit_reason(days: DataFrame) -> DataFrame:
+    """Add the `reason` why a row lacks the declared key or breaks a declared text length, or null."""
     missing = [f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in DAY_KEY]
     too_long = [f"WHEN length({name}) > {most} THEN '{name}_too_long'" for name, most in TEXT_LENGTHS.items()]
-    judged = staged.withColumn("reason", F.expr(f"CASE {' '.join(missing + too_long)} END"))
+    return days.withColumn("reason", F.expr(f"CASE {' '.join(missing + too_long)} END"))
+
+
+def with_rejection_reason(staged: DataFrame) -> DataFrame:
+    """Add why the declared table cannot take a row, or null if it can. Of one key the first fit row stays."""
+    judged = with_misfit_reason(staged)
     firsts = judged.where("reason IS NULL").groupBy(*DAY_KEY).agg(F.min("row_id").alias("first_row_id"))
     reason = F.expr("coalesce(reason, IF(row_id > first_row_id, 'duplicate_key', NULL))")
     return lookup(judged, firsts, DAY_KEY).withColumn("reason", reason).drop("first_row_id")

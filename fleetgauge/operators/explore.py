@@ -110,13 +110,13 @@ def sorted_page(
 
 def report_view(features: DataFrame) -> DataFrame:
     """The dashboard's rows: a status label, the streak and twelve measures rounded to 2 decimals."""
-    return features.selectExpr(
-        "sensor_id",
-        "ts_date",
-        "location",
-        *aliased(status="IF(any_bad = 1, 'Bad', 'Good')", good_streak_days="coalesce(good_streak_days, 0)"),
-        *aliased(**{name: round_for_display(name) for name in REPORT_MEASURES}),
-    )
+    return features.selectExpr("sensor_id", *shown_columns())
+
+
+def shown_columns() -> list[str]:
+    """The columns of `report_view` that follow the sensor."""
+    labels = aliased(status="IF(any_bad = 1, 'Bad', 'Good')", good_streak_days="coalesce(good_streak_days, 0)")
+    return ["ts_date", "location", *labels, *aliased(**{name: round_for_display(name) for name in REPORT_MEASURES})]
 
 
 def _may_match_number(term: str) -> bool:

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import named
-from fleetgauge.functions.csv_lines import is_record, record_fields
+from fleetgauge.functions.csv_lines import has_six_fields, is_record, is_value, record_fields
 from fleetgauge.operators.cleaning import with_day
 from fleetgauge.operators.reuse import computed_once
 from fleetgauge.schema import RAW_COLUMNS, RAW_HEADER
 
 OUTCOMES = ("header", "blank", "malformed", "undated", "clean")
+# Applied in turn: drop a time, put the year first, and pad the month and the day.
+_DATE_REPAIRS = (
+    (r" ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z", ""),
+    (r"^(\d\d)\.(\d\d)\.(\d{4})\z", "$3-$2-$1"),
+    (r"^(\d{4})-(\d-\d\d?)\z", "$1-0$2"),
+    (r"^(\d{4}-\d\d)-(\d)\z", "$1-0$2"),
+)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -38,6 +45,29 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def repair_lines(rejected: DataFrame) -> DataFrame:
+    """Add a raw reading to the rejected lines that are only written in another convention, and drop the others.
+
+    The conventions are semicolons between fields, a decimal comma, and dates that are padded, have a time, put the
+    day first or lack leading zeros. Whether the date then names a real day is left to cleaning.
+    """
+    parts = ", ".join(f"nullif(split_part(line_text, ';', {n}), '') AS {c}" for n, c in enumerate(RAW_COLUMNS, 1))
+    record = f"""CASE WHEN outcome = 'malformed' AND regexp_count(line_text, ';') = 5 THEN struct({parts})
+        WHEN {has_six_fields("line_text")} THEN {record_fields("line_text")} END"""
+    day = F.trim("date")
+    for pattern, replacement in _DATE_REPAIRS:
+        day = F.regexp_replace(day, pattern, replacement)
+    return (
+        computed_once(rejected, "record", record)
+        .where("record IS NOT NULL")
+        .select(*rejected.columns, "record.*")
+        .withColumn("date", F.explode(F.array(day)))
+        .withColumn("value", F.regexp_replace("value", r"^([+-]?\d+),(\d+)\z", "$1.$2"))
+        .where(is_value("value"))
+        .withColumn("value", F.expr("try_cast(value AS DOUBLE)"))
+    )
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     return (
         computed_once(lines, "record", f"IF({is_record('line_text')}, {record_fields('line_text')}, NULL)")

@@ -10,6 +10,14 @@ from fleetgauge.operators.skew import lookup
 from fleetgauge.schema import CHANNEL, PARAMETERS, monthly_columns
 
 CHANNEL_MONTH = (*CHANNEL, "ts_month")
+MONTHLY_AGGREGATES = {
+    "avg": "avg(value)",
+    "std": "stddev_samp(value)",
+    "min": "min(value)",
+    "max": "max(value)",
+    "pct_bad": "avg(is_bad)",
+    "count": "sum(1)",
+}
 MONTH_TALLY_SCHEMA = """sensor_id string, parameter string, ts_month date, readings bigint, bad_readings bigint,
     n bigint, total double, spread double, low double, high double"""
 
@@ -34,7 +42,7 @@ def monthly_wide(readings: DataFrame, parameters: Sequence[str] = PARAMETERS) ->
     A sensor reports its parameters together, so aggregating straight into the wide row shrinks the
     shuffle even where an input split covers a single day.
     """
-    statistics = ("avg(value)", "stddev_samp(value)", "min(value)", "max(value)", "avg(is_bad)", "sum(1)")
+    statistics = MONTHLY_AGGREGATES.values()
     filtered = [f"{s} FILTER (WHERE parameter = {literal(p)})" for p in parameters for s in statistics]
     columns = dict(zip(monthly_columns(parameters), filtered, strict=True))
     return readings.groupBy("sensor_id", "ts_month").agg(*named(**columns))
@@ -55,32 +63,32 @@ def month_tallies(readings: DataFrame) -> DataFrame:
     )
 
 
-def pooled_monthly_wide(tallies: DataFrame) -> DataFrame:
-    """`monthly_wide` of all the readings behind some `month_tallies`."""
+def pool_month_tallies(tallies: DataFrame) -> DataFrame:
+    """The `month_tallies` of all the readings behind some tallies, partitioned by sensor and month."""
     group = f"OVER (PARTITION BY {', '.join(CHANNEL_MONTH)})"
     shift = F.expr(f"try_divide(total, n) - try_divide(sum(total) {group}, sum(n) {group})")
+    sums = {name: f"sum({name})" for name in ("readings", "bad_readings", "n", "total")}
+    spread = "try_divide(sum(n * (spread + shift * shift)), sum(n))"
+    channels = tallies.repartition("sensor_id", "ts_month").withColumn("shift", shift).groupBy(*CHANNEL_MONTH)
+    return channels.agg(*named(**sums, spread=spread, low="min(low)", high="max(high)"))
+
+
+def pooled_monthly_wide(tallies: DataFrame) -> DataFrame:
+    """`monthly_wide`, from one row of `month_tallies` per channel and month."""
     statistics = {
-        "avg": "try_divide(sum(total), sum(n))",
-        "std": "sqrt(try_divide(sum(n * (spread + shift * shift)), sum(n) - 1))",
-        "min": "min(low)",
-        "max": "max(high)",
-        "pct_bad": "sum(bad_readings) / sum(readings)",
-        "count": "sum(readings)",
+        "avg": "try_divide(total, n)",
+        "std": "sqrt(try_divide(n * spread, n - 1))",
+        "min": "low",
+        "max": "high",
+        "pct_bad": "bad_readings / readings",
+        "count": "readings",
     }
     spread_out = {
-        f"mo_{metric}_{parameter.lower()}": f"max(IF(parameter = '{parameter}', {metric}, NULL))"
+        f"mo_{metric}_{parameter.lower()}": f"max(IF(parameter = '{parameter}', {statistic}, NULL))"
         for parameter in PARAMETERS
-        for metric in statistics
+        for metric, statistic in statistics.items()
     }
-    return (
-        tallies.repartition("sensor_id", "ts_month")
-        .where(F.col("parameter").isin(*PARAMETERS))
-        .withColumn("shift", shift)
-        .groupBy(*CHANNEL_MONTH)
-        .agg(*named(**statistics))
-        .groupBy("sensor_id", "ts_month")
-        .agg(*named(**spread_out))
-    )
+    return tallies.repartition("sensor_id").groupBy("sensor_id", "ts_month").agg(*named(**spread_out))
 
 
 def month_over_month(valid: DataFrame) -> DataFrame:

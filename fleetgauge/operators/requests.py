@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import aliased, literals, named
 from fleetgauge.functions.numbers import without_noise
-from fleetgauge.operators.explore import PAGE_SIZE, searchable_text
-from fleetgauge.operators.serving import DEFAULT_ROW_LIMIT, MAX_ROW_LIMIT
+from fleetgauge.operators.explore import PAGE_SIZE, searchable_text, shown_columns
+from fleetgauge.operators.serving import DEFAULT_ROW_LIMIT, MAX_ROW_LIMIT, checked_limit
 from fleetgauge.operators.skew import lookup
 from fleetgauge.operators.trends import SENSOR_DAYS
 from fleetgauge.schema import REPORT_COLUMNS, SERVED_COLUMNS
@@ -14,9 +14,9 @@ from fleetgauge.schema import REPORT_COLUMNS, SERVED_COLUMNS
 _ROW_LIMIT = f"coalesce(row_limit, {DEFAULT_ROW_LIMIT})"
 _IS_VALID = f"{_ROW_LIMIT} BETWEEN 1 AND {MAX_ROW_LIMIT} AND coalesce(sensor_id, '') != ''"
 
-# A sensor's requests are spread over lanes, each with its own copy of the sensor's days.
+# A sensor's requests are spread over lanes, each with its own copy of the sensor's days. For a very popular
+# sensor, both the copies and the requests of a lane grow with the square root of the demand.
 REQUESTS_PER_LANE = 32
-_MAX_LANES = 4096
 
 
 def request_outcomes(days: DataFrame, requests: DataFrame) -> DataFrame:
@@ -47,10 +47,67 @@ def dashboard_pages(
     Requests meet days by sensor and lane, so a popular sensor is served by many tasks. The matching
     rows are ranked where the join leaves them and are never shuffled.
     """
+    matches = _ranked_matches(features, _views(requests).where("page_no >= 1"), page_size, requests_per_lane)
+    return matches.where("on_page").selectExpr("request_id", "row_no", "matching_rows", "total_pages", *REPORT_COLUMNS)
+
+
+def dashboard_views(features: DataFrame, requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """All that the dashboard shows for each valid request of a known sensor, within the request's row limit.
+
+    That is the number of days fetched, their locations as filter choices, the counts of matching rows and pages,
+    and the page's labelled and rounded rows. A request whose page is empty gets one row with nulls for it.
+    """
     views = _views(requests)
+    places = named(places="sort_array(collect_list(struct(ts_date, location))).location")
+    fetched = lookup(views, features.groupBy("sensor_id").agg(*places), ["sensor_id"], "inner").selectExpr(
+        "request_id",
+        "bigint(least(size(places), row_limit)) AS fetched_rows",
+        "sort_array(array_compact(array_distinct(slice(places, 1, row_limit)))) AS location_choices",
+    )
+    # Where the page is empty, the first matching row brings the counts.
+    matches = _ranked_matches(features, views, page_size, REQUESTS_PER_LANE)
+    matches = matches.where("on_page OR row_no = 1 AND page_no NOT BETWEEN 1 AND total_pages")
+    shown = f"IF(on_page, struct({', '.join(shown_columns())}), NULL) AS shown"
+    pages = matches.selectExpr("request_id", "IF(on_page, row_no, NULL) row_no", "matching_rows", "total_pages", shown)
+    counts = aliased(matching_rows="zeroifnull(matching_rows)", total_pages="zeroifnull(total_pages)")
+    answers = fetched.join(pages, "request_id", "left")
+    return answers.selectExpr("request_id", "row_no", "fetched_rows", "location_choices", *counts, "shown.*")
+
+
+def dashboard_view(
+    features: DataFrame,
+    sensor_id: str,
+    limit: int = DEFAULT_ROW_LIMIT,
+    location: str | None = None,
+    any_bad: int | None = None,
+    term: str | None = None,
+    sort_by: str | None = None,
+    descending: bool = False,
+    page_no: int = 1,
+) -> DataFrame:
+    """One of `dashboard_views`, in the page's order. Only the one sensor is read."""
+    request = features.sparkSession.range(1).withColumns(
+        {
+            "request_id": F.col("id"),
+            "sensor_id": F.lit(sensor_id),
+            "row_limit": F.lit(checked_limit(limit)),
+            "location_filter": F.lit(location or ""),
+            "status_filter": F.lit(any_bad).cast("string"),
+            "search_term": F.lit(term or ""),
+            "sort_column": F.lit(sort_by or ""),
+            "sort_direction": F.lit("desc" if descending else "asc"),
+            "page_no": F.lit(page_no),
+        }
+    )
+    views = dashboard_views(features.where(F.col("sensor_id") == sensor_id), request)
+    return views.drop("request_id").orderBy("row_no")
+
+
+def _ranked_matches(features: DataFrame, views: DataFrame, page_size: int, requests_per_lane: int) -> DataFrame:
+    """The days that match each request, with `row_no`, `matching_rows`, `total_pages` and whether `on_page`."""
     demand = views.groupBy("sensor_id").agg(
         *named(
-            lanes=f"least(ceil(count(*) / {requests_per_lane}), {_MAX_LANES})",
+            lanes=f"ceil(least(count(*) / {requests_per_lane}, 4 * sqrt(count(*))))",
             days_wanted="max(row_limit)",
             days_searched="max(IF(search_term IS NULL, 0, row_limit))",
         )
@@ -78,13 +135,8 @@ def dashboard_pages(
         row_no=f"bigint(row_number() OVER ({in_order}))",
         matching_rows=f"count(*) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
     )
-    total_pages = f"ceil(matching_rows / {page_size}) AS total_pages"
-    return (
-        _with_sort_keys(matches)
-        .selectExpr("*", *positions)
-        .where(f"ceil(row_no / {page_size}) = page_no")
-        .selectExpr("request_id", "row_no", "matching_rows", total_pages, *REPORT_COLUMNS)
-    )
+    paging = aliased(total_pages=f"ceil(matching_rows / {page_size})", on_page=f"ceil(row_no / {page_size}) = page_no")
+    return _with_sort_keys(matches).selectExpr("*", *positions).selectExpr("*", *paging)
 
 
 def _views(requests: DataFrame) -> DataFrame:
@@ -98,7 +150,7 @@ def _views(requests: DataFrame) -> DataFrame:
         descending="sort_direction <=> 'desc'",
         page_no="coalesce(page_no, 1)",
     )
-    return requests.where(_IS_VALID).select("request_id", "sensor_id", *settings).where("page_no >= 1")
+    return requests.where(_IS_VALID).select("request_id", "sensor_id", *settings)
 
 
 def _with_sort_keys(matches: DataFrame) -> DataFrame:

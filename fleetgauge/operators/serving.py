@@ -22,7 +22,12 @@ def sensor_list(days: DataFrame) -> DataFrame:
 def sensor_history(features: DataFrame, sensor_id: str, limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
     """One sensor's earliest days in date order; none for an unknown id. The id is pushed down to the scan."""
     days = features.where(F.col("sensor_id") == sensor_id).selectExpr(*SERVED_COLUMNS)
-    return days.orderBy("ts_date").limit(_checked_limit(limit))
+    return days.orderBy("ts_date").limit(checked_limit(limit))
+
+
+def requested_sensors(features: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every row of the sensors whose exact id some request names, once. Only the ids are shuffled."""
+    return features.join(requests.select("sensor_id").distinct(), "sensor_id", "semi")
 
 
 def sensor_histories(features: DataFrame, limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
@@ -30,7 +35,7 @@ def sensor_histories(features: DataFrame, limit: int = DEFAULT_ROW_LIMIT) -> Dat
     return (
         features.where("sensor_id IS NOT NULL")
         .selectExpr(*SERVED_COLUMNS, f"row_number() OVER ({SENSOR_DAYS}) AS day_no")
-        .where(F.col("day_no") <= _checked_limit(limit))
+        .where(F.col("day_no") <= checked_limit(limit))
         .drop("day_no")
     )
 
@@ -69,7 +74,7 @@ def as_json(rows: DataFrame) -> DataFrame:
     return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("json"))
 
 
-def _checked_limit(limit: int) -> int:
+def checked_limit(limit: int) -> int:
     if not 1 <= limit <= MAX_ROW_LIMIT:
         raise ValueError(f"limit must be between 1 and {MAX_ROW_LIMIT}, not {limit}")
     return limit

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs.extracts import export_report
+from fleetgauge.jobs.load import publish_keyed
 from fleetgauge.operators import explore, requests, serving
 from fleetgauge.operators.features import pack_monthly
 from fleetgauge.plans import inputs
@@ -47,6 +48,19 @@ def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.dashboard_pages(features, read_table(spark, data_dir, "view_requests"))
 
 
+def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's filter choices and its labelled, rounded page, from the published table."""
+    features = inputs.published_features(spark, data_dir, "views")
+    return requests.dashboard_views(features, read_table(spark, data_dir, "view_requests"))
+
+
+def keyed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feature table under its declared key, and fetch the requested sensors with months packed."""
+    with inputs.scratch_table(spark, "keyed") as table:
+        publish_keyed(inputs.features(spark, data_dir), table, f"{scratch_folder(spark, 'keyed')}/rejected")
+        return pack_monthly(serving.requested_sensors(table.read(spark), read_table(spark, data_dir, "view_requests")))
+
+
 def filter_days(
     spark: SparkSession, data_dir: str, location: str | None = "Velmora Works", any_bad: int | None = 0
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.jobs.extracts import store_discovered_wide
+from fleetgauge.jobs import discovered
 from fleetgauge.operators import daily, features, ingest, monthly, trends
 from fleetgauge.plans import inputs
 from fleetgauge.schema import TREND_PARAMETERS
@@ -29,7 +29,8 @@ def daily_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_wide_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a daily table whose columns follow the data, and return it cell by cell."""
     path = f"{scratch_folder(spark, 'discovered')}/days"
-    return daily.discovered_cells(store_discovered_wide(read_table(spark, data_dir, "readings"), path))
+    discovered.store_daily_peaks(inputs.dated(spark, data_dir), path)
+    return discovered.read_by_parameter(spark, path, ["max_value"]).where("max_value IS NOT NULL")
 
 
 def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """The tables that most plans start from."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators.cleaning import clean_readings, dated_readings, valid_readings
@@ -7,7 +11,7 @@ from fleetgauge.operators.daily import daily_wide
 from fleetgauge.operators.features import feature_table
 from fleetgauge.sources.csv_files import write_lines
 from fleetgauge.sources.scratch import scratch_folder
-from fleetgauge.sources.tables import clustered_by_sensor, read_table
+from fleetgauge.sources.tables import read_table
 from fleetgauge.sources.targets import CatalogTable
 
 
@@ -31,16 +35,24 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(dated(spark, data_dir))
 
 
-def scratch_table(spark: SparkSession, label: str) -> CatalogTable:
-    """A catalog table in scratch space, under a name that no real table has."""
-    return CatalogTable(f"fleetgauge_scratch_{label}", f"{scratch_folder(spark, label)}/table")
+@contextmanager
+def scratch_table(spark: SparkSession, label: str) -> Iterator[CatalogTable]:
+    """A table in scratch space, listed in the catalog under a name of its own until the block ends.
+
+    What was read from it stays usable afterwards.
+    """
+    table = CatalogTable(f"fleetgauge_{label}_{uuid.uuid4().hex}", f"{scratch_folder(spark, label)}/table")
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table.name}")
 
 
 def published_features(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """Publish the feature table, and read it as a dashboard would."""
-    table = scratch_table(spark, label)
-    table.write(clustered_by_sensor(features(spark, data_dir)))
-    return table.read(spark)
+    with scratch_table(spark, label) as table:
+        table.write(features(spark, data_dir))
+        return table.read(spark)
 
 
 def uploaded_files(spark: SparkSession, data_dir: str, files: int | None = None) -> str:

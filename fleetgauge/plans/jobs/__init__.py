@@ -1,18 +1,24 @@
 """The batch jobs, each run from input to output in scratch space."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import named
-from fleetgauge.jobs import backfill, deliveries
+from fleetgauge.jobs import backfill, deliveries, discovered
 from fleetgauge.jobs.end_to_end import EndToEndRun
 from fleetgauge.jobs.load import load_and_check, load_parquet
 from fleetgauge.jobs.process import process_csv
 from fleetgauge.jobs.refresh import FeatureStore
+from fleetgauge.jobs.uploads import IngestedLines, UploadedFeatures
+from fleetgauge.jobs.versions import VersionedDays
 from fleetgauge.operators.features import pack_monthly
+from fleetgauge.operators.ingest import audit_files
 from fleetgauge.operators.quality import QualityError
+from fleetgauge.operators.skew import lookup
 from fleetgauge.plans import inputs
-from fleetgauge.schema import RAW_SCHEMA
+from fleetgauge.schema import DAY_KEY, RAW_SCHEMA
 from fleetgauge.sources.csv_files import read_csv, write_raw_csv
 from fleetgauge.sources.scratch import scratch_folder
 from fleetgauge.sources.tables import read_parquet, read_table, write_features
@@ -37,37 +43,39 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'load')}/features"
     write_features(inputs.features(spark, data_dir), path)
     try:
-        return load_and_check(spark, path, inputs.scratch_table(spark, "load"))
+        with inputs.scratch_table(spark, "load") as table:
+            return load_and_check(spark, path, table)
     except QualityError as failure:
         return failure.report
 
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export, process, load and check the readings, then sum up each sensor from the published table."""
-    table = inputs.scratch_table(spark, "end_to_end")
-    try:
-        EndToEndRun(spark, scratch_folder(spark, "run"), table).run(read_table(spark, data_dir, "readings"))
-        passed = True
-    except QualityError:
-        passed = False
+    with inputs.scratch_table(spark, "end_to_end") as table:
+        try:
+            EndToEndRun(spark, scratch_folder(spark, "run"), table).run(read_table(spark, data_dir, "readings"))
+            passed = True
+        except QualityError:
+            passed = False
+        published = table.read(spark)
     totals = named(
         location="min(location)",
         days_of_data="count(*)",
         bad_days="sum(any_bad)",
         total_readings="max(total_readings)",
     )
-    return table.read(spark).groupBy("sensor_id").agg(*totals).withColumn("checks_passed", F.lit(passed))
+    return published.groupBy("sensor_id").agg(*totals).withColumn("checks_passed", F.lit(passed))
 
 
 def append_load(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
     """Load the days delivered before the cutoff in overwrite mode, append the rest, and return the table."""
     staged, folder = read_table(spark, data_dir, "staged_days"), scratch_folder(spark, "loads")
-    table = inputs.scratch_table(spark, "append")
     early = F.col("delivered_at") < F.lit(cutoff).cast("timestamp_ntz")
-    for mode, rows in (("overwrite", staged.where(early)), ("append", staged.where(~early))):
-        rows.write.parquet(f"{folder}/{mode}")
-        load_parquet(spark, f"{folder}/{mode}", table, mode)
-    return table.read(spark)
+    with inputs.scratch_table(spark, "append") as table:
+        for mode, rows in (("overwrite", staged.where(early)), ("append", staged.where(~early))):
+            rows.write.parquet(f"{folder}/{mode}")
+            load_parquet(spark, f"{folder}/{mode}", table, mode)
+        return table.read(spark)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
@@ -100,11 +108,50 @@ def upsert_staged_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged deliveries that pass all checks, hold back the others, and report on each."""
     staged, quarantine = read_table(spark, data_dir, "staged_days"), f"{scratch_folder(spark, 'gate')}/held_back"
-    return deliveries.publish_passing_deliveries(staged, inputs.scratch_table(spark, "gated"), quarantine)
+    with inputs.scratch_table(spark, "gated") as table:
+        return deliveries.publish_passing_deliveries(staged, table, quarantine)
 
 
 def conform_staged_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged days that fit the declared table, and return it with months packed."""
-    table, rejects = inputs.scratch_table(spark, "declared"), f"{scratch_folder(spark, 'conform')}/rejected"
-    deliveries.publish_declared(read_table(spark, data_dir, "staged_days"), table, rejects)
-    return pack_monthly(table.read(spark))
+    staged, rejects = read_table(spark, data_dir, "staged_days"), f"{scratch_folder(spark, 'conform')}/rejected"
+    with inputs.scratch_table(spark, "declared") as table:
+        deliveries.publish_declared(staged, table, rejects)
+        return pack_monthly(table.read(spark))
+
+
+def process_new_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the uploads with columns that follow the data, and return the stored table by parameter."""
+    path = f"{scratch_folder(spark, 'process')}/features"
+    process_csv(spark, inputs.uploaded_files(spark, data_dir), path, discover=True)
+    cells = discovered.read_by_parameter(spark, path, list(discovered.FEATURE_CELLS))
+    days = read_parquet(spark, path).select(*DAY_KEY, "location", "any_bad", "good_streak_days", "total_readings")
+    return lookup(cells.where("max_value IS NOT NULL OR mo_count IS NOT NULL"), days, DAY_KEY)
+
+
+def withdraw_uploads(spark: SparkSession, data_dir: str, max_malformed_percent: int = 2) -> DataFrame:
+    """Store the uploads' feature table, take out the files with too many malformed lines, and return it packed."""
+    lines = read_table(spark, data_dir, "reading_lines")
+    uploads = UploadedFeatures(spark, scratch_folder(spark, "uploads"))
+    uploads.build(lines)
+    uploads.withdraw(audit_files(lines).where(f"100 * malformed_lines > {max_malformed_percent} * total_lines"))
+    return pack_monthly(uploads.features.read())
+
+
+def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the uploads, repair what can be of the quarantine, and return what became of each rejected line."""
+    ingested = IngestedLines(spark, scratch_folder(spark, "ingested"))
+    ingested.build(read_table(spark, data_dir, "reading_lines"))
+    return ingested.replay()
+
+
+def versioned_days(
+    spark: SparkSession, data_dir: str, second_load: str = "2024-07-01", keep_from: datetime = datetime(2024, 1, 1)
+) -> DataFrame:
+    """Append the staged days as versions in two loads, compact the old ones away, and return those still stored."""
+    staged, versions = read_table(spark, data_dir, "staged_days"), VersionedDays(spark, scratch_folder(spark, "days"))
+    early = F.col("delivered_at") < F.lit(second_load).cast("timestamp_ntz")
+    versions.append(staged.where(early))
+    versions.append(staged.where(~early))
+    versions.compact(keep_from)
+    return versions.history()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs.extracts import quarantine_invalid
-from fleetgauge.operators import audits, quality
+from fleetgauge.operators import audits, profiling, quality
 from fleetgauge.operators.cleaning import dated_readings
 from fleetgauge.operators.ingest import audit_files
 from fleetgauge.operators.rules import check_rules
@@ -32,6 +32,11 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_keys(read_table(spark, data_dir, "staged_days"))
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and statistics of every column of the published feature table."""
+    return profiling.column_profile(inputs.published_features(spark, data_dir, "profile"))
+
+
 def rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of each of the users' rules on the feature table."""
     return check_rules(inputs.features(spark, data_dir), read_table(spark, data_dir, "check_rules"))

@@ -40,6 +40,8 @@ CHANNEL = ("sensor_id", "parameter")
 RAW_HEADER = ("Sensor_ID", "Date", "Location", "Parameter", "Value", "Status")
 RAW_COLUMNS = tuple(name.lower() for name in RAW_HEADER)
 RAW_SCHEMA = "sensor_id string, date string, location string, parameter string, value double, status string"
+CLEAN_SCHEMA = """sensor_id string, location string, parameter string, value double, status string, ts_date date,
+    year int, month int, day int, ts_month date, is_bad int"""
 FEED_SCHEMA = f"message_id bigint, received_at timestamp_ntz, measured_at timestamp_ntz, {RAW_SCHEMA}"
 # The tables of a data folder.
 TABLE_SCHEMAS = {

@@ -35,11 +35,20 @@ def write_raw_csv(readings: DataFrame, path: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of raw CSV files, as `line_text`. A stray quote can spoil no line but its own."""
+    """The `file_name` and `line_text` of raw CSV files. A stray quote can spoil no line but its own.
+
+    A line ends with LF or CR LF. Any other carriage return is text.
+    """
     require(spark, path, "Raw CSV input")
-    return spark.read.text(path).toDF("line_text")
+    return named_lines(spark.read.text(path, lineSep="\n"))
+
+
+def named_lines(text_files: DataFrame) -> DataFrame:
+    """Name the columns of text files that were split at LF, and take the CR of a CR LF off each line."""
+    line_text = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
+    return text_files.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", line_text)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Store the `line_text` of uploaded lines as files again."""
-    lines.select("line_text").write.mode("overwrite").text(path)
+    """Store the `line_text` of uploaded lines as files again. With CR LF, a line's own final CR survives."""
+    lines.select("line_text").write.mode("overwrite").text(path, lineSep="\r\n")

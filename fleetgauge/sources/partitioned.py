@@ -1,5 +1,6 @@
 """Plain partitioned Parquet folders that are updated a few partitions at a time."""
 
+import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from fleetgauge.functions.columns import all_of
 from fleetgauge.sources.filesystem import exists, read_text, write_text
 from fleetgauge.sources.scratch import cached
 
-_HASH_BUCKETS = 16
+_BYTES_PER_BUCKET = 128 << 20
 _STAGED, _APPLIED = "staged", "applied"
 
 
@@ -39,37 +40,45 @@ def by_month_of(day: str) -> Partitioning:
     return Partitioning("month", DateType(), f"trunc(CAST({day} AS DATE), 'month')")
 
 
-def by_hash_of(column: str) -> Partitioning:
+def by_hash_of(column: str, buckets: int) -> Partitioning:
     """Buckets do not limit parallelism: a large one is written by many tasks, as many files."""
-    return Partitioning("bucket", IntegerType(), f"pmod(hash({column}), {_HASH_BUCKETS})")
+    return Partitioning("bucket", IntegerType(), f"pmod(hash({column}), {buckets})")
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """How many buckets suit a table: one per 128 MB of the largest input of its rows, and at least one per core."""
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+    # An input of unknown size claims the greatest size that there is.
+    largest = max((size for size in sizes if size < 2**62), default=0)
+    wanted = max(math.ceil(largest / _BYTES_PER_BUCKET), spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 class PartitionedTable:
     """A folder that any Parquet reader can use, with one writer at a time.
 
     Spark swaps partitions by deleting and renaming, so a stop at that moment can lose stored rows.
-    A merge therefore first stages the new partitions in full under `_merge`, which readers ignore,
-    and whoever comes next finishes a swap that was cut short.
+    A merge therefore first stages the new partitions in full under `_merge`. Until the swap is through,
+    `read` takes them from there, and the next writer finishes a swap that was cut short.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partitioning: Partitioning, gather: bool = True
-    ):
-        """`gather` shuffles rows into files of a sensible size. Rows that arrive grouped can do without."""
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partitioning: Partitioning):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns = self.schema.names
         self.partitioning = partitioning
-        self.gather = gather
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or only those of the given partitions, without listing the files of any other."""
-        return self._read_folders("*" if partitions is None else f"{{{','.join(map(str, partitions))}}}")
-
-    def read_from(self, first: object) -> DataFrame:
-        """The rows of one partition and all later ones."""
-        return self._read_folders("*", F.col(self.partitioning.column) >= F.lit(first))
+        values = "*" if partitions is None else f"{{{','.join(map(str, partitions))}}}"
+        rows = self._read_folders(self.path, values)
+        if read_text(self.spark, self._state_path) == _STAGED:
+            staged = self._read_folders(self._staging_path, values)
+            rows = rows.where(~F.col(self.partitioning.column).isin(self.partitions_of(staged))).union(staged)
+        return rows.selectExpr(*self.columns)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that the rows fall in: at most one per calendar day or bucket."""
@@ -79,10 +88,6 @@ class PartitionedTable:
         """Replace the whole table."""
         self._save(self._laid_out(rows), self.path, "overwrite", "static")
 
-    def clear(self) -> None:
-        """Replace the table with an empty one."""
-        self.replace(self._no_rows())
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in. For rows that can be derived again after a stop."""
         self._finish_merge()
@@ -104,10 +109,6 @@ class PartitionedTable:
                 write_text(self.spark, self._state_path, _STAGED)
         self._finish_merge()
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store rows that are unique by `key`, in place of any stored rows with their keys."""
-        self.merge(rows, lambda stored, changes: _without(stored, changes, key).unionByName(changes))
-
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add one row for each key that is not stored yet. Nothing is rewritten; safe to repeat."""
         self._finish_merge()
@@ -127,10 +128,9 @@ class PartitionedTable:
     def _state_path(self) -> str:
         return f"{self.path}/_merge/state"
 
-    def _read_folders(self, values: str, wanted: Column | str = "true") -> DataFrame:
-        folders = f"{self.path}/{self.partitioning.column}={values}"
-        rows = self._load(self.path, folders) if exists(self.spark, folders) else self._no_rows()
-        return rows.where(wanted).selectExpr(*self.columns)
+    def _read_folders(self, root: str, values: str) -> DataFrame:
+        folders = f"{root}/{self.partitioning.column}={values}"
+        return self._load(root, folders) if exists(self.spark, folders) else self._no_rows()
 
     def _finish_merge(self) -> None:
         if read_text(self.spark, self._state_path) == _STAGED:
@@ -155,7 +155,7 @@ class PartitionedTable:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         column = self.partitioning.column
         rows = rows.selectExpr(*self.columns).withColumn(column, F.expr(self.partitioning.expression))
-        return rows.hint("rebalance", column) if self.gather else rows
+        return rows.hint("rebalance", column)
 
     def _save(self, rows: DataFrame, path: str, mode: str, overwrite_mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)

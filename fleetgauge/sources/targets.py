@@ -5,7 +5,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.sources.filesystem import exists
+from fleetgauge.functions.columns import literal
+from fleetgauge.schema import DAY_KEY, TEXT_LENGTHS
+from fleetgauge.sources.filesystem import exists, read_text, write_text
+from fleetgauge.sources.partitioned import bucket_count
 
 WRITE_MODES = ("overwrite", "append")
 
@@ -18,34 +21,54 @@ def _checked(mode: str) -> str:
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A Parquet table in the catalog: at `path` if one is given, else in the warehouse."""
+    """A Parquet table in the catalog: at `path` if one is given, else in the warehouse.
+
+    Daily rows are bucketed by sensor and sorted by sensor and day. A lookup of one sensor then opens one bucket,
+    and work per sensor needs no shuffle. Unless given, the number of `buckets` follows the size of the first load.
+    """
 
     name: str
     path: str | None = None
+    buckets: int | None = None
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        if _checked(mode) == "append":
-            self._register(rows.sparkSession)
-        location = {"path": self.path} if self.path else {}
-        rows.write.saveAsTable(self.name, format="parquet", mode=mode, **location)
+        spark = rows.sparkSession
+        if _checked(mode) == "append" and self._register(spark):
+            details = spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
+            buckets = next((int(row.data_type) for row in details if row.col_name == "Num Buckets"), 0)
+        else:
+            buckets = (self.buckets or bucket_count(rows)) if set(DAY_KEY) <= set(rows.columns) else 0
+        writer = rows.write
+        if buckets:
+            writer = rows.hint("rebalance", buckets, "sensor_id").write.bucketBy(buckets, "sensor_id").sortBy(*DAY_KEY)
+        writer.saveAsTable(self.name, format="parquet", mode=mode, **({"path": self.path} if self.path else {}))
+        if self.path and buckets:
+            write_text(spark, f"{self.path}/_buckets", str(buckets))
 
     def read(self, spark: SparkSession) -> DataFrame:
         self._register(spark)
         return spark.table(self.name)
 
-    def _register(self, spark: SparkSession) -> None:
-        """Make an earlier session's files known to a catalog that does not remember them."""
-        if self.path and not spark.catalog.tableExists(self.name) and exists(spark, f"{self.path}/*.parquet"):
-            spark.catalog.createTable(self.name, self.path, source="parquet")
+    def _register(self, spark: SparkSession) -> bool:
+        """Make an earlier session's files known to a catalog that forgot them. Tells whether the table exists."""
+        if spark.catalog.tableExists(self.name):
+            return True
+        if not (self.path and exists(spark, f"{self.path}/*.parquet")):
+            return False
+        columns, buckets = spark.read.parquet(self.path).schema.toDDL(), read_text(spark, f"{self.path}/_buckets")
+        layout = buckets and f"CLUSTERED BY (sensor_id) SORTED BY ({', '.join(DAY_KEY)}) INTO {int(buckets)} BUCKETS"
+        spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} LOCATION {literal(self.path)}")
+        return True
 
 
 @dataclass(frozen=True)
 class JdbcTable:
     """A database table, written and read over at most `connections` connections.
 
-    `options` are Spark's JDBC options, such as `user` and `password`. With `truncate` set to true an
-    overwrite keeps the table's definition, its key included. Reads are split by ranges of `split_by`
-    if the table has that column.
+    `options` are Spark's JDBC options, such as `user`, `password` and `createTableColumnTypes`. With `truncate`
+    set to true an overwrite keeps the table's definition. A `keyed` table is instead created by every overwrite
+    with sensor and day as its primary key and with the declared text lengths. Reads are split by ranges of
+    `split_by` if the table has that column.
     """
 
     url: str
@@ -54,11 +77,15 @@ class JdbcTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     split_by: str = "ts_date"
+    keyed: bool = False
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
+        if _checked(mode) == "overwrite" and self.keyed:
+            self._create_keyed(rows)
+            mode = "append"
         # A shuffle, because merging partitions in place would also narrow the work that makes the rows.
         writer = rows.repartition(self.connections).write.format("jdbc").option("batchsize", 10_000)
-        writer.options(**self._connection(), dbtable=self.name).save(mode=_checked(mode))
+        writer.options(**self._connection(), dbtable=self.name).save(mode=mode)
 
     def read(self, spark: SparkSession) -> DataFrame:
         def load(**options) -> DataFrame:
@@ -74,6 +101,23 @@ class JdbcTable:
         ranges = {"partitionColumn": self.split_by, "lowerBound": low, "upperBound": high}
         return load(dbtable=self.name, numPartitions=self.connections, **ranges)
 
+    def _create_keyed(self, rows: DataFrame) -> None:
+        """Let Spark create the empty table in the database's dialect, then add the key, which Spark cannot declare."""
+        lengths = ", ".join(f"{name} VARCHAR({most})" for name, most in TEXT_LENGTHS.items() if name in rows.columns)
+        options = {"createTableColumnTypes": lengths, **self._connection(), "truncate": "false"}
+        rows.limit(0).write.format("jdbc").options(**options, dbtable=self.name).save(mode="overwrite")
+
+        java = rows.sparkSession._jvm.java
+        login, key = java.util.Properties(), [f'"{name}"' for name in DAY_KEY]
+        login.putAll(dict(self.options))
+        connection = java.sql.DriverManager.getConnection(self.url, login)
+        try:
+            for name in key:
+                connection.createStatement().execute(f"ALTER TABLE {self.name} ALTER COLUMN {name} SET NOT NULL")
+            connection.createStatement().execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({', '.join(key)})")
+        finally:
+            connection.close()
+
     def _connection(self) -> dict[str, str]:
         return {"url": self.url, "driver": self.jdbc_driver, **self.options}
 
@@ -82,7 +126,7 @@ Target = CatalogTable | JdbcTable
 
 
 def database_table(
-    url: str | None, name: str | None, jdbc_driver: str | None, options: Mapping[str, str] | None = None
+    url: str | None, name: str | None, jdbc_driver: str | None, options: Mapping[str, str] | None = None, **settings
 ) -> JdbcTable | None:
-    """The database table that the settings describe, or None unless all three are given."""
-    return JdbcTable(url, name, jdbc_driver, options or {}) if url and name and jdbc_driver else None
+    """The database table that the settings describe, or None unless the first three are given."""
+    return JdbcTable(url, name, jdbc_driver, options or {}, **settings) if url and name and jdbc_driver else None

@@ -13,7 +13,8 @@ from fleetgauge.operators.cleaning import clean_readings, with_day
 from fleetgauge.operators.events import active_spans, alarm_bursts, fault_recoveries, signs_of_life, silences
 from fleetgauge.operators.skew import lookup
 from fleetgauge.schema import CHANNEL
-from fleetgauge.sources.partitioned import PartitionedTable, by_day_of, by_hash_of, by_month_of
+from fleetgauge.sources.keyed import KeyedTable
+from fleetgauge.sources.partitioned import PartitionedTable, by_day_of, by_month_of
 from fleetgauge.sources.scratch import cached, materialize
 from fleetgauge.streaming.runner import StreamJob, batchwise
 from fleetgauge.streaming.tables import each_once
@@ -22,7 +23,6 @@ _ALERT_SCHEMA = """message_id bigint, sensor_id string, parameter string, ts_dat
     reason string, z_score double"""
 _BURST_SCHEMA = "location string, first_at timestamp_ntz, last_at timestamp_ntz, bad_count bigint, sensors bigint"
 _SPAN_SCHEMA = "sensor_id string, first_at timestamp_ntz, last_at timestamp_ntz"
-_SILENCE_SCHEMA = "sensor_id string, last_heard_at timestamp_ntz, heard_again_at timestamp_ntz"
 _PAIR_SCHEMA = """message_id bigint, sensor_id string, parameter string, measured_at timestamp_ntz,
     recovery_id bigint, recovered_at timestamp_ntz"""
 
@@ -53,8 +53,8 @@ def bad_rate_job(feed: DataFrame, path: str, length: str = "24 hours", slide: st
             "bad_count / readings_count AS pct_bad",
         )
     )
-    table = PartitionedTable(feed.sparkSession, path, rates.schema, by_month_of("window_start"))
-    return batchwise(rates, lambda batch: table.upsert(batch, ["location", "window_start"]), table.read)
+    table = KeyedTable(feed.sparkSession, path, rates.schema, ["location", "window_start"], by_month_of("window_start"))
+    return batchwise(rates, table.put, table.read)
 
 
 def feed_quality_job(feed: DataFrame, path: str) -> StreamJob:
@@ -83,72 +83,83 @@ def feed_quality_job(feed: DataFrame, path: str) -> StreamJob:
             )
         )
     )
-    table = PartitionedTable(feed.sparkSession, path, counts.schema, by_month_of("received_date"))
-    return batchwise(counts, lambda batch: table.upsert(batch, ["received_date"]), table.read)
+    table = KeyedTable(feed.sparkSession, path, counts.schema, ["received_date"], by_month_of("received_date"))
+    return batchwise(counts, table.put, table.read)
 
 
 def alarm_bursts_job(feed: DataFrame, path: str, gap: timedelta = timedelta(minutes=30)) -> StreamJob:
     """Keep each location's bursts of BAD messages current, in `<path>/bursts`.
 
-    The BAD messages are logged. A batch reopens a location's bursts from the first one that it can reach,
-    and bundles the log again from there, so a late message may unite two of them.
+    The BAD messages are logged. A batch reopens the bursts on the days that it reaches at each location,
+    and bundles the log of those bursts' days again, so a late message may unite two of them.
     """
-    spark, key = feed.sparkSession, ["location"]
+    spark, place = feed.sparkSession, ["location", "day"]
     alarms = clean_readings(feed).where("is_bad = 1 AND location IS NOT NULL AND measured_at IS NOT NULL")
     alarms = alarms.select("message_id", "sensor_id", "location", "measured_at")
     log = PartitionedTable(spark, f"{path}/alarms", alarms.schema, by_day_of("measured_at"))
-    bursts = PartitionedTable(spark, f"{path}/bursts", _BURST_SCHEMA, by_hash_of("location"))
+    bursts = KeyedTable(spark, f"{path}/bursts", _BURST_SCHEMA, ["location", "first_at"], "location")
 
-    def bundle_again(stored: DataFrame, news: DataFrame) -> DataFrame:
-        reopened = lookup(stored, news, key, "inner").where(f"last_at + {interval(gap)} >= since")
-        since = news.union(reopened.select("location", "first_at")).groupBy(key).agg(*named(since="min(since)"))
-        recent = log.read_from(since.selectExpr("date(min(since))").first()[0])
-        kept = lookup(stored, since, key).where("since IS NULL OR first_at < since").drop("since")
-        return kept.unionByName(alarm_bursts(lookup(recent, since, key).where("measured_at >= since"), gap))
+    def on_each_day(rows: DataFrame, first: str, last: str) -> DataFrame:
+        return rows.withColumn("day", F.expr(f"explode(sequence(date({first}), date({last})))"))
+
+    def touching(some_bursts: DataFrame, places: DataFrame) -> DataFrame:
+        return on_each_day(some_bursts, "first_at", "last_at").join(places, place, "semi").drop("day").distinct()
 
     def store(batch: DataFrame) -> None:
         with cached(batch):
             log.append_new(batch, ["message_id"])
-            bursts.merge(batch.groupBy(key).agg(*named(since="min(measured_at)")), bundle_again)
+            near = on_each_day(batch, f"measured_at - {interval(gap)}", f"measured_at + {interval(gap)}")
+            reached = near.select(place).distinct()
+            reopened = touching(bursts.read(near=reached), reached)
+            needed = reached.union(on_each_day(reopened, "first_at", "last_at").select(place)).distinct()
+            logged = log.read([row.day for row in needed.select("day").distinct().collect()])
+            logged = lookup(logged.withColumn("day", F.to_date("measured_at")), needed, place, "semi")
+            bursts.revise(reopened, touching(alarm_bursts(logged, gap), reached))
 
     return batchwise(alarms, store, bursts.read)
 
 
 def silent_sensors_job(feed: DataFrame, path: str, gap: timedelta = timedelta(hours=24)) -> StreamJob:
-    """Keep the silences longer than `gap` current, in `<path>/silences`, those that still last included.
+    """Report the silences longer than `gap`, those that still last included. Time is that of the feed.
 
-    All that is remembered of a sensor is its periods of activity. Time is that of the feed, not the clock.
+    All that is stored of a sensor is its periods of activity, in `<path>/spans`. The silences are what lies
+    between and after them, so a sensor that stays silent costs a batch nothing.
     """
-    spark, buckets = feed.sparkSession, by_hash_of("sensor_id")
-    spans = PartitionedTable(spark, f"{path}/spans", _SPAN_SCHEMA, buckets)
-    report = PartitionedTable(spark, f"{path}/silences", _SILENCE_SCHEMA, buckets)
+    spans = KeyedTable(feed.sparkSession, f"{path}/spans", _SPAN_SCHEMA, ["sensor_id", "first_at"], "sensor_id")
 
     def store(batch: DataFrame) -> None:
-        spans.merge(signs_of_life(batch, gap), lambda stored, new: active_spans(stored.unionByName(new), gap))
-        report.replace(silences(spans.read(), gap))
+        with cached(signs_of_life(batch, gap)) as signs:
+            known = spans.rows_of(signs.select("sensor_id"))
+            spans.revise(known, active_spans(known.unionByName(signs), gap))
 
-    return batchwise(feed.select("sensor_id", "received_at"), store, report.read)
+    return batchwise(feed.select("sensor_id", "received_at"), store, lambda: silences(spans.read(), gap))
 
 
 def fault_recovery_job(feed: DataFrame, path: str, within: timedelta = timedelta(hours=24)) -> StreamJob:
     """Keep each BAD message paired with the GOOD one that clears it, in `<path>/pairs`.
 
-    Messages are logged by measuring day, and a batch has the faults of the days within its reach paired
-    again. A stream-stream join would match every fault of a busy sensor with all its later messages.
+    Messages are logged by measuring day. A batch has the faults of its own channels paired again, on the days
+    within its reach. A stream-stream join would match every fault of a busy sensor with all its later messages.
     """
-    spark = feed.sparkSession
+    spark, place = feed.sparkSession, [*CHANNEL, "day"]
     messages = clean_readings(feed).where("status != 'UNKNOWN'")
     messages = messages.select("message_id", *CHANNEL, "measured_at", "status").dropna()
     log = PartitionedTable(spark, f"{path}/messages", messages.schema, by_day_of("measured_at"))
-    pairs = PartitionedTable(spark, f"{path}/pairs", _PAIR_SCHEMA, by_day_of("measured_at"))
-    reach = [timedelta(days) for days in range(math.ceil(within / timedelta(days=1)) + 1)]
+    pairs = KeyedTable(spark, f"{path}/pairs", _PAIR_SCHEMA, ["message_id"], by_day_of("measured_at"))
+    reach = math.ceil(within / timedelta(days=1))
 
     def store(batch: DataFrame) -> None:
+        def near_batch(days_after: int) -> DataFrame:
+            days = f"explode(sequence(date(measured_at) - {reach}, date(measured_at) + {days_after})) AS day"
+            return batch.selectExpr(*CHANNEL, days).distinct().withColumn("measured_at", F.col("day"))
+
+        def only_at(rows: DataFrame, places: DataFrame) -> DataFrame:
+            return lookup(rows.withColumn("day", F.to_date("measured_at")), places.select(place), place, "semi")
+
         with cached(batch):
             log.append_new(batch, ["message_id"])
-            fault_days = {day - offset for day in log.partitions_of(batch) for offset in reach}
-        nearby = log.read({day + offset for day in fault_days for offset in reach})
-        paired = fault_recoveries(nearby, within)
-        pairs.replace_partitions(paired.where(F.to_date("measured_at").isin(fault_days)))
+            faults, evidence = near_batch(0), near_batch(reach)
+            paired = fault_recoveries(only_at(log.read(log.partitions_of(evidence)), evidence), within)
+            pairs.revise(only_at(pairs.read(near=faults), faults), only_at(paired, faults))
 
     return batchwise(messages, store, pairs.read)

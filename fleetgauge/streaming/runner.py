@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.schema import FEED_SCHEMA
 from fleetgauge.session import apply_defaults
+from fleetgauge.sources.csv_files import named_lines
 from fleetgauge.sources.filesystem import require
 
 _STATE_DEFAULTS = {
@@ -34,8 +35,8 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 def read_uploads(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the `file_name` and `line_text` of the lines of CSV files as they arrive in a folder."""
     require(spark, folder, "Upload folder")
-    lines = spark.readStream.options(**_source_options(files_per_batch)).text(folder)
-    return lines.selectExpr("_metadata.file_name", "value AS line_text")
+    lines = spark.readStream.options(**_source_options(files_per_batch)).text(folder, lineSep="\n")
+    return named_lines(lines)
 
 
 @dataclass(frozen=True)

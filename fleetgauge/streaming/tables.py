@@ -9,9 +9,9 @@ from fleetgauge.operators.daily import DAY_TALLY_KEY, combine_days, daily_wide,
 from fleetgauge.operators.features import sensor_health
 from fleetgauge.operators.ingest import classify_lines
 from fleetgauge.operators.monthly import CHANNEL_MONTH, monthly_stats
-from fleetgauge.operators.skew import lookup
-from fleetgauge.schema import DAILY_SCHEMA, PROFILE_COLUMNS, typed
-from fleetgauge.sources.partitioned import PartitionedTable, by_date, by_hash_of, by_month_of
+from fleetgauge.schema import DAILY_SCHEMA, DAY_KEY, PROFILE_COLUMNS, typed
+from fleetgauge.sources.keyed import KeyedTable
+from fleetgauge.sources.partitioned import by_date
 from fleetgauge.sources.scratch import cached
 from fleetgauge.streaming.runner import StreamJob, appending, batchwise
 
@@ -50,23 +50,24 @@ def clean_feed_job(feed: DataFrame, path: str) -> StreamJob:
 
 
 def daily_wide_job(feed: DataFrame, path: str) -> StreamJob:
-    """Keep the daily table current, rewriting only the days that a batch touches.
+    """Keep the daily table current, writing only the rows of the sensors and days in a batch.
 
     A repeated message changes no maximum or minimum, so this needs no state besides the table itself.
     """
-    table = PartitionedTable(feed.sparkSession, path, DAILY_SCHEMA, by_date("ts_date"))
+    table = KeyedTable(feed.sparkSession, path, DAILY_SCHEMA, DAY_KEY, by_date("ts_date"))
 
     def store(batch: DataFrame) -> None:
-        table.merge(daily_wide(batch), lambda stored, days: combine_days(stored.unionByName(days)))
+        with cached(daily_wide(batch)) as days:
+            table.put(combine_days(table.rows_of(days.select(*DAY_KEY)).unionByName(days)))
 
     return batchwise(clean_readings(feed), store, table.read)
 
 
 def monthly_stats_job(feed: DataFrame, path: str) -> StreamJob:
-    """Keep monthly statistics current from running sums, without reading any message twice."""
+    """Keep monthly statistics current from running sums, without reading any message or stored row twice."""
     statistics = monthly_stats(each_once(clean_readings(feed)))
-    table = PartitionedTable(feed.sparkSession, path, statistics.schema, by_date("ts_month"))
-    return batchwise(statistics, lambda batch: table.upsert(batch, CHANNEL_MONTH), table.read)
+    table = KeyedTable(feed.sparkSession, path, statistics.schema, CHANNEL_MONTH, by_date("ts_month"))
+    return batchwise(statistics, table.put, table.read)
 
 
 def sensor_health_job(feed: DataFrame, path: str) -> StreamJob:
@@ -76,13 +77,12 @@ def sensor_health_job(feed: DataFrame, path: str) -> StreamJob:
     """
     spark = feed.sparkSession
     tallies = day_tallies(each_once(clean_readings(feed).where("sensor_id IS NOT NULL")), parameters=())
-    days = PartitionedTable(spark, f"{path}/days", tallies.schema, by_month_of("ts_date"))
-    sensors = PartitionedTable(spark, f"{path}/sensors", _HEALTH_SCHEMA, by_hash_of("sensor_id"))
+    days = KeyedTable(spark, f"{path}/days", tallies.schema, DAY_TALLY_KEY, "sensor_id")
+    sensors = KeyedTable(spark, f"{path}/sensors", _HEALTH_SCHEMA, ["sensor_id"], "sensor_id")
 
     def store(batch: DataFrame) -> None:
         with cached(batch):
-            days.upsert(batch, DAY_TALLY_KEY)
-            touched = lookup(days.read(), batch.select("sensor_id").distinct(), ["sensor_id"], "semi")
-            sensors.upsert(sensor_health(touched), ["sensor_id"])
+            days.put(batch)
+            sensors.put(sensor_health(days.rows_of(batch.select("sensor_id"))))
 
     return batchwise(tallies, store, sensors.read)
