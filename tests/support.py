@@ -1,12 +1,13 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
-from pyarrow import Table
+from pyarrow import Table, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,6 +74,20 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(result, rows)
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that a run of the query ends up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def rows_written(folder: Path) -> Iterator[list[int]]:
+    """Gives a list that afterwards holds the number of rows of each Parquet file that is new in the folder."""
+    before, counts = set(folder.rglob("*.parquet")), []
+    yield counts
+    counts.extend(parquet.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - before)
+
+
 def _plain(value):
     if isinstance(value, dict):
         return _plain(sorted(value.items()))

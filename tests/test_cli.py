@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from fleetgauge import cli
 from fleetgauge.cli import main
 
 
@@ -41,6 +42,41 @@ def test_list_summary_history_and_page_agree(run):
     assert [row["ts_date"] for row in page] == [row["ts_date"] for row in history]
 
 
+def test_facets_and_the_view_agree_with_the_history(run):
+    _, [sensor, *_] = run("facets --table demo --column sensor_id")
+    chosen = f"--table demo --sensor {sensor['sensor_id']}"
+    (_, history), (_, facets) = run(f"history {chosen}"), run(f"facets {chosen}")
+    assert [choice["location"] for choice in facets] == sorted({row["location"] for row in history})
+    _, view = run(f"view {chosen} --limit 3 --sort ts_date --descending")
+    assert [row["ts_date"] for row in view] == [row["ts_date"] for row in history[2::-1]]
+    assert view[0]["location_choices"] == sorted({row["location"] for row in history[:3]})
+    assert {row["status"] for row in view} <= {"Good", "Bad"}
+
+
+def test_a_long_result_must_be_saved_instead_of_printed(run, monkeypatch):
+    assert len(run("profile --table demo")[1]) == 92
+    monkeypatch.setattr(cli, "MAX_PRINTED_ROWS", 2)
+    assert run("facets --table demo --column sensor_id") == (1, [])
+
+
+def test_processing_can_discover_parameters_and_set_up_the_database_table(run, spark, tmp_path):
+    (tmp_path / "in.csv").write_text("s1,2024-01-01,Plant,oil_level,7,Good\r\n")
+    database = "--jdbc-url jdbc:derby:memory:tests;create=true --jdbc-driver org.apache.derby.jdbc.EmbeddedDriver"
+    line = f"process --input {tmp_path}/in.csv --output {tmp_path}/out --discover-parameters --table oiled {database}"
+    options = ["--jdbc-connections", "2", "--jdbc-truncate", "--jdbc-column-types", "sensor_id VARCHAR(9)"]
+    assert main([*line.split(), *options]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").first().mo_avg_oil_level == 7
+    assert run(f"facets --table oiled {database} --sensor s1 --column oil_level") == (0, [{"oil_level": 7}])
+
+
+def test_an_upload_is_withdrawn_by_its_file_name(spark, tmp_path):
+    for sensor, name in {"kept": "a.csv", "withdrawn": "b 1+1%.csv"}.items():
+        (tmp_path / name).write_text(f"{sensor},2024-01-01,Plant,Noise,1,Good\n")
+    line = f"withdraw --uploads {tmp_path}/*.csv --folder {tmp_path}/store --save {tmp_path}/out"
+    assert main([*line.split(), name]) == 0
+    assert [row.sensor_id for row in spark.read.parquet(f"{tmp_path}/out").collect()] == ["kept"]
+
+
 def test_failing_rules_give_the_whole_report_and_then_exit_code_1(run, small_dir):
     code, report = run(f"check --table demo --rules {small_dir}/check_rules.parquet")
     assert (code, len(report)) == (1, 20)
@@ -59,6 +95,9 @@ def test_a_load_ends_in_failure_only_if_a_check_does(run, folder, small_dir):
         "process --input {0}/missing --output {0}/out",
         "load --input {0}/features --table demo --jdbc-url jdbc:none",
         "history --table demo --sensor s --limit 0",
+        "view --table demo --sensor s --limit 10001",
+        "view --table demo",
+        "withdraw --folder {0}/missing some.csv",
         "sensors --table unknown",
         "write-raw --output {0}/out",
     ],
@@ -75,7 +114,10 @@ def test_wrong_input_gives_exit_code_1(run, folder, line):
         "upsert --input {data}/staged_days.parquet --output {out}",
         "gate --input {data}/staged_days.parquet --table passing --quarantine {out}",
         "conform --input {data}/staged_days.parquet --table fitting --quarantine {out}",
-        "stream daily-wide --input {data}/reading_feed.parquet --output {out} --checkpoint {out}-state",
+        "stream daily-wide --input {data}/reading_feed.parquet --output {out}-1 --checkpoint {out}-2 --save {out}",
+        "publish --input {data}/staged_days.parquet --table keyed --buckets 2 --quarantine {out}",
+        "replay --lines {data}/reading_lines.parquet --folder {out}-1 --save {out}",
+        "versions --append {data}/staged_days.parquet --folder {out}-1 --as-of 2024-01-01 --save {out}",
     ],
 )
 def test_a_job_writes_its_folder(run, spark, small_dir, tmp_path, line):

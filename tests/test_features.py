@@ -4,17 +4,27 @@ import statistics
 
 import pytest
 
+from fleetgauge.jobs import discovered
 from fleetgauge.operators.cleaning import clean_readings, dated_readings
-from fleetgauge.operators.daily import daily_peaks, daily_wide, discover_parameters, discovered_wide
+from fleetgauge.operators.daily import daily_peaks, daily_wide, discover_parameters
 from fleetgauge.operators.features import feature_table
 from fleetgauge.operators.ingest import parse_lines
+from fleetgauge.operators.profiling import column_profile
 from fleetgauge.operators.quality import quality_report
+from fleetgauge.operators.rules import check_rules
 from fleetgauge.operators.serving import sensor_list, sensor_summary
 from fleetgauge.operators.trends import with_streaks, with_trends
-from fleetgauge.schema import DECLARED_SCHEMA, FEATURE_SCHEMA, PROFILE_COLUMNS, SERVED_COLUMNS, monthly_columns
+from fleetgauge.schema import (
+    DECLARED_SCHEMA,
+    FEATURE_SCHEMA,
+    PROFILE_COLUMNS,
+    SERVED_COLUMNS,
+    TABLE_SCHEMAS,
+    monthly_columns,
+)
 from fleetgauge.sources.scratch import materialize
 from tests.awkward import awkward_readings
-from tests.support import NAN, assert_rows, clean, day, raw, reading, table
+from tests.support import INF, NAN, assert_rows, clean, day, raw, reading, table
 
 UPLOAD = """Sensor_ID,Date,Location,Parameter,Value,Status
 s1,2024-01-29,Hungary,Temperature,10.0,Good
@@ -107,15 +117,43 @@ def test_features_can_follow_the_parameters_in_the_data(spark):
     assert "temperature" not in row
 
 
-def test_clashing_parameter_names(spark):
+def test_clashing_parameter_names(spark, tmp_path):
     readings = clean(spark, [reading(parameter="ts_date"), reading(parameter="dust")])
-    assert discovered_wide(readings).columns == ["sensor_id", "ts_date", "Dust", "Ts_date_"]
+    discovered.store_daily_peaks(readings, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).columns == ["sensor_id", "ts_date", "Dust", "Ts_date_"]
     for parameters in (["Location"], ["Noise", "NOISE"]):
         with pytest.raises(ValueError, match="share a column name"):
             daily_wide(readings, parameters)
 
 
-def test_too_many_parameters_are_refused_rather_than_cut(spark, settings):
-    readings = clean(spark, [reading(parameter=name) for name in "abc"])
-    with settings({"spark.sql.pivotMaxValues": 2}), pytest.raises(ValueError, match="More than 2"):
-        discover_parameters(readings)
+@pytest.mark.parametrize("store", [discovered.store_daily_peaks, discovered.store_features])
+def test_any_number_of_parameters_is_stored_in_groups(spark, tmp_path, store):
+    names = ["A.b C", "Location", "Mo_avg_noise", "Mo_max_é", "Noise", "É"]
+    readings = clean(spark, [reading(parameter=name, value=float(place)) for place, name in enumerate(names)])
+    store(readings, str(tmp_path), group_size=2)
+    assert len(discovered.read_groups(spark, str(tmp_path))) == 3
+    cells = discovered.read_by_parameter(spark, str(tmp_path), ["max_value"])
+    assert_rows(cells, [("s1", day(1), name, float(place)) for place, name in enumerate(names)])
+
+    store(readings.where("parameter = 'É'"), str(tmp_path), group_size=2)
+    assert_rows(discovered.read_by_parameter(spark, str(tmp_path), ["max_value"]), [("s1", day(1), "É", 5.0)])
+
+
+def test_every_column_is_profiled_even_without_rows(spark):
+    rows = [("é😀", day(1), 1.0), ("", None, 3.0), ("", None, NAN), (None, day(2), -INF), ("B", None, None)]
+    days = table(spark, rows, "location string, ts_date date, `a.b` double")
+    numbers, texts = [None] * 5, [None] * 4
+    expected = [
+        ("a.b", 5, 1, 2, 1.0, 3.0, 2.0, 2**0.5, *texts),
+        ("location", 5, 1, *numbers, 3, "", "é😀", 2),
+        ("ts_date", 5, 3, *numbers, 2, "2024-01-01", "2024-01-02", 10),
+    ]
+    assert_rows(column_profile(days), expected)
+    counts = column_profile(days.limit(0)).select("total_rows", "null_count", "non_finite_count", "distinct_count")
+    assert_rows(counts, [(0, 0, 0, None), (0, 0, None, 0), (0, 0, None, 0)])
+
+
+def test_any_number_of_rules_is_run(spark):
+    rules = [(number, None, "id", "range", float(number % 5), None, True) for number in range(10_001)]
+    report = check_rules(spark.range(9), table(spark, rules, TABLE_SCHEMAS["check_rules"]))
+    assert dict(report.select("rule_id", "violations").collect()) == {number: number % 5 for number in range(10_001)}

@@ -5,19 +5,23 @@ import shutil
 from datetime import date, datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from fleetgauge.jobs import backfill, deliveries, end_to_end
 from fleetgauge.jobs.end_to_end import EndToEndRun, UnfinishedStepError, read_status
-from fleetgauge.jobs.load import check_and_load, load_and_check, load_parquet
+from fleetgauge.jobs.load import check_and_load, load_and_check, load_parquet, publish_keyed
 from fleetgauge.jobs.process import ProcessSummary, process_csv
 from fleetgauge.jobs.refresh import FeatureStore
+from fleetgauge.jobs.uploads import IngestedLines, UploadedFeatures
+from fleetgauge.jobs.versions import VersionedDays
 from fleetgauge.operators.daily import daily_wide
 from fleetgauge.operators.features import feature_table
 from fleetgauge.operators.quality import COMPLETENESS, UNIQUE_KEYS, Check, QualityError
 from fleetgauge.schema import FEATURE_SCHEMA, FEED_SCHEMA, TABLE_SCHEMAS
+from fleetgauge.sources.keyed import KeyedTable
 from fleetgauge.sources.partitioned import PartitionedTable
 from fleetgauge.sources.targets import CatalogTable, database_table
-from tests.support import assert_rows, clean, day, raw, reading, table
+from tests.support import assert_rows, clean, day, final_plan, raw, reading, rows_written, table
 
 DAY_COLUMNS = "sensor_id string, ts_date date, location string"
 
@@ -26,6 +30,10 @@ class Stop(BaseException):
     """Stands in for the job being killed."""
 
 
+def stop(*_):
+    raise Stop
+
+
 def embedded_table(name):
     """A table in Derby, which ships with Spark and runs inside its process."""
     return database_table("jdbc:derby:memory:tests;create=true", name, "org.apache.derby.jdbc.EmbeddedDriver")
@@ -52,6 +60,19 @@ def stop_during_swap(monkeypatch, folder):
     monkeypatch.setattr(PartitionedTable, "_save", stopping)
 
 
+def stop_before_commit(monkeypatch, folder):
+    """Make the next change to the keyed table in the folder write its rows and get no further."""
+    publish = KeyedTable._publish
+
+    def stopping(self, manifest):
+        if self.path != str(folder):
+            return publish(self, manifest)
+        monkeypatch.undo()
+        raise Stop
+
+    monkeypatch.setattr(KeyedTable, "_publish", stopping)
+
+
 def test_processing_replaces_the_folder_and_the_database_table(spark, tmp_path):
     (tmp_path / "in.csv").write_text("Sensor_ID,Date\ns1,2024-01-01,Plant,Noise,1,Bad\ns1,never,,,,\n")
     output, database = str(tmp_path / "out"), embedded_table("processed")
@@ -119,17 +140,17 @@ def test_a_run_goes_on_from_its_first_unfinished_step(spark, tmp_path, monkeypat
     def statuses():
         return [step.status for step in read_status(spark, flow.folder).values()]
 
-    def stop(*_):
-        raise Stop
-
+    first = [reading("first", parameter="Humidity"), reading("first")]
     with monkeypatch.context() as patched, pytest.raises(Stop):
         patched.setattr(end_to_end, "process_csv", stop)
-        flow.run(raw(spark, [reading("first", parameter="Humidity")]))
+        flow.run(raw(spark, first))
     assert statuses() == ["completed", "running", "idle"]
     with pytest.raises(UnfinishedStepError, match="the process step has not finished"):
         flow.load()
 
-    flow.run(raw(spark, [reading("not exported again")]))
+    with monkeypatch.context() as patched:
+        patched.setattr(end_to_end, "write_raw_csv", stop)
+        flow.run(raw(spark, first[::-1]))
     assert statuses() == ["completed"] * 3
     assert_rows(spark.table("whole_flow").select("sensor_id"), [("first",)])
 
@@ -139,6 +160,9 @@ def test_a_run_goes_on_from_its_first_unfinished_step(spark, tmp_path, monkeypat
     assert "check_critical_nulls" in read_status(spark, flow.folder)["load"].message
     assert_rows(spark.table("whole_flow").select("sensor_id"), [("second",)])
 
+    flow.run(raw(spark, [reading("corrected", parameter="Humidity")]))
+    assert_rows(spark.table("whole_flow").select("sensor_id"), [("corrected",)])
+
 
 def test_a_step_without_its_input_is_refused(spark, tmp_path):
     flow = EndToEndRun(spark, str(tmp_path), CatalogTable("never_loaded"))
@@ -148,20 +172,33 @@ def test_a_step_without_its_input_is_refused(spark, tmp_path):
     assert not spark.catalog.tableExists("never_loaded")
 
 
-def test_a_refresh_that_was_cut_short_loses_nothing_and_counts_nothing_twice(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stopped_at", ["month_tallies", "features"])
+def test_a_refresh_that_was_cut_short_loses_nothing_and_counts_nothing_twice(spark, tmp_path, monkeypatch, stopped_at):
     history = [reading(f"s{number}", on=5) for number in range(40)]
     late = [reading("s1", on=2, value=3.0, status="Bad"), reading("s1", on=5), reading(None), reading("new")]
     batch = table(spark, [(number, None, None, *row) for number, row in enumerate(late)] * 2, FEED_SCHEMA)
     store = FeatureStore(spark, str(tmp_path))
     store.build(raw(spark, history))
-    files = set(tmp_path.glob("features/*/*.parquet"))
 
-    stop_during_swap(monkeypatch, tmp_path / "features")
+    stop_before_commit(monkeypatch, tmp_path / stopped_at)
     with pytest.raises(Stop):
         store.apply(batch)
+    assert store.features.read().count() == 40
     store.apply(batch)
     assert_rows(store.features.read(), feature_table(clean(spark, history + late)))
-    assert files & set(tmp_path.glob("features/*/*.parquet"))
+
+
+def test_a_refresh_writes_only_the_rows_of_the_sensors_it_touches(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.build(raw(spark, [reading(f"s{number}", on) for number in range(1000) for on in (1, 2, 3)]))
+    files = set(tmp_path.rglob("*.parquet"))
+    batch = table(spark, [(number, None, None, *reading(f"s{number}", 2)) for number in range(50)], FEED_SCHEMA)
+    with rows_written(tmp_path) as anywhere, rows_written(tmp_path / "features") as features:
+        store.apply(batch)
+    # Besides the features, each message is one row of the batch, of the ids and of both kinds of tallies.
+    assert (sum(features), sum(anywhere)) == (150, 150 + 4 * 50)
+    assert files <= set(tmp_path.rglob("*.parquet"))
+    assert dict(store.features.read().groupBy("total_readings").count().collect()) == {3: 2850, 4: 150}
 
 
 def test_backfill_leaves_the_files_of_other_months_alone(spark, tmp_path):
@@ -175,6 +212,78 @@ def test_backfill_leaves_the_files_of_other_months_alone(spark, tmp_path):
     assert_rows(backfill.days_by_month(spark, str(tmp_path)).read(), daily_wide(clean(spark, history + late)))
 
 
+def test_two_late_batches_in_one_month_both_survive_a_backfill(spark, tmp_path):
+    history = raw(spark, [reading(on=1)])
+    backfill.store_by_month(history, str(tmp_path))
+    for number in (2, 3):
+        backfill.backfill_months(history, raw(spark, [reading(on=number)]), str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path)).select("ts_date"), [(day(1),), (day(2),), (day(3),)])
+
+
+def test_withdrawals_add_up_survive_a_stop_and_write_only_their_sensors(spark, tmp_path, monkeypatch):
+    files = {
+        "sound": [reading(f"s{number}") for number in range(40)],
+        "first": [reading("s1"), reading("s1", value=9.0, status="Bad"), reading("gone")],
+        "second": [reading("s2", on=2), reading(None)],
+    }
+    lines = [(name, ",".join(str(field or "") for field in row)) for name, rows in files.items() for row in rows]
+    uploads = UploadedFeatures(spark, str(tmp_path))
+    uploads.build(table(spark, lines, "file_name string, line_text string"))
+    stop_before_commit(monkeypatch, tmp_path / "features")
+    with pytest.raises(Stop):
+        uploads.withdraw(table(spark, [("first",)], "file_name string"))
+    with rows_written(tmp_path / "features") as written:
+        for names in (["second", "unknown"], ["first"]):
+            uploads.withdraw(table(spark, zip(names), "file_name string"))
+    assert sum(written) == 2 + 4
+    assert_rows(uploads.features.read(), feature_table(clean(spark, files["sound"])))
+
+
+def test_a_repaired_line_is_added_once_and_the_others_stay_in_quarantine(spark, tmp_path, monkeypatch):
+    lines = [("a", 1, "s1,2024-01-01,,,1,"), ("a", 2, "s1;2024-01-01;;;1;"), ("a", 3, "beyond repair")]
+    ingested = IngestedLines(spark, str(tmp_path))
+    ingested.build(table(spark, lines, TABLE_SCHEMAS["reading_lines"]))
+    stop_before_commit(monkeypatch, tmp_path / "quarantine")
+    with pytest.raises(Stop):
+        ingested.replay()
+    for _ in range(2):
+        assert_rows(ingested.replay().select("line_no", "repaired"), [(2, True), (3, False)])
+    assert_rows(ingested.readings.read().select("line_no"), [(1,), (2,)])
+    assert_rows(ingested.quarantine.read(), [(*lines[2], "malformed")])
+
+
+def test_versions_read_the_same_before_during_and_after_a_compaction(spark, tmp_path, monkeypatch):
+    versions, cutoff = VersionedDays(spark, str(tmp_path)), datetime(2024, 6, 2)
+    rows = staged(spark, *((number, number, "s1", day(1), None, 0.0) for number in (1, 2, 3)))
+    versions.append(rows.where("row_id > 1"))
+    with rows_written(tmp_path) as written:
+        versions.append(rows.union(staged(spark, (4, 1, "s1", day(40), None, 0.0))))
+    assert sum(written) == 2
+    assert_rows(versions.as_of(datetime(2024, 6, 1, 23)).select("row_id"), [(1,), (4,)])
+
+    stop_during_swap(monkeypatch, tmp_path)
+    with pytest.raises(Stop):
+        versions.compact(cutoff)
+    assert_rows(versions.as_of(cutoff).select("row_id"), [(2,), (4,)])
+    versions.compact(cutoff)
+    assert_rows(versions.as_of(cutoff).select("row_id"), [(2,), (4,)])
+    assert_rows(spark.read.parquet(str(tmp_path)).select("row_id"), [(2,), (3,), (4,)])
+
+
+def test_a_keyed_database_table_keeps_its_key_and_lengths_and_takes_filters(spark, tmp_path):
+    fitting = [("s1", day(1), "Plant"), ("", day(1), "y" * 100)]
+    rows = table(spark, [*fitting, (None, day(1), None), ("s" * 51, day(1), None)], DAY_COLUMNS)
+    database = embedded_table("keyed")
+    for _ in range(2):
+        assert publish_keyed(rows, database, str(tmp_path)) == {"missing_sensor_id": 1, "sensor_id_too_long": 1}
+    for refused in (fitting[0], ("s2", day(1), "y" * 101)):
+        with pytest.raises(Py4JJavaError, match="duplicate key|truncation"):
+            database.write(table(spark, [refused], DAY_COLUMNS), "append")
+    assert_rows(database.read(spark), fitting)
+    one = database.read(spark).where("sensor_id = 's1'")
+    assert "*EqualTo(sensor_id,s1)" in final_plan(one) and one.count() == 1
+
+
 def test_upserts_survive_a_stop_and_an_older_delivery(spark, tmp_path, monkeypatch):
     path = str(tmp_path)
     deliveries.store_keyed_days(daily_wide(clean(spark, [reading(parameter="Current"), reading(on=2)])), path)

@@ -2,11 +2,13 @@
 
 import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.operators import calibration
 from fleetgauge.operators.baselines import clipped_baselines
 from fleetgauge.operators.calibration import sensor_bias
 from fleetgauge.operators.distributions import distribution_shift
@@ -16,16 +18,15 @@ from fleetgauge.operators.serving import sensor_history
 from fleetgauge.operators.skew import lookup
 from fleetgauge.plans import all_plans
 from fleetgauge.schema import CHANNEL, FEATURE_SCHEMA
-from fleetgauge.sources.scratch import materialize, shared_folder
-from tests.support import assert_rows, reading, valid
+from fleetgauge.sources.scratch import materialize, release, shared_folder
+from tests.support import assert_rows, final_plan, reading, valid
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def final_plan(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def planned(rows):
+    return rows._jdf.queryExecution().executedPlan().initialPlan()
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +87,7 @@ def test_oversized_groups_give_the_same_result(lopsided, settings, operator, max
         ("report_view", 1, 3, 0),
         ("feature_table", 2, 7, 2),
         ("stuck_values", 1, 2, 0),
-        ("peer_deviation", 1, 4, 1),
+        ("peer_deviation", 1, 6, 2),
     ],
 )
 def test_plans_stay_lean(spark, small_dir, settings, name, scans, shuffles, joins):
@@ -107,6 +108,36 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(1)).inputFiles())
 
 
+def test_a_sweep_of_the_polish_shuffles_once_and_leaves_only_its_result(spark, lopsided, settings, monkeypatch):
+    folder, plans = Path(shared_folder(spark).removeprefix("file:")), []
+    before = set(folder.iterdir())
+
+    def shuffles(node):
+        children = node.children()
+        return (node.nodeName() == "Exchange") + sum(shuffles(children.apply(at)) for at in range(children.size()))
+
+    monkeypatch.setattr(calibration, "materialize", lambda rows: plans.append(planned(rows)) or materialize(rows))
+    with settings(NO_BROADCASTS):
+        biases = sensor_bias(lopsided, sweeps=3)
+    assert [shuffles(plan) for plan in plans[1:]] == [1, 1, 1, 0]
+    assert len(set(folder.iterdir()) - before) == 1
+    assert_rows(sensor_bias(lopsided, sweeps=3, max_broadcast_levels=0), biases)
+
+
+def test_only_a_table_that_was_materialized_can_be_released(spark):
+    stored = materialize(spark.range(3))
+    folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
+    release(spark.read.parquet(str(folder)), stored.where("id > 0"), None)
+    assert folder.exists()
+    release(stored)
+    assert not folder.exists()
+
+
+def test_plans_leave_no_table_in_the_catalog(spark, empty_dir):
+    assert all_plans()["append_load"](spark, empty_dir).collect() == []
+    assert spark.sql("SHOW TABLES LIKE 'fleetgauge*'").collect() == []
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)

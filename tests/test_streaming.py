@@ -11,7 +11,7 @@ from fleetgauge.plans import inputs, sql_definition
 from fleetgauge.schema import FEED_SCHEMA
 from fleetgauge.streaming import monitoring, tables
 from fleetgauge.streaming.runner import read_feed, read_uploads
-from tests.support import arrow_table, assert_matches_sql, assert_rows, reading
+from tests.support import arrow_table, assert_matches_sql, assert_rows, reading, rows_written
 
 DAY = 24 * 60
 JOBS = {
@@ -62,6 +62,31 @@ def test_order_batches_and_replays_do_not_matter(spark, awkward_dir, tmp_path, n
     assert_matches_sql(job.catch_up(before_commit(checkpoint, 1)), sql_definition(name), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "rows_per_message"),
+    [
+        ("stream_daily_wide", 1),
+        ("stream_monthly_stats", 1),
+        ("stream_sensor_health", 2),
+        ("stream_silent_sensors", 1),
+        ("stream_fault_recovery", 2),
+        ("stream_alarm_bursts", 2),
+    ],
+)
+def test_a_small_late_batch_writes_only_the_keys_it_changes(spark, tmp_path, name, rows_per_message):
+    def alarm(sensor, on):
+        return reading(f"s{sensor}", on, f"Site {sensor}", status="Bad")
+
+    history = [(on * DAY + sensor, alarm(sensor, on)) for on in range(0, 20, 2) for sensor in range(100)]
+    late = [(sensor * 2 * DAY + 200, alarm(sensor, sensor * 2)) for sensor in range(10)]
+    follow(spark, tmp_path, JOBS[name], history)
+    files = set(tmp_path.glob("table/**/*.parquet"))
+    with rows_written(tmp_path / "table") as written:
+        follow(spark, tmp_path, JOBS[name], late)
+    assert sum(written) == len(late) * rows_per_message
+    assert files <= set(tmp_path.glob("table/**/*.parquet"))
+
+
 def test_a_late_alarm_unites_two_bursts_and_leaves_earlier_ones(spark, tmp_path):
     job, bad = monitoring.alarm_bursts_job, reading(status="Bad")
     assert follow(spark, tmp_path, job, [(minute, bad) for minute in (-900, -25, 0, 60)]).count() == 3
