@@ -37,7 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents until each source has its share. A repeat keeps its document's id."""
-    _, plan = queries.production_mix(docs)
+    sizes, plan = queries.production_mix(docs)
+    release(sizes)
     return mixing.apply_mix(docs, plan, mixing.prose_quality())
 
 

@@ -65,7 +65,7 @@ def best_region(scores: Sequence[float]) -> tuple[int, int]:
 def label_by_markup(pages: DataFrame, max_pages: int = 5000) -> DataFrame:
     """Labelled pages for `fit_weights` where none were labelled by hand: those that declare their article.
 
-    They come from a repeatable sample of at most `max_pages` rows of `(page_id, html)`. Runs a job.
+    They come from a repeatable sample of at most `max_pages` ids of `(page_id, html)`. Runs a job.
     """
 
     @F.arrow_udf("array<int>")
@@ -73,9 +73,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 5000) -> DataFrame:
         articles = (read_page(source.as_py()).article for source in sources)
         return pa.array([[at.start, at.stop] if at else None for at in articles], pa.list_(pa.int32()))
 
-    # Ids are drawn apart from the pages, so that no page passes through the sample's final sort.
-    chosen = bounded_sample(pages.select("page_id").distinct(), "page_id", max_pages)
-    sample = pages.join(F.broadcast(chosen), "page_id", "semi").selectExpr(f"{_SOURCE} AS html")
+    sample = bounded_sample(pages, "page_id", max_pages).selectExpr(f"{_SOURCE} AS html")
     labelled = sample.withColumn("article", declared("html"))
     return labelled.selectExpr("html", "article[0] AS content_start", "article[1] AS content_end")
 

@@ -13,14 +13,14 @@ def uniform(seed: int | str, *key: str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 12) + 0.5) / float(2**52)
 
 
-def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """The `max_rows` rows whose keys draw lowest, or all if there are fewer. Runs a job.
+def bounded_sample(rows: DataFrame, key: str, max_keys: int) -> DataFrame:
+    """The rows of the `max_keys` keys that draw lowest, or of all keys if there are fewer. Runs a job.
 
-    Rows that stand no real chance are filtered out first, so the final sort stays small at any size.
+    Only keys are sorted, and only those that stand a real chance, so the work stays small at any size.
     """
-    draw = uniform("sample", key)
-    likely = (max_rows + 6 * max_rows**0.5 + 6) / max(rows.count(), 1)
-    return rows.where(draw <= likely).orderBy(draw, key).limit(max_rows)
+    keys, draw = rows.select(key).distinct(), uniform("sample", key)
+    likely = (max_keys + 6 * max_keys**0.5 + 6) / max(keys.count(), 1)
+    return rows.join(F.broadcast(keys.where(draw <= likely).orderBy(draw, key).limit(max_keys)), key, "semi")
 
 
 def with_total_before(rows: DataFrame, group: str, order: Sequence[str], amount: Column) -> DataFrame:

@@ -56,7 +56,7 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     """Keep the rows, with all their columns, whose id is the smallest of its group or is null."""
     groups = simhash_groups(documents, shingle_words, max_distance)
     copies = materialize(groups.where("doc_id != component_id").select("doc_id").distinct())
-    return lookup(documents, copies, ["doc_id"], "anti")
+    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "anti")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:

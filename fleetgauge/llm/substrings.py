@@ -33,7 +33,7 @@ from fleetgauge.llm.arrays import (
     text_chunks,
 )
 from fleetgauge.operators.skew import lookup
-from fleetgauge.sources.scratch import materialize_lean
+from fleetgauge.sources.scratch import materialize_lean, release
 
 _CHUNK_BYTES = 4 << 20
 _PHRASE_WORDS = 3
@@ -208,10 +208,13 @@ def _crowded_buckets(texts: DataFrame, window: int, buckets: int) -> np.ndarray:
             sent = windows.minimizers(windows.word_hashes())[~windows.repeated()] % buckets
             yield pa.record_batch(list(np.unique(sent.astype(np.int64), return_counts=True)), ["bucket", "load"])
 
-    loads = texts.mapInArrow(count, "bucket bigint, load bigint").groupBy("bucket").sum("load").toArrow()
-    load = np.zeros(buckets, np.float32)
-    load[loads[0].to_numpy()] = loads[1].to_numpy()
-    return load > _CROWDED * load.mean()
+    by_bucket = texts.mapInArrow(count, "bucket bigint, load bigint").groupBy("bucket")
+    loads = materialize_lean(by_bucket.agg(F.sum("load").alias("load")))
+    mean = loads.agg(F.sum("load") / buckets).scalar()
+    crowded = np.zeros(buckets, bool)
+    crowded[loads.where(F.col("load") > _CROWDED * mean).toArrow()["bucket"].to_numpy()] = True
+    release(loads)
+    return crowded
 
 
 def _settle_bucket(batches: Iterator[pa.RecordBatch], window: int, max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -7,12 +7,12 @@ hash table, and the others in a cache that each worker fills by encoding them. N
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
@@ -30,6 +30,7 @@ from fleetgauge.llm.sampling import bounded_sample
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _CHUNK_BYTES = 4 << 20
+_SAMPLE_TASKS = 4
 # The longest pre-tokens that the table and the caches hold.
 _KEY_BYTES, _CACHED_BYTES = 15, 64
 
@@ -59,10 +60,11 @@ def count_tokens(
     get a row each, and an empty table gives none.
     """
     model = Path(model_path).read_bytes()
-    _require_separable(sentencepiece.SentencePieceProcessor(model_proto=model))
+    encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
+    _require_separable(encoder)
     texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", TEXT_BYTES)
-    frequent = _frequent_pre_tokens(bounded_sample(texts, "doc_id", sample_documents), model, table_entries)
-    table = _hash_table(frequent["pre_token"].cast(pa.large_binary()).combine_chunks(), frequent["length"].to_numpy())
+    frequent = _frequent_pre_tokens(bounded_sample(texts, "doc_id", sample_documents), table_entries)
+    table = _hash_table(frequent, np.array(_encoded_lengths(encoder, frequent.to_numpy(zero_copy_only=False))))
     worker_lookup = per_worker(documents.sparkSession, _TwoTierLookup, model, *table, cache_entries)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,28 +136,31 @@ def _pre_tokens(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return *numbered_slices(data, offsets), np.searchsorted(offsets, text_offsets)
 
 
-def _encoded_lengths(encoder: sentencepiece.SentencePieceProcessor, pre_tokens) -> list[int]:
+def _encoded_lengths(encoder: sentencepiece.SentencePieceProcessor, pre_tokens: np.ndarray) -> list[int]:
     """The model adds the first space itself, except to an empty text; a lone space is one token."""
     words = [pre_token[1:] for pre_token in pre_tokens]
     return [len(ids) or 1 for ids in encoder.encode(words, num_threads=1)] if words else []
 
 
-def _frequent_pre_tokens(sample: DataFrame, model: bytes, entries: int) -> pa.Table:
-    """At most `entries` short pre-tokens that recur in a bounded sample, with their token counts."""
+def _frequent_pre_tokens(sample: DataFrame, entries: int) -> pa.Array:
+    """About the `entries` most frequent short pre-tokens of a sample. A few tasks each report as many at most."""
+    none = pa.schema({"pre_token": pa.binary(), "count": pa.int64()}).empty_table()
 
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
+    def most_frequent(counts: pa.Table) -> pa.Table:
+        totals = counts.group_by("pre_token", use_threads=False).aggregate([("count", "sum")])
+        return totals.rename_columns({"count_sum": "count"}).sort_by([("count", "descending")]).slice(0, entries)
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = none
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             indices, different, _ = _pre_tokens(chunk["text"].to_pylist())
-            counts = zip(different.to_numpy(zero_copy_only=False), np.bincount(indices).tolist())
-            seen.update({pre_token: count for pre_token, count in counts if len(pre_token) <= _KEY_BYTES})
-            if len(seen) > 2 * entries:
-                seen = Counter(dict(seen.most_common()[:entries]))
-        chosen = [pre_token for pre_token, count in seen.most_common()[:entries] if count > 1]
-        lengths = _encoded_lengths(sentencepiece.SentencePieceProcessor(model_proto=model), chosen)
-        yield pa.record_batch({"pre_token": pa.array(chosen, pa.binary()), "length": pa.array(lengths, pa.int8())})
-
-    return sample.repartition(1).mapInArrow(most_frequent, "pre_token binary, length tinyint").toArrow()
+            counts = pa.table([different, np.bincount(indices)], schema=none.schema)
+            short = counts.filter(pc.less_equal(pc.binary_length(different), _KEY_BYTES))
+            seen = most_frequent(pa.concat_tables([seen, short]))
+        yield from seen.to_batches()
+
+    reported = sample.repartition(_SAMPLE_TASKS).mapInArrow(report, "pre_token binary, count bigint").toArrow()
+    return most_frequent(reported)["pre_token"].cast(pa.large_binary()).combine_chunks()
 
 
 def _keys(pre_tokens: pa.Array) -> np.ndarray:

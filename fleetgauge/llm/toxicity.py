@@ -20,7 +20,6 @@ from pyspark.sql.types import DoubleType, StructType
 
 from fleetgauge.llm.arrays import TEXT_BYTES, offsets_of, run_bounds, text_chunks
 from fleetgauge.llm.sampling import bounded_sample
-from fleetgauge.operators.skew import lookup
 from fleetgauge.sources.scratch import materialize, materialize_counted, release
 
 _ORDERS = (3, 4, 5, 6)
@@ -75,15 +74,12 @@ def fit_toxicity(
     """
     known = labels.where("doc_id IS NOT NULL AND CAST(toxic AS INT) IN (0, 1)").groupBy("doc_id")
     known = known.agg(F.expr("double(max(CAST(toxic AS INT))) AS label"))
-    present = lookup(known, documents.select("doc_id").distinct(), ["doc_id"], "semi")
-    chosen, n_chosen = materialize_counted(bounded_sample(present, "doc_id", max_training_rows))
-    labelled = documents.selectExpr("doc_id", TEXT_BYTES).join(F.broadcast(chosen), "doc_id").drop("doc_id")
-    stored = materialize(labelled)
-    examples = stored.coalesce(max(1, math.ceil(n_chosen / _TRAINING_ROWS_PER_TASK)))
-    try:
-        return _fit(examples, max_features, penalty)
-    finally:
-        release(chosen, stored)
+    chosen = bounded_sample(known.join(documents.select("doc_id"), "doc_id", "semi"), "doc_id", max_training_rows)
+    labelled = documents.selectExpr("doc_id", TEXT_BYTES).join(F.broadcast(chosen), "doc_id")
+    examples, count = materialize_counted(labelled.drop("doc_id"))
+    model = _fit(examples.coalesce(max(1, math.ceil(count / _TRAINING_ROWS_PER_TASK))), max_features, penalty)
+    release(examples)
+    return model
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
