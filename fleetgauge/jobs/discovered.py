@@ -5,7 +5,8 @@ is the table's own folder. Any further ones lie in `_more/<number>` inside it, w
 A column's metadata gives the exact `parameter` that it belongs to, and which `cell` of it it is.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import count, takewhile
 
@@ -59,17 +60,16 @@ def read_groups(spark: SparkSession, path: str) -> list[DataFrame]:
 
 def read_by_parameter(spark: SparkSession, path: str, cells: Sequence[str]) -> DataFrame:
     """The stored table with a row per sensor, day and `parameter`. A cell without a column is null."""
+    types = ", ".join(f"{cell}: {'bigint' if cell == 'mo_count' else 'double'}" for cell in cells)
+    row_type = f"struct<parameter: string, {types}>"
 
     def by_parameter(group: DataFrame) -> DataFrame:
-        columns: dict[str, dict[str, str]] = {}
+        columns = defaultdict(lambda: dict.fromkeys(cells, F.lit(None)))
         for field in group.schema:
-            if "cell" in field.metadata:
-                columns.setdefault(field.metadata["parameter"], {})[field.metadata["cell"]] = quoted(field.name)
-        rows = (f"struct({literal(p)}, {', '.join(own.get(c, 'NULL') for c in cells)})" for p, own in columns.items())
-        types = ", ".join(f"{cell}: {'bigint' if cell == 'mo_count' else 'double'}" for cell in cells)
-        row_type = f"struct<parameter: string, {types}>"
-        typed_rows = ", ".join(f"CAST({row} AS {row_type})" for row in rows)
-        return group.selectExpr(*DAY_KEY, f"inline(CAST(array({typed_rows}) AS array<{row_type}>))")
+            if field.metadata.get("cell") in cells:
+                columns[field.metadata["parameter"]][field.metadata["cell"]] = F.col(quoted(field.name))
+        rows = [F.struct(F.lit(parameter), *own.values()).cast(row_type) for parameter, own in columns.items()]
+        return group.select(*DAY_KEY, F.inline(F.array(*rows).cast(f"array<{row_type}>")))
 
     return reduce(DataFrame.union, map(by_parameter, read_groups(spark, path)))
 
@@ -78,7 +78,9 @@ def _group_path(path: str, number: int) -> str:
     return f"{path}/_more/{number}" if number else path
 
 
-def _cells(parameters: Sequence[str], aggregates: Mapping[str, str], taken: set[str], spell) -> Iterator[Column]:
+def _cells(
+    parameters: Sequence[str], aggregates: Mapping[str, str], taken: set[str], spell: Callable[[str], str]
+) -> Iterator[Column]:
     """Each parameter's aggregates. A column name that is `taken`, in any case, gets underscores appended."""
     for parameter in parameters:
         for cell, aggregate in aggregates.items():
@@ -96,10 +98,12 @@ def _aggregated(readings: DataFrame, key: Sequence[str], cells: Iterator[Column]
 
 
 def _usual_features(readings: DataFrame, parameters: Sequence[str]) -> DataFrame:
-    features = feature_table(readings, parameters)
+    """The usual feature table, without the columns of the usual parameters that are not among these."""
+    features = feature_table(readings)
     metadata = {
         prefix + parameter.lower(): {"parameter": parameter, "cell": cell}
-        for parameter in parameters
+        for parameter in PARAMETERS
         for cell, prefix in FEATURE_CELLS.items()
     }
-    return features.select(*(F.col(name).alias(name, metadata=metadata.get(name)) for name in features.columns))
+    kept = [name for name in features.columns if name not in metadata or metadata[name]["parameter"] in parameters]
+    return features.select(*(F.col(name).alias(name, metadata=metadata.get(name)) for name in kept))

@@ -8,7 +8,6 @@ from fleetgauge.plans import inputs
 from fleetgauge.schema import TREND_PARAMETERS
 from fleetgauge.sources.csv_files import read_lines
 from fleetgauge.sources.scratch import scratch_folder
-from fleetgauge.sources.tables import read_table
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
