@@ -50,7 +50,8 @@ class FeatureStore:
         """Merge raw feed messages. A message counts once, however often it or its batch is applied."""
         require(self._spark, self._number_path, "Feature store")
         self._finish_last_batch()
-        unseen = lookup(clean_readings(batch).dropDuplicates(["message_id"]), self._ids.read(), ["message_id"], "anti")
+        seen = self._ids.rows_of(batch.select("message_id"))
+        unseen = lookup(clean_readings(batch).dropDuplicates(["message_id"]), seen, ["message_id"], "anti")
         unseen.write.parquet(self._batch_path, mode="overwrite")
         write_text(self._spark, self._number_path, str(self.features.version + 1))
         self._finish_last_batch()

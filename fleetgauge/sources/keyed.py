@@ -132,7 +132,9 @@ class KeyedTable:
         """Each key's rows or removal mark in the newest segment that has it, among those from the `first` on."""
         expression, parts = self._partitioning(manifest).expression, None
         if near is not None and manifest["segments"]:
-            parts = [row[0] for row in near.selectExpr(expression).distinct().collect()]
+            # A hash depends on the type of its input.
+            typed = {f.name: F.col(f.name).cast(f.dataType) for f in self.schema if f.name in near.columns}
+            parts = [row[0] for row in near.withColumns(typed).selectExpr(expression).distinct().collect()]
         wanted = "*" if parts is None else f"{{{','.join(map(str, parts))}}}"
         base, changes = [], []
         for age, segment in list(enumerate(manifest["segments"]))[first:]:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,8 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetgauge-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='fleetgauge-')}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
