@@ -22,7 +22,8 @@ LAYOUTS = {
     "unnamed sidebar": f"<div><p>{NOISE}</p></div><article>{STORY}</article><div><p>{NOISE}</p></div>",
     "furniture inside": f"""<main><article><header><h1>{TITLE}</h1></header><p>{FIRST}<div class="ad-slot">{NOISE}</div>
         <aside>{NOISE}</aside><p>{SECOND}<form>Write to us<textarea><p>here</textarea></form><p hidden>secret
-        <p style="display: none">secret</p></article><section id=comments><article>{NOISE}</article></section></main>""",
+        <p style="display: none">secret</p></article>
+        <section id=comments><article>{NOISE}</article></section></main>""",
     "named blocks": f"""<div id="cookie-notice">{NOISE}</div><div class="page has-sidebar"><div class=post>{STORY}</div>
         <div class="sidebar">{NOISE}</div><div class="userComments"><div>{NOISE}</div></div></div>""",
     "plain blocks": f"<div>{LINKS}</div><div>Hello</div><div>{STORY}</div><div>{LINKS}</div><div>All rights</div>",
