@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -64,6 +65,30 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture(scope="session")
+def running_cases(spark):
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, running_cases, tmp_path_factory):
+    """Run `check(folder, **parameters)` for all selected cases of this test at once, and wait for this case.
+
+    A tiny query is mostly planning, which keeps one core busy. The cases must not change session settings.
+    """
+    pool, outcomes = running_cases
+
+    def wait_for_own(check):
+        if request.node not in outcomes:
+            for case in (item for item in request.session.items if item.function is request.function):
+                outcomes[case] = pool.submit(check, tmp_path_factory.mktemp("case"), **case.callspec.params)
+        outcomes[request.node].result()
+
+    return wait_for_own
+
+
 def data_set(name):
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

@@ -140,7 +140,7 @@ def test_neighbors_are_exact_across_cells_shards_leaves_and_in_a_clump(spark, mo
     monkeypatch.setattr(neighbors, "_MAX_DEPTH", max_depth)
     coordinates = np.random.default_rng(0).standard_t(2, (size, 4)).round(1)
     coordinates[::3] = 0
-    points = pd.DataFrame(coordinates, index=[f"s{number:03}" for number in range(size)])
+    points = pd.DataFrame(coordinates, index=[f"s{number:04}" for number in range(size)])
     rows = table(spark, zip(points.index, coordinates.tolist(), strict=True), "sensor_id string, point array<double>")
     assert_true_neighbors(nearest_neighbors(rows, 5, cell_size), points)
     tree, shards = neighbors._grow_tree(rows, cell_size)

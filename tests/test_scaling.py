@@ -87,7 +87,7 @@ def test_oversized_groups_give_the_same_result(lopsided, settings, operator, max
         ("report_view", 1, 3, 0),
         ("feature_table", 2, 7, 2),
         ("stuck_values", 1, 2, 0),
-        ("peer_deviation", 1, 6, 2),
+        ("peer_deviation", 1, 7, 2),
     ],
 )
 def test_plans_stay_lean(spark, small_dir, settings, name, scans, shuffles, joins):

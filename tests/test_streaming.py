@@ -50,16 +50,19 @@ def before_commit(checkpoint, batch_id):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_order_batches_and_replays_do_not_matter(spark, awkward_dir, tmp_path, name):
-    messages = parquet.read_table(f"{awkward_dir}/reading_feed.parquet")
-    feed, checkpoint = tmp_path / "feed", tmp_path / "checkpoint"
-    feed.mkdir()
-    history = {"history": inputs.valid(spark, awkward_dir)} if name == "stream_alerts" else {}
-    job = JOBS[name](read_feed(spark, str(feed)), path=str(tmp_path / "table"), **history)
-    for batch_id in range(2):
-        parquet.write_table(messages[batch_id::2], feed / f"{batch_id}.parquet")
-        job.catch_up(str(checkpoint))
-    assert_matches_sql(job.catch_up(before_commit(checkpoint, 1)), sql_definition(name), awkward_dir)
+def test_order_batches_and_replays_do_not_matter(spark, awkward_dir, side_by_side, name):
+    def check(folder, name):
+        messages = parquet.read_table(f"{awkward_dir}/reading_feed.parquet")
+        feed, checkpoint = folder / "feed", folder / "checkpoint"
+        feed.mkdir()
+        history = {"history": inputs.valid(spark, awkward_dir)} if name == "stream_alerts" else {}
+        job = JOBS[name](read_feed(spark, str(feed)), path=str(folder / "table"), **history)
+        for batch_id in range(2):
+            parquet.write_table(messages[batch_id::2], feed / f"{batch_id}.parquet")
+            job.catch_up(str(checkpoint))
+        assert_matches_sql(job.catch_up(before_commit(checkpoint, 1)), sql_definition(name), awkward_dir)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(
@@ -73,18 +76,21 @@ def test_order_batches_and_replays_do_not_matter(spark, awkward_dir, tmp_path, n
         ("stream_alarm_bursts", 2),
     ],
 )
-def test_a_small_late_batch_writes_only_the_keys_it_changes(spark, tmp_path, name, rows_per_message):
-    def alarm(sensor, on):
-        return reading(f"s{sensor}", on, f"Site {sensor}", status="Bad")
-
-    history = [(on * DAY + sensor, alarm(sensor, on)) for on in range(0, 20, 2) for sensor in range(100)]
-    late = [(sensor * 2 * DAY + 200, alarm(sensor, sensor * 2)) for sensor in range(10)]
-    follow(spark, tmp_path, JOBS[name], history)
-    files = set(tmp_path.glob("table/**/*.parquet"))
-    with rows_written(tmp_path / "table") as written:
-        follow(spark, tmp_path, JOBS[name], late)
-    assert sum(written) == len(late) * rows_per_message
-    assert files <= set(tmp_path.glob("table/**/*.parquet"))
+def test_a_small_late_batch_writes_only_the_keys_it_changes(spark, side_by_side, name, rows_per_message):
+    def check(folder, name, rows_per_message):
+        def alarm(sensor, on):
+            return reading(f"s{sensor}", on, f"Site {sensor}", status="Bad")
+
+        history = [(on * DAY + sensor, alarm(sensor, on)) for on in range(0, 20, 2) for sensor in range(100)]
+        late = [(sensor * 2 * DAY + 200, alarm(sensor, sensor * 2)) for sensor in range(10)]
+        follow(spark, folder, JOBS[name], history)
+        files = set(folder.glob("table/**/*.parquet"))
+        with rows_written(folder / "table") as written:
+            follow(spark, folder, JOBS[name], late)
+        assert sum(written) == len(late) * rows_per_message
+        assert files <= set(folder.glob("table/**/*.parquet"))
+
+    side_by_side(check)
 
 
 def test_a_late_alarm_unites_two_bursts_and_leaves_earlier_ones(spark, tmp_path):

@@ -70,13 +70,14 @@ case(
     "location_stays",
     "stay_no, location, valid_from, last_seen, valid_to, days_of_data",
     [(1, "A", day(1), day(3), day(6), 2), (2, "B", day(6), day(6), day(7), 1), (3, "A", day(7), day(7), None, 1)],
-    readings=[reading(on=number, location=place) for number, place in {1: "A", 2: None, 3: "a", 6: "B", 7: "A"}.items()],
+    readings=[reading(on=on, location=place) for on, place in {1: "A", 2: None, 3: "a", 6: "B", 7: "A"}.items()],
 )
 case(
     "latest_values",
     "*",
     [("s1", "Noise", day(2), 7.0, 1, 3, day(1), 2.0), ("s2", "Noise", day(5), 1.0, 0, 0, None, None)],
-    readings=[*peaks({1: 2}), *peaks({1: 9, 2: 3}, status="Bad"), *peaks({2: 7}, status="?"), reading("s2", 5, status="?")],
+    readings=[*peaks({1: 2}), *peaks({1: 9, 2: 3}, status="Bad")]
+    + [*peaks({2: 7}, status="?"), reading("s2", 5, status="?")],
 )
 case(
     "calendar_fill",
@@ -161,7 +162,9 @@ case(
     "drift_trends",
     "sensor_id, days_of_data, slope_per_day, start_level, r_squared",
     [("s1", 3, 0.25, 1.5, 0.25), ("flat", 3, 0.0, 0.1, None)],
-    readings=peaks({1: 1, 3: 3, 5: 2}) + peaks({1: 0.1, 2: 0.1, 9: 0.1}, sensor="flat") + peaks({1: 1, 2: 2}, sensor="few"),
+    readings=peaks({1: 1, 3: 3, 5: 2})
+    + peaks({1: 0.1, 2: 0.1, 9: 0.1}, sensor="flat")
+    + peaks({1: 1, 2: 2}, sensor="few"),
 )
 case(
     "location_month_rollup",
@@ -303,7 +306,8 @@ case(
     "location_facets",
     "*",
     [("s1", ["", "Plant"]), ("s2", [])],
-    readings=[reading(), reading(location="Yard"), reading(on=2, location=""), reading("s2", location=None), reading(None)],
+    readings=[reading(), reading(location="Yard"), reading(on=2, location="")]
+    + [reading("s2", location=None), reading(None)],
 )
 case(
     "request_outcomes",
@@ -410,8 +414,11 @@ case(
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_worked_example(spark, tmp_path, name):
-    columns, expected, tables = CASES[name]
-    for table_name, schema in TABLE_SCHEMAS.items():
-        parquet.write_table(arrow_table(tables.get(table_name, []), schema), tmp_path / f"{table_name}.parquet")
-    assert_rows(all_plans()[name.split()[0]](spark, str(tmp_path)).selectExpr(*columns), expected)
+def test_worked_example(spark, side_by_side, name):
+    def check(folder, name):
+        columns, expected, tables = CASES[name]
+        for table_name, schema in TABLE_SCHEMAS.items():
+            parquet.write_table(arrow_table(tables.get(table_name, []), schema), folder / f"{table_name}.parquet")
+        assert_rows(all_plans()[name.split()[0]](spark, str(folder)).selectExpr(*columns), expected)
+
+    side_by_side(check)
