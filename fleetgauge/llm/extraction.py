@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.markup import INLINE_TAGS, PROSE_TAGS, Page, as_text, read_page
+from fleetgauge.llm.markup import INLINE_TAGS, PROSE_TAGS, Page, Token, as_text, read_page
 from fleetgauge.llm.sampling import bounded_sample
 
-# A feature is a zone and a symbol. The zone tells where a token lies relative to the article that its page
-# declares; every labelled token also counts as "undeclared", which teaches the weights for pages without one.
+# A feature is a zone and a symbol. The zone tells where a token lies relative to the best landmark that its page
+# has. A labelled page counts under each of its landmarks and under none, so it also teaches about poorer pages.
 Feature = tuple[str, str]
 
-_ZONES = ("inside", "outside", "undeclared")
+_ZONES = ("in article", "beside article", "in headed", "beside headed", "anywhere")
 _LAYOUT_TAGS = frozenset("article body center div head header html main section table".split())
 _TAGS = INLINE_TAGS | PROSE_TAGS | _LAYOUT_TAGS
 _WORD, _LINK_WORD, _OTHER_TAG = "#word", "#link word", "#other tag"
@@ -45,7 +45,7 @@ def main_text(weights: Mapping[Feature, float], html: str = "html") -> Column:
 def extract(source: str, weights: Mapping[Feature, float]) -> str:
     """`main_text` for one page."""
     page = read_page(source)
-    first, end = best_region([weights[feature] * count for feature, count in _features(page)])
+    first, end = best_region([weights[feature] * times for feature, times in next(_readings(page))])
     return as_text(page.tokens[first:end])
 
 
@@ -88,11 +88,7 @@ def fit_weights(labelled: DataFrame) -> dict[Feature, float]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for row in (row.as_py() for batch in batches for row in batch.drop_null().to_struct_array()):
-            page = read_page(row["html"])
-            for token, ((zone, symbol), times) in zip(page.tokens, _features(page)):
-                content = row["content_start"] <= token.offset < row["content_end"]
-                for counted_as in {zone, "undeclared"}:
-                    seen[counted_as, symbol, content] += times
+            seen.update(_labelled_features(read_page(row["html"]), range(row["content_start"], row["content_end"])))
         if seen:
             yield pa.record_batch([*zip(*seen), list(seen.values())], ["zone", "symbol", "content", "times"])
 
@@ -107,14 +103,14 @@ def _weights(seen: Counter) -> dict[Feature, float]:
     """Log-likelihood ratios in units of a plain word's, held to the sign and range that suit each symbol."""
     totals = Counter()
     for (zone, _, content), times in seen.items():
-        totals[content] += times * (zone == "undeclared")
+        totals[content] += times * (zone == "anywhere")
 
     def ratio(zone: str, symbol: str) -> float:
         content, other = (seen[zone, symbol, side] / totals[side] + 1 / totals.total() for side in (True, False))
         return math.log(content / other)
 
     trained = totals[True] and totals[False]
-    unit = max(ratio("undeclared", _WORD), 0.1) if trained else 1
+    unit = max(ratio("anywhere", _WORD), 0.1) if trained else 1
     weights = {}
     for zone in _ZONES:
         for symbol in (*_TAGS, _OTHER_TAG, _WORD, _LINK_WORD):
@@ -129,18 +125,35 @@ def _limits(zone: str, symbol: str) -> tuple[float, float, float]:
 
     Tags that any text may hold stay cheap even if the labelled articles happen to lack them.
     """
+    if symbol == _LINK_WORD and zone != "in article" or symbol == _WORD and zone == "beside article":
+        return _FAINT, _FAINT, 1.0
     if symbol in (_WORD, _LINK_WORD):
-        expected = zone == "inside" or zone == "undeclared" and symbol == _WORD
-        return (1.0, 1.0, 2.0) if expected else (_FAINT, _FAINT, 1.0)
+        return (0.1, 0.1, 1.0) if zone == "beside headed" else (1.0, 1.0, 2.0)
     lowest = -0.5 if symbol in INLINE_TAGS else -2.0 if symbol in PROSE_TAGS else -12.0
-    return lowest, -_FAINT if zone == "inside" else lowest / 4, -_FAINT
+    return lowest, {"in": -_FAINT, "anywhere": lowest / 4, "beside": lowest}[zone.split()[0]], -_FAINT
 
 
-def _features(page: Page) -> Iterator[tuple[Feature, int]]:
-    """Each token's feature, and how often it counts: a stretch of text once per word."""
-    for token in page.tokens:
-        zone = "undeclared" if page.article is None else "inside" if token.offset in page.article else "outside"
-        if token.tag:
-            yield (zone, token.tag if token.tag in _TAGS else _OTHER_TAG), 1
-        else:
-            yield (zone, _LINK_WORD if token.in_link else _WORD), token.words
+def _readings(page: Page) -> Iterator[list[tuple[Feature, int]]]:
+    """Each token's feature and how often it counts: relative to each landmark, the best first, and then to none."""
+    symbols = [_symbol(token) for token in page.tokens]
+    for name, offsets in (("article", page.article), ("headed", page.headed)):
+        if offsets:
+            zones = (f"in {name}" if token.offset in offsets else f"beside {name}" for token in page.tokens)
+            yield [((zone, symbol), times) for zone, (symbol, times) in zip(zones, symbols)]
+    yield [(("anywhere", symbol), times) for symbol, times in symbols]
+
+
+def _symbol(token: Token) -> tuple[str, int]:
+    """A tag counts once, and a stretch of text once per word."""
+    if token.tag:
+        return token.tag if token.tag in _TAGS else _OTHER_TAG, 1
+    return _LINK_WORD if token.in_link else _WORD, token.words
+
+
+def _labelled_features(page: Page, content: range) -> Counter:
+    """How often each zone and symbol occurs in the content and outside it."""
+    seen = Counter()
+    for reading in _readings(page):
+        for token, (feature, times) in zip(page.tokens, reading):
+            seen[*feature, token.offset in content] += times
+    return seen

@@ -16,6 +16,7 @@ INLINE_TAGS = frozenset(
 PROSE_TAGS = frozenset(
     "blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre tbody td th thead tr ul".split()
 )
+_PLAIN_TAGS = INLINE_TAGS | {"li", "p"}
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words in a class, id or role, that by convention mean something else than the main text.
 _FURNITURE_TAGS = frozenset(
@@ -28,6 +29,8 @@ _FURNITURE_WORDS = frozenset(
     " menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# The most words that a byline and a summary under a headline usually have.
+_SUMMARY_WORDS = 40
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -56,10 +59,15 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """The visible tokens, and the offsets between which the page itself says that its article lies."""
+    """The visible tokens, and the offsets of two elements that tend to hold the main text, if the page has them.
+
+    `article` is the one that the page declares as such. `headed` is the innermost one that has the headline and
+    a fair share of the words.
+    """
 
     tokens: list[Token]
     article: range | None
+    headed: range | None
 
 
 @dataclass(slots=True)
@@ -72,6 +80,8 @@ class _Element:
     in_article: bool
     last: int = 0
     has_end_tag: bool = False
+    words: int = 0
+    has_landmark: bool = False
 
 
 def read_page(source: str) -> Page:
@@ -80,31 +90,26 @@ def read_page(source: str) -> Page:
     words = [0, *accumulate(0 if token.in_link else token.words for token in tokens)]
     landmarks = [0, *accumulate(token.tag in ("main", "h1") for token in tokens)]
 
-    def held(totals: list[int], element: _Element) -> int:
-        return totals[element.last] - totals[element.first]
-
-    visible, candidates, position = [], [], 0
+    visible, shown, position = [], [], 0
     for element in elements:
         if element.first < position:
             continue
-        if element.kind != "furniture":
-            candidates.append(element)
-        # A wrapper around most of the page is no furniture, whatever it is called and even if never closed.
-        elif not (2 * held(words, element) > words[-1] and held(landmarks, element) or _is_all(element, words)):
-            visible += tokens[position : element.first]
-            if element.name not in INLINE_TAGS:
-                visible.append(Token(tokens[element.first].offset, "br"))
-            position = element.last + element.has_end_tag
+        element.words = words[element.last] - words[element.first]
+        element.has_landmark = landmarks[element.last] > landmarks[element.first]
+        if element.kind != "furniture" or _wraps_page(element, words[-1]):
+            shown.append(element)
+            continue
+        visible += tokens[position : element.first]
+        if element.name not in INLINE_TAGS:
+            visible.append(Token(tokens[element.first].offset, "br"))
+        position = element.last + element.has_end_tag
     visible += tokens[position:-1]
 
-    shown = sum(token.words for token in visible if not token.in_link)
-    for kind in ("article", "main"):
-        marked = [element for element in candidates if element.kind == kind and held(words, element)]
-        largest = max(marked, key=lambda element: held(words, element), default=None)
-        # A small one without the headline is a teaser for another page.
-        if largest and (held(landmarks, largest) or 3 * held(words, largest) >= shown):
-            return Page(visible, range(tokens[largest.first].offset + 1, tokens[largest.last].offset))
-    return Page(visible, None)
+    def inner_offsets(element: _Element | None) -> range | None:
+        return element and range(tokens[element.first].offset + 1, tokens[element.last].offset)
+
+    total = sum(token.words for token in visible if not token.in_link)
+    return Page(visible, inner_offsets(_article(shown, total)), inner_offsets(_headed(shown, total)))
 
 
 def as_text(tokens: list[Token]) -> str:
@@ -118,13 +123,30 @@ def as_text(tokens: list[Token]) -> str:
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
 
-def _is_all(element: _Element, words: list[int]) -> bool:
-    """Whether this is a form that holds every word of the page, as some frameworks write them."""
-    return element.name == "form" and words[element.first] == 0 and words[element.last] == words[-1] > 50
+def _wraps_page(element: _Element, total_words: int) -> bool:
+    """A wrapper around the page is no furniture, whatever it is called. Some frameworks put it all in a form."""
+    if element.has_landmark:
+        return 2 * element.words > total_words
+    return element.name == "form" and element.words == total_words > _SUMMARY_WORDS
+
+
+def _article(elements: list[_Element], total_words: int) -> _Element | None:
+    """The largest article. A small one without the headline is a teaser for another page."""
+    articles = (e for e in elements if e.kind == "article" and (e.has_landmark or 3 * e.words > total_words))
+    return max(articles, key=lambda element: element.words, default=None)
+
+
+def _headed(elements: list[_Element], total_words: int) -> _Element | None:
+    """The innermost element that has the headline and more than a summary; without a headline, the main part."""
+    headline = min((e for e in elements if e.name in ("h1", "h2")), key=lambda element: element.name, default=None)
+    if headline is None:
+        return next((element for element in elements if element.kind == "main"), None)
+    least = headline.words + max(total_words / 8, min(total_words / 3, _SUMMARY_WORDS))
+    return next((e for e in reversed(elements) if e.first < headline.first < e.last and e.words > least), None)
 
 
 def _scan(source: str) -> tuple[list[Token], list[_Element]]:
-    """All tokens, followed by one for the end, and the elements of a special kind in the order of the page."""
+    """All tokens, followed by one for the end, and the elements that may matter, in the order of the page."""
     tokens, elements, stack, depth = [], [], [], Counter()
     position = 0
 
@@ -159,7 +181,7 @@ def _scan(source: str) -> tuple[list[Token], list[_Element]]:
             in_article = bool(stack) and (stack[-1].in_article or stack[-1].kind in ("article", "main"))
             stack.append(_Element(name, _kind(name, attributes, in_article), len(tokens), in_article))
             depth[name] += 1
-            if stack[-1].kind:
+            if stack[-1].kind or name not in _PLAIN_TAGS:
                 elements.append(stack[-1])
         tokens.append(Token(match.start(), name))
     text_up_to(len(source))

@@ -2,6 +2,7 @@
 
 import html
 import random
+import re
 import time
 
 import pytest
@@ -29,6 +30,9 @@ LAYOUTS = {
     "plain blocks": f"<div>{LINKS}</div><div>Hello</div><div>{STORY}</div><div>{LINKS}</div><div>All rights</div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{FIRST}<br><br>{SECOND}<td>{LINKS}</table><div>Imprint</div>",
     "wrapping form": f"<body class=nav-open><form><div class=menu>{LINKS}</div><div>{STORY}</div></form>",
+    "unnamed prose around": f"<div><p>{NOISE}</div><div><div>{STORY}</div><div><div><p>{NOISE}</div></div></div>",
+    "blocks as paragraphs": f"<div><div><h2>{TITLE}</h2></div><div>{FIRST}</div><div>{SECOND}</div></div><p>The end",
+    "no headline": f"<div>{LINKS}</div><div><p>{TITLE}<p>{FIRST}<p>{SECOND}</div><div>{LINKS}</div><div>Imprint</div>",
     "teasers": f"<div>{STORY}</div><div><article><a href=x>Read this other story</a> now</article></div>",
     "scripts": f"<title>{NOISE}</title><script>t='</p><article>'</script><!-- <p>{NOISE} -->{STORY}<style>p{{}}",
 }
@@ -91,6 +95,12 @@ def test_null_empty_long_and_repeated_pages(spark, weights):
     assert fit_weights(label_by_markup(pages(spark, rows))).keys() == weights.keys()
 
 
+def test_the_scan_finds_the_article_when_no_element_is_named(weights, medium_dir):
+    sources = [source for (source,) in by_sql("SELECT html FROM pages", medium_dir, "pages")]
+    unnamed = [re.sub("<(/?)(article|div|footer|nav)[^>]*>", r"<\1div>", source) for source in sources]
+    assert sum(extract(a, weights) == extract(b, weights) for a, b in zip(sources, unnamed)) >= 0.9 * len(sources)
+
+
 def test_the_query_returns_each_pages_article(spark, small_dir):
     blocks = r"regexp_split_to_array(regexp_extract(html, '(?s)<article>(.*)</article>', 1), '<[^>]*>')"
     expected = []
