@@ -15,9 +15,16 @@ TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY) AS text"
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that working memory follows `max_bytes` plus one whole `text`."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for first, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // max_bytes)):
             yield batch.slice(first, end - first)
+        return_free_memory()
+
+
+def return_free_memory() -> None:
+    """Hand freed pages back to the system. A worker lives for many tasks, and would else stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def row_blocks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,7 @@ from fleetgauge.llm.arrays import (
 from fleetgauge.operators.skew import lookup
 from fleetgauge.sources.scratch import materialize_lean, release
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _PHRASE_WORDS = 3
 # Bounds the flags that are broadcast, one byte a bucket.
 _MAX_BUCKETS = 1 << 25
@@ -256,8 +256,8 @@ def _spans(doc_ids: np.ndarray, positions: np.ndarray, windows: np.ndarray, wind
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = (text.as_py() for text in batch["text"].cast(pa.large_binary()))
+    for batch in text_chunks(batches, _CHUNK_BYTES):
+        texts = batch["text"].cast(pa.large_binary()).to_pylist()
         kept, n_words, n_removed = zip(*map(_cut, texts, batch["spans"]))
         columns = {
             "doc_id": batch["doc_id"],

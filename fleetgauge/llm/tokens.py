@@ -8,6 +8,7 @@ hash table, and the others in a cache that each worker fills by encoding them. N
 import os
 import re
 from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -29,8 +30,9 @@ from fleetgauge.llm.arrays import (
 from fleetgauge.llm.sampling import bounded_sample
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _SAMPLE_TASKS = 4
+_ENCODED_AT_ONCE = 4096
 # The longest pre-tokens that the table and the caches hold.
 _KEY_BYTES, _CACHED_BYTES = 15, 64
 
@@ -138,8 +140,8 @@ def _pre_tokens(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 
 def _encoded_lengths(encoder: sentencepiece.SentencePieceProcessor, pre_tokens: np.ndarray) -> list[int]:
     """The model adds the first space itself, except to an empty text; a lone space is one token."""
-    words = [pre_token[1:] for pre_token in pre_tokens]
-    return [len(ids) or 1 for ids in encoder.encode(words, num_threads=1)] if words else []
+    blocks = batched((pre_token[1:] for pre_token in pre_tokens), _ENCODED_AT_ONCE)
+    return [len(ids) or 1 for words in blocks for ids in encoder.encode(list(words), num_threads=1)]
 
 
 def _frequent_pre_tokens(sample: DataFrame, entries: int) -> pa.Array:
@@ -147,8 +149,10 @@ def _frequent_pre_tokens(sample: DataFrame, entries: int) -> pa.Array:
     none = pa.schema({"pre_token": pa.binary(), "count": pa.int64()}).empty_table()
 
     def most_frequent(counts: pa.Table) -> pa.Table:
-        totals = counts.group_by("pre_token", use_threads=False).aggregate([("count", "sum")])
-        return totals.rename_columns({"count_sum": "count"}).sort_by([("count", "descending")]).slice(0, entries)
+        encoded = counts["pre_token"].combine_chunks().dictionary_encode()
+        totals = np.bincount(encoded.indices.to_numpy(), counts["count"].to_numpy()).astype(np.int64)
+        best = np.argsort(-totals)[:entries]
+        return pa.table([encoded.dictionary.take(best), totals[best]], schema=none.schema)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = none
