@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.skew import lookup
 
+_BANDS_PER_SECTION = 64
+
 
 def uniform(seed: int | str, *key: str) -> Column:
     """A draw strictly between 0 and 1 that depends on the key alone, so a repeated task draws the same."""
@@ -26,16 +28,20 @@ def bounded_sample(rows: DataFrame, key: str, max_keys: int) -> DataFrame:
 def with_total_before(rows: DataFrame, group: str, order: Sequence[str], amount: Column) -> DataFrame:
     """Add `total_before`, the sum of `amount` over the earlier rows of the group, without a task per group.
 
-    The rows bring a `band` column that cuts a group's order into consecutive stretches. Bands are summed
-    apart, and only their totals meet. About as many bands as rows in a band keep both steps small.
+    The rows bring a `band` number that cuts a group's order into consecutive stretches. Bands are summed apart,
+    then sections of consecutive bands, and only the sections' totals meet. About as many bands as rows in a band
+    keep every step small.
     """
 
-    def sum_before(value: Column, window) -> Column:
-        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    totals = rows.groupBy(group, "band").agg(F.sum(amount).alias("band_total"))
-    band_start = sum_before(F.col("band_total"), Window.partitionBy(group).orderBy("band"))
-    starts = totals.select(group, "band", band_start.alias("band_start"))
-    within = sum_before(amount, Window.partitionBy(group, "band").orderBy(*order))
-    placed = lookup(rows, starts, [group, "band"], "inner")
-    return placed.withColumn("total_before", F.col("band_start") + within).drop("band", "band_start")
+    def sum_before(value: Column | str, within: Sequence[str], *ordered_by: str) -> Column:
+        earlier = Window.partitionBy(group, *within).orderBy(*ordered_by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    section = F.floor(F.col("band") / _BANDS_PER_SECTION).alias("section")
+    bands = rows.groupBy(group, section, "band").agg(F.sum(amount).alias("total"))
+    sections = bands.groupBy(group, "section").agg(F.sum("total").alias("total"))
+    section_starts = sections.select(group, "section", sum_before("total", [], "section").alias("start"))
+    band_start = (F.col("start") + sum_before("total", ["section"], "band")).alias("start")
+    band_starts = lookup(bands, section_starts, [group, "section"], "inner").select(group, "band", band_start)
+    total_before = (F.col("start") + sum_before(amount, ["band"], *order)).alias("total_before")
+    return lookup(rows, band_starts, [group, "band"], "inner").select(*rows.columns, total_before)
