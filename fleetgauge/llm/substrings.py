@@ -102,7 +102,9 @@ def repeated_spans(documents: DataFrame, window: int = 13, bucket_bytes: int = 2
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _settle_bucket(batches, window, 2 * bucket_bytes)
 
-    return texts.mapInArrow(send, _PARCEL).groupBy("bucket").applyInArrow(settle, _SPANS)
+    # A task that is run again must settle the same windows as before, so its chunks may not depend on arrival.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    return ordered.mapInArrow(send, _PARCEL).groupBy("bucket").applyInArrow(settle, _SPANS)
 
 
 @dataclass(frozen=True)
