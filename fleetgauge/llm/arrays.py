@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 # A document's text as UTF-8 bytes, null being empty.
 TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY) AS text"
+# Tells apart the texts of rows that share an id.
+TEXT_HASH = "xxhash64(CAST(coalesce(text, '') AS BINARY))"
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -18,12 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fleetgauge.llm.arrays import (
     TEXT_BYTES,
+    TEXT_HASH,
     bytes_and_offsets,
     numbered_slices,
     offsets_of,
@@ -43,10 +44,10 @@ _MAX_BUCKETS = 1 << 25
 _CROWDED = 3
 # What one chunk of documents sends to one bucket. A `settled` run is known to be a repeat and brings no words.
 _PARCEL = (
-    "bucket bigint, doc_id array<bigint>, position array<int>, windows array<int>, settled array<boolean>,"
-    " words binary"
+    "bucket bigint, doc_id array<bigint>, variant array<bigint>, position array<int>, windows array<int>,"
+    " settled array<boolean>, words binary"
 )
-_SPANS = "doc_id bigint, start bigint, end bigint"
+_SPANS = "doc_id bigint, variant bigint, start bigint, end bigint"
 
 
 def remove_repeats(documents: DataFrame, window: int = 13, bucket_bytes: int = 2 << 20) -> DataFrame:
@@ -56,23 +57,27 @@ def remove_repeats(documents: DataFrame, window: int = 13, bucket_bytes: int = 2
     A cut takes the white space after its words along; all other spacing stays as it is.
 
     A null text stays null and has no words. Texts shorter than a window, and rows with a null id, are left
-    alone. Repeats within one document stay. Rows that share an id are one document and get the same cuts.
-    Texts of any length are read whole, and an empty table gives no rows.
+    alone. Repeats within one document stay. Rows that share an id take nothing from one another, and each is
+    cut by its own words. Texts of any length are read whole, and an empty table gives no rows.
     """
-    spans = repeated_spans(documents, window, bucket_bytes).groupBy("doc_id")
+    variant = _variant(documents)
+    spans = repeated_spans(documents, window, bucket_bytes, variant).groupBy("doc_id", "variant")
     # Stored first, so that the super-k-mers have left the disks before the texts are shuffled.
     cuts = materialize_lean(spans.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     others = F.struct("*").dropFields("text").alias("others")
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), others)
     schema = texts.selectExpr("*", "CAST(NULL AS BIGINT) AS n_words", "CAST(NULL AS BIGINT) AS n_removed").schema
-    return lookup(texts, cuts, ["doc_id"]).mapInArrow(_cut_batches, schema)
+    return lookup(texts.withColumn("variant", variant), cuts, ["doc_id", "variant"]).mapInArrow(_cut_batches, schema)
 
 
-def repeated_spans(documents: DataFrame, window: int = 13, bucket_bytes: int = 2 << 20) -> DataFrame:
+def repeated_spans(
+    documents: DataFrame, window: int = 13, bucket_bytes: int = 2 << 20, variant: Column | None = None
+) -> DataFrame:
     """The words covered by a window that also occurs in a document with a smaller id. Runs jobs.
 
-    Returns `doc_id, start, end` in words from 0, the end excluded; spans may overlap. Words are parted by
-    ASCII white space and compared unchanged. A bucket gets the windows of about `bucket_bytes` of text.
+    Returns `doc_id, variant, start, end` in words from 0, the end excluded; spans may overlap. `variant` is a
+    bigint that tells apart the texts of one id, by default their hash. Words are parted by ASCII white space
+    and compared unchanged. A bucket gets the windows of about `bucket_bytes` of text.
 
     Two things keep buckets even. Each task settles the repeats among its own documents before sending
     anything, which thins out copies. And the load of every bucket is counted beforehand: the windows of a
@@ -81,7 +86,8 @@ def repeated_spans(documents: DataFrame, window: int = 13, bucket_bytes: int = 2
     if window < 1:
         raise ValueError("A window needs at least one word")
     spark = documents.sparkSession
-    texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", TEXT_BYTES).where("doc_id IS NOT NULL")
+    variant = (F.expr(TEXT_HASH) if variant is None else variant).alias("variant")
+    texts = documents.select(F.col("doc_id").cast("bigint"), variant, F.expr(TEXT_BYTES)).where("doc_id IS NOT NULL")
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     # Several buckets to a partition even out the hashing of buckets to partitions.
     at_least = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -107,6 +113,12 @@ def repeated_spans(documents: DataFrame, window: int = 13, bucket_bytes: int = 2
     return ordered.mapInArrow(send, _PARCEL).groupBy("bucket").applyInArrow(settle, _SPANS)
 
 
+def _variant(documents: DataFrame) -> Column:
+    """The text's hash if any id is repeated. Else a constant does as well, and takes no room in a shuffle."""
+    repeated_ids = documents.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    return F.expr("0L" if repeated_ids.isEmpty() else TEXT_HASH)
+
+
 @dataclass(frozen=True)
 class _Windows:
     """The windows of some stretches of words: where each starts in `words`, and where in which document."""
@@ -116,24 +128,33 @@ class _Windows:
     vocabulary: pa.Array
     starts: np.ndarray
     doc_ids: np.ndarray
+    variants: np.ndarray
     positions: np.ndarray
 
     @classmethod
     def of_stretches(
-        cls, data: bytes, lengths: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray, width: int
+        cls,
+        data: bytes,
+        lengths: np.ndarray,
+        doc_ids: np.ndarray,
+        variants: np.ndarray,
+        positions: np.ndarray,
+        width: int,
     ) -> "_Windows":
         """`data` holds the stretches' words, each followed by one space."""
         word_ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" ")) + 1
         words, vocabulary = numbered_slices(data, np.concatenate([[0], word_ends]))
         counts = np.maximum(lengths - width + 1, 0)
         starts = ranges(offsets_of(lengths)[:-1], counts)
-        return cls(width, words, vocabulary, starts, np.repeat(doc_ids, counts), ranges(positions, counts))
+        places = np.repeat(doc_ids, counts), np.repeat(variants, counts), ranges(positions, counts)
+        return cls(width, words, vocabulary, starts, *places)
 
     @classmethod
     def of_documents(cls, chunk: pa.RecordBatch, width: int) -> "_Windows":
         texts = [b" ".join([*text.split(), b""]) for text in chunk["text"].to_pylist()]
         lengths = np.array([text.count(b" ") for text in texts])
-        return cls.of_stretches(b"".join(texts), lengths, chunk["doc_id"].to_numpy(), np.zeros_like(lengths), width)
+        places = chunk["doc_id"].to_numpy(), chunk["variant"].to_numpy(), np.zeros_like(lengths)
+        return cls.of_stretches(b"".join(texts), lengths, *places, width)
 
     def word_hashes(self) -> np.ndarray:
         """Hashes on which all tasks agree, unlike on the numbers in `words`."""
@@ -166,7 +187,7 @@ class _Windows:
     def runs(self, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first window and the number of windows of each run of neighbors that agree in the keys."""
         steps = np.arange(len(self.starts))
-        bounds = run_bounds(self.starts - steps, self.positions - steps, self.doc_ids, *keys)
+        bounds = run_bounds(self.starts - steps, self.positions - steps, self.doc_ids, self.variants, *keys)
         return bounds[:-1], np.diff(bounds)
 
     def parcels(self, bucket: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
@@ -183,6 +204,7 @@ class _Windows:
         columns = {
             "bucket": bucket[first[bounds[:-1]]],
             "doc_id": by_bucket(self.doc_ids[first]),
+            "variant": by_bucket(self.variants[first]),
             "position": by_bucket(self.positions[first].astype(np.int32)),
             "windows": by_bucket(counts.astype(np.int32)),
             "settled": by_bucket(settled[first]),
@@ -238,23 +260,27 @@ def _settle_bucket(batches: Iterator[pa.RecordBatch], window: int, max_bytes: in
     repeated = windows.repeated()
     first, counts = windows.runs(repeated)
     first, counts = first[repeated[first]], counts[repeated[first]]
-    yield _spans(windows.doc_ids[first], windows.positions[first], counts, window)
+    yield _spans(windows.doc_ids[first], windows.variants[first], windows.positions[first], counts, window)
 
 
 def _unpacked(parcels: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, _Windows]:
     """The spans that arrive settled, and the windows that are still to be compared."""
-    doc_ids, positions, counts, settled = (
+    doc_ids, variants, positions, counts, settled = (
         pc.list_flatten(parcels[name]).to_numpy(zero_copy_only=False)
-        for name in ("doc_id", "position", "windows", "settled")
+        for name in ("doc_id", "variant", "position", "windows", "settled")
     )
     data = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels["words"].to_pylist()))
-    windows = _Windows.of_stretches(data, np.where(settled, 0, counts + window - 1), doc_ids, positions, window)
-    return _spans(doc_ids[settled], positions[settled], counts[settled], window), windows
+    lengths = np.where(settled, 0, counts + window - 1)
+    windows = _Windows.of_stretches(data, lengths, doc_ids, variants, positions, window)
+    return _spans(doc_ids[settled], variants[settled], positions[settled], counts[settled], window), windows
 
 
-def _spans(doc_ids: np.ndarray, positions: np.ndarray, windows: np.ndarray, window: int) -> pa.RecordBatch:
+def _spans(
+    doc_ids: np.ndarray, variants: np.ndarray, positions: np.ndarray, windows: np.ndarray, window: int
+) -> pa.RecordBatch:
     starts = positions.astype(np.int64)
-    return pa.record_batch({"doc_id": doc_ids, "start": starts, "end": starts + windows + window - 1})
+    ends = starts + windows + window - 1
+    return pa.record_batch({"doc_id": doc_ids, "variant": variants, "start": starts, "end": ends})
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

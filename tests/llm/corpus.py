@@ -11,8 +11,9 @@ from tests.support import table
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "band bucket component_id copies copy count document draw end epochs file fingerprint key label n_links"
-    " n_removed n_words node others path position rank root score seed spans start target turns weight"
+    "band bucket component_id conversation copies copy count document draw end epochs file fingerprint first key"
+    " label n_links n_removed n_words node opening others path position rank root row said score seed spans start"
+    " stays target text_hash turns variant weight"
 ).split()
 
 

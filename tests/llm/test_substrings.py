@@ -60,7 +60,8 @@ def test_colliding_hashes_remove_nothing(spark, monkeypatch):
 def test_the_windows_of_a_common_minimizer_are_dealt_out(spark):
     pick = random.Random(0)
     rows = [(number, " ".join(pick.choices("ab", k=20))) for number in range(300)]
-    assert substrings._crowded_buckets(documents(spark, rows).selectExpr("doc_id", TEXT_BYTES), 13, 24).any()
+    texts = documents(spark, rows).selectExpr("doc_id", "0L AS variant", TEXT_BYTES)
+    assert substrings._crowded_buckets(texts, 13, 24).any()
     assert_exact(spark, rows, 13)
 
 
@@ -84,6 +85,20 @@ def test_odd_rows_and_the_spacing_that_stays(spark):
     assert_rows(cut.select("doc_id", "text", "n_words", "n_removed", "others.n_words"), expected)
 
 
+@pytest.mark.parametrize("window", [1, 3])
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark, window):
+    cases = [
+        (1, "a b c", "a b c"),
+        (2, "a b c x y z", "x y z"),
+        (2, "x y z a b c", "x y z "),
+        (2, "x y z u v w", "x y z u v w"),
+        (2, None, None),
+        (3, "u v w end", "end"),
+    ]
+    cut = remove_repeats(documents(spark, [case[:2] for case in cases]), window)
+    assert_rows(cut.select("doc_id", "text"), [(doc_id, kept) for doc_id, _, kept in cases])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short")]])
 def test_tables_without_a_window(spark, rows):
     assert_rows(remove_repeats(documents(spark, rows)).select("doc_id", "text"), rows)
