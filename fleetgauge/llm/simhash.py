@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fleetgauge.llm.arrays import TEXT_BYTES, run_bounds
+from fleetgauge.llm.arrays import TEXT_BYTES, TEXT_HASH, run_bounds
 from fleetgauge.llm.clusters import LINKS, cluster_roots, spanning_stars
 from fleetgauge.operators.skew import lookup, oversized_groups, split_off
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.scratch import materialize, release
 
 _SEED = 42
 _ALL_BITS = -1
@@ -38,37 +38,49 @@ def simhash_groups(
     lead to. Every link is found: a bucket above `max_bucket` fingerprints is split exactly, not cut short.
 
     Null and blank texts have fingerprint 0 and link like any other. Texts of any length are read whole.
-    Repeated rows get a row each. A row with a null id joins the group of its fingerprint if there is one, and
-    else gets none. An empty table gives no rows.
+    Repeated rows get a row each, and a shared id links nothing. A row with a null id links like any other, and
+    a group of only such rows has a null `component_id`. An empty table gives no rows.
     """
-    if shingle_words < 1 or not 0 <= max_distance < 16 or max_bucket < 2**max_distance:
-        raise ValueError("Expected shingle_words >= 1, max_distance from 0 to 15 and max_bucket >= 2 ** max_distance")
     prints = materialize(fingerprints(documents, shingle_words))
-    # Exact copies become one node here, however many they are.
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"))
-    buckets = _bounded_buckets(nodes, max_distance, max_bucket).repartition(*_BUCKET).sortWithinPartitions(*_BUCKET)
-    roots = cluster_roots(buckets.mapInArrow(partial(_links, max_distance=max_distance), LINKS))
-    groups = nodes.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) AS component_id")
-    return lookup(prints, groups, ["fingerprint"])
+    members = lookup(prints, _first_of_groups(prints, max_distance, max_bucket), ["fingerprint"])
+    return members.selectExpr("doc_id", "fingerprint", "first.doc_id AS component_id")
+
+
+def drop_near_copies(
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, max_bucket: int = 4096
+) -> DataFrame:
+    """Of each of the `simhash_groups`, keep one row with the smallest id, with all its columns. Runs jobs.
 
+    Rows that share an id are judged by their own texts, and a repeated row stays once. Where several rows of a
+    group have its smallest id, every run chooses the same. Rows with a null id are left alone.
+    """
+    prints = materialize(fingerprints(documents, shingle_words))
+    groups = _first_of_groups(prints, max_distance, max_bucket)
+    members = lookup(prints.where("doc_id IS NOT NULL"), groups, ["fingerprint"])
+    counted = members.groupBy("doc_id", "text_hash", F.expr("struct(doc_id, text_hash) = first AS stays")).count()
+    copies = materialize(counted.where("count > 1 OR NOT stays").drop("count"))
+    release(prints, groups)
 
-def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep the rows, with all their columns, whose id is the smallest of its group or is null."""
-    groups = simhash_groups(documents, shingle_words, max_distance)
-    copies = materialize(groups.where("doc_id != component_id").select("doc_id").distinct())
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "anti")
+    key = ["doc_id", "text_hash"]
+    rows = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT_HASH} AS text_hash", "struct(*) AS row")
+    kept, repeated = rows.join(copies, key, "anti"), copies.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, key, "semi").groupBy(key).agg(F.min_by("row", F.to_json("row"))))
+    return kept.select("row.*")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Return `doc_id` and `fingerprint`, whose 64 bits are held in a signed integer."""
+    """Return `doc_id`, a `text_hash`, and the `fingerprint`, whose 64 bits are held in a signed integer."""
+    if shingle_words < 1:
+        raise ValueError("A shingle needs at least one word")
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(text.as_py(), shingle_words) for text in batch["text"]], np.int64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints})
+            prints = pa.array([fingerprint(text.as_py(), shingle_words) for text in batch["text"]], pa.int64())
+            yield batch.drop_columns("text").append_column("fingerprint", prints)
 
-    texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", TEXT_BYTES)
-    return texts.mapInArrow(of_batches, "doc_id bigint, fingerprint bigint")
+    texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT_HASH} AS text_hash", TEXT_BYTES)
+    return texts.mapInArrow(of_batches, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -86,6 +98,23 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(votes > 0).tobytes(), "little", signed=True)
 
 
+def _first_of_groups(prints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
+    """A stored row per different `fingerprint`, with the `first (doc_id, text_hash)` of its group."""
+    if not 0 <= max_distance < 16 or max_bucket < 2**max_distance:
+        raise ValueError("Expected max_distance from 0 to 15 and max_bucket >= 2 ** max_distance")
+    # Exact copies become one node here, however many they are.
+    first = F.expr("min(IF(doc_id IS NULL, NULL, struct(doc_id, text_hash))) AS first")
+    nodes = materialize(prints.groupBy("fingerprint").agg(first))
+    buckets = _bounded_buckets(nodes, max_distance, max_bucket).repartition(*_BUCKET).sortWithinPartitions(*_BUCKET)
+    roots = cluster_roots(buckets.mapInArrow(partial(_links, max_distance=max_distance), LINKS))
+    rooted = nodes.join(roots, F.expr("fingerprint = node"), "left")
+    rooted = rooted.selectExpr("fingerprint", "first", "coalesce(root, fingerprint) AS root")
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    groups = materialize(lookup(rooted.drop("first"), firsts, ["root"], "inner").drop("root"))
+    release(nodes, roots)
+    return groups
+
+
 def _parts(mask: int, count: int) -> list[int]:
     """Deal the set bits of a signed mask into `count` masks of neighboring bits."""
     bits = np.left_shift(1, np.arange(64))
@@ -101,7 +130,7 @@ def _bounded_buckets(nodes: DataFrame, max_distance: int, max_bucket: int) -> Da
         for start, (first, second) in enumerate(zip(ring, ring[1:] + ring[:1]))
         for quarter in _parts(second, 4)
     ]
-    entries, bounded = nodes.select("fingerprint", "node", F.inline(F.array(*masks))), []
+    entries, bounded = nodes.select("fingerprint", F.inline(F.array(*masks))), []
     while True:
         keyed = entries.withColumn("bits", F.expr("fingerprint & mask"))
         ordinary, crowded = split_off(keyed, oversized_groups(keyed, _BUCKET, max_bucket))
@@ -135,7 +164,7 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Connect the close fingerprints of each bucket, with at most one link per entry."""
     for rows in _whole_buckets(batches):
-        nodes = rows["node"].to_numpy()
+        nodes = rows["fingerprint"].to_numpy()
         a = b = nodes[:0]
         for left, right in _close_pairs(rows, max_distance):
             a, b = np.concatenate([a, nodes[left]]), np.concatenate([b, nodes[right]])

@@ -52,7 +52,7 @@ def test_every_link_is_found_also_in_crowded_buckets(spark, monkeypatch, setting
     for _ in range(400):
         prints += [alone := pick.getrandbits(64), flipped(alone, pick.choice([distance, distance, distance + 1]))]
     given = table(spark, enumerate(map(signed, prints)), "doc_id bigint, fingerprint bigint")
-    monkeypatch.setattr(simhash, "fingerprints", lambda *_: given)
+    monkeypatch.setattr(simhash, "fingerprints", lambda *_: given.selectExpr("*", "0L AS text_hash"))
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 500}):
         found = simhash.simhash_groups(given, max_distance=distance, max_bucket=max_bucket).drop("fingerprint")
     assert dict(found.collect()) == all_pairs_groups(dict(enumerate(prints)), distance)
@@ -71,6 +71,20 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(simhash.drop_near_copies(rows), rows.where("doc_id IS DISTINCT FROM 5"))
 
 
+def test_a_shared_id_links_nothing_and_a_null_id_can_bridge(spark, monkeypatch):
+    far = 0xFFFF << 32
+    rows = [(2, 0b0, 2), (None, 0b111, 2), (5, 0b111111, 2), (5, far, 5), (9, far + 1, 5), (None, -1, None)]
+    given = table(spark, [row[:2] for row in rows], "doc_id bigint, fingerprint bigint")
+    monkeypatch.setattr(simhash, "fingerprints", lambda *_: given.selectExpr("*", "0L AS text_hash"))
+    assert_rows(simhash.simhash_groups(given), rows)
+
+
+def test_a_repeated_row_stays_once_and_a_copy_takes_no_other_text_along(spark):
+    kept = [(1, "a b c d"), (2, "the only text of its kind"), (3, None)]
+    rows = documents(spark, [*kept, (1, "a b c d"), (2, "A b c d"), (3, None), (4, "")])
+    assert_rows(simhash.drop_near_copies(rows), documents(spark, kept))
+
+
 def test_an_empty_table_gives_no_groups(spark):
     assert simhash.simhash_groups(documents(spark, [])).collect() == []
 
