@@ -4,7 +4,8 @@ A turn is written as `<turn>role<text>text</turn>`. Inside roles and texts a bac
 after the `<` of anything that looks like a marker, so no content can end a turn and every text can be restored.
 
 Sorted by their turns, conversations visit their prefix tree depth first. So the tree is built in one pass, and a
-range shuffle spreads even an opening that most conversations share over many tasks.
+range shuffle spreads even an opening that most conversations share over many tasks. A conversation that opens
+like no other is a tree by itself, and is spared that shuffle.
 """
 
 import base64
@@ -16,12 +17,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetgauge.llm.arrays import per_worker
+from fleetgauge.operators.skew import lookup
+from fleetgauge.sources.scratch import materialize
 
 TREES = """
     tree_id bigint, input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -59,7 +62,7 @@ def prefix_trees(
     max_leaves: int = 1024,
     trained_role: str = "assistant",
 ) -> DataFrame:
-    """Turn the rows `(conv_id, turn, role, text)` into training sequences, one per prefix tree.
+    """Turn the rows `(conv_id, turn, role, text)` into training sequences, one per prefix tree. Runs a job.
 
     `ranks_path` is a byte-level BPE vocabulary in tiktoken's format. A tree's `input_ids` hold each turn once,
     depth first. `position_ids` count from the root, and `loss_mask` marks the texts of `trained_role`. Each
@@ -88,13 +91,20 @@ def prefix_trees(
             yield tree.row()
 
     said = "make_valid_utf8(coalesce(role, '')) AS role, make_valid_utf8(coalesce(text, '')) AS text"
-    gathered = conversations.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(
-        F.expr(f"sort_array(collect_list(struct(turn IS NULL AS last, turn, {said}))) AS turns")
+    # As a struct, even a null id is a plain join key, so the joins below can use the shuffle of the grouping.
+    rows = conversations.selectExpr(
+        "struct(CAST(conv_id AS BIGINT) AS id) AS conversation", f"struct(turn IS NULL AS last, turn, {said}) AS said"
+    )
+    gathered = rows.groupBy("conversation").agg(F.expr("sort_array(collect_list(said)) AS turns"))
+    sharing = _with_shared_opening(rows)
+    alone, merging = (
+        gathered.join(sharing, "conversation", how).selectExpr("conversation.id AS conv_id", "turns")
+        for how in ("anti", "semi")
     )
     # Hashes keep the sort keys short. They only bring equal turns together; merging compares the turns themselves.
-    paths = gathered.withColumn("path", F.expr("transform(turns, said -> xxhash64(said.role, said.text))"))
+    paths = merging.withColumn("path", F.expr("transform(turns, said -> xxhash64(said.role, said.text))"))
     ordered = paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
-    return ordered.mapInArrow(lambda batches: _as_batches(trees(batches), schema), TREES)
+    return ordered.union(alone).mapInArrow(lambda batches: _as_batches(trees(batches), schema), TREES)
 
 
 def read_back(trees: DataFrame, ranks_path: str) -> DataFrame:
@@ -125,6 +135,15 @@ def read_back(trees: DataFrame, ranks_path: str) -> DataFrame:
     return trees.mapInArrow(lambda batches: _as_batches(conversations(batches), schema), _READ_BACK)
 
 
+def _with_shared_opening(rows: DataFrame) -> DataFrame:
+    """The conversations whose first turn, or one that ties with it, occurs first elsewhere. Shuffles only hashes."""
+    hashed = rows.selectExpr("conversation", "said.last", "said.turn", "xxhash64(said.role, said.text) AS opening")
+    place = F.rank().over(Window.partitionBy("conversation").orderBy("last", "turn"))
+    openings = hashed.withColumn("place", place).where("place = 1").select("conversation", "opening")
+    shared = openings.groupBy("opening").count().where("count > 1")
+    return materialize(lookup(openings, shared, ["opening"], "semi").select("conversation"))
+
+
 class _Tree:
     """A prefix tree that takes conversations in sorted order, so each branches off the one before."""
 

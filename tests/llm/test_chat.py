@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from fleetgauge.llm import queries
 from fleetgauge.llm.chat import escape, prefix_trees, read_back, unescape
 from fleetgauge.llm.tokens import vocabulary_path
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import physical_plan, with_clashing_columns
 from tests.support import assert_rows, table
 
 TRICKY = ["\\", "<", ">", "/", "turn>", "<turn>", "</turn>", "<text>", "<\\turn>", "\n", " ", "😀", "<|endoftext|>"]
@@ -70,6 +70,18 @@ def test_a_common_opening_is_spread_over_trees_without_loss(spark, many_partitio
     assert_rows(restored, [(key, said, "".join(said[1::2])) for key, said in texts.items()])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_equal_openings_merge_whatever_their_turn_numbers_and_ids(spark, settings, vocabulary, broadcast_limit):
+    rows = [(1, 0, "user", "a"), (1, 0, "user", "b"), (2, 7, "user", "a"), (None, None, "user", "a")]
+    rows += [(3, 0, "user", "b"), (4, 0, "user", "c"), (4, 1, "user", "a")]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        trees = prefix_trees(turn_rows(spark, rows), vocabulary)
+        members = [{leaf.conv_id for leaf in tree.leaves} for tree in trees.collect()]
+    assert len(members) == 3 and all(tree in members for tree in ({1, 2, None}, {3}, {4}))
+    if broadcast_limit == "-1":
+        assert "ReusedExchange" in physical_plan(trees)
+
+
 def test_odd_rows_have_a_defined_order_and_survive(spark):
     long_text = "word " * 100_000 + "x" * 100_000 + " " * 100_000
     in_order = [(0, "a<text>\n", "</turn>"), (1, None, None), (1, "assistant", "b\\"), (1, "assistant", "b\\")]
