@@ -10,19 +10,23 @@ High-Dimensional Spaces" (1998).
 import io
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.vectors import as_matrix, finite_vectors
-from fleetgauge.sources.scratch import materialize, materialize_counted, release
+from fleetgauge.sources.scratch import materialize, materialize_counted, release, scratch_folder
 
 _CELLS = 256
 # The most bounds that a scan holds at a time.
 _SCAN_BOUNDS = 1 << 20
+# About the most numbers, of eight bytes each, that a block of queries and its results take in a task.
+_BLOCK_NUMBERS = 1 << 23
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -36,12 +40,14 @@ def fixed_point(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, file_rows: int = 8192, query_rows: int = 8192
+    queries: DataFrame, candidates: DataFrame, k: int = 10, file_rows: int = 8192, query_rows: int = 65_536
 ) -> DataFrame:
     """Each query's `k` best candidates, as `query_id, rank, vec_id, score`. Runs jobs.
 
-    Both tables hold `(vec_id, embedding)` with integer components. A task searches one file of about
-    `file_rows` candidates for one block of about `query_rows` queries, and returns `k` rows per query.
+    Both tables hold `(vec_id, embedding)` with integer components. The candidates are stored once, in files of
+    about `file_rows`. The queries are broadcast a block at a time: about `query_rows` of them, or fewer if those
+    would pass 64 MB. A task scans its files where they lie and returns `k` rows per query, so the search
+    shuffles no vector, and each block's results are stored before the next begins.
 
     Ties go to the smaller id, and a query never finds its own id. With fewer than `k` candidates it gets all.
     A row takes no part if its id, its vector or a component is null, or if its score with itself would not
@@ -50,33 +56,27 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    files, n_files = approximation_files(candidates, file_rows)
-    asked, n_queries = materialize_counted(_scorable(queries))
-    n_blocks = max(1, math.ceil(n_queries / query_rows))
-
-    def search(file: pa.Table, block: pa.Table) -> pa.Table:
-        hits = [np.empty((0, 3), np.int64)]
-        for content in file["content"]:
-            found = ApproximationFile.from_bytes(content.as_py()).search(
-                block["vec_id"].to_numpy(), as_matrix(block["embedding"], np.int64), k
-            )
-            hits.extend(rows for rows, _ in found)
-        return pa.table(list(np.concatenate(hits).T), ["query_id", "vec_id", "score"])
-
-    tile = ("file", "block")
-    files = files.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    asked = asked.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(n_blocks)))
-    asked = asked.withColumn("file", F.explode(F.sequence(F.lit(0), F.lit(n_files - 1))))
-    # Tiles are small for the work they take, so the number of tasks is not left to their size in bytes.
-    tasks = min(n_files * n_blocks, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (files, asked))
+    spark = queries.sparkSession
+    files = approximation_files(candidates, file_rows)
+    asked = materialize(_scorable(queries))
+    n_queries, width = asked.selectExpr("count(*)", "coalesce(max(size(embedding)), 0)").first()
+    n_blocks = math.ceil(max(1, n_queries / query_rows, n_queries * (width + 3 * k) / _BLOCK_NUMBERS))
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = left.cogroup(right).applyInArrow(search, _HITS).select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    matches = f"{scratch_folder(spark, 'matches')}/rows"
+    for number in range(n_blocks):
+        rows = asked.where(F.pmod(F.hash("vec_id"), F.lit(n_blocks)) == number).toArrow()
+        block = spark.sparkContext.broadcast((rows["vec_id"].to_numpy(), as_matrix(rows["embedding"], np.int64)))
+        hits = files.mapInArrow(partial(_search_files, block=block, k=k), _HITS)
+        ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        ranked.write.parquet(matches, mode="append")
+        block.destroy()
+    release(files, asked)
+    return spark.read.schema(ranked.schema).parquet(matches)
 
 
-def approximation_files(candidates: DataFrame, file_rows: int) -> tuple[DataFrame, int]:
-    """Index every usable vector. Returns a stored row `(file, content)` per file, and how many there may be."""
+def approximation_files(candidates: DataFrame, file_rows: int) -> DataFrame:
+    """Index every usable vector. Returns a stored row `(file, content)` per file."""
 
     def build(key: tuple, rows: pa.Table) -> pa.Table:
         file = ApproximationFile.of(rows["vec_id"].to_numpy(), as_matrix(rows["embedding"], np.int64))
@@ -87,7 +87,7 @@ def approximation_files(candidates: DataFrame, file_rows: int) -> tuple[DataFram
     by_file = vectors.withColumn("file", F.pmod(F.hash("vec_id"), F.lit(n_files))).groupBy("file")
     files = materialize(by_file.applyInArrow(build, "file int, content binary"))
     release(vectors)
-    return files, n_files
+    return files
 
 
 class ApproximationFile(NamedTuple):
@@ -116,9 +116,14 @@ class ApproximationFile(NamedTuple):
         np.savez(content := io.BytesIO(), **self._asdict())
         return content.getvalue()
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, int]]:
-        """For each query, its best rows `(query_id, vec_id, score)` and the number of exact vectors read."""
-        width = self.cells.shape[1]
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | float = -np.inf
+    ) -> Iterator[tuple[np.ndarray, int]]:
+        """For each query, its best rows `(query_id, vec_id, score)` and the number of exact vectors read.
+
+        `floors` are the k-th scores that the queries have reached elsewhere. What cannot match them is not read.
+        """
+        width, floors = self.cells.shape[1], np.broadcast_to(floors, len(queries))
         queries = np.pad(queries, ((0, 0), (0, width)))[:, :width]
         low = np.take_along_axis(self.marks[:-1], self.cells, axis=0)
         high = np.take_along_axis(self.marks[1:], self.cells, axis=0) - 1
@@ -128,16 +133,16 @@ class ApproximationFile(NamedTuple):
         for first in range(0, len(queries), step):
             block = queries[first : first + step]
             estimate, slack = block.astype(float) @ center.T, np.abs(block).astype(float) @ radius.T
-            for query_id, query, least, most in zip(query_ids[first:], block, estimate - slack, estimate + slack):
-                yield self._refine(query_id, query, least, most, k)
+            for at, (least, most) in enumerate(zip(estimate - slack, estimate + slack), first):
+                yield self._refine(query_ids[at], queries[at], least, most, floors[at], k)
 
     def _refine(
-        self, query_id: int, query: np.ndarray, least: np.ndarray, most: np.ndarray, k: int
+        self, query_id: int, query: np.ndarray, least: np.ndarray, most: np.ndarray, floor: float, k: int
     ) -> tuple[np.ndarray, int]:
         """Read exact vectors in the order of their bounds, until the next cannot reach the k-th score."""
         others = self.ids != query_id
         assured = np.partition(np.where(others, least, -np.inf), -k)[-k] if len(least) >= k else -np.inf
-        waiting = np.flatnonzero(others & (most >= assured))
+        waiting = np.flatnonzero(others & (most >= max(assured, floor)))
         waiting = waiting[np.argsort(-most[waiting])]
         ids = scores = np.empty(0, np.int64)
         read = 0
@@ -149,6 +154,21 @@ class ApproximationFile(NamedTuple):
         return np.column_stack([np.full(len(ids), query_id), ids, scores]), read
 
 
+def _search_files(batches: Iterator[pa.RecordBatch], block: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
+    """Each query's best rows in all files of a task. What the earlier files gave rules out most of a later one."""
+    query_ids, queries = block.value
+    none = np.empty((0, 3), np.int64)
+    best, floors = [none] * len(queries), np.full(len(queries), -np.inf)
+    for content in (content for batch in batches for content in batch["content"]):
+        file = ApproximationFile.from_bytes(content.as_py())
+        for at, (found, read) in enumerate(file.search(query_ids, queries, k, floors)):
+            if read:
+                rows = np.concatenate([best[at], found])
+                best[at] = rows[np.lexsort((rows[:, 1], -rows[:, 2]))[:k]]
+                floors[at] = best[at][-1, 2] if len(rows) >= k else -np.inf
+    yield pa.record_batch(list(np.concatenate([none, *best]).T), ["query_id", "vec_id", "score"])
+
+
 def _scorable(vectors: DataFrame) -> DataFrame:
     """The usable vectors of which no two can have an inner product beyond the range of a bigint."""
     if vectors.schema["embedding"].dataType.elementType.typeName() not in ("byte", "short", "integer", "long"):

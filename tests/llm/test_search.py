@@ -34,6 +34,14 @@ def test_the_cells_spare_nearly_all_exact_reads():
         assert read <= 80
 
 
+def test_scores_reached_elsewhere_spare_reads_but_hide_no_tie():
+    vectors = np.random.default_rng(0).normal(0, 128, (8000, 64)).astype(np.int64)
+    file, query = ApproximationFile.of(np.arange(1, 8000), vectors[1:]), vectors[:1]
+    best = (vectors[1:] @ query[0]).max()
+    (tied, _), (_, read) = file.search(np.zeros(2, np.int64), query.repeat(2, axis=0), 10, np.array([best, 2 * best]))
+    assert (tied[0, 2], read) == (best, 0)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [None, 1.0], [NAN, 1.0], [INF, 1.0], [1e30, 1.0], [1e7, 1.0]]
     rows = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 9.0]), (None, [1.0, 1.0])]
