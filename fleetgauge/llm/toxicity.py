@@ -1,12 +1,13 @@
 """Score texts for toxicity with a linear classifier over character n-grams.
 
-A feature says whether a hashed n-gram occurs in the text, scaled by that n-gram's naive Bayes log-count ratio.
-See Wang and Manning, "Baselines and Bigrams: Simple, Good Sentiment and Topic Classification" (2012). Presence
-is not diluted by length, so one insult counts in a long text, and n-grams carry over to unseen word forms.
+A hashed n-gram gives two features, each scaled by its own naive Bayes log-count ratio: whether it occurs in the
+text, and whether it recurs. Occurrence is not diluted by length, so one plain insult counts in a long text.
+Recurrence tells abuse from a stray match, where a harmless word can share the stem of an insult.
+See Wang and Manning, "Baselines and Bigrams: Simple, Good Sentiment and Topic Classification" (2012).
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,22 +19,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DoubleType, StructType
 
-from fleetgauge.llm.arrays import TEXT_BYTES, offsets_of, run_bounds, text_chunks
+from fleetgauge.llm.arrays import TEXT_BYTES, offsets_of, ranges, text_chunks
 from fleetgauge.llm.sampling import bounded_sample
 from fleetgauge.sources.scratch import materialize, materialize_counted, release
 
 _ORDERS = (3, 4, 5, 6)
-_FEATURE_BITS = 22
+# A feature's number is twice its n-gram's hash, plus one for recurrence.
+_HASH_BITS = 22
+_FEATURES = 2 << _HASH_BITS
+# An n-gram recurs if it comes at least twice, and at least once in so many characters.
+_RECURRENCE_SPAN = 1000
 _CHUNK_BYTES = 64 << 10
 _TRAINING_ROWS_PER_TASK = 8000
-# The chi-squared value from which an n-gram is taken to differ between the classes by more than chance.
-# It is strict (one in 100,000) because millions of n-grams are tried.
-_SIGNIFICANT = 19.51
+# The chi-squared values from which a feature is taken to differ between the classes by more than chance: one in
+# 100,000 and one in 1,000. Occurrence has the stricter bar, because chance findings add up in a long text.
+_SIGNIFICANT_OCCURRENCE, _SIGNIFICANT_RECURRENCE = 19.51, 10.83
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed n-grams, what each adds to the log-odds of a text that holds it, and the log-odds of the others."""
+    """Features in ascending order, what each adds to the log-odds of a text, and the log-odds without any."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -44,11 +49,11 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            index = _index_of(self.features)
+            find = _finder(self.features)
             for texts in columns:
                 margins = [np.empty(0)]
                 for chunk in text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES):
-                    rows, found = _features_present(chunk["text"], index)
+                    rows, found = find(chunk["text"])
                     margins.append(np.bincount(rows, self.weights[found], len(chunk)) + self.intercept)
                 yield pa.array(np.exp(-np.logaddexp(0, -np.concatenate(margins))))
 
@@ -65,7 +70,7 @@ def fit_toxicity(
     """Learn from the documents `(doc_id, text)` that have `labels (doc_id, toxic)` of 0 or 1. Runs jobs.
 
     A repeatable sample of at most `max_training_rows` labelled ids is used, with their whole texts. The
-    `max_features` n-grams that tell the classes apart best enter a logistic regression, whose coefficients
+    `max_features` features that tell the classes apart best enter a logistic regression, whose coefficients
     are held back by an elastic net of strength `penalty`, in units of one text's loss.
 
     Other labels and null ids are ignored. An id with several labels is toxic if any says so, and a repeated
@@ -95,9 +100,9 @@ def _fit(examples: DataFrame, max_features: int, penalty: float) -> ToxicityMode
     vector_type = to_arrow_type(VectorUDT.sqlType())
 
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _index_of(features)
+        find = _finder(features)
         for chunk in text_chunks(batches, 4 * _CHUNK_BYTES):
-            rows, found = _features_present(chunk["text"], index)
+            rows, found = find(chunk["text"])
             bounds = offsets_of(np.bincount(rows, minlength=len(chunk))).astype(np.int32)
             sparse = [
                 np.zeros(len(chunk), np.int8),
@@ -111,7 +116,7 @@ def _fit(examples: DataFrame, max_features: int, penalty: float) -> ToxicityMode
     matrix = examples.mapInArrow(scaled, StructType().add("label", DoubleType()).add("features", VectorUDT()))
     # Standardizing the features would undo their scaling.
     regression = LogisticRegression(
-        regParam=penalty / (n_toxic + n_clean), elasticNetParam=0.5, standardization=False, maxIter=60
+        regParam=penalty / (n_toxic + n_clean), elasticNetParam=0.1, standardization=False, maxIter=60
     )
     stored = materialize(matrix)
     fitted = regression.fit(stored)
@@ -124,12 +129,12 @@ def _log_count_ratios(examples: DataFrame, n_toxic: int, n_clean: int, limit: in
     """The most telling features, and the log ratio of the smoothed shares of toxic and clean texts with each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 << _FEATURE_BITS, np.int32)
+        counts = np.zeros(2 * _FEATURES, np.int32)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            rows, found = _features_present(chunk["text"])
+            rows, found = _features_of(chunk["text"])
             np.add.at(counts, 2 * found + chunk["label"].to_numpy().astype(np.int64)[rows], np.int32(1))
         clean, toxic = counts[::2], counts[1::2]
-        seen = np.flatnonzero(clean + toxic)
+        seen = np.flatnonzero(np.logical_or(clean, toxic))
         yield pa.record_batch({"feature": seen, "toxic": toxic[seen], "clean": clean[seen]})
 
     counted = examples.mapInArrow(count, "feature bigint, toxic int, clean int").groupBy("feature")
@@ -139,31 +144,39 @@ def _log_count_ratios(examples: DataFrame, n_toxic: int, n_clean: int, limit: in
         F.try_divide(total * (toxic * n_clean - clean * n_toxic) ** 2, spread).alias("chi_squared"),
         F.log((toxic + 1) / (n_toxic + 2) / ((clean + 1) / (n_clean + 2))).alias("ratio"),
     )
-    telling = scored.where(F.col("chi_squared") >= _SIGNIFICANT).orderBy(F.desc("chi_squared"), "feature")
-    best = telling.limit(limit).toArrow()
+    significant = F.when(F.col("feature") % 2 == 0, _SIGNIFICANT_OCCURRENCE).otherwise(_SIGNIFICANT_RECURRENCE)
+    telling = scored.where(F.col("chi_squared") >= significant).orderBy(F.desc("chi_squared"), "feature")
+    best = telling.limit(limit).toArrow().sort_by("feature")
     return best["feature"].to_numpy(), best["ratio"].to_numpy()
 
 
-def _index_of(features: np.ndarray) -> np.ndarray:
-    """For every hash, its place among the features, or -1."""
-    index = np.full(1 << _FEATURE_BITS, -1, np.min_scalar_type(-len(features) - 1))
-    index[features] = np.arange(len(features))
-    return index
+def _finder(features: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Like `_features_of`, but for these ascending features alone, which are given by their places."""
+    wanted = np.zeros(1 << _HASH_BITS, bool)
+    wanted[features // 2] = True
 
+    def find(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        rows, found = _features_of(texts, wanted)
+        places = np.searchsorted(features, found, "right") - 1
+        known = features[places] == found
+        return rows[known], places[known]
 
-def _features_present(texts: pa.Array, index: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of a row and one of its hashed n-grams, in order; with `index`, of its features."""
+    return find
+
+
+def _features_of(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a row and one of its features, in order; with `wanted`, only for the hashes that it flags."""
     padded = [f" {text.decode(errors='replace').lower()} " for text in texts.to_pylist()]
-    ends = offsets_of([len(text) for text in padded])[1:]
-    row_of = np.repeat(np.arange(len(padded)), np.diff(ends, prepend=0))
+    lengths = np.array([len(text) for text in padded])
+    ends, row_of = np.cumsum(lengths), np.repeat(np.arange(len(padded)), lengths)
     pairs = []
     for order, hashes in _n_gram_hashes("".join(padded)):
-        found = hashes if index is None else index[hashes]
-        starts = np.flatnonzero(found >= 0)
+        starts = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted[hashes])
         rows = row_of[starts]
-        pairs.append(((rows << _FEATURE_BITS) + found[starts])[starts + order <= ends[rows]])
-    pairs = np.sort(np.concatenate(pairs))
-    return np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << _FEATURE_BITS)
+        pairs.append(((rows << _HASH_BITS) + hashes[starts])[starts + order <= ends[rows]])
+    pairs, times = np.unique(np.concatenate(pairs), return_counts=True)
+    recurs = (times > 1) & (times * _RECURRENCE_SPAN >= lengths[pairs >> _HASH_BITS])
+    return np.divmod(ranges(2 * pairs, 1 + recurs), _FEATURES)
 
 
 def _n_gram_hashes(text: str) -> Iterable[tuple[int, np.ndarray]]:
@@ -173,4 +186,4 @@ def _n_gram_hashes(text: str) -> Iterable[tuple[int, np.ndarray]]:
     for order in range(1, max(_ORDERS) + 1):
         state = (state[:-1] ^ (state[:-1] >> 15) ^ characters[order - 1 :]) * 0x9E3779B1
         if order in _ORDERS:
-            yield order, (state >> (32 - _FEATURE_BITS)).view(np.int32)
+            yield order, (state >> (32 - _HASH_BITS)).view(np.int32)

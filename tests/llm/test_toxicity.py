@@ -36,6 +36,19 @@ def test_an_insult_counts_in_any_form_and_anywhere_in_a_long_text(spark, model):
     assert_rows(drop_toxic(rows, model), rows.where(F.col("doc_id") >= len(toxic)))
 
 
+def test_a_stem_that_harmless_words_share_counts_only_where_it_recurs(spark):
+    pick = random.Random(2)
+
+    def text(stems, words=60):
+        return " ".join([prose(pick, words), *(f"quovex{prose(pick, 3)}" for _ in range(stems))])
+
+    stems = [pick.choice([0, 1, 3]) for _ in range(600)]
+    marks = labels(spark, [(number, int(times > 1)) for number, times in enumerate(stems)])
+    learned = fit_toxicity(documents(spark, list(enumerate(map(text, stems)))), marks)
+    rows = documents(spark, list(enumerate([text(0), text(1), text(3, 20_000), text(3), text(200, 5000)])))
+    assert_rows(drop_toxic(rows, learned).select("doc_id"), [(0,), (1,), (2,)])
+
+
 def test_a_score_does_not_depend_on_the_neighboring_rows(spark, model, settings):
     rows = table(spark, enumerate(["grob", "nax", "zw", "", "örkly"]), "doc_id bigint, text string").coalesce(1)
     together = rows.select("doc_id", model.score()).collect()
@@ -61,5 +74,4 @@ def test_the_query_is_accurate_on_labels_that_it_never_sees(spark, large_dir, tm
     assert "Exchange" not in physical_plan(scored)
     rates = scored.where("held_out").join(marks, "doc_id").groupBy("toxic").avg("predicted")
     flagged = dict(rates.collect())
-    # Some of the texts that are labelled toxic hold no insult at all.
-    assert flagged[1] >= 0.85 and flagged[0] <= 0.01
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
