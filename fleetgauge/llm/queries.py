@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import chat, extraction, mixing, nn_descent, packing, search, simhash, substrings, tokens, toxicity
+from fleetgauge.session import apply_defaults
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import table_path
 
@@ -19,9 +20,13 @@ SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 WINDOW_WORDS = 13
 SOURCE_WEIGHTS, BUDGET_SHARE, MAX_EPOCHS = (5, 2, 1), 1.5, 2
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
+# Texts fill Arrow batches, and a task holds several times its batch outside the executor's heap.
+SESSION_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a table, and give the session those of the `SESSION_DEFAULTS` that it has no setting for."""
+    apply_defaults(spark, SESSION_DEFAULTS)
     return spark.read.parquet(table_path(data_dir, name))
 
 
