@@ -1,56 +1,135 @@
-"""Exact link counts for vectors that have too many near duplicates to list."""
+"""Exact links of vectors that have too many near duplicates to list."""
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.arrays import row_blocks
 from fleetgauge.llm.vectors import directions
 from fleetgauge.operators.skew import lookup
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.scratch import materialize, materialize_counted, materialize_lean, release
+
+_COUNTS = "node bigint, copies bigint, other bigint, returned bigint, outside boolean"
+# The pivots that are sent to the tasks at a time; each such block scans the vectors once.
+_PIVOT_BYTES = 32 << 20
+# An angle that outweighs any rounding error.
+_SLACK = 1e-6
 
 
 def count_in_groups(
     members: DataFrame, crowded: DataFrame, threshold: float, width: int, tile_rows: int = 1024
 ) -> DataFrame:
-    """Compare each `crowded` node with all `members (node, embedding, copies, root)` that share its root.
+    """Count the links of each `crowded` node with all `members (node, embedding, copies, root)`, of any root.
+
+    Returns a scratch table whose rows `(node, copies)` add up to the vectors that a crowded node links with.
+    A row with `other` names a vector that links with the crowd of `node` without being part of it, and tells if it
+    lies `outside` that root's group. If it is not crowded itself, `returned` adds up to the crowded vectors that
+    it links with. Runs jobs.
 
-    Returns rows `(node, copies)` that add up to the vectors it links with. Groups are cut into tiles of about
-    `tile_rows`, a task compares two tiles, and no pair is ever listed.
+    The crowded nodes of one root are a crowd, and the smallest is its pivot. They are compared with everything
+    within their radius plus the threshold angle of the pivot, beyond which nothing can link with them. Both sides
+    are cut into tiles of about `tile_rows`, a task compares two tiles, and no pair is ever listed.
 
-    Members within half the threshold angle of their root, its core, all link with one another. They are counted
+    Vectors within half the threshold angle of the pivot, its core, all link with one another. They are counted
     without being compared, so a mass of almost equal vectors costs no quadratic work. The others are its rim.
     """
+    flagged = members.join(crowded.withColumn("crowded", F.lit(True)), "node", "left").fillna({"crowded": False})
+    flagged = materialize_lean(flagged.select("node", "embedding", "copies", "root", "crowded"))
+    pivots, n_crowds = materialize_counted(_pivots(flagged.where("crowded"), width))
+    blocks = math.ceil(n_crowds * width * 8 / _PIVOT_BYTES)
+    reached = []
+    for block in range(blocks):
+        some = pivots.where(f"pmod(hash(crowd), {blocks}) = {block}").toArrow()
+        reached.append(materialize(_within_reach(flagged, some, threshold, width, tile_rows)))
+    if reached:
+        counted = materialize_lean(_compared(reduce(DataFrame.union, reached), threshold, width, tile_rows))
+    else:
+        counted = members.sparkSession.createDataFrame([], _COUNTS).where("false")
+    release(flagged, pivots, *reached)
+    return counted
+
+
+def _pivots(crowded: DataFrame, width: int) -> DataFrame:
+    """For each `root`: the pivot's node as `crowd`, its vector as `pivot`, and the crowd's angular `radius`."""
 
-    def mark_core(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cosines = (directions(batch["embedding"], width) * directions(batch["pivot"], width)).sum(axis=1)
-            core = cosines > math.cos(math.acos(threshold) / 2) + 1e-9
-            yield batch.drop_columns("pivot").append_column("core", pa.array(core))
+            yield pa.record_batch({"root": batch["root"], "angle": np.arccos(np.clip(cosines, -1, 1))})
+
+    pivots = crowded.groupBy("root").agg(F.min("node").alias("crowd"), F.min_by("embedding", "node").alias("pivot"))
+    angles = lookup(crowded, pivots, ["root"], "inner").mapInArrow(measure, "root bigint, angle double")
+    return pivots.join(angles.groupBy("root").agg(F.max("angle").alias("radius")), "root")
+
+
+def _within_reach(flagged: DataFrame, pivots: pa.Table, threshold: float, width: int, tile_rows: int) -> DataFrame:
+    """Each vector once for every `crowd` that it might link with, and whether it lies `outside` or in the `core`."""
+    crowds, roots, unit = pivots["crowd"].to_numpy(), pivots["root"].to_numpy(), directions(pivots["pivot"], width)
+    angle = math.acos(threshold)
+    reach = pivots["radius"].to_numpy() + angle + _SLACK
+    bars, core_bar = np.where(reach < math.pi, np.cos(reach), -np.inf), math.cos(angle / 2) + 1e-9
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in row_blocks(batches, tile_rows):
+            vectors = directions(block["embedding"], width)
+            for first in range(0, len(crowds), tile_rows):
+                cosines = vectors @ unit[first : first + tile_rows].T
+                rows, columns = np.nonzero(cosines >= bars[first : first + tile_rows])
+                for start in range(0, len(rows), tile_rows):
+                    i, j = rows[start : start + tile_rows], columns[start : start + tile_rows]
+                    near = block.take(i).append_column("crowd", pa.array(crowds[first + j]))
+                    near = near.append_column("outside", pa.array(near["root"].to_numpy() != roots[first + j]))
+                    yield near.append_column("core", pa.array(cosines[i, j] > core_bar))
+
+    return flagged.mapInArrow(place, flagged.selectExpr("*", "0L AS crowd", "true AS outside", "true AS core").schema)
+
+
+def _compared(reached: DataFrame, threshold: float, width: int, tile_rows: int) -> DataFrame:
+    """The counts between the nodes of each crowd, which ask, and all vectors within its reach."""
 
     def count(askers: pa.Table, others: pa.Table) -> pa.Table:
-        cosines = directions(askers["embedding"], width) @ directions(others["vector"], width).T
-        linked = (cosines >= threshold) & (askers["node"].to_numpy()[:, None] != others["other"].to_numpy())
-        return pa.table({"node": askers["node"], "copies": linked @ others["copies"].to_numpy()})
-
-    flagged = members.join(crowded.withColumn("asks", F.lit(True)), "node", "left")
-    busy_roots = flagged.where("asks").selectExpr("root AS node").distinct()
-    pivots = members.join(busy_roots, "node").selectExpr("node AS root", "embedding AS pivot")
-    involved = lookup(flagged, pivots, ["root"], "inner")
-    marked = materialize(involved.mapInArrow(mark_core, flagged.selectExpr("*", "true AS core").schema))
-    sizes = marked.groupBy("root").agg(
-        F.expr(f"ceil(count_if(core) / {tile_rows}) AS core_tiles"),
-        F.expr(f"ceil(count_if(NOT core) / {tile_rows}) AS rim_tiles"),
+        cosines = directions(askers["vector"], width) @ directions(others["embedding"], width).T
+        linked = (cosines >= threshold) & (askers["asker"].to_numpy()[:, None] != others["node"].to_numpy())
+        asked = pa.table({"node": askers["asker"], "copies": linked @ others["copies"].to_numpy()})
+        answers = {
+            "node": others["crowd"],
+            "other": others["node"],
+            "returned": np.where(others["crowded"].to_numpy(), 0, askers["weight"].to_numpy() @ linked),
+            "outside": others["outside"],
+        }
+        answered = pa.table(answers).filter(linked.any(axis=0) & ~others["asks"].to_numpy())
+        return pa.concat_tables([asked, answered], promote_options="default")
+
+    def tiles(name: str, condition: str) -> list:
+        parts = {"core": "core", "rim": "NOT core"}
+        return [F.expr(f"ceil(count_if({condition} AND {parts[p]}) / {tile_rows}) AS {name}_{p}") for p in parts]
+
+    def dealt(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+        # The core's tiles have negative numbers, and face only the rim's.
+        tile = f"IF(core, -1 - pmod(hash(node), {own}_core), pmod(hash(node), {own}_rim)) AS tile"
+        first, last = f"IF(core, 0, -{opposite}_core)", f"{opposite}_rim - 1"
+        return rows.where(f"{first} <= {last}").selectExpr("*", tile, f"explode(sequence({first}, {last})) AS facing")
+
+    marked = reached.withColumn("asks", F.expr("crowded AND NOT outside"))
+    sizes = marked.groupBy("crowd").agg(
+        *tiles("asking", "asks"),
+        *tiles("whole", "true"),
         F.expr("sum(IF(core, copies, 0)) AS core_copies"),
+        F.expr("sum(IF(core AND asks, copies, 0)) AS asking_copies"),
+    )
+    sized = lookup(marked, sizes, ["crowd"], "inner")
+    askers = dealt(sized.where("asks"), "asking", "whole").selectExpr(
+        "array(crowd, tile, facing) AS task", "node AS asker", "embedding AS vector", "copies AS weight"
+    )
+    others = dealt(sized, "whole", "asking").selectExpr("array(crowd, facing, tile) AS task", *marked.columns)
+    across = askers.groupBy("task").cogroup(others.groupBy("task")).applyInArrow(count, _COUNTS)
+    asked = sized.where("core AND asks").selectExpr("node", "core_copies - copies", "NULL", "NULL", "NULL")
+    answered = sized.where("core AND NOT asks").selectExpr(
+        "crowd", "NULL", "node", "IF(crowded, 0, asking_copies)", "outside"
     )
-    # The core's tiles have negative numbers, and face only the rim's.
-    tile = F.expr("IF(core, -1 - pmod(hash(node), core_tiles), pmod(hash(node), rim_tiles))")
-    facing = F.expr("explode(sequence(IF(core, 0, -core_tiles), rim_tiles - 1))")
-    tiled = lookup(marked, sizes, ["root"], "inner").withColumn("tile", tile)
-    compared = tiled.where("rim_tiles > 0").withColumn("facing", facing)
-    askers = compared.where("asks").selectExpr("array(root, tile, facing) AS task", "node", "embedding")
-    others = compared.selectExpr("array(root, facing, tile) AS task", "node AS other", "embedding AS vector", "copies")
-    across = askers.groupBy("task").cogroup(others.groupBy("task")).applyInArrow(count, "node bigint, copies bigint")
-    return across.union(tiled.where("asks AND core").selectExpr("node", "core_copies - copies"))
+    return across.union(asked).union(answered)

@@ -3,7 +3,8 @@
 Random projection trees give each vector a first list of neighbors. Each pass then lets the neighbors of a vector
 meet one another, since a neighbor's neighbor is likely a neighbor: see Dong, Charikar and Li, "Efficient
 K-Nearest Neighbor Graph Construction for Generic Similarity Measures" (2011). A list that fills up with links
-is doubled. When a pass finds hardly any new links, an audit against brute force decides whether to stop.
+is doubled, and a vector that fills the longest list is compared exactly with all that could link with it. When a
+pass finds hardly any new links, an audit of the resulting counts against brute force decides whether to stop.
 """
 
 import logging
@@ -44,7 +45,7 @@ class Descent:
     neighbors: int = 8
     """The length at which lists start."""
     max_neighbors: int = 64
-    """The length at which doubling stops. A vector with that many links has them counted exactly instead."""
+    """The length at which doubling stops. A vector with that many links has them all found exactly instead."""
     trees: int = 8
     """The trees that seed the graph; as many again are added after each failed audit."""
     leaf_size: int = 512
@@ -74,9 +75,8 @@ def near_duplicate_groups(embeddings: DataFrame, threshold: float = 0.95, effort
     vectors = finite_vectors(embeddings).where("exists(embedding, x -> x != 0)")
     points = materialize(vectors.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     space = _Space(threshold, points.agg(F.max(F.size("embedding"))).first()[0] or 1, effort)
-    graph, roots, recall = _descend(points, space)
-    members = points.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    of_points = members.join(_link_counts(graph, members, space), "node", "left")
+    counts, roots, recall = _descend(points, space)
+    of_points = _with_roots(points, roots).join(counts, "node", "left")
     of_vectors = lookup(vectors, of_points, ["embedding"], "inner")
     return lookup(embeddings.selectExpr("CAST(vec_id AS BIGINT) AS vec_id"), of_vectors, ["vec_id"]).select(
         "vec_id",
@@ -115,7 +115,7 @@ class _Space:
 
 
 def _descend(points: DataFrame, space: _Space) -> tuple[DataFrame, DataFrame, float]:
-    """From the different vectors `(embedding, node, copies)`: the graph, each linked node's root, and the recall.
+    """From the different vectors `(embedding, node, copies)`: each linked node's count and root, and the recall.
 
     The graph has a row per list entry: `node, neighbor, cosine, fresh`, and the list's `links` and `capacity`.
     """
@@ -130,13 +130,14 @@ def _descend(points: DataFrame, space: _Space) -> tuple[DataFrame, DataFrame, fl
         earlier, (graph, settled) = graph, _merged(offers[-1], graph, space)
         release(earlier)
         if settled or number == effort.max_passes:
-            recall = _recall(graph, expected)
+            connections = reduce(DataFrame.union, offers).where("cosine IS NULL")
+            counts, roots = _completed(graph, connections.selectExpr("node AS a", "neighbor AS b"), points, space)
+            recall = _recall(counts, expected)
             _log.info("Recall after pass %d: %.4f", number, recall)
             if recall >= effort.min_recall:
-                connections = reduce(DataFrame.union, offers).where("cosine IS NULL")
-                roots = cluster_roots(connections.selectExpr("node AS a", "neighbor AS b"))
-                release(expected, *offers)
-                return graph, roots, recall
+                release(expected, graph, *offers)
+                return counts, roots, recall
+            release(counts, roots)
         failed_audit = settled
     raise RuntimeError(f"Recall stayed below {effort.min_recall}; allow more trees or passes")
 
@@ -212,7 +213,7 @@ def _merged(offers: DataFrame, graph: DataFrame | None, space: _Space) -> tuple[
 
 
 def _true_link_counts(points: DataFrame, space: _Space) -> DataFrame:
-    """By brute force, how many links the list of each audited node should hold, if any."""
+    """By brute force, how many vectors other than its own copies each audited node links with, if any."""
     probes = bounded_sample(points, "node", space.effort.audit_size).toArrow()
     nodes, unit = probes["node"].to_numpy(), directions(probes["embedding"], space.width)
 
@@ -220,22 +221,40 @@ def _true_link_counts(points: DataFrame, space: _Space) -> DataFrame:
         found = np.zeros(len(nodes), np.int64)
         for block in row_blocks(batches, _BLOCK_ROWS):
             close = unit @ directions(block["embedding"], space.width).T >= space.threshold
-            found += (close & (nodes[:, None] != block["node"].to_numpy())).sum(axis=1)
+            found += (close & (nodes[:, None] != block["node"].to_numpy())) @ block["copies"].to_numpy()
         yield pa.record_batch({"node": nodes[found > 0], "found": found[found > 0]})
 
     by_node = points.mapInArrow(count, "node bigint, found bigint").groupBy("node")
-    return by_node.agg(F.least(F.sum("found"), F.lit(space.effort.max_neighbors)).alias("expected"))
+    return by_node.agg(F.sum("found").alias("expected"))
 
 
-def _recall(graph: DataFrame, expected: DataFrame) -> float:
-    listed = expected.join(graph.where("links > 0").select("node", "links").distinct(), "node", "left")
-    return listed.selectExpr("coalesce(avg(least(coalesce(links, 0) / expected, 1)), 1)").first()[0]
+def _recall(counts: DataFrame, expected: DataFrame) -> float:
+    audited = expected.join(counts, "node", "left")
+    return audited.selectExpr("coalesce(avg(least(coalesce(linked, 0) / expected, 1)), 1)").first()[0]
 
 
-def _link_counts(graph: DataFrame, members: DataFrame, space: _Space) -> DataFrame:
-    """For each `node`, how many vectors other than its own copies it is `linked` with."""
+def _completed(
+    graph: DataFrame, connections: DataFrame, points: DataFrame, space: _Space
+) -> tuple[DataFrame, DataFrame]:
+    """For each `node`, how many vectors other than its own copies it is `linked` with; and each node's `root`.
+
+    A link with a full list at either end is found exactly, and joins the groups of its ends. The lists give the rest.
+    """
     links = graph.where(F.col("cosine") >= space.threshold)
     full = F.col("links") >= space.effort.max_neighbors
-    listed = lookup(links.where(~full), members.selectExpr("node AS neighbor", "copies"), ["neighbor"], "inner")
-    counted = count_in_groups(members, links.where(full).select("node").distinct(), space.threshold, space.width)
-    return listed.select("node", "copies").union(counted).groupBy("node").agg(F.sum("copies").alias("linked"))
+    crowded, roots = links.where(full).select("node").distinct(), cluster_roots(connections)
+    exact = count_in_groups(_with_roots(points, roots), crowded, space.threshold, space.width)
+    uncrowded = points.join(crowded, "node", "anti").selectExpr("node AS neighbor", "copies")
+    listed = lookup(links.where(~full), uncrowded, ["neighbor"], "inner").select("node", "copies")
+    both_ends = exact.selectExpr("coalesce(other, node)", "coalesce(returned, copies)")
+    counts = materialize_lean(listed.union(both_ends).groupBy("node").agg(F.sum("copies").alias("linked")))
+    bridges = exact.where("outside").selectExpr("node AS a", "other AS b")
+    if not bridges.isEmpty():
+        apart, roots = roots, cluster_roots(bridges.union(roots))
+        release(apart)
+    release(exact)
+    return counts, roots
+
+
+def _with_roots(points: DataFrame, roots: DataFrame) -> DataFrame:
+    return points.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

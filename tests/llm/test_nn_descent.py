@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fleetgauge.llm import queries
+from fleetgauge.llm import crowds, nn_descent, queries
 from fleetgauge.llm.crowds import count_in_groups
 from fleetgauge.llm.nn_descent import Descent, near_duplicate_groups
 from tests.llm.corpus import embeddings, smallest_reachable
@@ -55,6 +56,41 @@ def test_crowds_are_counted_exactly_over_many_tiles(spark):
     assert dict(counted.groupBy("node").sum("copies").collect()) == {node: expected[node] for node in range(0, 120, 2)}
 
 
+def test_two_crowds_that_share_no_leaf_are_linked(spark):
+    # Each crowd fills exactly one leaf of every tree, and all its lists with its own members.
+    centers = np.repeat([[1.0, 0.0], [0.96, 0.28]], Descent().leaf_size, axis=0)
+    matrix = centers + np.random.default_rng(0).normal(0, 1e-5, centers.shape)
+    found = near_duplicate_groups(embeddings(spark, enumerate(matrix.tolist())))
+    assert found.groupBy("n_links", "component_id", "audited_recall").count().collect() == [(1023, 0, 1.0, 1024)]
+
+
+def test_crowds_are_counted_from_both_ends_across_groups(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "_PIVOT_BYTES", 32)
+    nodes, angles = np.arange(150), np.sort(np.random.default_rng(0).uniform(0, 2.5, 150))
+    matrix, copies, roots = np.column_stack([np.cos(angles), np.sin(angles)]), nodes % 3 + 1, nodes // 30 * 30
+    full, linked = (nodes % 2 == 1) & (nodes < 120), true_links(matrix)
+    rows = zip(nodes.tolist(), matrix.tolist(), copies.tolist(), roots.tolist())
+    members = table(spark, rows, "node bigint, embedding array<double>, copies bigint, root bigint")
+    counted = count_in_groups(members, members.where("node % 2 = 1 AND node < 120").select("node"), 0.95, 2, 2)
+    totals, bridges = np.zeros(150, int), set()
+    for row in counted.collect():
+        totals[row.node if row.other is None else row.other] += row.copies or row.returned or 0
+        if row.outside:
+            bridges.add((roots[row.node], row.other))
+    assert totals.tolist() == np.where(full, linked @ copies, linked @ (copies * full)).tolist()
+    assert bridges == {(roots[a], b) for a, b in zip(*np.nonzero(linked)) if full[a] and roots[a] != roots[b]}
+
+
+def test_the_audit_notices_links_missing_beyond_a_full_list(spark, monkeypatch):
+    def halved(*arguments):
+        return count_in_groups(*arguments).withColumn("copies", F.expr("copies DIV 2"))
+
+    monkeypatch.setattr(nn_descent, "count_in_groups", halved)
+    rows = embeddings(spark, enumerate(clumps((1, 201, 0.01)).tolist()))
+    with pytest.raises(RuntimeError, match="Recall stayed below"):
+        near_duplicate_groups(rows, effort=Descent(max_passes=1))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [NAN, 1.0], [INF, 1.0], [0.0, -0.0]]
     rows = [(3, [1e300, 1.0]), (1, [1e-300]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (4, [-1.0, 0.0]), (None, [1.0, 0.0])]
