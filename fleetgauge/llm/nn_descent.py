@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.arrays import offsets_of, row_blocks, run_bounds
 from fleetgauge.llm.clusters import cluster_roots, spanning_stars
 from fleetgauge.llm.crowds import count_in_groups
-from fleetgauge.llm.sampling import bounded_sample
+from fleetgauge.llm.sampling import bounded_sample, uniform
 from fleetgauge.llm.vectors import directions, finite_vectors
 from fleetgauge.operators.skew import lookup
 from fleetgauge.sources.scratch import materialize, materialize_lean, release
@@ -50,14 +50,16 @@ class Descent:
     """The trees that seed the graph; as many again are added after each failed audit."""
     leaf_size: int = 512
     """The vectors that are compared with one another in a tree's leaf."""
-    meeting_size: int = 16
-    """The neighbors of one vector that meet in a pass, new ones first."""
+    meeting_size: int = 512
+    """About the most neighbors of one vector that are compared at once. More of them take several meetings."""
     audit_size: int = 2000
-    """The vectors that the audit compares with all others."""
+    """The vectors that the audit draws at a time, to compare them with all others."""
     min_recall: float = 0.98
     """The mean share of their true links that the audited vectors must have."""
     max_passes: int = 40
     """The passes after which a search that still fails its audit raises an error."""
+    audit_linked: int = 100
+    """The audit keeps drawing until so many of its vectors have a link, or it has drawn all."""
 
 
 def near_duplicate_groups(embeddings: DataFrame, threshold: float = 0.95, effort: Descent = Descent()) -> DataFrame:
@@ -168,7 +170,11 @@ def _leaf_offers(points: DataFrame, space: _Space, seed: int) -> DataFrame:
 
 
 def _meeting_offers(graph: DataFrame, points: DataFrame, space: _Space, seed: int) -> DataFrame:
-    """The neighbors-of-neighbors join: the vectors on a host's list, and those that list it, are compared."""
+    """The neighbors-of-neighbors join: the vectors on a host's list, and those that list it, are compared.
+
+    Every fresh guest meets every other. The guests are dealt into parties, and each two parties hold a meeting, so a
+    host that many list is shared between tasks. Vectors with full lists stay away, as their links are found exactly.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches, _BLOCK_ROWS):
@@ -177,15 +183,19 @@ def _meeting_offers(graph: DataFrame, points: DataFrame, space: _Space, seed: in
             yield space.offers(nodes.to_numpy(), vectors, bars.to_numpy(), bounds)
 
     both_ways = graph.selectExpr("stack(2, node, neighbor, neighbor, node) AS (host, node)", "fresh")
-    turn = Window.partitionBy("host").orderBy(F.desc("fresh"), F.hash(F.lit(seed), "host", "node"))
-    invited = both_ways.withColumn("turn", F.row_number().over(turn)).where(f"turn <= {space.effort.meeting_size}")
-    lists = invited.groupBy("host").agg(F.collect_set("node").alias("nodes"), F.bool_or("fresh").alias("news"))
-    guests = lists.where("news AND size(nodes) > 1").selectExpr("host", "explode(nodes) AS node")
     # What an offer must beat to get onto a node's list.
     bar = F.when(F.max("links") >= space.effort.max_neighbors, _CLOSED)
     bar = bar.when(F.count("*") >= F.max("capacity"), F.min("cosine")).alias("bar")
-    with_bars = points.join(graph.groupBy("node").agg(bar), "node", "left").fillna({"bar": _OPEN})
-    meetings = lookup(guests, with_bars, ["node"], "inner").repartition("host").groupBy("host")
+    bars = graph.groupBy("node").agg(bar)
+    invited = lookup(both_ways, bars.where(F.col("bar") == _CLOSED), ["node"], "anti")
+    guests = invited.groupBy("host", "node").agg(F.bool_or("fresh").alias("fresh"))
+    parties = F.expr(f"greatest(2, ceil(2 * count(*) / {space.effort.meeting_size})) AS parties")
+    hosts = guests.groupBy("host").agg(parties, F.expr("bool_or(fresh) AND count(*) > 1 AS news")).where("news")
+    dealt = lookup(guests, hosts, ["host"], "inner").withColumn("party", F.expr(f"pmod(hash({seed}, node), parties)"))
+    paired = dealt.withColumn("facing", F.expr("explode(array_remove(sequence(0, parties - 1), party))"))
+    seats = paired.selectExpr("host", "least(party, facing) * parties + greatest(party, facing) AS meeting", "node")
+    with_bars = points.join(bars, "node", "left").fillna({"bar": _OPEN})
+    meetings = lookup(seats, with_bars, ["node"], "inner").repartition("host", "meeting").groupBy("host", "meeting")
     gathered = meetings.agg(F.collect_list(F.struct("node", "embedding", "bar")).alias("guests"))
     return gathered.mapInArrow(compare, _OFFERS)
 
@@ -214,7 +224,16 @@ def _merged(offers: DataFrame, graph: DataFrame | None, space: _Space) -> tuple[
 
 def _true_link_counts(points: DataFrame, space: _Space) -> DataFrame:
     """By brute force, how many vectors other than its own copies each audited node links with, if any."""
-    probes = bounded_sample(points, "node", space.effort.audit_size).toArrow()
+    drawn, last, linked = points.withColumn("draw", uniform("sample", "node")), 0.0, []
+    while len(probes := bounded_sample(drawn.where(F.col("draw") > last), "node", space.effort.audit_size).toArrow()):
+        linked += _probed(points, probes, space).collect()
+        if len(linked) >= space.effort.audit_linked or len(probes) < space.effort.audit_size:
+            break
+        last = pc.max(probes["draw"]).as_py()
+    return points.sparkSession.createDataFrame(linked, "node bigint, expected bigint").coalesce(1)
+
+
+def _probed(points: DataFrame, probes: pa.Table, space: _Space) -> DataFrame:
     nodes, unit = probes["node"].to_numpy(), directions(probes["embedding"], space.width)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

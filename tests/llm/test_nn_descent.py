@@ -40,6 +40,23 @@ def test_neighbors_of_neighbors_find_what_the_trees_miss(spark):
     assert sum(row.n_links for row in found) >= 0.95 * true_links(matrix).sum()
 
 
+@pytest.mark.parametrize("effort", [Descent(), Descent(meeting_size=16)], ids=["one meeting", "several meetings"])
+def test_all_neighbors_of_a_host_meet_in_one_pass(spark, effort):
+    points = table(spark, enumerate(clumps((1, 41, 0.01)).tolist()), "node bigint, embedding array<double>")
+    star = [row for n in range(1, 41) for row in [(0, n, 0.99, True, 40, 64), (n, 0, 0.99, True, 1, 8)]]
+    graph = table(spark, star, "node bigint, neighbor bigint, cosine double, fresh boolean, links int, capacity int")
+    offers = nn_descent._meeting_offers(graph, points, nn_descent._Space(0.95, 24, effort), 1)
+    assert len({(row.node, row.neighbor) for row in offers.collect() if row.cosine}) == 40 * 39
+
+
+def test_the_audit_draws_until_it_sees_rare_links(spark):
+    matrix = clumps((60, 1, 0), (1, 2, 0.01))
+    rows = [(node, vector, 1) for node, vector in enumerate(matrix.tolist())]
+    points = table(spark, rows, "node bigint, embedding array<double>, copies bigint")
+    expected = nn_descent._true_link_counts(points, nn_descent._Space(0.95, 24, Descent(audit_size=10)))
+    assert sorted(expected.collect()) == [(node, 1) for node in np.flatnonzero(true_links(matrix).any(axis=1))]
+
+
 def test_a_search_that_fails_its_audit_says_so(spark):
     rows = embeddings(spark, enumerate(clumps((300, 2, 0.2)).tolist()))
     with pytest.raises(RuntimeError, match="Recall stayed below"):
