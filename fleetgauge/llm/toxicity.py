@@ -1,7 +1,7 @@
 """Score texts for toxicity with a linear classifier over character n-grams.
 
 A hashed n-gram gives two features, each scaled by its own naive Bayes log-count ratio: whether it occurs in the
-text, and whether it recurs. Occurrence is not diluted by length, so one plain insult counts in a long text.
+text, and whether it recurs in any stretch of it. Neither is diluted by length, so one passage counts in a long text.
 Recurrence tells abuse from a stray match, where a harmless word can share the stem of an insult.
 See Wang and Manning, "Baselines and Bigrams: Simple, Good Sentiment and Topic Classification" (2012).
 """
@@ -27,8 +27,10 @@ _ORDERS = (3, 4, 5, 6)
 # A feature's number is twice its n-gram's hash, plus one for recurrence.
 _HASH_BITS = 22
 _FEATURES = 2 << _HASH_BITS
-# An n-gram recurs if it comes at least twice, and at least once in so many characters.
+# An n-gram recurs if, in some stretch of the text, it comes at least twice and at least once in so many characters.
 _RECURRENCE_SPAN = 1000
+# A hit is an n-gram's hash, followed by so many bits for where it starts.
+_PLACE_BITS = 40
 _CHUNK_BYTES = 64 << 10
 _TRAINING_ROWS_PER_TASK = 8000
 # The chi-squared values from which a feature is taken to differ between the classes by more than chance: one in
@@ -169,14 +171,19 @@ def _features_of(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.
     padded = [f" {text.decode(errors='replace').lower()} " for text in texts.to_pylist()]
     lengths = np.array([len(text) for text in padded])
     ends, row_of = np.cumsum(lengths), np.repeat(np.arange(len(padded)), lengths)
-    pairs = []
+    hits = []
     for order, hashes in _n_gram_hashes("".join(padded)):
         starts = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted[hashes])
-        rows = row_of[starts]
-        pairs.append(((rows << _HASH_BITS) + hashes[starts])[starts + order <= ends[rows]])
-    pairs, times = np.unique(np.concatenate(pairs), return_counts=True)
-    recurs = (times > 1) & (times * _RECURRENCE_SPAN >= lengths[pairs >> _HASH_BITS])
-    return np.divmod(ranges(2 * pairs, 1 + recurs), _FEATURES)
+        starts = starts[starts + order <= ends[row_of[starts]]]
+        hits.append((hashes[starts].astype(np.int64) << _PLACE_BITS) + starts)
+    hits = np.sort(np.concatenate(hits))
+    pairs = (row_of[hits & ((1 << _PLACE_BITS) - 1)] << _HASH_BITS) + (hits >> _PLACE_BITS)
+    again = np.diff(pairs, prepend=-1) == 0
+    # Any stretch that is dense enough holds two successive hits that are so by themselves.
+    close = again & (np.diff(hits, prepend=0) < 2 * _RECURRENCE_SPAN)
+    recurring = pairs[close]
+    recurring = recurring[np.diff(recurring, prepend=-1) != 0]
+    return np.divmod(np.sort(np.concatenate([2 * pairs[~again], 2 * recurring + 1])), _FEATURES)
 
 
 def _n_gram_hashes(text: str) -> Iterable[tuple[int, np.ndarray]]:

@@ -45,7 +45,9 @@ def test_a_stem_that_harmless_words_share_counts_only_where_it_recurs(spark):
     stems = [pick.choice([0, 1, 3]) for _ in range(600)]
     marks = labels(spark, [(number, int(times > 1)) for number, times in enumerate(stems)])
     learned = fit_toxicity(documents(spark, list(enumerate(map(text, stems)))), marks)
-    rows = documents(spark, list(enumerate([text(0), text(1), text(3, 20_000), text(3), text(200, 5000)])))
+    clean = [text(0), text(1), " ".join(text(1, 7000) for _ in range(3))]
+    buried = [text(3, 20_000), f"{text(3)} {text(0, 20_000)}", f"{text(3, 10_000)} {text(0, 10_000)}"]
+    rows = documents(spark, list(enumerate([*clean, text(3), text(200, 5000), *buried])))
     assert_rows(drop_toxic(rows, learned).select("doc_id"), [(0,), (1,), (2,)])
 
 
