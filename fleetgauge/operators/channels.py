@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.functions.columns import aliased, named
 from fleetgauge.operators.daily import daily_peaks
+from fleetgauge.operators.skew import spread_by
 from fleetgauge.schema import CHANNEL, DAY_KEY, MEASURES, PARAMETERS
 
 
@@ -29,7 +30,7 @@ def per_parameter(wide: DataFrame, keep: Sequence[str], **templates: str) -> Dat
 
 def channel_peaks(valid: DataFrame) -> DataFrame:
     """Each channel's `peak` per day, partitioned by sensor so that work per channel needs no more shuffles."""
-    days = daily_peaks(valid).repartition("sensor_id")
+    days = spread_by(daily_peaks(valid), "sensor_id")
     return per_parameter(days, DAY_KEY, peak="{m}").where("peak IS NOT NULL")
 
 

@@ -5,25 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import named
+from fleetgauge.functions.columns import any_of, named
 from fleetgauge.operators.reuse import shared
 from fleetgauge.operators.trends import SENSOR_DAYS
 from fleetgauge.schema import CHANNEL, DAY_KEY
 
 
-def runs_of(days: DataFrame, key: Sequence[str], value: str, **aggregates: str) -> DataFrame:
+def runs_of(days: DataFrame, key: Sequence[str], value: str, *, lone_days: bool = True, **aggregates: str) -> DataFrame:
     """Collapse consecutive days of a key that share a value; days without a row break no run.
 
     Each run has its `run_no` from 1, the value, `start_date`, `end_date`, `days_of_data`, the given
     SQL aggregates, and `next_start`: the first day of the next run, if there is one.
+    Without `lone_days`, days that differ from both neighbors are dropped before any run is held in memory.
     """
     in_order = f"PARTITION BY {', '.join(key)} ORDER BY ts_date"
     neighbors = named(
         starts_run=f"NOT ({value} <=> lag({value}) OVER ({in_order}))",
         next_date=f"lead(ts_date) OVER ({in_order})",
     )
+    repeats = (f"{value} <=> {side}({value}) OVER ({in_order})" for side in ("lag", "lead"))
     return (
-        days.select("*", *neighbors)
+        days.select("*", *neighbors, *named(run_wanted="true" if lone_days else any_of(repeats)))
+        .where("run_wanted")
         .withColumn("run_no", F.expr(f"int(count_if(starts_run) OVER ({in_order} ROWS UNBOUNDED PRECEDING))"))
         .groupBy(*key, "run_no")
         .agg(
@@ -135,7 +138,7 @@ def location_stays(days: DataFrame) -> DataFrame:
 
 def stuck_values(peaks: DataFrame, min_days: int = 3) -> DataFrame:
     """The runs of `channel_peaks` in which a channel kept reporting the very same value."""
-    runs = runs_of(peaks, CHANNEL, "peak").where(F.col("days_of_data") >= min_days)
+    runs = runs_of(peaks, CHANNEL, "peak", lone_days=False).where(F.col("days_of_data") >= min_days)
     return runs.selectExpr(*CHANNEL, "start_date", "end_date", "days_of_data", "peak AS stuck_value")
 
 

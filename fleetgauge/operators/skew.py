@@ -1,15 +1,35 @@
 """Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import all_of
+from fleetgauge.sources.partitioned import input_bytes
 from fleetgauge.sources.scratch import materialize_counted, release
 
 # The most rows of one group that a single task is asked to hold or sort.
 MAX_GROUP_ROWS = 500_000
+# A reading takes about five bytes in Parquet, so this is about a million of them.
+_INPUT_BYTES_PER_TASK = 4 << 20
+
+
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks, in whole waves of the cores, that one's share of the rows does not grow with their input."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(input_bytes(rows) / (_INPUT_BYTES_PER_TASK * cores))
+    return waves * cores or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows by a key into `task_count` tasks.
+
+    Spark sizes tasks by their compressed shuffle bytes, which take many times the space once sorted or split.
+    """
+    return rows.repartition(task_count(rows), *key)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

@@ -45,14 +45,18 @@ def by_hash_of(column: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", IntegerType(), f"pmod(hash({column}), {buckets})")
 
 
-def bucket_count(rows: DataFrame) -> int:
-    """How many buckets suit a table: one per 128 MB of the largest input of its rows, and at least one per core."""
-    spark = rows.sparkSession
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest input of the rows, or 0 if no size is known. Runs no job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
     # An input of unknown size claims the greatest size that there is.
-    largest = max((size for size in sizes if size < 2**62), default=0)
-    wanted = max(math.ceil(largest / _BYTES_PER_BUCKET), spark.sparkContext.defaultParallelism)
+    return max((size for size in sizes if size < 2**62), default=0)
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """How many buckets suit a table: one per 128 MB of the largest input of its rows, and at least one per core."""
+    spark = rows.sparkSession
+    wanted = max(math.ceil(input_bytes(rows) / _BYTES_PER_BUCKET), spark.sparkContext.defaultParallelism)
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
