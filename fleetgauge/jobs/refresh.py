@@ -12,7 +12,7 @@ from fleetgauge.operators.monthly import (
     pool_month_tallies,
     pooled_monthly_wide,
 )
-from fleetgauge.operators.skew import lookup
+from fleetgauge.operators.skew import lookup, task_count
 from fleetgauge.schema import DAY_KEY, FEATURE_SCHEMA
 from fleetgauge.sources.filesystem import read_text, require, write_text
 from fleetgauge.sources.keyed import KeyedTable
@@ -44,7 +44,8 @@ class FeatureStore:
         self._days.replace(with_standard_location(day_tallies(dated)))
         self._months.replace(month_tallies(dated))
         self._ids.clear()
-        self.features.replace(assemble_features(self._days.read(), pooled_monthly_wide(self._months.read())))
+        days = self._days.read()
+        self.features.replace(_features(days, self._months.read(), tasks := task_count(days)), buckets=tasks)
 
     def apply(self, batch: DataFrame) -> None:
         """Merge raw feed messages. A message counts once, however often it or its batch is applied."""
@@ -70,4 +71,9 @@ class FeatureStore:
             if table.version < number:
                 table.put(pool(table.rows_of(messages.select(table.key)).unionByName(tally(messages))), version=number)
         days, months = (table.rows_of(messages.select("sensor_id")) for table in (self._days, self._months))
-        self.features.put(assemble_features(days, pooled_monthly_wide(months)), version=number)
+        self.features.put(_features(days, months, task_count(days)), version=number)
+
+
+def _features(days: DataFrame, months: DataFrame, tasks: int) -> DataFrame:
+    """The feature rows of some tallies. Only the tallies are shuffled: by sensor, into `tasks` partitions."""
+    return assemble_features(days, pooled_monthly_wide(months, tasks), tasks=tasks)

@@ -64,20 +64,28 @@ def assemble_features(
     months: DataFrame,
     parameters: Sequence[str] = PARAMETERS,
     trend_parameters: Sequence[str] = TREND_PARAMETERS,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """`feature_table`, from the rows of `day_tallies` and `monthly_wide`."""
+    """`feature_table`, from the rows of `day_tallies` and `monthly_wide`.
+
+    With `tasks`, the parts go straight into that many partitions by sensor, where the rows are made and stay.
+    """
+
+    def by_sensor(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, "sensor_id") if tasks else rows
+
     trend_parameters = [parameter for parameter in trend_parameters if parameter in parameters]
     # With a sensor's months in one row, both joins find the days already partitioned and sorted by sensor,
     # so no wide row is ever shuffled.
     entry = f"(ts_month, struct({', '.join(map(quoted, monthly_columns(parameters)))}))"
-    calendars = months.groupBy("sensor_id").agg(*named(months=f"map_from_entries(collect_list({entry}))"))
+    calendars = by_sensor(months).groupBy("sensor_id").agg(*named(months=f"map_from_entries(collect_list({entry}))"))
     # A struct that is never null keeps the generated code small enough for the JVM to compile.
     no_month = f"struct({', '.join(aliased(**dict.fromkeys(monthly_columns(parameters), 'NULL')))})"
     return (
-        combine_days(tallies, parameters)
+        combine_days(by_sensor(tallies), parameters)
         .transform(with_streaks)
         .transform(with_trends, trend_parameters)
-        .join(profile_from_tallies(tallies), "sensor_id", "left")
+        .join(by_sensor(profile_from_tallies(tallies)), "sensor_id", "left")
         .join(calendars, "sensor_id", "left")
         .selectExpr("*", f"coalesce(months[ts_month], {no_month}) AS own_month")
         .selectExpr("*", "own_month.*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import literal, named
-from fleetgauge.operators.skew import lookup
+from fleetgauge.operators.skew import lookup, task_count
 from fleetgauge.schema import CHANNEL, PARAMETERS, monthly_columns
 
 CHANNEL_MONTH = (*CHANNEL, "ts_month")
@@ -73,8 +73,8 @@ def pool_month_tallies(tallies: DataFrame) -> DataFrame:
     return channels.agg(*named(**sums, spread=spread, low="min(low)", high="max(high)"))
 
 
-def pooled_monthly_wide(tallies: DataFrame) -> DataFrame:
-    """`monthly_wide`, from one row of `month_tallies` per channel and month."""
+def pooled_monthly_wide(tallies: DataFrame, tasks: int | None = None) -> DataFrame:
+    """`monthly_wide`, from one row of `month_tallies` per channel and month, partitioned by sensor into `tasks`."""
     statistics = {
         "avg": "try_divide(total, n)",
         "std": "sqrt(try_divide(n * spread, n - 1))",
@@ -88,7 +88,8 @@ def pooled_monthly_wide(tallies: DataFrame) -> DataFrame:
         for parameter in PARAMETERS
         for metric, statistic in statistics.items()
     }
-    return tallies.repartition("sensor_id").groupBy("sensor_id", "ts_month").agg(*named(**spread_out))
+    by_sensor = tallies.repartition(tasks or task_count(tallies), "sensor_id")
+    return by_sensor.groupBy("sensor_id", "ts_month").agg(*named(**spread_out))
 
 
 def month_over_month(valid: DataFrame) -> DataFrame:

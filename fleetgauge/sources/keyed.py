@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -15,6 +15,8 @@ from fleetgauge.sources.filesystem import exists, read_text, write_text
 from fleetgauge.sources.partitioned import Partitioning, bucket_count, by_hash_of
 
 _EMPTY = {"commit": 0, "version": 0, "buckets": 1, "segments": []}
+# Up to this many keys go to the stored rows. Spark cannot tell their number, and would shuffle the rows instead.
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 class KeyedTable:
@@ -56,13 +58,15 @@ class KeyedTable:
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The present rows that agree with some row of `keys`, whose columns must determine the layout's folder."""
-        if not self._manifests()[-1]["segments"]:
+        manifest = self._manifests()[-1]
+        if not manifest["segments"]:
             return self.read()
-        return lookup(self.read(near=keys), keys.distinct(), keys.columns, "semi")
+        rows = self._newest(manifest, 0, keys, narrow=True).where("NOT removed").drop("removed")
+        return rows if keys.columns == self._hashed_key() else lookup(rows, keys.distinct(), keys.columns, "semi")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._commit(rows.withColumn("removed", F.lit(False)), keep=0, version=0)
+    def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
+        """Replace the whole table. Rows already partitioned into `buckets` by the hashed column are not shuffled."""
+        self._commit(rows.withColumn("removed", F.lit(False)), keep=0, version=0, buckets=buckets)
 
     def clear(self) -> None:
         """Replace the table with an empty one."""
@@ -97,7 +101,9 @@ class KeyedTable:
                 first -= 1
             self.compact(first)
 
-    def _commit(self, rows: DataFrame, keep: int | None, version: int | None = None) -> None:
+    def _commit(
+        self, rows: DataFrame, keep: int | None, version: int | None = None, buckets: int | None = None
+    ) -> None:
         """Write a segment, and publish it after the oldest `keep` segments."""
         manifests = self._manifests()
         taken = {segment["slot"] for manifest in manifests for segment in manifest["segments"]}
@@ -106,12 +112,14 @@ class KeyedTable:
         older, folders = manifest["segments"][:keep], []
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._stored_schema()))
         if not older:
-            manifest["buckets"], folders = bucket_count(rows), ["part"]
-            rows = rows.withColumn("part", F.expr(self._partitioning(manifest).expression)).hint("rebalance", "part")
+            manifest["buckets"], folders = buckets or bucket_count(rows), ["part"]
+            rows = rows.withColumn("part", F.expr(self._partitioning(manifest).expression))
+            rows = rows if buckets else rows.hint("rebalance", "part")
         written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
+        counts = [F.count("*").alias("rows"), *([_distinct_count(self.key).alias("keys")] if older else [])]
+        counted = rows.observe(written, *counts)
         counted.write.option("partitionOverwriteMode", "static").parquet(self._folder(slot), "overwrite", folders)
-        added = [{"slot": slot, "rows": written.get["rows"]}] if written.get["rows"] else []
+        added = [{"slot": slot, **written.get}] if written.get["rows"] else []
         self._publish(manifest | {"segments": older + added})
 
     def _publish(self, manifest: dict) -> None:
@@ -128,13 +136,25 @@ class KeyedTable:
                 continue
         return sorted(manifests, key=lambda manifest: manifest["commit"])
 
-    def _newest(self, manifest: dict, first: int, near: DataFrame | None = None) -> DataFrame:
-        """Each key's rows or removal mark in the newest segment that has it, among those from the `first` on."""
-        expression, parts = self._partitioning(manifest).expression, None
+    def _newest(self, manifest: dict, first: int, near: DataFrame | None = None, narrow: bool = False) -> DataFrame:
+        """Each key's rows or removal mark in the newest segment that has it, among those from the `first` on.
+
+        With `narrow`, rows that agree with no row of `near` in the `_hashed_key` are dropped before anything else.
+        """
+        expression, parts, values = self._partitioning(manifest).expression, None, None
         if near is not None and manifest["segments"]:
             # A hash depends on the type of its input.
             typed = {f.name: F.col(f.name).cast(f.dataType) for f in self.schema if f.name in near.columns}
-            parts = [row[0] for row in near.withColumns(typed).selectExpr(expression).distinct().collect()]
+            hashed = self._hashed_key() if narrow else []
+            folders = near.withColumns(typed).groupBy(F.expr(expression))
+            sizes = dict(folders.agg(_distinct_count(hashed) if hashed else F.count("*")).collect())
+            parts = list(sizes)
+            if hashed:
+                values = _broadcast_if_few(near.select(hashed).distinct(), sum(sizes.values()))
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if values is None else lookup(rows, values, values.columns, "semi")
+
         wanted = "*" if parts is None else f"{{{','.join(map(str, parts))}}}"
         base, changes = [], []
         for age, segment in list(enumerate(manifest["segments"]))[first:]:
@@ -142,16 +162,21 @@ class KeyedTable:
                 rows = self._load(self._folder(segment["slot"])).withColumn("age", F.lit(age))
                 changes.append(rows if parts is None else rows.where(F.expr(expression).isin(parts)))
             elif exists(self.spark, folders := f"{self._folder(segment['slot'])}/part={wanted}"):
-                base.append(self._load(folders))
+                base.append(narrowed(self._load(folders)))
         if not changes:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema())
             return base[0] if base else self.spark.range(0).where("false").select(*nulls)
-        changed = reduce(DataFrame.union, changes)
-        newest = changed.groupBy(self.key).agg(F.max("age").alias("age"))
+        changed = narrowed(reduce(DataFrame.union, changes))
+        changed_keys = sum(segment.get("keys", segment["rows"]) for segment in manifest["segments"][max(first, 1) :])
+        newest = _broadcast_if_few(changed.groupBy(self.key).agg(F.max("age").alias("age")), changed_keys)
         current = lookup(changed, newest, [*self.key, "age"], "semi") if changes[1:] else changed
         untouched = [lookup(rows, newest, self.key, "anti") for rows in base]
         return reduce(DataFrame.union, [*untouched, current.drop("age")])
 
+    def _hashed_key(self) -> list[str]:
+        """The column that the layout hashes, if it is one of the key's."""
+        return [name for name in self.key if name == self.layout]
+
     def _partitioning(self, manifest: dict) -> Partitioning:
         return by_hash_of(self.layout, manifest["buckets"]) if isinstance(self.layout, str) else self.layout
 
@@ -166,3 +191,12 @@ class KeyedTable:
 
     def _manifest_path(self, turn: int) -> str:
         return f"{self.path}/_manifest-{turn}.json"
+
+
+def _distinct_count(columns: Sequence[str]) -> Column:
+    """An estimate of the number of different values, null included."""
+    return F.approx_count_distinct(F.xxhash64(*columns))
+
+
+def _broadcast_if_few(keys: DataFrame, number: int) -> DataFrame:
+    return F.broadcast(keys) if number <= _MAX_BROADCAST_KEYS else keys

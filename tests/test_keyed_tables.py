@@ -79,3 +79,25 @@ def test_one_sensor_is_read_from_one_bucket_and_all_without_a_shuffle(spark, tmp
     assert (len(own), len(others)) == (2, 14)
     assert serving.sensor_history(published, "7").count() == 4
     assert serving.sensor_summary(published, "7").first().days_of_data == 4
+
+
+def test_a_few_keys_go_to_the_stored_rows_and_many_give_the_same_result(spark, tmp_path, settings, monkeypatch):
+    stored = keyed(spark, tmp_path)
+    stored.replace(table(spark, [("a", 0), ("b", 0), ("c", 0), (None, 0)], PAIRS))
+    for changes in ([("a", 1), (None, 1)], [("a", 2), ("a", 3)]):
+        stored.put(table(spark, changes, PAIRS))
+    asked = table(spark, [("b",), (None,), ("unknown",)], "name string")
+    for most, shuffled in ((3, False), (0, True)):
+        monkeypatch.setattr("fleetgauge.sources.keyed._MAX_BROADCAST_KEYS", most)
+        with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+            every, some = stored.read(), stored.rows_of(asked)
+            assert ["SortMergeJoin" in final_plan(rows) for rows in (every, some)] == [shuffled] * 2
+        assert_rows(every, [("a", 2), ("a", 3), ("b", 0), ("c", 0), (None, 1)])
+        assert_rows(some, [("b", 0), (None, 1)])
+
+
+def test_rows_that_lie_in_buckets_are_stored_as_they_lie(spark, tmp_path):
+    stored = keyed(spark, tmp_path)
+    stored.replace(table(spark, [(str(name), 1) for name in range(100)], PAIRS).repartition(7, "name"), buckets=7)
+    assert len(list(tmp_path.glob("segment-0/part=*/*.parquet"))) == 7
+    assert_rows(stored.rows_of(table(spark, [("7",)], "name string")), [("7", 1)])
