@@ -9,7 +9,7 @@ from fleetgauge.functions.columns import aliased, named
 from fleetgauge.operators.channels import per_parameter
 from fleetgauge.operators.fleet import SITE_DAY, site_peaks
 from fleetgauge.operators.medians import medians_by_rank
-from fleetgauge.operators.skew import MAX_GROUP_ROWS, oversized_groups, split_off
+from fleetgauge.operators.skew import MAX_GROUP_ROWS, oversized_groups, split_off, spread_by
 from fleetgauge.schema import CHANNEL, MEASURES
 from fleetgauge.sources.scratch import cached, materialize, release
 
@@ -18,34 +18,73 @@ _SENSOR = ("sensor_id",)
 
 
 def sensor_bias(
-    valid: DataFrame, sweeps: int = 5, max_group_rows: int = _MAX_WIDE_ROWS, max_broadcast_levels: int = 500_000
+    valid: DataFrame,
+    sweeps: int = 5,
+    max_group_rows: int = _MAX_WIDE_ROWS,
+    max_broadcast_levels: int = 500_000,
+    max_broadcast_sensors: int = 1_000_000,
 ) -> DataFrame:
     """Each channel's median distance from the level of its location, on days with two or more sensors there.
 
     Levels and biases are estimated in turn, `sweeps` times, with all eight parameters in one row. The observations
-    stay where they are, partitioned by sensor; a sweep shuffles only their residuals, once, to find the levels.
-    If there are too many levels to broadcast, a second copy lies by location and day, and residuals go both ways.
+    stay where they are, and a sweep shuffles only their residuals, once. They lie by sensor while the levels are
+    few enough to broadcast, else by location and day, and then the biases are broadcast. If those are too many as
+    well, a copy lies each way, and residuals go both ways.
     """
     if sweeps < 1:
         raise ValueError("sweeps must be at least 1")
     rows = materialize(site_peaks(valid))
     crowded_sites, busy_sensors = (oversized_groups(rows, key, max_group_rows) for key in (SITE_DAY, _SENSOR))
-    few_levels = rows.select(*SITE_DAY).distinct().count() <= max_broadcast_levels
-    by_sensor = rows.repartition(*_SENSOR)
-    with cached(by_sensor), cached(by_sensor if few_levels else rows.repartition(*SITE_DAY)) as meeting_levels:
+    if rows.select(*SITE_DAY).distinct().count() <= max_broadcast_levels:
+        result = _polish_by_sensor(rows, sweeps, crowded_sites, busy_sensors)
+    else:
+        few_sensors = rows.select(*_SENSOR).distinct().count() <= max_broadcast_sensors
+        result = _polish_by_site(rows, sweeps, crowded_sites, busy_sensors, few_sensors)
+    release(rows, crowded_sites, busy_sensors)
+    return result
+
+
+def _polish_by_sensor(
+    rows: DataFrame, sweeps: int, crowded_sites: DataFrame | None, busy_sensors: DataFrame | None
+) -> DataFrame:
+    """Store and broadcast each sweep's levels; the biases are found in place."""
+    with cached(spread_by(rows, *_SENSOR)) as by_sensor:
         unbiased, levels = by_sensor, None
         for _ in range(sweeps):
             earlier, levels = levels, materialize(_medians(unbiased, SITE_DAY, 2, crowded_sites))
             release(earlier)
-            off_level = _less(meeting_levels, F.broadcast(levels) if few_levels else levels, SITE_DAY)
-            biases = _medians(off_level, _SENSOR, 1, busy_sensors)
+            biases = _medians(_less(by_sensor, F.broadcast(levels), SITE_DAY), _SENSOR, 1, busy_sensors)
             unbiased = _less(by_sensor, biases, _SENSOR)
-        channels = per_parameter(biases, _SENSOR, observations="size_{m}", bias="median_{m}")
-        result = materialize(channels.where("observations > 0").select(*CHANNEL, "observations", "bias"))
-    release(rows, levels, crowded_sites, busy_sensors)
+        result = materialize(_by_channel(biases))
+    release(levels)
+    return result
+
+
+def _polish_by_site(
+    rows: DataFrame, sweeps: int, crowded_sites: DataFrame | None, busy_sensors: DataFrame | None, few_sensors: bool
+) -> DataFrame:
+    """Store each sweep's biases; the levels are found in place."""
+    by_site = spread_by(rows, *SITE_DAY).sortWithinPartitions(*SITE_DAY)
+    with cached(by_site), cached(by_site if few_sensors else spread_by(rows, *_SENSOR)) as meeting_biases:
+        # Spark knows how cached rows are partitioned only once they are there.
+        by_site.count()
+        unbiased, biases = by_site, None
+        for _ in range(sweeps):
+            off_level = _less(by_site, _medians(unbiased, SITE_DAY, 2, crowded_sites), SITE_DAY)
+            earlier, biases = biases, materialize(_medians(spread_by(off_level, *_SENSOR), _SENSOR, 1, busy_sensors))
+            release(earlier)
+            unbiased = _less(meeting_biases, F.broadcast(biases) if few_sensors else biases, _SENSOR)
+            unbiased = unbiased if few_sensors else spread_by(unbiased, *SITE_DAY)
+    result = materialize(_by_channel(biases))
+    release(biases)
     return result
 
 
+def _by_channel(biases: DataFrame) -> DataFrame:
+    channels = per_parameter(biases, _SENSOR, observations="size_{m}", bias="median_{m}")
+    return channels.where("observations > 0").select(*CHANNEL, "observations", "bias")
+
+
 def _less(observations: DataFrame, medians: DataFrame, key: Sequence[str]) -> DataFrame:
     """What is left of each observation without the median of its group."""
     residuals = aliased(**{m: f"{m} - median_{m}" for m in MEASURES})

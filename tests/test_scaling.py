@@ -26,7 +26,8 @@ KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def planned(rows):
-    return rows._jdf.queryExecution().executedPlan().initialPlan()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
 
 
 @pytest.fixture(scope="module")
@@ -124,6 +125,21 @@ def test_a_sweep_of_the_polish_shuffles_once_and_leaves_only_its_result(spark, l
     assert_rows(sensor_bias(lopsided, sweeps=3, max_broadcast_levels=0), biases)
 
 
+def test_a_sweep_with_too_many_levels_to_broadcast_still_shuffles_once(spark, lopsided, settings, monkeypatch):
+    expected, plans = sensor_bias(lopsided, sweeps=3), []
+    assert_rows(sensor_bias(lopsided, sweeps=3, max_broadcast_levels=0, max_broadcast_sensors=0), expected)
+    assert_rows(sensor_bias(lopsided, sweeps=3, max_broadcast_levels=0, max_group_rows=7), expected)
+
+    def shuffles(node):
+        children = node.children()
+        return (node.nodeName() == "Exchange") + sum(shuffles(children.apply(at)) for at in range(children.size()))
+
+    monkeypatch.setattr(calibration, "materialize", lambda rows: plans.append(planned(rows)) or materialize(rows))
+    with settings(NO_BROADCASTS):
+        assert_rows(sensor_bias(lopsided, sweeps=3, max_broadcast_levels=0), expected)
+    assert [shuffles(plan) for plan in plans[1:]] == [1, 1, 1, 0]
+
+
 def test_only_a_table_that_was_materialized_can_be_released(spark):
     stored = materialize(spark.range(3))
     folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
