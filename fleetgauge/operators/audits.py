@@ -1,5 +1,7 @@
 """What the daily table hides about the readings behind it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from fleetgauge.operators.cleaning import breaks_limits
 from fleetgauge.operators.daily import daily_peaks, daily_wide
 from fleetgauge.operators.deliveries import DELIVERED_COLUMNS, latest_deliveries
 from fleetgauge.operators.reuse import shared
-from fleetgauge.operators.skew import lookup
+from fleetgauge.operators.skew import MAX_GROUP_ROWS, lookup, oversized_groups, split_off, spread_by, task_count
 from fleetgauge.schema import CHANNEL, DAY_KEY, LIMITS, MEASURES
 
 
@@ -32,17 +34,32 @@ def hidden_range_violations(clean: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_days(clean: DataFrame) -> DataFrame:
-    """The days of a named sensor that have repeated readings or more than one location."""
+def conflicting_days(clean: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """The days of a named sensor that have repeated readings or more than one location.
+
+    Nearly all readings differ, so they are compared only after the shuffle, in tasks of a bounded size.
+    A day with more than `max_group_rows` readings is dealt into lanes, equal readings into the same one.
+    """
+    readings = clean.where("sensor_id IS NOT NULL")
+    ordinary, oversized = split_off(readings, oversized_groups(readings, DAY_KEY, max_group_rows))
+    conflicts = _conflicts(ordinary, DAY_KEY)
+    if oversized is None:
+        return conflicts
+    lane = F.pmod(F.xxhash64("location", "parameter", "value", "status"), task_count(readings))
+    return conflicts.unionByName(_conflicts(oversized.withColumn("lane", lane), (*DAY_KEY, "lane")))
+
+
+def _conflicts(readings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`conflicting_days`, comparing the readings of each key in one task."""
     by_location = named(readings="count(*)", different="count(DISTINCT struct(parameter, value, status))")
     by_day = named(
         readings_count="sum(readings)",
         repeated_readings="sum(readings - different)",
-        locations="sort_array(collect_list(location))",
+        locations="sort_array(collect_set(location))",
     )
     return (
-        clean.where("sensor_id IS NOT NULL")
-        .groupBy(*DAY_KEY, "location")
+        spread_by(readings, *key)
+        .groupBy(*key, "location")
         .agg(*by_location)
         .groupBy(*DAY_KEY)
         .agg(*by_day)

@@ -41,3 +41,8 @@ def assert_tasks_follow_input(spark, fleets, name):
 def test_stuck_values_take_more_tasks_for_more_input_and_hold_no_lone_day(spark, fleets):
     plan = assert_tasks_follow_input(spark, fleets, "stuck_values")
     assert re.search(r"Filter .*peak#\d+ <=>", plan)
+
+
+def test_conflicts_are_sought_after_the_shuffle_in_more_tasks_for_more_input(spark, fleets):
+    plan = assert_tasks_follow_input(spark, fleets, "conflicting_days")
+    assert "Aggregate" not in plan.split("- Exchange ", 1)[1]
