@@ -46,3 +46,7 @@ def test_stuck_values_take_more_tasks_for_more_input_and_hold_no_lone_day(spark,
 def test_conflicts_are_sought_after_the_shuffle_in_more_tasks_for_more_input(spark, fleets):
     plan = assert_tasks_follow_input(spark, fleets, "conflicting_days")
     assert "Aggregate" not in plan.split("- Exchange ", 1)[1]
+
+
+def test_the_calendar_is_filled_in_more_tasks_for_more_input(spark, fleets):
+    assert_tasks_follow_input(spark, fleets, "calendar_fill")
