@@ -10,10 +10,12 @@ from fleetgauge.operators.channels import per_parameter
 from fleetgauge.operators.cleaning import without_invalid_values
 from fleetgauge.operators.daily import daily_peaks, parameter_bit, peak_of
 from fleetgauge.operators.reuse import shared
+from fleetgauge.operators.skew import spread_by
 from fleetgauge.operators.trends import SENSOR_DAYS
 from fleetgauge.schema import CHANNEL, DAY_KEY, MEASURES, PARAMETERS
 
 _CHANNEL_DAYS = "PARTITION BY sensor_id, parameter ORDER BY ts_date"
+_SENSOR_MONTH = ("sensor_id", "ts_month")
 
 
 def latest_values(valid: DataFrame) -> DataFrame:
@@ -72,8 +74,12 @@ def calendar_rolling_means(valid: DataFrame) -> DataFrame:
 
 
 def month_to_date_stats(valid: DataFrame) -> DataFrame:
-    """Monthly and lifetime statistics as they stood on each day, so free of any later reading."""
-    days = valid.groupBy(*CHANNEL, "ts_date").agg(
+    """Monthly and lifetime statistics as they stood on each day, so free of any later reading.
+
+    The readings are shuffled once, by sensor and month. Of its earlier months, a month needs only two totals.
+    """
+    readings = valid.withColumn("ts_month", F.trunc("ts_date", "month"))
+    days = spread_by(readings, *_SENSOR_MONTH).groupBy(*_SENSOR_MONTH, "parameter", "ts_date").agg(
         *named(
             n="count(*)",
             mean="avg(value)",
@@ -83,14 +89,21 @@ def month_to_date_stats(valid: DataFrame) -> DataFrame:
             bad="sum(is_bad)",
         )
     )
+    before = "OVER (PARTITION BY sensor_id ORDER BY ts_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier_months = (
+        readings.groupBy(*_SENSOR_MONTH)
+        .agg(*named(n="count(*)", bad="sum(is_bad)"))
+        .select(*_SENSOR_MONTH, *named(earlier_n=f"sum(n) {before}", earlier_bad=f"sum(bad) {before}"))
+    )
+    so_far = "OVER (PARTITION BY sensor_id, ts_month ORDER BY ts_date)"
     lifetime = named(
-        readings_to_date=f"sum(n) OVER ({SENSOR_DAYS})", bad_to_date=f"sum(bad) OVER ({SENSOR_DAYS})"
+        readings_to_date="zeroifnull(earlier_n) + n_so_far", bad_to_date="zeroifnull(earlier_bad) + bad_so_far"
     )
-    month = "OVER (PARTITION BY sensor_id, parameter, ts_month ORDER BY ts_date ROWS UNBOUNDED PRECEDING)"
+    month = "OVER (PARTITION BY sensor_id, ts_month, parameter ORDER BY ts_date ROWS UNBOUNDED PRECEDING)"
     # Sums are taken around the month's first daily mean, as large squares would cancel out the variance.
     base = f"first(mean) {month}"
     squares = f"sum(n * (spread + shift * shift)) {month} - pow(sum(n * shift) {month}, 2) / sum(n) {month}"
-    statistics = named(
+    statistics = dict(
         mtd_count=f"sum(n) {month}",
         mtd_avg=f"sum(n * mean) {month} / sum(n) {month}",
         mtd_std=f"sqrt(try_divide(greatest({squares}, 0), sum(n) {month} - 1))",
@@ -99,9 +112,11 @@ def month_to_date_stats(valid: DataFrame) -> DataFrame:
         mtd_pct_bad=f"sum(bad) {month} / sum(n) {month}",
     )
     return (
-        days.select("*", F.trunc("ts_date", "month").alias("ts_month"), *lifetime)
+        days.select("*", *named(n_so_far=f"sum(n) {so_far}", bad_so_far=f"sum(bad) {so_far}"))
         .withColumn("shift", F.expr(f"mean - {base}"))
-        .select(*CHANNEL, "ts_date", *statistics, "readings_to_date", "bad_to_date")
+        .select(*_SENSOR_MONTH, "parameter", "ts_date", *named(**statistics), "n_so_far", "bad_so_far")
+        .join(earlier_months, list(_SENSOR_MONTH), "left")
+        .select(*CHANNEL, "ts_date", *statistics, *lifetime)
     )
 
 

@@ -50,3 +50,8 @@ def test_conflicts_are_sought_after_the_shuffle_in_more_tasks_for_more_input(spa
 
 def test_the_calendar_is_filled_in_more_tasks_for_more_input(spark, fleets):
     assert_tasks_follow_input(spark, fleets, "calendar_fill")
+
+
+def test_statistics_to_date_take_more_tasks_for_more_input_and_shuffle_no_daily_row(spark, fleets):
+    plan = assert_tasks_follow_input(spark, fleets, "month_to_date_stats")
+    assert not re.search("Exchange .*ts_date", plan)
