@@ -14,6 +14,9 @@ _BARE = r'[^,"]++(?:"[^,"]*+"[^,"]*+)*+'
 _TEXT = f"(?:{_BARE}|{_QUOTED})?"
 _NUMBER = r"(?: *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+|NaN|-?Inf(?:inity)?)?"
 _RECORD = rf'^{_TEXT},{_TEXT},{_TEXT},{_TEXT},(?:{_NUMBER}|"{_NUMBER}"),{_TEXT}\z'
+# Text without any character that means something to a CSV parser; Spark's takes U+FFFF for the end of a line.
+_PLAIN = r'[^,"\x00\r\n\x{FFFF}]*+'
+_PLAIN_RECORD = rf"^{_PLAIN},{_PLAIN},{_PLAIN},{_PLAIN},{_NUMBER},{_PLAIN}\z"
 _SIX_FIELDS = rf"^{','.join([_TEXT] * 6)}\z"
 
 
@@ -39,3 +42,14 @@ def record_fields(line: str) -> str:
     """The six fields as a struct of untrimmed text, with empty fields as null."""
     fields = ", ".join(f"{name} string" for name in RAW_COLUMNS)
     return f"from_csv({line}, '{fields}', map({literals(chain(*QUOTING.items()))}))"
+
+
+def plain_parts(line: str) -> str:
+    """The six fields of a record that needs only to be cut at its commas, as an array; null for any other line."""
+    return f"IF({line} RLIKE r'{_PLAIN_RECORD}', split({line}, ','), NULL)"
+
+
+def plain_fields(parts: str) -> str:
+    """`record_fields`, from `plain_parts`."""
+    fields = (f"nullif({parts}[{place}], '') AS {name}" for place, name in enumerate(RAW_COLUMNS))
+    return f"struct({', '.join(fields)})"

@@ -10,7 +10,8 @@ from fleetgauge.jobs import discovered
 from fleetgauge.operators.cleaning import dated_readings
 from fleetgauge.operators.features import feature_table
 from fleetgauge.operators.ingest import parse_lines
-from fleetgauge.sources.csv_files import read_lines
+from fleetgauge.operators.skew import task_count
+from fleetgauge.sources.csv_files import read_line_texts
 from fleetgauge.sources.scratch import materialize_counted, release
 from fleetgauge.sources.tables import write_features
 from fleetgauge.sources.targets import JdbcTable
@@ -38,7 +39,7 @@ def process_csv(
     """
     lines, rows = Observation(), Observation()
     count = F.count("*").alias("count")
-    raw = parse_lines(read_lines(spark, input_path).observe(lines, count)).observe(rows, count)
+    raw = parse_lines(read_line_texts(spark, input_path).observe(lines, count)).observe(rows, count)
     readings, dated = materialize_counted(dated_readings(raw).drop("status", "year", "month", "day"))
     summary = ProcessSummary(lines.get["count"], rows.get["count"], dated)
     log.info("Read %d rows from %d lines; %d have a usable date", summary.rows_read, summary.lines, dated)
@@ -46,7 +47,7 @@ def process_csv(
     if discover:
         discovered.store_features(readings, output_path)
     else:
-        write_features(feature_table(readings), output_path)
+        write_features(feature_table(readings, tasks=task_count(readings)), output_path)
     release(readings)
     if database is not None:
         for number, group in enumerate(discovered.read_groups(spark, output_path)):

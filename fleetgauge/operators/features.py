@@ -48,15 +48,18 @@ def feature_table(
     readings: DataFrame,
     parameters: Sequence[str] = PARAMETERS,
     trend_parameters: Sequence[str] = TREND_PARAMETERS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Daily peaks, trends, streaks, monthly statistics and the lifetime profile, per sensor and day.
 
     Monthly and lifetime columns cover the whole month and life, later days included, so they are no
     point-in-time features. They are null where the sensor id is. Catalyst drops either join, with all
     the work behind it, from a query that uses none of its columns.
+
+    A job that writes the whole table can give `assemble_features` a number of `tasks`.
     """
     tallies = shared(with_standard_location(day_tallies(readings, parameters)))
-    return assemble_features(tallies, monthly_wide(readings, parameters), parameters, trend_parameters)
+    return assemble_features(tallies, monthly_wide(readings, parameters), parameters, trend_parameters, tasks)
 
 
 def assemble_features(

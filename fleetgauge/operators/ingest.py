@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import named
-from fleetgauge.functions.csv_lines import has_six_fields, is_record, is_value, record_fields
+from fleetgauge.functions.csv_lines import has_six_fields, is_record, is_value, plain_fields, plain_parts, record_fields
 from fleetgauge.operators.cleaning import with_day
 from fleetgauge.operators.reuse import computed_once
 from fleetgauge.schema import RAW_COLUMNS, RAW_HEADER
@@ -69,8 +69,11 @@ def repair_lines(rejected: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
+    # Most lines have no quotes, and skip the much slower CSV parser.
+    record = f"""CASE WHEN plain_parts IS NOT NULL THEN {plain_fields("plain_parts")}
+        WHEN {is_record("line_text")} THEN {record_fields("line_text")} END"""
     return (
-        computed_once(lines, "record", f"IF({is_record('line_text')}, {record_fields('line_text')}, NULL)")
+        computed_once(computed_once(lines, "plain_parts", plain_parts("line_text")), "record", record)
         .selectExpr(*lines.columns, "record IS NOT NULL AS well_formed", "record.*")
         .withColumn("value", F.expr("try_cast(value AS DOUBLE)"))
     )

@@ -16,6 +16,7 @@ _DIALECT = {
 }
 # A file whose fields may span lines cannot be split between tasks, so files are kept to about 128 MB.
 _ROWS_PER_FILE = 2_000_000
+_LINE_TEXT = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -39,16 +40,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A line ends with LF or CR LF. Any other carriage return is text.
     """
-    require(spark, path, "Raw CSV input")
-    return named_lines(spark.read.text(path, lineSep="\n"))
+    return named_lines(_text_files(spark, path))
+
+
+def read_line_texts(spark: SparkSession, path: str) -> DataFrame:
+    """`read_lines` without `file_name`, for which Spark copies a file's details into each row even if unused."""
+    return _text_files(spark, path).selectExpr(_LINE_TEXT)
 
 
 def named_lines(text_files: DataFrame) -> DataFrame:
     """Name the columns of text files that were split at LF, and take the CR of a CR LF off each line."""
-    line_text = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
-    return text_files.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", line_text)
+    return text_files.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", _LINE_TEXT)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Store the `line_text` of uploaded lines as files again. With CR LF, a line's own final CR survives."""
     lines.select("line_text").write.mode("overwrite").text(path, lineSep="\r\n")
+
+
+def _text_files(spark: SparkSession, path: str) -> DataFrame:
+    require(spark, path, "Raw CSV input")
+    return spark.read.text(path, lineSep="\n")

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from fleetgauge.functions.columns import literal
+from fleetgauge.functions.csv_lines import is_record, plain_fields, plain_parts, record_fields
 from fleetgauge.functions.dates import parse_day
 from fleetgauge.operators.cleaning import clean_readings, invalid_readings
 from fleetgauge.operators.ingest import audit_files, parse_lines
@@ -39,6 +40,16 @@ def test_fields_are_unquoted_but_neither_trimmed_nor_recased(spark):
     assert_rows(parse_lines(lines(spark, expected)), expected.values())
 
 
+def test_plain_lines_are_cut_into_the_fields_that_the_parser_gives(spark):
+    texts = random_texts("a é😀#\\\t'\0\r\n\uffff\ufeff\",", 2000)
+    cut = lines(spark, [f"{text},,{text}, ,1.5,{text}" for text in texts]).selectExpr(
+        "line_text", f"{plain_parts('line_text')} AS parts"
+    )
+    same = f"{is_record('line_text')} AND {plain_fields('parts')} <=> {record_fields('line_text')}"
+    plain = [text for text in texts if not set(text) & set('\0\r\n\uffff",')]
+    assert_rows(cut.where("parts IS NOT NULL").selectExpr(same), [(True,)] * len(plain))
+
+
 def test_only_numbers_pass_as_values(spark):
     numbers = {"+1.5": 1.5, " 2 ": 2, ".5": 0.5, "3.": 3, "-1E+2": -100, '" 4"': 4, "NaN": NAN, "-Inf": -INF}
     others = ["--", "1 2", "1e", ".", " ", "nan", "0x10", "1,5", "Value", "١"]
