@@ -1,7 +1,8 @@
 """The loading job: from stored Parquet to a published table, with checks."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from fleetgauge.operators.deliveries import conform, with_misfit_reason
 from fleetgauge.operators.quality import STANDARD_CHECKS, STRICT_CHECKS, Check, quality_report, require_passed
 from fleetgauge.sources.scratch import materialize, release
 from fleetgauge.sources.tables import read_parquet
-from fleetgauge.sources.targets import JdbcTable, Target
+from fleetgauge.sources.targets import CatalogTable, JdbcTable, Target
 
 log = logging.getLogger(__name__)
 
@@ -60,22 +61,32 @@ def check_and_load(
     return report
 
 
-def publish_keyed(features: DataFrame, target: Target, rejects_path: str) -> dict[str, int]:
+def publish_keyed(features: DataFrame, target: Target, rejects_path: str, tasks: int | None = None) -> dict[str, int]:
     """Replace the published table with the feature rows that have their key and fit the declared text lengths.
 
     The other rows are written to `rejects_path`, each with its `reason`. Returns their number by reason.
+    Given the `tasks` that `feature_table` had, a catalog table takes the rows without a shuffle.
     """
-    return publish_fitting(with_misfit_reason(features), features.schema, target, rejects_path)
+    return publish_fitting(with_misfit_reason(features), features.schema, target, rejects_path, tasks)
 
 
-def publish_fitting(judged: DataFrame, schema: StructType, target: Target, rejects_path: str) -> dict[str, int]:
+def publish_fitting(
+    judged: DataFrame, schema: StructType, target: Target, rejects_path: str, tasks: int | None = None
+) -> dict[str, int]:
     """Publish the rows without a `reason` in the given schema, in a database under their key, and keep the others."""
+    as_they_are = isinstance(target, CatalogTable) and judged.drop("reason").schema == schema
+    with target.replacing(judged, tasks) if as_they_are else _converting(judged, schema, target) as rejected:
+        rejected.write.parquet(rejects_path, mode="overwrite")
+        reasons = dict(rejected.groupBy("reason").count().collect())
+    log.info("Rejected rows: %s", reasons or "none")
+    return reasons
+
+
+@contextmanager
+def _converting(judged: DataFrame, schema: StructType, target: Target) -> Iterator[DataFrame]:
+    """Like `CatalogTable.replacing`, for rows that must be written anew: in another schema, or to a database."""
     stored = materialize(judged)
-    rejected = stored.where("reason IS NOT NULL")
-    rejected.write.parquet(rejects_path, mode="overwrite")
+    yield stored.where("reason IS NOT NULL")
     keyed = replace(target, keyed=True) if isinstance(target, JdbcTable) else target
     keyed.write(conform(stored.where("reason IS NULL"), schema))
-    reasons = dict(rejected.groupBy("reason").count().collect())
     release(stored)
-    log.info("Rejected rows: %s", reasons or "none")
-    return reasons

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.columns import named
 from fleetgauge.functions.numbers import round_for_display
 from fleetgauge.operators.ordering import with_row_number
+from fleetgauge.operators.reuse import shared
 from fleetgauge.operators.trends import SENSOR_DAYS
 from fleetgauge.schema import SERVED_COLUMNS, SUMMARY_PARAMETERS
 
@@ -27,7 +28,9 @@ def sensor_history(features: DataFrame, sensor_id: str, limit: int = DEFAULT_ROW
 
 def requested_sensors(features: DataFrame, requests: DataFrame) -> DataFrame:
     """Every row of the sensors whose exact id some request names, once. Only the ids are shuffled."""
-    return features.join(requests.select("sensor_id").distinct(), "sensor_id", "semi")
+    # `shared` hides how the ids are partitioned, so that they go to the table's buckets and not the other way round.
+    ids = shared(requests.select("sensor_id").distinct())
+    return features.join(ids.hint("shuffle_hash"), "sensor_id", "semi")
 
 
 def sensor_histories(features: DataFrame, limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:

@@ -8,6 +8,7 @@ from fleetgauge.jobs.extracts import export_report
 from fleetgauge.jobs.load import publish_keyed
 from fleetgauge.operators import explore, requests, serving
 from fleetgauge.operators.features import pack_monthly
+from fleetgauge.operators.skew import task_count
 from fleetgauge.plans import inputs
 from fleetgauge.schema import DAY_KEY, REPORT_COLUMNS, SERVED_COLUMNS
 from fleetgauge.sources.scratch import scratch_folder
@@ -56,8 +57,10 @@ def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feature table under its declared key, and fetch the requested sensors with months packed."""
+    tasks = task_count(read_table(spark, data_dir, "readings"))
+    features = inputs.features(spark, data_dir, tasks)
     with inputs.scratch_table(spark, "keyed") as table:
-        publish_keyed(inputs.features(spark, data_dir), table, f"{scratch_folder(spark, 'keyed')}/rejected")
+        publish_keyed(features, table, f"{scratch_folder(spark, 'keyed')}/rejected", tasks)
         return pack_monthly(serving.requested_sensors(table.read(spark), read_table(spark, data_dir, "view_requests")))
 
 

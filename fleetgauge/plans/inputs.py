@@ -31,8 +31,8 @@ def days(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_wide(dated(spark, data_dir))
 
 
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(dated(spark, data_dir))
+def features(spark: SparkSession, data_dir: str, tasks: int | None = None) -> DataFrame:
+    return feature_table(dated(spark, data_dir), tasks=tasks)
 
 
 @contextmanager

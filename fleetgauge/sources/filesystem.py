@@ -1,5 +1,6 @@
 """Path checks and small control files, on any file system that Spark can reach."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +22,19 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found at {path}")
 
 
+def move_files(spark: SparkSession, source: str, destination: str) -> bool:
+    """Move a folder's files into another as far as renaming can, and tell whether all of them went."""
+    (filesystem, origin), (other, folder) = resolve(spark, source), resolve(spark, destination)
+    paths = (file.getPath() for file in filesystem.listStatus(origin))
+    try:
+        return filesystem.getUri() == other.getUri() and all(
+            filesystem.rename(path, folder.suffix(f"/{path.getName()}")) for path in paths
+        )
+    except Py4JJavaError:
+        # Even one file system may refuse, as between its mount points or encryption zones.
+        return False
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file, or empty text if there is none."""
     filesystem, location = resolve(spark, path)

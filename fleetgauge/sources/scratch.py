@@ -42,6 +42,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `scratch_folder` that is removed as soon as the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        filesystem, location = resolve(spark, folder)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, which cuts their lineage and gives them a true size."""
     folder = scratch_folder(rows.sparkSession, "table")

@@ -1,16 +1,20 @@
 """Published tables, in Spark's catalog or in a database."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.columns import literal
 from fleetgauge.schema import DAY_KEY, TEXT_LENGTHS
-from fleetgauge.sources.filesystem import exists, read_text, write_text
+from fleetgauge.sources.filesystem import exists, move_files, read_text, write_text
 from fleetgauge.sources.partitioned import bucket_count
+from fleetgauge.sources.scratch import working_folder
 
 WRITE_MODES = ("overwrite", "append")
+_NO_REASON = "none"
 
 
 def _checked(mode: str) -> str:
@@ -34,8 +38,7 @@ class CatalogTable:
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         spark = rows.sparkSession
         if _checked(mode) == "append" and self._register(spark):
-            details = spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
-            buckets = next((int(row.data_type) for row in details if row.col_name == "Num Buckets"), 0)
+            buckets = int(self._details(spark).get("Num Buckets", 0))
         else:
             buckets = (self.buckets or bucket_count(rows)) if set(DAY_KEY) <= set(rows.columns) else 0
         writer = rows.write
@@ -45,10 +48,41 @@ class CatalogTable:
         if self.path and buckets:
             write_text(spark, f"{self.path}/_buckets", str(buckets))
 
+    @contextmanager
+    def replacing(self, judged: DataFrame, tasks: int | None = None) -> Iterator[DataFrame]:
+        """Give the daily rows that have a `reason`. If the block ends well, the others replace the table.
+
+        All are written once, in buckets and in a scratch folder per reason, and the table takes over its files.
+        Rows that lie in `tasks` partitions by sensor are not shuffled: unless `buckets` differs, each is a bucket.
+        """
+        spark = judged.sparkSession
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = self.buckets or min(tasks or bucket_count(judged), most)
+        rows = judged.fillna(_NO_REASON, "reason")
+        rows = rows.hint("repartition" if buckets == tasks else "rebalance", buckets, "sensor_id")
+        with working_folder(spark, "staged") as folder:
+            name, path = f"fleetgauge_staged_{uuid.uuid4().hex}", f"{folder}/rows"
+            writer = rows.write.partitionBy("reason").bucketBy(buckets, "sensor_id").sortBy(*DAY_KEY)
+            try:
+                writer.saveAsTable(name, format="parquet", path=path)
+            finally:
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+            staged = spark.read.schema(judged.schema).parquet(path)
+            yield staged.where(staged.reason != _NO_REASON)
+
+            empty, accepted = staged.drop("reason").limit(0), f"{path}/reason={_NO_REASON}"
+            replace(self, buckets=buckets).write(empty)
+            if exists(spark, accepted) and not move_files(spark, accepted, self._details(spark)["Location"]):
+                self.write(spark.read.parquet(accepted), "append")
+            spark.catalog.refreshTable(self.name)
+
     def read(self, spark: SparkSession) -> DataFrame:
         self._register(spark)
         return spark.table(self.name)
 
+    def _details(self, spark: SparkSession) -> dict[str, str]:
+        return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+
     def _register(self, spark: SparkSession) -> bool:
         """Make an earlier session's files known to a catalog that forgot them. Tells whether the table exists."""
         if spark.catalog.tableExists(self.name):
