@@ -1,6 +1,6 @@
 """Channels: the daily peaks of one sensor and parameter.
 
-Rows are shuffled in the wide form, where there are up to eight times fewer of them, and only then split
+Days are shuffled in the wide form, where there are up to eight times fewer of them, and only then split
 by parameter.
 """
 
@@ -13,6 +13,9 @@ from fleetgauge.operators.daily import daily_peaks
 from fleetgauge.operators.skew import spread_by
 from fleetgauge.schema import CHANNEL, DAY_KEY, MEASURES, PARAMETERS
 
+# A task that finds peaks holds a row per day, not one per channel and day, so it can take more of the input.
+_SHARES_PER_PEAK_TASK = 4
+
 
 def per_parameter(wide: DataFrame, keep: Sequence[str], **templates: str) -> DataFrame:
     """One row per wide row and `parameter`, with a column per SQL template; `{m}` stands for the measure.
@@ -29,8 +32,13 @@ def per_parameter(wide: DataFrame, keep: Sequence[str], **templates: str) -> Dat
 
 
 def channel_peaks(valid: DataFrame) -> DataFrame:
-    """Each channel's `peak` per day, partitioned by sensor so that work per channel needs no more shuffles."""
-    days = spread_by(daily_peaks(valid), "sensor_id")
+    """Each channel's `peak` per day, partitioned by sensor so that work per channel needs no more shuffles.
+
+    Readings are condensed after a shuffle by sensor and day. Before it, a task would hold every day that its input
+    split touches, which is nearly one per reading if a day's readings lie in different files.
+    """
+    readings = spread_by(valid, *DAY_KEY, shares=_SHARES_PER_PEAK_TASK)
+    days = spread_by(daily_peaks(readings), "sensor_id")
     return per_parameter(days, DAY_KEY, peak="{m}").where("peak IS NOT NULL")
 
 

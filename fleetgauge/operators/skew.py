@@ -16,20 +16,23 @@ MAX_GROUP_ROWS = 500_000
 _INPUT_BYTES_PER_TASK = 4 << 20
 
 
-def task_count(rows: DataFrame) -> int:
-    """Enough tasks, in whole waves of the cores, that one's share of the rows does not grow with their input."""
+def task_count(rows: DataFrame, shares: int = 1) -> int:
+    """Enough tasks, in whole waves of the cores, that one's share of the rows does not grow with their input.
+
+    A task that holds little of what it reads can take several `shares`.
+    """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(input_bytes(rows) / (_INPUT_BYTES_PER_TASK * cores))
+    waves = math.ceil(input_bytes(rows) / (_INPUT_BYTES_PER_TASK * shares * cores))
     return waves * cores or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+def spread_by(rows: DataFrame, *key: str, shares: int = 1) -> DataFrame:
     """Partition rows by a key into `task_count` tasks.
 
     Spark sizes tasks by their compressed shuffle bytes, which take many times the space once sorted or split.
     """
-    return rows.repartition(task_count(rows), *key)
+    return rows.repartition(task_count(rows, shares), *key)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

@@ -52,6 +52,18 @@ def test_the_calendar_is_filled_in_more_tasks_for_more_input(spark, fleets):
     assert_tasks_follow_input(spark, fleets, "calendar_fill")
 
 
+@pytest.mark.parametrize("name", ["calendar_fill", "stuck_values", "drift_trends"])
+def test_peaks_are_found_after_the_shuffle_in_more_tasks_for_more_input(spark, fleets, monkeypatch, name):
+    monkeypatch.setattr(skew, "_INPUT_BYTES_PER_TASK", skew._INPUT_BYTES_PER_TASK // 2)
+    tasks = []
+    for folder in fleets:
+        first_stage = final_plan(all_plans()[name](spark, folder)).rsplit("- Exchange ", 1)[1]
+        assert "Aggregate" not in first_stage
+        tasks += re.findall(r"sensor_id#\d+, ts_date#\d+, (\d+)\), REPARTITION_BY_NUM", first_stage)
+    small, large = map(int, tasks)
+    assert large >= 2 * small
+
+
 def test_statistics_to_date_take_more_tasks_for_more_input_and_shuffle_no_daily_row(spark, fleets):
     plan = assert_tasks_follow_input(spark, fleets, "month_to_date_stats")
     assert not re.search("Exchange .*ts_date", plan)
